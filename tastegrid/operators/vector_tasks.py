@@ -1,0 +1,300 @@
+"""What one task of ``vector_search`` does with its bounded share of queries and candidates.
+
+A candidate can only score far above a query's average if it lies far from the average
+candidate, in about the query's direction. A tree over distance and direction turns that into a
+ceiling per leaf, and a leaf is scored only for the queries whose list it could still enter.
+This follows LEMP (Teflioudi, Gemulla and Mykytiuk, 2015).
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Columns that steer the search. All others are carried through to the hits.
+STEERING = ("features", "pool", "place", "floor", "barred", "cell", "part", "lane")
+
+_LEAF_SIZE = 256
+_SCORES_AT_ONCE = 1 << 20
+_ROUNDING_SLACK = 1e-12
+_FAR = 1e150
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """How candidates are compared.
+
+    Attributes:
+        unit_length: all vectors have length one, so that the score is their cosine.
+        decimals: scores that are equal to this many decimals tie.
+        max_angle: a candidate's ``place`` must be within this many radians of the query's.
+    """
+
+    unit_length: bool = False
+    decimals: int | None = None
+    max_angle: float | None = None
+
+
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as rows of doubles."""
+    return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
+
+
+def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(labels, kind="stable")
+    values, starts = np.unique(labels[order], return_index=True)
+    return zip(values.tolist(), np.split(order, starts[1:]))
+
+
+def by_pool(table: pa.Table) -> Iterator[tuple[object, pa.Table]]:
+    """The table's rows, pool by pool."""
+    pools = pc.unique(table["pool"])
+    for label, rows in _groups(pc.index_in(table["pool"], pools).to_numpy()):
+        yield pools[label].as_py(), table.take(rows)
+
+
+def _polar(vectors: np.ndarray) -> np.ndarray:
+    """Each row's direction, followed by its length."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.hstack([vectors / np.where(lengths > 0, lengths, 1), lengths])
+
+
+@dataclass
+class _Node:
+    low: np.ndarray
+    high: np.ndarray
+    leaf: int | None = None
+    axis: int = 0
+    halves: tuple["_Node", ...] = ()
+
+
+class VectorTree:
+    """A division of the whole vector space into numbered leaves, the most promising first.
+
+    The cuts are fitted to the given vectors, but the ceilings hold for any vector. So a tree
+    over a sample also divides a table that no task could hold.
+    """
+
+    def __init__(self, vectors: np.ndarray, leaf_size: float, unit_length: bool) -> None:
+        rank = vectors.shape[1]
+        centred = vectors - vectors.mean(axis=0)
+        variances, self._axes = np.linalg.eigh(centred.T @ centred / len(vectors))
+        if unit_length or variances.max() <= 0:
+            self._centre, self._spread = np.zeros(rank), np.ones(rank)
+        else:
+            self._centre = vectors.mean(axis=0)
+            self._spread = np.sqrt(np.maximum(variances, variances.max() * 1e-6))
+        low = np.append(np.full(rank, -1.0), 0.0)
+        high = np.append(np.full(rank, 1.0), 1.0 if unit_length else _FAR)
+        self.leaves = 0
+        self._root = self._grow(self._points(vectors), low, high, leaf_size)
+
+    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that holds each candidate."""
+        return self._descend(self._points(vectors))
+
+    def home_of(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf in which to start each query: the farthest out in its direction."""
+        aims = self._aims(queries)
+        aims[:, -1] = _FAR
+        return self._descend(aims)
+
+    def reachable(self, queries: np.ndarray, floor: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries that might score ``floor`` in it.
+
+        The caller may raise ``floor`` in place between leaves.
+        """
+        aims = self._aims(queries)
+        directions, gains = aims[:, :-1], aims[:, -1]
+        average = queries @ self._centre + _ROUNDING_SLACK * (abs(queries) @ abs(self._centre))
+        pending = [(self._root, np.arange(len(queries)))]
+        while pending:
+            node, rows = pending.pop()
+            aimed = directions[rows]
+            gap = aimed - np.clip(aimed, node.low[:-1], node.high[:-1])
+            cosine = np.maximum(1 - np.einsum("ij,ij->i", gap, gap) / 2, 0) + _ROUNDING_SLACK
+            rows = rows[average[rows] + gains[rows] * cosine * node.high[-1] >= floor[rows]]
+            if rows.size and node.halves:
+                pending += [(half, rows) for half in node.halves]
+            elif rows.size:
+                yield node.leaf, rows
+
+    def _points(self, vectors: np.ndarray) -> np.ndarray:
+        return _polar((vectors - self._centre) @ self._axes / self._spread)
+
+    def _aims(self, queries: np.ndarray) -> np.ndarray:
+        return _polar(queries @ self._axes * self._spread)
+
+    def _grow(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, size: float) -> _Node:
+        """Halve the outermost node by distance, and the shells inside it by direction."""
+        node = _Node(low, high)
+        spreads = points.std(axis=0)
+        if len(points) <= size or spreads.max() < 1e-9:
+            node.leaf, self.leaves = self.leaves, self.leaves + 1
+            return node
+        by_distance = spreads[-1] >= 1e-9 and (high[-1] == _FAR or spreads[:-1].max() < 1e-9)
+        node.axis = -1 if by_distance else int(spreads[:-1].argmax())
+        values = points[:, node.axis]
+        cut = min(np.median(values), np.nextafter(values.max(), -np.inf))
+        lower_high, upper_low = high.copy(), low.copy()
+        lower_high[node.axis] = upper_low[node.axis] = cut
+        upper = self._grow(points[values > cut], upper_low, high, size)
+        node.halves = self._grow(points[values <= cut], low, lower_high, size), upper
+        return node
+
+    def _descend(self, points: np.ndarray) -> np.ndarray:
+        leaves = np.empty(len(points), np.int32)
+        pending = [(self._root, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            if not node.halves:
+                leaves[rows] = node.leaf
+            elif rows.size:
+                lower, upper = node.halves
+                above = points[rows, node.axis] > upper.low[node.axis]
+                pending += [(lower, rows[~above]), (upper, rows[above])]
+        return leaves
+
+
+class Candidates:
+    """The candidates of one pool that a task holds, in order of id."""
+
+    def __init__(self, table: pa.Table, id_column: str, scoring: Scoring) -> None:
+        table = table.sort_by(id_column)
+        self.scoring = scoring
+        self.ids = table[id_column].combine_chunks()
+        self.vectors = matrix(table["features"])
+        self.places = None if scoring.max_angle is None else matrix(table["place"])
+        self._carried = _carried(table)
+        self._tree = VectorTree(self.vectors, _LEAF_SIZE, scoring.unit_length)
+        self._leaves = dict(_groups(self._tree.leaf_of(self.vectors)))
+
+    def answer(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The hits of all queries, computed in slices of bounded memory."""
+        work = np.maximum(np.minimum(queries["depth"].to_numpy(), len(self.ids)), _LEAF_SIZE)
+        for _, rows in _groups(np.cumsum(work, dtype=np.int64) // _SCORES_AT_ONCE):
+            asked = queries.slice(rows[0], len(rows))
+            query, candidate, columns = self._search(_Lists(asked, self))
+            for table in _carried(asked).take(query), self._carried.take(candidate):
+                columns.update(zip(table.column_names, table.columns))
+            yield from pa.table(columns).to_batches()
+
+    def _search(self, lists: "_Lists") -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        indifferent = ~lists.vectors.any(axis=1)
+        lists.offer_ties(np.flatnonzero(indifferent), np.arange(len(self.ids)))
+        lists.floor[indifferent] = np.inf
+        home = np.where(indifferent, -1, self._tree.home_of(lists.vectors))
+        for leaf, rows in _groups(home):
+            if leaf in self._leaves:
+                lists.offer(rows, self._leaves[leaf])
+        for leaf, rows in self._tree.reachable(lists.vectors, lists.floor):
+            if leaf in self._leaves:
+                lists.offer(rows[home[rows] != leaf], self._leaves[leaf])
+        return lists.settle()
+
+
+def _carried(table: pa.Table) -> pa.Table:
+    return table.select([name for name in table.column_names if name not in STEERING])
+
+
+class _Lists:
+    """The best candidates so far of some queries, and the ``floor`` that another must reach.
+
+    Matrix products only nominate. Nominees are scored again, summing in a fixed order, so that
+    equal vectors tie exactly wherever they are stored.
+    """
+
+    def __init__(self, queries: pa.Table, candidates: Candidates) -> None:
+        self._candidates = candidates
+        self.vectors = matrix(queries["features"])
+        self._places = None if candidates.places is None else matrix(queries["place"])
+        self._depth = queries["depth"].to_numpy().astype(np.int64)
+        self._barred = np.empty(0, np.int64)
+        if "barred" in queries.column_names:
+            barred = queries["barred"].combine_chunks()
+            owners = pc.list_parent_indices(barred).to_numpy()
+            positions = pc.index_in(barred.flatten(), candidates.ids).fill_null(-1).to_numpy()
+            self._barred = self._pair(owners, positions)[positions >= 0]
+        n_barred = np.bincount(self._barred // len(candidates.ids), minlength=len(queries))
+        self._needed = self._depth + n_barred
+
+        self._slack = _ROUNDING_SLACK * abs(self.vectors).sum(axis=1) * abs(candidates.vectors).max()
+        if candidates.scoring.decimals is not None:
+            self._slack += 2 * 10.0**-candidates.scoring.decimals
+        self.floor = np.full(len(queries), -_FAR)
+        if "floor" in queries.column_names:
+            self.floor = queries["floor"].fill_null(-_FAR).to_numpy() - self._slack
+        self._nominees = [np.empty(0, np.int64)]
+        self._room = len(queries)
+
+    def offer(self, rows: np.ndarray, members: np.ndarray) -> None:
+        """Nominate those of the candidates ``members`` that reach the floor of queries ``rows``."""
+        vectors = self._candidates.vectors[members]
+        if len(members) > _LEAF_SIZE:
+            if (vectors == vectors[0]).all():
+                self.offer_ties(rows, members)
+            else:
+                for start in range(0, len(members), _LEAF_SIZE):
+                    self.offer(rows, members[start : start + _LEAF_SIZE])
+            return
+        scores = self.vectors[rows] @ vectors.T
+        if self._places is not None:
+            scores[~self._near(rows, members)] = -np.inf
+        first = np.flatnonzero((self.floor[rows] <= -_FAR) & (self._needed[rows] <= len(members)))
+        if first.size:
+            ordered = np.sort(scores[first], axis=1)
+            self._raise(rows[first], ordered[np.arange(len(first)), -self._needed[rows[first]]])
+        self._nominate(rows, members, scores >= self.floor[rows, None])
+
+    def offer_ties(self, rows: np.ndarray, members: np.ndarray) -> None:
+        """Nominate the first of ``members``, which all score alike for each of ``rows``."""
+        missing = self._needed[rows]
+        for start in range(0, len(members), _LEAF_SIZE):
+            if not rows.size:
+                break
+            some = members[start : start + _LEAF_SIZE]
+            taken = self._near(rows, some)
+            taken &= taken.cumsum(axis=1) <= missing[:, None]
+            self._nominate(rows, some, taken)
+            missing = missing - taken.sum(axis=1)
+            rows, missing = rows[missing > 0], missing[missing > 0]
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        """Keep each query's best nominees; return their queries, candidates, scores and ranks."""
+        pairs = np.sort(np.concatenate(self._nominees))
+        pairs = pairs[~np.isin(pairs, self._barred)]
+        query, candidate = np.divmod(pairs, len(self._candidates.ids))
+        score = np.zeros(len(pairs))
+        for ours, theirs in zip(self.vectors.T, self._candidates.vectors.T):
+            score += ours[query] * theirs[candidate]
+        decimals = self._candidates.scoring.decimals
+        merit = score if decimals is None else score.round(decimals)
+        order = np.lexsort((-merit, query))
+        rank = (np.arange(len(pairs)) - np.searchsorted(query, query) + 1).astype(np.int32)
+        last, listed = rank == self._depth[query], rank <= self._depth[query]
+        self._raise(query[last], merit[order[last]])
+        kept = order[listed]
+        self._nominees, self._room = [pairs[kept]], 2 * len(kept) + len(self.vectors)
+        columns = {"score": score[kept], "merit": merit[kept], "rank": rank[listed]}
+        return query[kept], candidate[kept], columns
+
+    def _pair(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return rows.astype(np.int64) * len(self._candidates.ids) + members
+
+    def _near(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        if self._places is None:
+            return np.ones((len(rows), len(members)), bool)
+        cosines = self._places[rows] @ self._candidates.places[members].T
+        return cosines >= np.cos(self._candidates.scoring.max_angle)
+
+    def _raise(self, rows: np.ndarray, scores: np.ndarray) -> None:
+        self.floor[rows] = np.maximum(self.floor[rows], scores - self._slack[rows])
+
+    def _nominate(self, rows: np.ndarray, members: np.ndarray, chosen: np.ndarray) -> None:
+        row, member = np.divmod(np.flatnonzero(chosen), len(members))
+        self._nominees.append(self._pair(rows[row], members[member]))
+        self._room -= len(row)
+        if self._room < 0:
+            self.settle()
