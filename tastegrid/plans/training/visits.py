@@ -9,7 +9,7 @@ from tastegrid.plans.dataset.ratings import join_listed, side_dictionaries
 from tastegrid.plans.serving.lists import best_for_users
 from tastegrid.sources.scratch import materialize
 
-VISIT_SETTINGS = Settings(rank=16, iterations=10, penalty=0.1, confidence=10.0)
+VISIT_SETTINGS = Settings(rank=16, iterations=10, penalty=2.0, confidence=10.0)
 
 
 def count_visits(
