@@ -21,7 +21,7 @@ from tastegrid.plans.serving.requests import as_responses, serve
 from tastegrid.plans.training.end_to_end import FullRun
 from tastegrid.plans.training.experiments import tune
 from tastegrid.plans.upkeep.store import Store
-from tastegrid.session import build_session, report
+from tastegrid.session import build_session, small_frame
 from tastegrid.sources.lines import DEFAULT_INPUT_PARTITIONS, read_export, read_lines
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.schemas import ENTITIES, TABLES
@@ -91,7 +91,7 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
 def _ask(spark: SparkSession, args: Arguments) -> None:
     """Print the JSON response to one request."""
     request = {"request_id": 1, "user_id": args.user_id, "count": args.count, "state": args.state}
-    requests = report(spark, [request], TABLES["rec_requests"])
+    requests = small_frame(spark, [request], TABLES["rec_requests"])
     response = as_responses(requests, _answers(spark, args, requests)).first()["response"]
     print(json.dumps(json.loads(response), indent=2, ensure_ascii=False))
 

@@ -6,28 +6,45 @@ variants, which keep ``4`` apart from ``"4"``.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql import types as T
 
 # Spark accepts single quotes and NaN by default; JSON does not.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "__end_of_line"
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or all white space."""
-    return ~line.rlike(r"(?U)\S")
+    return ~line.startswith("{") & ~line.rlike(r"(?U)\S")
 
 
-def is_record(line: Column) -> Column:
-    """Whether a line is exactly one JSON object.
+def record_type(schema: T.StructType) -> T.StructType:
+    """What ``parse_record`` returns: the fields of ``schema``, followed by one for its own use."""
+    return T.StructType([*schema, T.StructField(_END_MARK, T.StringType())])
+
 
-    Spark's parsers stop after the first value and ignore what follows it. So the line is put
-    in an array ahead of a seal, its own hash: only if the parser finds the seal as the second
-    and last element did the line end where its object ended.
+def parse_record(line: Column, schema: T.StructType) -> Column:
+    """The line's fields as a ``record_type`` struct, or null if the line is not a record.
+
+    Spark's parsers stop after the first value and ignore what follows it, so two records run
+    together would pass as one. The line is therefore parsed inside an array, ahead of an end mark
+    that holds its hash. It is a record only if that mark is the second and last element.
     """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
-    seals = F.from_json(sealed, "array<struct<__seal: string>>", STRICT_JSON)["__seal"]
-    return line.rlike(r"\A\s*\{") & F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
+    mark = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(record_type(schema)), _STRICT_JSON)
+
+    def unwrap(elements: Column) -> Column:
+        complete = (F.size(elements) == 2) & (F.get(elements, 1)[_END_MARK] == mark)
+        return F.when(complete, F.get(elements, 0))
+
+    # Passing the parse to a lambda evaluates it once, however often the lambda refers to it.
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line is exactly one JSON object."""
+    return parse_record(line, T.StructType()).isNotNull()
 
 
 def is_missing(value: Column) -> Column:
@@ -55,9 +72,10 @@ def as_string(value: Column) -> Column:
     return F.when(is_string(value), value.try_cast("string"))
 
 
-def as_number(value: Column, target: NumericType) -> Column:
+def as_number(value: Column, target: T.NumericType) -> Column:
     """A JSON number as ``target``; null for any other variant and where it does not fit."""
-    fits = is_number(value)
-    if isinstance(target, IntegralType):
-        fits &= value.try_cast("double") % 1 == 0
-    return F.when(fits, value.try_cast(target))
+    # Written as JSON, a string keeps its quotes, and so only a number reads as one.
+    written = F.to_json(value)
+    if isinstance(target, T.IntegralType):
+        return F.when(written.try_cast("double") % 1 == 0, value.try_cast(target))
+    return written.try_cast(target)

@@ -12,18 +12,22 @@ from pyspark.sql import SparkSession
 class Limit(Enum):
     """A session setting and its default."""
 
-    # Rows worth a range of their own when a table is numbered.
-    RANGE_ROWS = "rangeRows", 20_000
     # Largest set of search candidates that is sent to every executor.
-    SEARCH_BROADCAST_BYTES = "searchBroadcastBytes", 128 << 20
+    SEARCH_BROADCAST_BYTES = "searchBroadcastBytes", 64 << 20
     # Candidates, and queries, that meet in one task when the candidates are larger than that.
     SEARCH_TILE_ROWS = "searchTileRows", 100_000
+    # Vectors per cell when a large pool is divided to find nearest neighbours.
+    NEIGHBOUR_CELL_ROWS = "neighbourCellRows", 10_000
     # Ratings in one block of MLlib's factorisation.
     BLOCK_RATINGS = "blockRatings", 5_000_000
     # Links left in a shrinking graph at which one task finishes it.
     FINAL_LINKS = "finalLinks", 100_000
-    # Items of one member that are compared in one piece when overlaps are counted.
-    BASKET_ITEMS = "basketItems", 256
+    # Items of one member that travel in one row when overlaps are counted.
+    BASKET_ITEMS = "basketItems", 2_000
+    # Basket entries that are sorted together for one item when overlaps are counted.
+    OVERLAP_ENTRIES = "overlapEntries", 250_000
+    # Input bytes below which a table may have too few splits to keep the cores busy.
+    SMALL_INPUT_BYTES = "smallInputBytes", 256 << 20
     # Input bytes per output file above which a table gets more than the default ten files.
     FILE_BYTES = "fileBytes", 1 << 30
     # Input bytes of one micro-batch of a stream.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.functions.vectors import dot
-from tastegrid.operators.lookup import Facts
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.session import in_parallel
 from tastegrid.sources.files import Location
 from tastegrid.sources.site import Site
@@ -131,7 +131,7 @@ class FactorModel:
 
     def predict(
         self,
-        rows: DataFrame | Facts,
+        rows: DataFrame | FactTable,
         keep_unknown: bool = False,
         users: DataFrame | None = None,
         businesses: DataFrame | None = None,
@@ -143,7 +143,7 @@ class FactorModel:
             users: a table to inner-join on ``user_id`` in the same shuffle as the vectors.
             businesses: likewise on ``business_id``.
         """
-        facts = rows if isinstance(rows, Facts) else Facts(rows)
+        facts = rows if isinstance(rows, FactTable) else FactTable(rows)
         for key, listing, vectors in (
             ("user_id", users, self.user_vectors),
             ("business_id", businesses, self.business_vectors),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
-from tastegrid.operators.lookup import Facts, lookup
+from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def _choose_names(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(links: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = Facts(links).join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
+    renamed = FactTable(links).join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
     return _tidy(renamed.rows.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 
@@ -64,8 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = materialize(_label_remainder(links), "labels")
     for names in reversed(passes):
-        labelled = lookup(names, labels.toDF("name", "label"), "name", "left")
+        labelled = skew_join(names, labels.toDF("name", "label"), "name", "left")
         label = F.coalesce("label", "name").alias("label")
         labels = materialize(labelled.select("node", label), "labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup(labels, smallest, "label").select("node", "component")
+    return skew_join(labels, smallest, "label").select("node", "component")

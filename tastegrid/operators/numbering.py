@@ -1,126 +1,64 @@
 """``row_number`` over tables and groups that are too large to sort in one task.
 
-The sort order is cut into ranges at keys drawn from a sample. Each range is numbered by its own
-task, and starts where the ranges before it end. The cuts and the starts are constants of the
-plan, so a lost task gives the same numbers again and the rows are shuffled only once.
+The rows are range-partitioned in the wanted order, and each task numbers its own range. That
+result is stored, so a lost executor cannot change it. A row's number is then its place in its
+range plus the sizes of the ranges before.
 """
 
-import json
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tastegrid.limits import Limit
-from tastegrid.session import shuffle_partitions
+from tastegrid.operators.skew_join import skew_join
+from tastegrid.sources.scratch import materialize
 
 MAX_INT32 = 2**31 - 1
 
-_RANGES_PER_TASK = 8
-_MAX_RANGES = 20_000
-_SAMPLES_PER_RANGE = 16
-_KEY, _RANGE = "_sort_key", "_range"
-
-
-class _Ranges:
-    """The cuts through a frame's ``_KEY``, a struct of ``group`` and ``order``."""
-
-    def __init__(self, frame: DataFrame) -> None:
-        keys = frame.select(_KEY).persist()
-        try:
-            self.total = keys.count()
-            cuts = self._draw_cuts(keys)
-            key_type = keys.schema[_KEY].dataType
-            self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type))
-            self._steps = [1 << bit for bit in reversed(range(len(cuts).bit_length() or 1))]
-            self._starts = self._count_starts(keys, [json.loads(cut)["group"] for cut in cuts])
-        finally:
-            keys.unpersist()
-
-    def number(self) -> Column:
-        """A row's range: how many cuts are at or below its key, found by bisection."""
-        return F.aggregate(
-            F.lit(self._steps),
-            F.lit(0),
-            lambda passed, step: F.when(
-                F.get(self._cuts, passed + step - 1) <= F.col(_KEY), passed + step
-            ).otherwise(passed),
-        )
+# ``monotonically_increasing_id`` keeps a row's place in this many low bits, its task above them.
+_PLACE_BITS = 33
 
-    def start(self) -> Column:
-        """How many rows of a row's group lie in earlier ranges."""
-        starts = F.from_json(F.lit(json.dumps(self._starts)), "array<long>")
-        return F.when(self._in_group_of(F.col(_RANGE) - 1), starts[F.col(_RANGE)]).otherwise(0)
+Order = Sequence[str | Column]
 
-    def _in_group_of(self, cut: Column) -> Column:
-        return F.get(self._cuts, cut)["group"] == F.col(_KEY)["group"]
 
-    def _draw_cuts(self, keys: DataFrame) -> list[str]:
-        spark = keys.sparkSession
-        ranges = min(
-            math.ceil(self.total / Limit.RANGE_ROWS.of(spark)),
-            _RANGES_PER_TASK * shuffle_partitions(spark),
-            _MAX_RANGES,
-        )
-        if ranges <= 1:
-            return []
-        wanted = ranges * _SAMPLES_PER_RANGE
-        sample = keys.sample(min(1.0, wanted / self.total), seed=0).orderBy(_KEY).limit(2 * wanted)
-        drawn = [key for (key,) in sample.select(F.to_json(_KEY)).collect()]
-        stride = max(1, len(drawn) // ranges)
-        return drawn[stride::stride]
-
-    def _count_starts(self, keys: DataFrame, groups: list[object]) -> list[int]:
-        """Only the group that a cut runs through continues in the next range."""
-        starts = [0]
-        if groups:
-            continued = keys.withColumn(_RANGE, self.number()).where(self._in_group_of(F.col(_RANGE)))
-            sizes = dict(continued.groupBy(_RANGE).count().collect())
-            for cut, group in enumerate(groups):
-                earlier = starts[cut] if cut and group == groups[cut - 1] else 0
-                starts.append(earlier + sizes.get(cut, 0))
-        return starts
-
-
-def _struct(columns: Sequence[str | Column]) -> Column:
-    fields = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*(field.alias(f"_{n}") for n, field in enumerate(fields or [F.lit(0)])))
-
-
-def _numbered(
-    frame: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str]
-) -> tuple[DataFrame, int]:
-    key = F.struct(_struct(within).alias("group"), _struct(order).alias("order"))
-    keyed = frame.withColumn(_KEY, key)
-    ranges = _Ranges(keyed)
-    place = F.row_number().over(Window.partitionBy(_RANGE, *within).orderBy(*order))
-    started = keyed.withColumn(_RANGE, ranges.number()).withColumn(name, ranges.start()).drop(_KEY)
-    return started.withColumn(name, F.col(name) + place).drop(_RANGE), ranges.total
-
-
-def number_rows(
-    frame: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``, each row's place from 1 among the rows that share its ``within`` columns.
-
-    ``order`` is ascending with nulls first, over text and numbers; negate a number to descend.
-    It should tell all rows apart, because rows with equal keys share a range. The frame is read
-    twice, first for its keys only, and must give the same rows both times.
-    """
-    return _numbered(frame, order, name, within)[0]
+def _number_and_count(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    # The input split is the last sort key, so that a long run of equal rows can span ranges.
+    ordered = frame.withColumn(name, F.spark_partition_id()).orderBy(*order, name)
+    stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+    task, place = F.shiftright(name, _PLACE_BITS), F.col(name) % (1 << _PLACE_BITS)
+    sizes = dict(stored.groupBy(task).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = F.expr(f"array({', '.join(map(str, firsts))})")[task]
+    return stored.withColumn(name, first + place), sum(sizes.values())
+
 
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add ``name``, each row's place in ``order`` from 1. Tied rows take consecutive places."""
+    return _number_and_count(frame, order, name)[0]
 
-def add_numeric_id(
-    frame: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
-) -> DataFrame:
+
+def number_within(frame: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add ``name``, each row's place from 1 among the rows of its ``group``; null is a group."""
+    numbered = number_rows(frame, [*group, *order], name).withColumn("_group", F.struct(*group))
+    starts = numbered.groupBy("_group").agg(F.min(name).alias("_start"))
+    return (
+        skew_join(numbered, starts, "_group")
+        .withColumn(name, F.col(name) - F.col("_start") + 1)
+        .drop("_group", "_start")
+    )
+
+
+def add_numeric_id(frame: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add ``name``, a 32-bit id as factorisation needs, counting up from ``after`` + 1.
 
     Raises:
         OverflowError: if there are more rows than such ids.
     """
-    numbered, total = _numbered(frame, order, name, ())
-    if after + total > MAX_INT32:
-        raise OverflowError(f"{name} needs {after + total:,} ids; a 32-bit integer holds fewer")
+    numbered, rows = _number_and_count(frame, order, name)
+    if after + rows > MAX_INT32:
+        raise OverflowError(
+            f"{name} needs {after + rows:,} ids, but a 32-bit integer holds {MAX_INT32:,}"
+        )
     return numbered.withColumn(name, (F.col(name) + after).cast("int"))

@@ -1,120 +1,136 @@
 """For every item, the items whose sets of members overlap most with its own, exactly.
 
-Overlaps are counted through the members, which costs the square of a member's basket of items.
-Two measures keep large baskets from dominating, and neither loses a result:
-
-* The members with the very largest baskets are not counted that way at all. Each item carries
-  them as the bits of a mask, and their part of an overlap is the bit count of two masks.
-  Among the partners that an item meets through them alone, those with equal masks have equal
-  overlaps and so rank by their own size; only the first few of each mask can be listed.
-* Every basket is cut into pieces of bounded size, and pairs of pieces are spread over all
-  tasks, which add up their counts before the shuffle.
+The pairs within a member's *basket* of items are never shuffled. Instead each item receives its
+members' baskets, as arrays of integers, and sorts them together; only a partner that occurs twice
+becomes a row. Three measures keep this bounded, and none loses a result:
+
+* Baskets travel in pieces of bounded size, and a popular item is salted over several tasks.
+* The members with the very largest baskets do not travel at all. Each item carries them as the
+  bits of a *mask*, and their part of an overlap is the bit count of two masks.
+* Partners met in a single basket, or through masks alone, overlap alike if their masks are equal,
+  and then rank by their own size. So only a basket's few smallest items per mask can be listed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
-from tastegrid.operators.lookup import Facts, lookup
-from tastegrid.operators.numbering import number_rows
+from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
 
 _MASK_BITS = 63
 
 
-def _bit_of_member(baskets: DataFrame, piece: int) -> Column:
-    """A bit of its own for each of the largest members that exceed one piece, otherwise 0."""
-    largest = baskets.where(F.col("basket") > piece).orderBy(F.desc("basket"), "member")
-    bits = [
-        F.when(F.col("member") == row["member"], 1 << position)
-        for position, row in enumerate(largest.limit(_MASK_BITS).collect())
-    ]
-    return F.coalesce(*bits, F.lit(0)).cast("long")
+def _masked_members(baskets: DataFrame) -> list[object]:
+    """The largest of the members whose baskets exceed one piece."""
+    large = baskets.where(F.col("basket") > Limit.BASKET_ITEMS.of(baskets.sparkSession))
+    return [row["member"] for row in large.orderBy(F.desc("basket"), "member").take(_MASK_BITS)]
 
 
-def _describe_items(links: DataFrame, bit: Column, count: int) -> DataFrame:
-    """Each item's number, size and mask, and whether it leads the items with that mask."""
-    items = links.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
-    items = materialize(number_rows(items, ["item"], "number"), "items")
-    place = F.row_number().over(Window.partitionBy("mask").orderBy("size", "number"))
-    # One more than is listed, because an item is not its own partner.
-    leaders = items.withColumn("place", place).where(F.col("place") <= count + 1)
-    return items.join(leaders.select("number", F.lit(True).alias("leads")), "number", "left")
+def _bit_of(masked: list[object]) -> Column:
+    bits = (F.when(F.col("member") == member, 1 << n) for n, member in enumerate(masked))
+    return F.coalesce(*bits, F.lit(0)).cast("long")
 
 
-def _pieces(entries: DataFrame, own: str, other: str, name: str) -> DataFrame:
-    """Baskets in pieces, each repeated for every piece of the same basket that it must meet."""
-    piece = F.pmod(F.xxhash64("number"), F.col("pieces")).alias(own)
-    return (
-        entries.groupBy("member", "pieces", "masked", piece)
-        .agg(F.collect_list(F.struct("number", "size", "mask")).alias(name))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .where(F.col("masked") | (F.col("row") <= F.col("column")))
+def _describe_items(links: DataFrame) -> DataFrame:
+    """Each item's ``size``, ``mask`` and ``salts``, and a ``number`` that ascends with its size."""
+    received = F.zeroifnull(F.sum(F.when(F.col("bit") == 0, F.col("basket"))))
+    items = links.groupBy("item").agg(
+        F.count("*").alias("size"),
+        F.bit_or("bit").alias("mask"),
+        F.ceil(received / Limit.OVERLAP_ENTRIES.of(links.sparkSession)).alias("salts"),
     )
+    return add_numeric_id(items, ["size", "item"], "number")
 
 
-def _count_shared(entries: DataFrame) -> DataFrame:
-    """Item numbers ``a`` < ``b``, their ``sizes`` added up, and the members ``shared``."""
-    tile = ["member", "pieces", "masked", "row", "column"]
-    tasks = shuffle_partitions(entries.sparkSession)
-    partners = entries.where(~F.col("masked") | F.col("leads"))
-    # The explicit task count stops Spark from merging tiles, which are small but costly.
-    tiles = (
-        _pieces(entries, "row", "column", "xs")
-        .repartition(tasks, *tile)
-        .join(_pieces(partners, "column", "row", "ys").hint("merge"), tile)
+def _met_repeatedly(entries: DataFrame) -> DataFrame:
+    """``number``, ``partner`` and the ``baskets`` that hold both, where those are two or more."""
+    spark, partner = entries.sparkSession, F.col("partner")
+    pieces = F.ceil(F.col("basket") / Limit.BASKET_ITEMS.of(spark))
+    baskets = entries.groupBy("member", F.pmod(F.hash("number"), pieces).alias("piece")).agg(
+        F.collect_list("number").alias("contents")
     )
-    x, y = F.col("x"), F.col("y")
-    seen_twice = ~F.col("masked") & (F.col("row") == F.col("column"))
-    meetings = (
-        tiles.select("masked", seen_twice.alias("seen_twice"), F.explode("xs").alias("x"), "ys")
-        .select("masked", "seen_twice", "x", F.explode("ys").alias("y"))
-        .where(F.when(F.col("seen_twice"), x.number < y.number).otherwise(x.number != y.number))
+    salt = F.pmod(F.xxhash64("member", "piece"), F.col("salts")).alias("salt")
+    received = (
+        skew_join(entries.select("member", "number", "salts"), baskets, "member")
+        .select("number", (F.col("salts") > 1).alias("salted"), salt, "contents")
+        .repartition(shuffle_partitions(spark), "number", "salt")
+        .groupBy("number", "salt", "salted")
+        .agg(F.sort_array(F.flatten(F.collect_list("contents"))).alias("met"))
     )
-    return meetings.groupBy(
-        F.least(x.number, y.number).alias("a"), F.greatest(x.number, y.number).alias("b")
-    ).agg(
-        F.max(x.size + y.size).alias("sizes"),
-        (F.count_if(~F.col("masked")) + F.max(F.bit_count(x.mask.bitwiseAND(y.mask)))).alias(
-            "shared"
-        ),
+    # A salted item's tasks cannot tell a first meeting from a later one, and so count them all.
+    counted = F.col("salted") | (partner == F.get("met", F.col("position") - 1))
+    return (
+        received.select("*", F.posexplode("met").alias("position", "partner"))
+        .where(counted & (partner != F.col("number")))
+        .groupBy("number", "partner")
+        .agg((F.count("*") + F.max(~F.col("salted")).cast("int")).alias("baskets"))
+        .where(F.col("baskets") > 1)
     )
 
 
+def _met_as_leaders(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """``number``, ``partner`` and ``baskets`` (1, or 0 if masked) for the leaders of each basket."""
+    baskets, mask = F.col("baskets"), F.col("mask")
+    entries = entries.select("member", "number", mask, (~F.col("masked")).cast("long").alias("baskets"))
+    entries = entries.where(baskets + F.bit_count(mask) >= min_shared)
+    place = F.row_number().over(Window.partitionBy("member", "mask").orderBy("number"))
+    # One more than is listed, because an item is not its own partner.
+    leaders = entries.withColumn("place", place).where(F.col("place") <= count + 1)
+    leaders = leaders.select("member", F.col("number").alias("partner"), mask.alias("partner_mask"))
+    return (
+        skew_join(entries, leaders, "member")
+        .where((_shared() >= min_shared) & (F.col("partner") != F.col("number")))
+        .select("number", "partner", baskets)
+    )
+
+
+def _shared() -> Column:
+    return F.col("baskets") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+
+
 def top_overlaps(links: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
     """Each item's first ``count`` partners by Jaccard similarity, ties to the smaller partner.
 
     Args:
         links: two columns without nulls, a member and an item. Repeats do not matter.
-        min_shared: the fewest common members that make two items partners.
+        min_shared: the fewest common members, at least 1, that make two items partners.
 
     Returns:
         ``item``, ``rank``, ``partner``, ``shared`` and ``jaccard``.
     """
-    piece = Limit.BASKET_ITEMS.of(links.sparkSession)
+    if min_shared < 1:
+        raise ValueError(f"partners must share at least one member, not {min_shared}")
     links = materialize(links.toDF("member", "item").distinct(), "links")
-    baskets = links.groupBy("member").agg(F.count("*").alias("basket")).where(F.col("basket") > 1)
-    bit = _bit_of_member(baskets, piece)
-    items = materialize(_describe_items(links, bit, count), "items")
-    members = baskets.select(
-        "member", F.ceil(F.col("basket") / piece).alias("pieces"), (bit != 0).alias("masked")
+    baskets = materialize(links.groupBy("member").agg(F.count("*").alias("basket")), "baskets")
+    masked = _masked_members(baskets)
+    sized = FactTable(links.withColumn("bit", _bit_of(masked))).join(baskets, "member")
+    items = _describe_items(sized.rows)
+    entries = (
+        sized.join(items.where(F.col("size") >= min_shared), "item")
+        .rows.where(F.col("basket") > 1)
+        .select("member", "basket", (F.col("bit") != 0).alias("masked"), "number", "mask", "salts")
     )
-    entries = Facts(links).join(items, "item").join(members, "member").rows
-    can_share = F.when(F.col("masked"), F.bit_count("mask")).otherwise(F.col("size"))
-
-    pairs = _count_shared(entries.where(can_share >= min_shared))
-    both_ways = pairs.where(F.col("shared") >= min_shared).select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("number", "partner_number"),
-        "shared",
-        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("jaccard"),
-    )
-    by_overlap = Window.partitionBy("number").orderBy(F.desc("jaccard"), "partner_number")
-    ranked = both_ways.withColumn("rank", F.row_number().over(by_overlap))
-    names = items.select("number", "item")
+    entries = materialize(entries, "entries")
+
+    pairs = _met_repeatedly(entries.where(~F.col("masked")))
+    if len(masked) + 1 >= min_shared:
+        pairs = pairs.unionByName(_met_as_leaders(entries, count, min_shared))
+        pairs = pairs.groupBy("number", "partner").agg(F.max("baskets").alias("baskets"))
+
+    described = items.select("number", "item", "size", "mask")
+    partners = described.toDF("partner", "partner_item", "partner_size", "partner_mask")
+    jaccard = _shared() / (F.col("size") + F.col("partner_size") - _shared())
+    closest = Window.partitionBy("item").orderBy(F.desc("jaccard"), "partner")
     return (
-        Facts(materialize(ranked.where(F.col("rank") <= count), "partners"))
-        .join(names, "number")
-        .join(names.toDF("partner_number", "partner"), "partner_number")
-        .rows.select("item", "rank", "partner", "shared", "jaccard")
+        FactTable(materialize(pairs, "pairs"))
+        .join(described, "number")
+        .join(partners, "partner")
+        .rows.select("item", "partner_item", _shared(), jaccard)
+        .toDF("item", "partner", "shared", "jaccard")
+        .where(F.col("shared") >= min_shared)
+        .select("item", F.row_number().over(closest).alias("rank"), "partner", "shared", "jaccard")
+        .where(F.col("rank") <= count)
     )

@@ -1,8 +1,9 @@
-"""Joins of a large, skewed table to tables that have one row per key.
+"""Joins of a large, skewed fact table to dimension tables, which have few rows per key.
 
-A table that Spark will broadcast is joined as it is. Any other join shuffles, and a key that
-holds a third of the rows would then occupy one task. So the busiest keys are found in a
-sample; their rows are salted over all tasks and their one partner row is copied to each.
+A dimension that Spark will broadcast is joined as it is. Any other join shuffles, and a key that
+holds a third of the facts would then occupy one task. So the busiest keys are found in a sample;
+their facts are salted over all tasks, and their dimension rows are copied to each. The sample
+only steers the layout: the result is always that of the plain join.
 """
 
 import copy
@@ -35,90 +36,91 @@ def _as_keys(on: str | Sequence[str]) -> Keys:
     return (on,) if isinstance(on, str) else tuple(on)
 
 
-class Facts:
-    """Rows on their way through a chain of lookups. Like a DataFrame, it is immutable.
+class FactTable:
+    """Fact rows on their way through a chain of joins. Like a DataFrame, it is immutable.
 
     Hot keys are sampled at most once per key, from the rows before any join, and consecutive
     joins on one key share one shuffle.
 
     Args:
-        like: a frame with the same skew to sample instead, for rows that are a stream or are
-            costly to compute.
+        sample_from: a frame with the same skew to sample instead, for rows that are a stream or
+            are costly to compute.
     """
 
-    def __init__(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame, sample_from: DataFrame | None = None) -> None:
         self._rows = rows
-        self._like = rows if like is None else like
-        self._spread = shuffle_partitions(rows.sparkSession)
-        self._hot: dict[Keys, list[int]] = {}
-        self._salts: dict[Keys, str] = {}
-        self._pinned: Keys | None = None
+        self._sample_from = rows if sample_from is None else sample_from
+        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._hot_keys: dict[Keys, list[int]] = {}
+        self._salt_columns: dict[Keys, str] = {}
+        self._cached_by: Keys | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The result of the joins so far."""
-        return self._rows.drop(*self._salts.values())
+        return self._rows.drop(*self._salt_columns.values())
 
-    def join(self, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> "Facts":
-        """Join like ``DataFrame.join``; ``how`` is inner, left, semi or anti."""
+    def join(self, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> "FactTable":
+        """Join a dimension, like ``DataFrame.join``; ``how`` is inner, left, semi or anti."""
         if how not in _JOIN_TYPES:
-            raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")
+            raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
         keys = _as_keys(on)
-        if keys == self._pinned:
+        if keys == self._cached_by:
             table = table.hint("merge")
         elif fits_broadcast(table):
             return self._with(self._rows.join(table, list(keys), how))
         facts = self._salted(keys)
-        if salt := facts._salts.get(keys):
-            last = F.when(self._is_hot(keys), self._spread - 1).otherwise(0)
+        if salt := facts._salt_columns.get(keys):
+            last = F.when(self._is_hot(keys), self._tasks - 1).otherwise(0)
             table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
         return facts._with(facts._rows.join(table, facts._join_columns(keys), how))
 
-    def pin(self, on: str | Sequence[str]) -> "Facts":
+    def cache_by(self, on: str | Sequence[str]) -> "FactTable":
         """Cache the rows, shuffled and sorted, so that repeated joins on a key never move them."""
         keys = _as_keys(on)
         facts = self._salted(keys)
         columns = facts._join_columns(keys)
-        laid_out = facts._rows.repartition(self._spread, *columns).sortWithinPartitions(*columns)
+        laid_out = facts._rows.repartition(self._tasks, *columns).sortWithinPartitions(*columns)
         facts = facts._with(laid_out.persist())
-        facts._pinned = keys
+        facts._cached_by = keys
         return facts
 
-    def unpin(self) -> None:
-        """Release the cache that ``pin`` took."""
+    def unpersist(self) -> None:
+        """Release the cache that ``cache_by`` took."""
         self._rows.unpersist()
 
-    def _with(self, rows: DataFrame) -> "Facts":
+    def _with(self, rows: DataFrame) -> "FactTable":
         facts = copy.copy(self)
         facts._rows = rows
         return facts
 
     def _is_hot(self, keys: Keys) -> Column:
-        return F.xxhash64(*keys).isin(self._hot[keys])
+        return F.xxhash64(*keys).isin(self._hot_keys[keys])
 
     def _join_columns(self, keys: Keys) -> list[str]:
-        return [*keys, self._salts[keys]] if keys in self._salts else list(keys)
+        return [*keys, self._salt_columns[keys]] if keys in self._salt_columns else list(keys)
 
-    def _salted(self, keys: Keys) -> "Facts":
-        if keys not in self._hot:
-            self._hot[keys] = [] if self._like.isStreaming else hot_keys(self._like, keys)
-        if keys in self._salts or not self._hot[keys]:
+    def _salted(self, keys: Keys) -> "FactTable":
+        if keys not in self._hot_keys:
+            source = self._sample_from
+            self._hot_keys[keys] = [] if source.isStreaming else hot_keys(source, keys)
+        if keys in self._salt_columns or not self._hot_keys[keys]:
             return self
         # Unlike a random number, a row's partition is the same when its task is retried, and
         # unlike a hash of the row, it differs among exact copies.
-        salt = F.when(self._is_hot(keys), F.spark_partition_id() % self._spread).otherwise(0)
-        name = f"_salt_{len(self._salts)}"
+        salt = F.when(self._is_hot(keys), F.spark_partition_id() % self._tasks).otherwise(0)
+        name = f"_salt_{len(self._salt_columns)}"
         facts = self._with(self._rows.withColumn(name, salt))
-        facts._salts = {**self._salts, keys: name}
+        facts._salt_columns = {**self._salt_columns, keys: name}
         return facts
 
 
-def lookup(
-    rows: DataFrame,
+def skew_join(
+    facts: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    like: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A single skew-proof join of ``rows`` to a table with one row per key."""
-    return Facts(rows, like).join(table, on, how).rows
+    """A single join of ``facts`` to a dimension; see ``FactTable``."""
+    return FactTable(facts, sample_from).join(table, on, how).rows

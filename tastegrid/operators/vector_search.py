@@ -3,9 +3,9 @@
 The candidates' size is measured first, and decides between two plans with the same result:
 
 * Up to ``Limit.SEARCH_BROADCAST_BYTES`` they are broadcast, and the queries stream past them.
-* Beyond it they are divided into cells of vector space. Each query first visits its most
-  promising cell, which gives it a score to beat, and then only the cells whose ceiling reaches
-  that score. A cell and its visitors meet in tiles of bounded size, however popular it is.
+* Beyond it they are sorted by distance from their centre and cut into *shells* of bounded size.
+  Every query visits the outermost shell, which gives it a score to beat, and then only the
+  shells far enough out to reach that score. Most of a large catalogue is never visited.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,72 +14,78 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastegrid.limits import Limit
-from tastegrid.operators import vector_tasks
-from tastegrid.operators.lookup import lookup
-from tastegrid.operators.numbering import number_rows
-from tastegrid.operators.vector_tasks import (
-    STEERING,
+from tastegrid.operators import block_scoring
+from tastegrid.operators.block_scoring import (
+    CONTROL_COLUMNS,
     Candidates,
+    ScoreBound,
     Scoring,
-    VectorTree,
-    by_pool,
     matrix,
 )
+from tastegrid.operators.numbering import number_within
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
+from tastegrid.sources.sizes import spread_if_small
 
 # The task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(vector_tasks)
+cloudpickle.register_pickle_by_value(block_scoring)
 
-_SAMPLES_PER_CELL = 64
-_MAX_SAMPLES = 1_000_000
+_BOUND_SAMPLE_ROWS = 10_000
 _WAVE_GROWTH = 8
-_CELL = ["pool", "cell"]
-_TILE = ["pool", "cell", "part", "lane"]
+_SHELL = ["pool", "shell"]
+_TILE = ["pool", "shell", "lane"]
 
 
 class VectorSearch:
     """Candidates, prepared once to answer any number of frames of queries.
 
     Args:
-        candidates: ``id_column``, ``features`` and flat columns to carry into the hits.
-            With a ``pool`` column, a query sees only the candidates of its own pool, and a
-            candidate may stand in several. ``place`` is needed for ``Scoring.max_angle``.
+        candidates: ``id_column``, ``features`` and any columns to carry into the hits. With a
+            ``pool`` column, a query sees only the candidates of its own pool, and a candidate
+            may stand in several. ``place`` is needed for ``Scoring.max_angle``.
     """
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring = Scoring()) -> None:
         candidates = _pooled(candidates)
         rows, size = candidates.agg(F.count("*"), F.sum(_row_bytes(candidates))).first()
         if not rows or size <= Limit.SEARCH_BROADCAST_BYTES.of(candidates.sparkSession):
-            self._plan = _Broadcast(candidates, id_column, scoring)
+            self._plan = _BroadcastPlan(candidates, id_column, scoring)
         else:
-            self._plan = _Sharded(candidates, id_column, scoring, rows)
+            self._plan = _ShellPlan(candidates, id_column, scoring, rows)
 
     def top(
         self,
         queries: DataFrame,
         key: str | Sequence[str],
         count: int | Column,
-        exclude: DataFrame | None = None,
+        exclude: DataFrame | Column | None = None,
+        floor: Column | None = None,
     ) -> DataFrame:
         """Each query's first ``count`` candidates by descending score, ties by ascending id.
 
         Args:
             queries: one row per ``key``, with ``features``, ``pool`` and ``place`` as the
                 candidates have them, and any columns to carry. A count below 1 gives no rows.
-            exclude: pairs of ``key`` and candidate id that are never to be listed.
+            exclude: pairs of ``key`` and candidate id that are never to be listed, or a column
+                with one such id per query.
+            floor: a score per query; candidates clearly below it are not listed.
 
         Returns:
             The carried columns of both sides, ``score``, and ``rank`` from 1.
         """
         key = [key] if isinstance(key, str) else list(key)
-        queries = _pooled(queries).withColumn("depth", F.lit(count)).where(F.col("depth") > 0)
+        controls = {"depth": F.lit(count), "floor": F.lit(floor).cast("double")}
+        if isinstance(exclude, Column):
+            controls["excluded"], exclude = F.array(exclude), None
+        queries = _pooled(queries).withColumns(controls).where(F.col("depth") > 0)
         return self._plan.hits(queries, key, exclude).drop("depth", "merit")
 
 
@@ -92,188 +98,190 @@ def _pooled(frame: DataFrame) -> DataFrame:
 def _row_bytes(frame: DataFrame) -> Column:
     sizes = [F.lit(8 * len(frame.columns)).cast("long")]
     for field in frame.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
+        kind = field.dataType
+        if isinstance(kind, T.StringType | T.BinaryType):
             sizes.append(F.zeroifnull(F.octet_length(field.name)))
-        elif field.name in ("features", "place"):
-            sizes.append(8 * F.size(field.name))
-        elif not isinstance(field.dataType, T.AtomicType):
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            sizes.append(8 * F.zeroifnull(F.array_size(field.name)))
+        elif not isinstance(kind, T.AtomicType):
             raise TypeError(f"the size of nested column {field.name} cannot be bounded")
     return reduce(add, sizes)
 
 
 def _hit_schema(queries: DataFrame, candidates: DataFrame) -> T.StructType:
+    """``merit`` is the score as far as it counts for the order; see ``Scoring.decimals``."""
     hits = T.StructType().add("score", "double").add("merit", "double").add("rank", "integer")
     for field in [*queries.schema, *candidates.schema]:
         if field.name in hits.names:
             raise ValueError(f"the hits would have two columns named {field.name}")
-        if field.name not in STEERING:
+        if field.name not in CONTROL_COLUMNS:
             hits.add(field.name, field.dataType)
     return hits
 
 
-class _Broadcast:
+class _BroadcastPlan:
     """The plan for candidates whose size has been checked to fit every executor."""
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring) -> None:
         self._candidates, self._id, self._scoring = candidates, id_column, scoring
-        self._table = candidates.sparkSession.sparkContext.broadcast(candidates.toArrow())
+        by_pool = candidates.toArrow().sort_by("pool")
+        self._table = candidates.sparkSession.sparkContext.broadcast(by_pool)
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
         table, id_column, scoring = self._table, self._id, self._scoring
-        # A query is few bytes but much work, so input splits are too coarse to share it out.
-        queries = queries.repartition(shuffle_partitions(queries.sparkSession), *key)
+        queries = spread_if_small(queries, *key)
         if exclude is not None:
             # A query's list is no longer than the candidates, so it is bounded as they are.
-            pairs = exclude.select(*key, id_column)
-            pairs = pairs.join(F.broadcast(self._candidates.select(id_column)), id_column, "semi")
-            barred = pairs.distinct().groupBy(key).agg(F.collect_list(id_column).alias("barred"))
-            queries = queries.join(barred.hint("merge"), key, "left")
+            ids = F.broadcast(self._candidates.select(id_column))
+            pairs = exclude.select(*key, id_column).join(ids, id_column, "semi").distinct()
+            lists = pairs.groupBy(key).agg(F.collect_list(id_column).alias("excluded"))
+            queries = queries.join(lists.hint("merge"), key, "left")
+
+        def pools_of(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
+            runs = pc.run_end_encode(rows["pool"].combine_chunks())
+            ends = runs.run_ends.to_pylist()
+            for pool, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield pool, rows[start:end]
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables, pools = dict(by_pool(table.value)), {}
+            unopened, opened = dict(pools_of(table.value)), {}
             for batch in batches:
-                for pool, asked in by_pool(pa.table(batch)):
-                    if pool in tables:
-                        pools[pool] = Candidates(tables.pop(pool), id_column, scoring)
-                    if pool in pools:
-                        yield from pools[pool].answer(asked)
+                for pool, asked in pools_of(pa.table(batch)):
+                    if pool in unopened:
+                        opened[pool] = Candidates(unopened.pop(pool), id_column, scoring, asked)
+                    if pool in opened:
+                        yield from opened[pool].answer(asked)
 
         schema = _hit_schema(queries, self._candidates)
         return queries.sortWithinPartitions("pool").mapInArrow(answer, schema)
 
 
-class _Sharded:
+class _ShellPlan:
     """The plan for candidates of any size.
 
-    A cell with too many candidates is split into *parts*, and one with too many visitors into
-    *lanes*. A tile is one part and one lane.
+    The visitors of a shell are divided into *lanes* of bounded size, however popular it is. One
+    shell and one lane make a *tile*, the unit of work.
     """
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring, rows: int) -> None:
         self._id, self._scoring = id_column, scoring
         self._tile_rows = Limit.SEARCH_TILE_ROWS.of(candidates.sparkSession)
-        self._trees = self._fit_trees(candidates, rows)
-        self._cells = max((tree.leaves for tree in self._trees.values()), default=1)
-        self._placed = self._place(candidates, VectorTree.leaf_of)
-        parts = F.ceil(F.count("*") / self._tile_rows).alias("parts")
-        self._parts = materialize(self._placed.groupBy(_CELL).agg(parts), "cells")
-        self._part = F.pmod(F.xxhash64(id_column), F.col("parts"))
+        sample = candidates.select("features").sample(min(1.0, _BOUND_SAMPLE_ROWS / rows), seed=0)
+        vectors = matrix(sample.limit(2 * _BOUND_SAMPLE_ROWS).toArrow()["features"])
+        # The queries are not known yet, but the two sides of a factor model are shaped alike.
+        self._bound = ScoreBound(vectors, queries=vectors)
+
+        measured = candidates.withColumn("radius", _per_vector(self._bound.radius))
+        placed = number_within(measured, ["pool"], [F.desc("radius"), id_column], "shell")
+        placed = placed.withColumn("shell", F.floor((F.col("shell") - 1) / self._tile_rows))
+        placed = materialize(placed, "candidates")
+        self._shells = materialize(_describe_shells(placed, self._tile_rows), "shells")
+        self._candidates = placed.drop("radius")
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
-        at_home = self._place(queries, VectorTree.home_of)
-        deep = not at_home.where(F.col("depth") > self._tile_rows).isEmpty()
-        barred = None if exclude is None else self._barred(exclude, key)
-        best = self._merge(self._visit(at_home, key, barred), key, deep)
-        # Cells are numbered by promise. Visiting them in growing waves raises the scores to beat
-        # before the bulk of the cells is considered.
-        wave = range(_WAVE_GROWTH)
-        while self._cells > max(wave.start, 1):
-            full = best.where(F.col("rank") == F.col("depth"))
-            asking = at_home.join(full.select(*key, F.col("merit").alias("floor")), key, "left")
-            visits = self._send_on(asking, wave)
-            if not visits.isEmpty():
-                best = self._merge(best.unionByName(self._visit(visits, key, barred)), key, deep)
-            wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
-        return best
-
-    def _fit_trees(self, candidates: DataFrame, rows: int) -> dict[object, VectorTree]:
-        """Trees over a bounded sample, for the pools that need more than one cell."""
-        fraction = min(1.0, _SAMPLES_PER_CELL / self._tile_rows, _MAX_SAMPLES / rows)
-        sample = candidates.select("pool", "features").sample(fraction, seed=0)
-        leaf_size = min(self._tile_rows, _SAMPLES_PER_CELL)
-        return {
-            pool: VectorTree(matrix(drawn["features"]), leaf_size, self._scoring.unit_length)
-            for pool, drawn in by_pool(sample.limit(2 * _MAX_SAMPLES).toArrow())
-            if len(drawn) > leaf_size
-        }
-
-    def _place(
-        self, frame: DataFrame, locate: Callable[[VectorTree, np.ndarray], np.ndarray]
+        queries = materialize(queries, "queries")
+        excluded = None if exclude is None else self._excluded_per_shell(exclude, key)
+        outermost = queries.withColumn("shell", F.lit(0).cast("long"))
+        best = materialize(self._score(outermost, key, excluded), "hits")
+        # Visiting the shells in growing waves raises the floors before most are considered.
+        finished, first = [], 1
+        while not (queries := self._unfinished(queries, key, best, first)).isEmpty():
+            finished.append(best.join(queries, key, "anti"))
+            visits = self._visits(queries, key, excluded, first, first * _WAVE_GROWTH - 1)
+            found = best.join(queries, key, "semi").unionByName(self._score(visits, key, excluded))
+            deep = not queries.where(F.col("depth") > self._tile_rows).isEmpty()
+            best, first = self._merge(found, key, deep), first * _WAVE_GROWTH
+        return reduce(DataFrame.unionByName, finished, best)
+
+    def _excluded_per_shell(self, exclude: DataFrame, key: list[str]) -> DataFrame:
+        """Each query's excluded ids, in lists that are no longer than a shell."""
+        homes = self._candidates.select(self._id, *_SHELL)
+        pairs = skew_join(exclude.select(*key, self._id), homes, self._id).distinct()
+        lists = pairs.groupBy(*key, *_SHELL).agg(F.collect_list(self._id).alias("excluded"))
+        return materialize(lists, "excluded")
+
+    def _within_reach(self, queries: DataFrame, first: int, last: int) -> DataFrame:
+        """One row per query and shell in which it could still reach its floor."""
+        bound, floor = self._bound, F.col("floor")
+        measures = {"base": _per_vector(bound.base), "reach": _per_vector(bound.reach)}
+        shells = self._shells.where(F.col("shell").between(first, last))
+        ceiling = F.col("base") + F.col("reach") * F.col("radius") + self._scoring.tolerance
+        paired = skew_join(queries.withColumns(measures), shells, "pool", sample_from=queries)
+        return paired.where(floor.isNull() | (ceiling >= floor))
+
+    def _unfinished(
+        self, queries: DataFrame, key: list[str], best: DataFrame, shell: int
     ) -> DataFrame:
-        """Add each row's ``cell``. A pool without a tree is a single cell."""
-        trees = self._trees
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for pool, rows in by_pool(pa.table(batch)):
-                    cells = np.zeros(len(rows), np.int32)
-                    if pool in trees:
-                        cells = locate(trees[pool], matrix(rows["features"]))
-                    yield from rows.append_column("cell", [cells]).to_batches()
-
-        schema = frame.withColumn("cell", F.lit(0)).schema
-        return materialize(frame.mapInArrow(place, schema), "placed")
-
-    def _send_on(self, queries: DataFrame, wave: range) -> DataFrame:
-        """One row per query and further cell of the wave in which it could reach its floor."""
-        trees = self._trees
-        rounding = 0.0 if self._scoring.decimals is None else 10.0**-self._scoring.decimals
-
-        def visits(tree: VectorTree, asked: pa.Table) -> Iterator[pa.RecordBatch]:
-            home, column = asked["cell"].to_numpy(), asked.column_names.index("cell")
-            floor = asked["floor"].fill_null(-np.inf).to_numpy() - rounding
-            for cell, rows in tree.reachable(matrix(asked["features"]), floor):
-                if cell >= wave.stop:
-                    break
-                if cell in wave:
-                    visitors = asked.take(rows[home[rows] != cell])
-                    cells = np.full(len(visitors), cell, np.int32)
-                    yield from visitors.set_column(column, "cell", [cells]).to_batches()
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for pool, asked in by_pool(pa.table(batch)):
-                    if pool in trees:
-                        yield from visits(trees[pool], asked)
-
-        return materialize(queries.mapInArrow(send, queries.schema), "visits")
-
-    def _barred(self, exclude: DataFrame, key: list[str]) -> DataFrame:
-        """Each query's excluded ids per part, so that no list is longer than a part."""
-        parted = lookup(self._placed, self._parts, _CELL)
-        homes = parted.select(self._id, *_CELL, self._part.alias("part"))
-        pairs = lookup(exclude.select(*key, self._id), homes, self._id).distinct()
-        lists = pairs.groupBy(*key, *_CELL, "part").agg(F.collect_list(self._id).alias("barred"))
-        return materialize(lists, "barred")
-
-    def _visit(self, visits: DataFrame, key: list[str], barred: DataFrame | None) -> DataFrame:
-        id_column, scoring = self._id, self._scoring
-        lanes = visits.groupBy(_CELL).agg(F.ceil(F.count("*") / self._tile_rows).alias("lanes"))
-        grid = materialize(lanes.join(self._parts, _CELL), "tiles")
-        asked = (
-            lookup(visits, grid, _CELL)
-            .withColumn("lane", F.pmod(F.xxhash64(*key), F.col("lanes")))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .drop("parts", "lanes")
-        )
-        if barred is not None:
-            asked = asked.join(barred, [*key, *_CELL, "part"], "left")
-        offered = (
-            lookup(self._placed, grid, _CELL)
-            .withColumn("part", self._part)
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            .drop("parts", "lanes")
-        )
-        schema = _hit_schema(asked, offered)
+        """The queries whose list could change from ``shell`` on, with their floors raised."""
+        full = best.where(F.col("rank") == F.col("depth")).select(*key, "merit")
+        raised = queries.join(full, key, "left").withColumn("floor", F.greatest("floor", "merit"))
+        reaching = self._within_reach(raised, shell, shell)
+        return materialize(reaching.select(queries.columns), "queries")
+
+    def _visits(
+        self, queries: DataFrame, key: list[str], excluded: DataFrame | None, first: int, last: int
+    ) -> DataFrame:
+        """The shells within reach, but for copies of a vector that the query has enough of."""
+        visits = self._within_reach(queries, first, last)
+        spare = F.lit(int("excluded" in queries.columns))
+        if excluded is not None:
+            totals = excluded.groupBy(key).agg(F.sum(F.size("excluded")).alias("n_excluded"))
+            visits, spare = visits.join(totals, key, "left"), F.zeroifnull("n_excluded")
+        useful = F.col("earlier_copies") - spare < F.col("depth")
+        return materialize(visits.where(useful).select(*queries.columns, "shell"), "visits")
+
+    def _score(self, visits: DataFrame, key: list[str], excluded: DataFrame | None) -> DataFrame:
+        """Each visit's best candidates in its shell."""
+        id_column, scoring, lanes = self._id, self._scoring, F.col("lanes")
+        traffic = visits.groupBy(_SHELL).agg(F.ceil(F.count("*") / self._tile_rows).alias("lanes"))
+        traffic = materialize(traffic, "lanes")
+        asked = skew_join(visits, traffic, _SHELL)
+        asked = asked.withColumn("lane", F.pmod(F.xxhash64(*key), lanes)).drop("lanes")
+        if excluded is not None:
+            asked = asked.join(excluded, [*key, *_SHELL], "left")
+        offered = skew_join(self._candidates, traffic, _SHELL)
+        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+        offered = offered.withColumn("lane", every_lane).drop("lanes")
 
         def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             hits = []
             if len(queries) and len(candidates):
-                hits = list(Candidates(candidates, id_column, scoring).answer(queries))
+                hits = list(Candidates(candidates, id_column, scoring, queries).answer(queries))
             return pa.Table.from_batches(hits) if hits else pa.table({})
 
-        return _tiles(asked).cogroup(_tiles(offered)).applyInArrow(answer, schema)
+        tiles = _tiles(asked).cogroup(_tiles(offered))
+        return tiles.applyInArrow(answer, _hit_schema(asked, offered))
 
     def _merge(self, hits: DataFrame, key: list[str], deep: bool) -> DataFrame:
         """The best of each query's hits. A deep list may be too long for one task to sort."""
-        order = [-F.col("merit"), self._id]
+        order, rank = [F.desc("merit"), self._id], F.col("rank")
         if deep:
-            ranked = number_rows(materialize(hits, "hits"), order, "rank", within=key)
+            ranked = number_within(materialize(hits, "hits"), key, order, "rank")
         else:
             place = F.row_number().over(Window.partitionBy(key).orderBy(order))
             ranked = hits.withColumn("rank", place)
-        listed = ranked.where(F.col("rank") <= F.col("depth"))
-        return materialize(listed.withColumn("rank", F.col("rank").cast("int")), "hits")
+        listed = ranked.where(rank <= F.col("depth")).withColumn("rank", rank.cast("int"))
+        return materialize(listed, "hits")
+
+
+def _per_vector(measure: Callable[[np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("double")
+    def measured(features: pa.Array) -> pa.Array:
+        return pa.array(measure(matrix(features)))
+
+    return measured("features")
+
+
+def _describe_shells(candidates: DataFrame, shell_rows: int) -> DataFrame:
+    """Each shell's outer ``radius``, and its ``earlier_copies`` if all its rows are the same."""
+    identity = F.struct(*(c for c in ("radius", "features", "place") if c in candidates.columns))
+    shells = candidates.groupBy(_SHELL).agg(
+        F.min(identity).alias("least"), F.max(identity).alias("greatest")
+    )
+    alike = Window.partitionBy("pool", "least", "greatest").orderBy("shell")
+    earlier = F.when(F.col("least") == F.col("greatest"), F.row_number().over(alike) - 1)
+    copies = F.zeroifnull(earlier).cast("long") * shell_rows
+    return shells.select(*_SHELL, "greatest.radius", copies.alias("earlier_copies"))
 
 
 def _tiles(frame: DataFrame) -> GroupedData:

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.lookup import Facts
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.plans.dataset.ids import id_dictionary
 from tastegrid.session import in_parallel
@@ -34,7 +34,7 @@ PREVIEW_ROWS = 5
 
 def join_listed(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """The rows whose user and business are listed, with the listings' other columns."""
-    facts = Facts(rows)
+    facts = FactTable(rows)
     for listing, key in (users, "user_id"), (businesses, "business_id"):
         facts = facts.join(listing, key, "semi" if listing.columns == [key] else "inner")
     return facts.rows
@@ -96,7 +96,7 @@ def write_dataset(
 
 def audit_join(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Count the reviews by whether their user and business are known, unknown or missing."""
-    facts, statuses = Facts(reviews), []
+    facts, statuses = FactTable(reviews), []
     for listing, side in (users, "user"), (businesses, "business"):
         key, status = f"{side}_id", f"{side}_status"
         facts = facts.join(listing.select(key, F.lit("known").alias(status)), key, "left")

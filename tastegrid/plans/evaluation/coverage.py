@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.sampling import held_out
 from tastegrid.functions.vectors import is_zero
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import Facts
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.sources.scratch import materialize
 
 
@@ -53,7 +53,7 @@ def cold_starts(ratings: DataFrame) -> DataFrame:
         "user_id", "business_id", "state", held_out(F.col("review_id")).alias("tested")
     )
     split = materialize(split, "split")
-    tests = Facts(split.where(tested))
+    tests = FactTable(split.where(tested))
     for key in "user_id", "business_id":
         trained = split.where(~tested).select(key, F.lit(True).alias(f"warm_{key}")).distinct()
         tests = tests.join(trained, key, "left")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sampling import held_out
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.serving.catalogue import has_state, scorable
 from tastegrid.plans.serving.lists import best_for_users
-from tastegrid.plans.serving.requests import RankFirst, is_bad_request
+from tastegrid.plans.serving.requests import Recommender, is_bad_request
 from tastegrid.sources.scratch import materialize
 
 # The stars from which a held-out rating counts as a business that should have been listed.
@@ -47,7 +47,7 @@ def ranking_quality(
     )
     pairs = materialize(pairs, "pairs")
     liked = pairs.where(F.col("liked") & ~F.col("trained"))
-    relevant = lookup(liked, model.businesses.select("business_id"), "business_id", "semi")
+    relevant = skew_join(liked, model.businesses.select("business_id"), "business_id", "semi")
     to_find = relevant.groupBy("user_id").agg(F.count("*").alias("relevant"))
 
     search = VectorSearch(scorable(model, businesses), "business_id")
@@ -90,13 +90,14 @@ def exposure(model: FactorModel, businesses: DataFrame, count: int) -> DataFrame
 def filter_shortfall(model: FactorModel, businesses: DataFrame, requests: DataFrame) -> DataFrame:
     """Per requested state, what is delivered by filtering before and after taking the top."""
     asked = requests.where(has_state() & ~is_bad_request())
-    asked = lookup(asked, model.users.select("user_id"), "user_id", "semi")
-    offered = scorable(model, businesses, "state").groupBy("state").agg(F.count("*").alias("offered"))
-    answers = RankFirst(model, businesses, details=()).answer(asked)
+    by_state = scorable(model, businesses, "state").groupBy("state")
+    answers = Recommender(model, businesses, filter_first=False, details=()).answer(asked)
     survivors = answers.groupBy("request_id").agg(F.count("*").alias("after"))
     return (
-        lookup(asked, offered, "state", "left", like=requests)
-        .join(survivors, "request_id", "left")
+        FactTable(asked)
+        .join(model.users.select("user_id"), "user_id", "semi")
+        .join(by_state.agg(F.count("*").alias("offered")), "state", "left")
+        .rows.join(survivors, "request_id", "left")
         .fillna(0, ["offered", "after"])
         .groupBy("state")
         .agg(

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tastegrid.functions.json_values import is_blank, is_record
 from tastegrid.sources.lines import read_keys
 from tastegrid.sources.schemas import Entity
+from tastegrid.sources.sizes import spread_if_small
 
 
 def count_lines(export: DataFrame) -> DataFrame:
     """Per entity: all lines, the blank ones, the rest, and the corrupt ones among the rest."""
     line, blank = F.col("line"), F.col("blank")
     return (
-        export.select("entity", is_blank(line).alias("blank"), is_record(line).alias("sound"))
+        spread_if_small(export, "line_id")
+        .select("entity", is_blank(line).alias("blank"), is_record(line).alias("sound"))
         .groupBy("entity")
         .agg(
             F.count("*").alias("n_lines"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.functions.json_values import is_blank, is_record
+from tastegrid.functions.json_values import is_blank, is_record, record_type
 from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.plans.ingest.inference import infer_schema, storable
@@ -62,15 +62,14 @@ def _tabulate(lines: DataFrame, schema: StructType, id_column: str | None) -> Da
     """One row per line: its fields, its text if it is corrupt, and its numeric id if wanted."""
     ids = [] if id_column is None else [f"{id_column}_numeric"]
     for name in ids:
-        lines = add_numeric_id(lines, ["line_id"], name)
+        lines = lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], name), "line_id")
     stored = storable(schema, reserved=[CORRUPT_RECORD, *ids])
     record = F.col("record")
+    corrupt = F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD)
     return (
         parse_lines(lines, with_variants(schema))
-        .withColumn("record", record.cast(with_variants(stored)))
-        .select(
-            *typed_fields(stored), F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD), *ids
-        )
+        .withColumn("record", record.cast(record_type(with_variants(stored))))
+        .select(*typed_fields(record, stored), corrupt, *ids)
     )
 
 

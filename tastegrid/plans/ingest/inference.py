@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastegrid.operators.field_census import common_type, field_census
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.sources.scratch import materialize
 
 MAX_FIELDS = 10_000
@@ -76,7 +76,7 @@ def describe_fields(export: DataFrame) -> DataFrame:
     fields = materialize(census, "fields")
     opaque = fields.where(common_type(F.col("kinds")) != "struct")
     ancestors = F.transform(path, lambda _, depth: F.slice(path, 1, depth))
-    hidden = lookup(
+    hidden = skew_join(
         fields.select("entity", "path", F.explode(ancestors).alias("ancestor")),
         opaque.select("entity", path.alias("ancestor")),
         ["entity", "ancestor"],

@@ -51,9 +51,10 @@ def check_reviews(lines: DataFrame) -> DataFrame:
         .when(F.col("stars").isNull() | ~F.col("stars").between(1, 5), "bad_stars")
         .when(F.col("reviewed_at").isNull(), "bad_date")
     )
+    fields = typed_fields(record, schema, strict=schema.names)
     return (
         parse_lines(lines.where(~is_blank(F.col("line"))), with_variants(schema, schema.names))
-        .select("line_id", "line", unreadable.alias("status"), *typed_fields(schema, schema.names))
+        .select("line_id", "line", unreadable.alias("status"), *fields)
         .withColumn("reviewed_at", parse_timestamp(F.col("date")))
         .withColumn("status", F.coalesce("status", unusable, F.lit("ok")))
     )

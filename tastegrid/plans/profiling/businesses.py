@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import parse_timestamp
-from tastegrid.operators.numbering import number_rows
+from tastegrid.operators.numbering import number_rows, number_within
+from tastegrid.sources.sizes import spread_if_small
 
 
 def listing_order() -> list[Column]:
-    """Ascending sort keys for: most listed stars, then most listed reviews, nulls last, then id."""
-    stars, reviews = F.col("stars"), F.col("review_count")
-    # The complement reverses an integer's order as negation does, but cannot overflow.
-    return [stars.isNull(), -stars, reviews.isNull(), F.bitwise_not(reviews), F.col("business_id")]
+    """Most listed stars first, then most listed reviews, nulls last in both, then by id."""
+    return [F.desc_nulls_last("stars"), F.desc_nulls_last("review_count"), F.asc("business_id")]
 
 
 def rank_businesses(businesses: DataFrame) -> DataFrame:
     """Each business's ``overall_rank`` and ``state_rank`` in ``listing_order``."""
     listed = businesses.select("business_id", "name", "state", "stars", "review_count")
     overall = number_rows(listed, listing_order(), "overall_rank")
-    return number_rows(overall, listing_order(), "state_rank", within=["state"])
+    return number_within(overall, ["state"], ["overall_rank"], "state_rank")
 
 
 def _review_figures(reviews: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def _review_figures(reviews: DataFrame) -> DataFrame:
 
 
 def _checkin_times(checkins: DataFrame) -> DataFrame:
-    entries = checkins.select("business_id", F.explode(F.split("date", ",")).alias("entry"))
+    lists = spread_if_small(checkins, "business_id", "date")
+    entries = lists.select("business_id", F.explode(F.split("date", ",")).alias("entry"))
     return entries.select("business_id", parse_timestamp(F.trim("entry")).alias("time")).distinct()
 
 

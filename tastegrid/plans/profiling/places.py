@@ -29,15 +29,15 @@ def _extents() -> list[Column]:
 
 def _exact_medians(businesses: DataFrame) -> DataFrame:
     """The lower middle value per ``group`` and axis, picked by its place, never by collecting."""
-    values = businesses.unpivot(["group", "business_id"], list(_AXES.values()), "axis", "value")
-    values = values.where(F.col("value").isNotNull())
-    placed = number_rows(values, ["value", "business_id"], "place", within=["group", "axis"])
-    middles = values.groupBy("group", "axis").agg(F.ceil(F.count("*") / 2).alias("place"))
+    values = businesses.unpivot("group", list(_AXES.values()), "axis", "value")
+    placed = number_rows(values.dropna(subset="value"), ["group", "axis", "value"], "place")
+    middle = F.min("place") + F.ceil(F.count("*") / 2) - 1
+    middles = placed.groupBy("group", "axis").agg(middle.alias("place"))
     medians = [
         F.max(F.when(F.col("axis") == column, F.col("value"))).alias(f"median_{axis}")
         for axis, column in _AXES.items()
     ]
-    return placed.join(middles, ["group", "axis", "place"]).groupBy("group").agg(*medians)
+    return placed.join(middles, "place", "semi").groupBy("group").agg(*medians)
 
 
 def geo_profile(businesses: DataFrame, by: Sequence[str], exact: bool = False) -> DataFrame:

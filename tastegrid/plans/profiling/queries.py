@@ -58,7 +58,9 @@ def top_reviewers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 def user_lookup(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """Look up the numeric id and name of one user, or of all who asked for recommendations."""
     site = Site(spark, data_dir)
-    return users.look_up_users(site.users, site.requests if user_id is None else user_id)
+    if user_id is not None:
+        return users.look_up_user(site.users, user_id)
+    return users.look_up_users(site.users, site.requests)
 
 
 def user_state_counts(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:

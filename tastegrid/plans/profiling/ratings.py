@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.model.factors import stack_sides
 from tastegrid.operators.components import connected_components
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -82,13 +82,13 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
     pairs = materialize(ratings.select("user_id", "business_id"), "pairs")
     users = materialize(pairs.groupBy("user_id").agg(F.min("business_id").alias("node")), "users")
     businesses = pairs.select("business_id", F.col("business_id").alias("node")).distinct()
-    components = connected_components(lookup(pairs, users, "user_id").select("business_id", "node"))
+    components = connected_components(skew_join(pairs, users, "user_id").select("business_id", "node"))
 
-    members = lookup(stack_sides(users, businesses), components, "node", "left")
+    members = skew_join(stack_sides(users, businesses), components, "node", "left")
     members = members.select("side", "id", F.coalesce("component", "node").alias("component"))
     members = materialize(members, "members")
     is_user = F.col("side") == "user"
     sizes = members.groupBy("component").agg(
         F.count_if(is_user).alias("n_users"), F.count_if(~is_user).alias("n_businesses")
     )
-    return lookup(members, sizes, "component").select(*members.columns, "n_users", "n_businesses")
+    return skew_join(members, sizes, "component").select(*members.columns, "n_users", "n_businesses")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.numbering import add_numeric_id
 
 # Sketches of 2 ** 14 registers take 16 kB at most and err by about 0.8%.
@@ -29,16 +29,24 @@ def busiest_users(reviews: DataFrame, count: int, among: DataFrame | None = None
     )
 
 
-def look_up_users(users: DataFrame, wanted: DataFrame | str) -> DataFrame:
-    """Id, numeric id and name of one user, or of all whose ``user_id`` occurs in a table."""
+def look_up_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Id, numeric id and name of the users whose ``user_id`` occurs in ``wanted``."""
     numbered = add_numeric_id(users.select("user_id", "name"), ["user_id"], "user_id_numeric")
-    if isinstance(wanted, str):
-        found = numbered.where(F.col("user_id") == wanted)
-    else:
-        found = numbered.join(wanted.select("user_id").distinct(), "user_id")
+    found = numbered.join(wanted.select("user_id").distinct(), "user_id")
     return found.select("user_id", "user_id_numeric", "name")
 
 
+def look_up_user(users: DataFrame, user_id: str) -> DataFrame:
+    """Id, numeric id and name of one user. Counting the ids up to theirs saves sorting them."""
+    theirs = F.col("user_id") == user_id
+    found = users.where(F.col("user_id") <= user_id).agg(
+        F.max(F.when(theirs, F.col("user_id"))).alias("user_id"),
+        F.count("*").cast("int").alias("user_id_numeric"),
+        F.max(F.when(theirs, F.col("name"))).alias("name"),
+    )
+    return found.where(theirs)
+
+
 def visits_per_state(
     reviews: DataFrame, businesses: DataFrame, user_id: str | None = None
 ) -> DataFrame:
@@ -47,7 +55,7 @@ def visits_per_state(
     written = reviews.where(author.isNotNull() if user_id is None else author == user_id)
     visits = written.select("user_id", "business_id").distinct()
     return (
-        lookup(visits, businesses.select("business_id", "state"), "business_id", like=written)
+        skew_join(visits, businesses.select("business_id", "state"), "business_id", sample_from=written)
         .groupBy("user_id", "state")
         .agg(F.count("*").alias("n_businesses"))
     )
@@ -65,7 +73,7 @@ def reach_per_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     # The sketch would ignore an empty id, so it is given the id's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     return (
-        lookup(dated, businesses.select("business_id", "state"), "business_id")
+        skew_join(dated, businesses.select("business_id", "state"), "business_id")
         .groupBy("state", year)
         .agg(F.count("*").alias("n_rows"), sketch.alias("users"))
         .withColumn("review_year", F.explode(F.when(year.isNotNull(), F.array(year, F.lit(None)))))

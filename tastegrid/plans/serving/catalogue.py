@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
-from tastegrid.plans.upkeep.merging import last_version
+from tastegrid.operators.latest import latest_version
 from tastegrid.sources.schemas import BUSINESS_DETAILS
 
 ANYWHERE = ""
@@ -34,7 +34,7 @@ def current_listings(businesses: DataFrame) -> DataFrame:
     if "business_id_numeric" not in businesses.columns:
         return businesses
     listed = businesses.select("business_id", "business_id_numeric", *BUSINESS_DETAILS)
-    return last_version(listed, "business_id", F.col("business_id_numeric"))
+    return latest_version(listed, ["business_id"], "business_id_numeric")
 
 
 def scorable(model: FactorModel, businesses: DataFrame, *details: str) -> DataFrame:

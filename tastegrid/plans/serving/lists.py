@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sampling import SEED, uniform
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.profiling.users import busiest_users, visits_per_state
 from tastegrid.plans.serving.catalogue import has_state, ranked, scorable, scorable_by_state
@@ -94,7 +94,7 @@ def best_in_visited_states(
     named = users.select("user_id", F.col("name").alias("user_name"))
     travellers = named.join(F.broadcast(chosen), "user_id", "semi")
     travellers = materialize(model.user_vectors.join(F.broadcast(travellers), "user_id"), "users")
-    theirs = lookup(reviews, travellers.select("user_id"), "user_id", "semi")
+    theirs = skew_join(reviews, travellers.select("user_id"), "user_id", "semi")
     trips = visits_per_state(theirs, businesses.where(has_state())).join(travellers, "user_id")
     search = VectorSearch(scorable_by_state(model, businesses), "business_id")
     hits = search.top(trips.withColumn("pool", F.col("state")), ["user_id", "state"], count)

@@ -4,33 +4,32 @@ Space is cut into cells a few radii wide. A business is a candidate in every cel
 radius touches, so each user needs to search only their own cell.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions import geo
 from tastegrid.functions.times import parse_timestamp
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.block_scoring import Scoring
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.vector_search import VectorSearch
-from tastegrid.operators.vector_tasks import Scoring
 from tastegrid.plans.serving.catalogue import ranked, scorable
-from tastegrid.sources.scratch import materialize
 
 _RADII_PER_CELL = 4
 
 
 def _anchors(reviews: DataFrame, located: DataFrame) -> DataFrame:
     """Per user, the located business of their last validly dated review, ties to the smaller id."""
-    age = -F.unix_seconds(parse_timestamp(F.col("date")))
-    dated = reviews.select("user_id", "business_id", age.alias("age")).dropna()
-    anchor = F.struct(
-        "age",
-        F.col("business_id").alias("anchor_id"),
-        F.col("latitude").alias("anchor_lat"),
-        F.col("longitude").alias("anchor_lon"),
+    time = parse_timestamp(F.col("date")).alias("time")
+    dated = reviews.select("user_id", "business_id", time).dropna()
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("time"), "business_id"))
+    return (
+        skew_join(dated, located, "business_id", sample_from=reviews)
+        .withColumn("age", age)
+        .where(F.col("age") == 1)
+        .select("user_id", "business_id", "latitude", "longitude")
+        .toDF("user_id", "anchor_id", "anchor_lat", "anchor_lon")
     )
-    latest = lookup(dated, located, "business_id").groupBy("user_id").agg(F.min(anchor).alias("at"))
-    return latest.select("user_id", "at.*").drop("age")
 
 
 def best_nearby(
@@ -44,9 +43,8 @@ def best_nearby(
     here = F.col("anchor_lat"), F.col("anchor_lon")
     located = businesses.select("business_id", *there).where(geo.is_located(*there))
 
-    anchors = materialize(_anchors(reviews, located), "anchors")
     users = (
-        model.user_vectors.join(anchors, "user_id")
+        model.user_vectors.join(_anchors(reviews, located), "user_id")
         .withColumn("place", geo.place_of(*here))
         .withColumn("pool", geo.cell_of(F.col("place"), cell_km))
     )
@@ -56,7 +54,7 @@ def best_nearby(
         .withColumn("pool", F.explode(geo.cells_around(F.col("place"), radius_km, cell_km)))
     )
     scoring = Scoring(max_angle=radius_km / geo.EARTH_RADIUS_KM)
-    own = anchors.select("user_id", F.col("anchor_id").alias("business_id"))
-    hits = VectorSearch(candidates, "business_id", scoring).top(users, "user_id", count, own)
+    search = VectorSearch(candidates, "business_id", scoring)
+    hits = search.top(users, "user_id", count, exclude=F.col("anchor_id"))
     hits = hits.withColumn("distance_km", geo.distance_km(*here, *there))
     return hits.select("user_id", "anchor_id", *ranked("distance_km"))

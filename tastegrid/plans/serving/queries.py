@@ -24,23 +24,21 @@ def recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request its JSON response, from the top businesses filtered by state."""
-    site, model = _open(spark, data_dir)
-    known = requests.from_known_users(site.requests, dataset_of(site))
-    answers = requests.RankFirst(model, site.businesses).answer(known)
-    return requests.as_responses(site.requests, answers)
+    answers = recommend_requests(spark, data_dir)
+    return requests.as_responses(Site(spark, data_dir).requests, answers)
 
 
 def recommend_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the best businesses among those in its state."""
     site, model = _open(spark, data_dir)
-    return requests.FilterFirst(model, site.businesses).answer(site.requests)
+    return requests.Recommender(model, site.businesses, filter_first=True).answer(site.requests)
 
 
 def recommend_requests_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the best businesses in its state that its user has not reviewed."""
     site, model = _open(spark, data_dir)
-    answerer = requests.FilterFirst(model, site.businesses)
-    return requests.answer_unseen(answerer, site.requests, site.reviews)
+    recommender = requests.Recommender(model, site.businesses, filter_first=True)
+    return recommender.answer_unseen(site.requests, site.reviews)
 
 
 def recommend_cold_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

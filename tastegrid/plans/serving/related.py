@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import is_zero, unit
 from tastegrid.model.factors import FactorModel
+from tastegrid.operators.neighbours import nearest_neighbours
 from tastegrid.operators.overlap import top_overlaps
 from tastegrid.operators.vector_search import VectorSearch
-from tastegrid.operators.vector_tasks import Scoring
 from tastegrid.plans.serving.catalogue import scorable, scorable_by_state
 
 # Cosines that agree to this many decimals tie, so that scaled copies of a vector do.
@@ -19,24 +18,15 @@ def likely_fans(
 ) -> DataFrame:
     """Per business, the listed users with the highest score who have not reviewed it."""
     search = VectorSearch(model.user_vectors.join(users, "user_id", "semi"), "user_id")
-    hits = search.top(scorable(model, businesses), "business_id", count, reviews)
+    hits = search.top(scorable(model, businesses), "business_id", count, exclude=reviews)
     return hits.select("business_id", F.col("rank").alias("rec_rank"), "user_id", "score")
 
 
 def alike_by_vector(model: FactorModel, businesses: DataFrame, count: int) -> DataFrame:
     """Per business, the others in its state whose vectors have the highest cosine with its own."""
-    features = F.col("features")
-    directions = scorable_by_state(model, businesses).where(~is_zero(features))
-    directions = directions.withColumn("features", unit(features))
-    search = VectorSearch(
-        directions.withColumnRenamed("business_id", "other_id"),
-        "other_id",
-        Scoring(unit_length=True, decimals=COSINE_DECIMALS),
-    )
-    itself = businesses.select("business_id", F.col("business_id").alias("other_id"))
-    return search.top(directions, "business_id", count, itself).select(
-        "business_id", F.col("rank").alias("sim_rank"), "other_id", F.col("score").alias("similarity")
-    )
+    vectors = scorable_by_state(model, businesses).withColumnRenamed("business_id", "id")
+    neighbours = nearest_neighbours(vectors, model.rank, count, COSINE_DECIMALS)
+    return neighbours.toDF("business_id", "sim_rank", "other_id", "similarity")
 
 
 def alike_by_raters(ratings: DataFrame, count: int, min_shared: int) -> DataFrame:

@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import Facts, lookup
 from tastegrid.operators.numbering import number_rows
+from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.profiling.businesses import listing_order
 from tastegrid.plans.serving.catalogue import ANYWHERE, in_pools, ranked, requested_pool, scorable
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.schemas import BUSINESS_DETAILS
+from tastegrid.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_PAGE = 4096
+_PAGE_ROWS = 4096
 
 
 def is_bad_request() -> Column:
@@ -30,72 +31,68 @@ def is_bad_request() -> Column:
     return F.col("user_id").isNull() | F.col("count").isNull() | (F.col("count") <= 0)
 
 
-def from_known_users(requests: DataFrame, dataset: DataFrame) -> DataFrame:
-    """The requests whose user occurs in the ratings dataset."""
-    return lookup(requests, dataset.select("user_id").distinct(), "user_id", "semi")
+class Recommender:
+    """A model and a catalogue, prepared once to answer any number of tables of requests.
 
-
-def _with_vectors(requests: DataFrame, model: FactorModel, pool: str) -> DataFrame:
-    asked = requests.where(~is_bad_request())
-    asked = asked.select("request_id", "user_id", "count", requested_pool().alias(pool))
-    return lookup(asked, model.user_vectors, "user_id").drop("user_id")
-
-
-class FilterFirst:
-    """Answers with the best ``count`` of the listed businesses in the requested state."""
-
-    def __init__(
-        self, model: FactorModel, businesses: DataFrame, details: Sequence[str] = BUSINESS_DETAILS
-    ) -> None:
-        self._model, self._details = model, details
-        pooled = in_pools(businesses).select("business_id", "pool", *details)
-        self._search = VectorSearch(scorable(model, pooled, "pool", *details), "business_id")
-
-    def answer(self, requests: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-        """One row per request and business, leaving out the ``exclude`` pairs of their ids."""
-        asked = _with_vectors(requests, self._model, "pool")
-        hits = self._search.top(asked, "request_id", F.col("count"), exclude)
-        return hits.select("request_id", *ranked(), *self._details)
-
-
-class RankFirst:
-    """Answers with those of the model's best ``count`` that are listed in the requested state.
-
-    Ranks keep their gaps, and a request may get fewer businesses than it asked for, or none.
+    Args:
+        filter_first: take the best ``count`` of the listed businesses in the requested state.
+            Otherwise the model's best ``count`` are taken, and those that are not listed in that
+            state are dropped afterwards. Ranks then have gaps, and a request may get fewer
+            businesses than it asked for, or none.
+        details: the columns of ``businesses`` that an answer shows.
     """
 
     def __init__(
-        self, model: FactorModel, businesses: DataFrame, details: Sequence[str] = BUSINESS_DETAILS
+        self,
+        model: FactorModel,
+        businesses: DataFrame,
+        *,
+        filter_first: bool,
+        details: Sequence[str] = BUSINESS_DETAILS,
     ) -> None:
-        self._model, self._details = model, details
-        listed = businesses.select("business_id", requested_pool().alias("listed_in"), *details)
-        candidates = model.business_vectors.join(listed, "business_id", "left")
+        self._users, self._filter_first, self._details = model.user_vectors, filter_first, details
+        if filter_first:
+            candidates = scorable(model, in_pools(businesses), "pool", *details)
+        else:
+            listed = businesses.select("business_id", requested_pool().alias("listed_in"), *details)
+            candidates = model.business_vectors.join(listed, "business_id", "left")
         self._search = VectorSearch(candidates, "business_id")
 
-    def answer(self, requests: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-        """One row per request and business, leaving out the ``exclude`` pairs of their ids."""
-        asked = _with_vectors(requests, self._model, "wanted")
-        hits = self._search.top(asked, "request_id", F.col("count"), exclude)
-        wanted, listed_in = F.col("wanted"), F.col("listed_in")
-        kept = hits.where(listed_in.isNotNull() & ((wanted == ANYWHERE) | (wanted == listed_in)))
-        return kept.select("request_id", *ranked(), *self._details)
-
-
-Answerer = FilterFirst | RankFirst
-
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One row per request and business. Bad requests and users without a vector get none."""
+        return self._answer(_askable(requests), exclude=None)
+
+    def answer_unseen(self, requests: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Like ``answer``, but as if the businesses that the user has reviewed did not exist.
+
+        Only the longest list per user and state is searched, so that a busy user's reviews are
+        not repeated for every request. Each request then takes the start of that list.
+        """
+        asked, caller = _askable(requests), ["user_id", "pool"]
+        longest = asked.groupBy(caller).agg(
+            F.min("request_id").alias("request_id"), F.max("count").alias("count")
+        )
+        longest = materialize(longest, "requests")
+        visits = reviews.select("user_id", "business_id").distinct()
+        seen = skew_join(visits, longest, "user_id", sample_from=reviews)
+        lists = self._answer(longest, seen).join(longest, "request_id").drop("request_id", "count")
+        answers = skew_join(asked, lists, caller).where(F.col("rec_rank") <= F.col("count"))
+        return answers.drop(*caller, "count")
+
+    def _answer(self, asked: DataFrame, exclude: DataFrame | None) -> DataFrame:
+        queries = skew_join(asked, self._users, "user_id").drop("user_id")
+        if not self._filter_first:
+            queries = queries.withColumnRenamed("pool", "wanted")
+        hits = self._search.top(queries, "request_id", F.col("count"), exclude)
+        if not self._filter_first:
+            listed_in = F.col("listed_in")
+            hits = hits.where(listed_in.isNotNull() & F.col("wanted").isin(ANYWHERE, listed_in))
+        return hits.select("request_id", *ranked(), *self._details)
 
-def answer_unseen(answerer: Answerer, requests: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Answer with businesses that the user has not reviewed.
 
-    Equal requests are answered once, so that a busy user's reviews are not repeated per request.
-    """
-    alike = ["user_id", "pool", "count"]
-    asked = requests.where(~is_bad_request()).withColumn("pool", requested_pool())
-    firsts = asked.groupBy(alike).agg(F.min("request_id").alias("request_id"))
-    seen = lookup(reviews, firsts.select("user_id", "request_id"), "user_id")
-    answers = answerer.answer(firsts.withColumnRenamed("pool", "state"), seen)
-    shared = answers.join(firsts, "request_id").drop("request_id")
-    return lookup(asked.select("request_id", *alike), shared, alike).drop(*alike)
+def _askable(requests: DataFrame) -> DataFrame:
+    sound = requests.where(~is_bad_request())
+    return sound.select("request_id", "user_id", "count", requested_pool().alias("pool"))
 
 
 def serve(
@@ -108,18 +105,20 @@ def serve(
     exclude_seen: bool = False,
 ) -> DataFrame:
     """Answer the requests of the users in the dataset, after logging the sizes of the inputs."""
-    inputs = {
-        "businesses": businesses,
-        "dataset rows": dataset,
-        "user vectors": model.users,
-        "business vectors": model.businesses,
-    }
-    sizes = (table.select(F.lit(name), F.count("*")) for name, table in inputs.items())
+    authors = materialize(dataset.groupBy("user_id").count(), "authors")
+    sizes = [
+        businesses.select(F.lit("businesses"), F.count("*")),
+        authors.select(F.lit("dataset rows"), F.zeroifnull(F.sum("count"))),
+        model.users.select(F.lit("user vectors"), F.count("*")),
+        model.businesses.select(F.lit("business vectors"), F.count("*")),
+    ]
     log.info("serving from %s", dict(reduce(DataFrame.union, sizes).collect()))
 
-    answerer = (FilterFirst if filter_first else RankFirst)(model, businesses)
-    known = from_known_users(requests, dataset)
-    return answer_unseen(answerer, known, dataset) if exclude_seen else answerer.answer(known)
+    known = FactorModel(model.users.join(authors, "user_id", "semi"), model.businesses)
+    recommender = Recommender(known, businesses, filter_first=filter_first)
+    if exclude_seen:
+        return recommender.answer_unseen(requests, dataset)
+    return recommender.answer(requests)
 
 
 def as_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -149,35 +148,36 @@ def diagnose(
         .when(F.col("warm").isNull(), "cold_user")
         .otherwise("ok")
     )
-    return (
-        Facts(requests.withColumn("pool", requested_pool()))
+    checked = (
+        FactTable(requests.withColumn("pool", requested_pool()))
         .join(dataset.select("user_id", F.lit(True).alias("known")).distinct(), "user_id", "left")
         .join(model.users.select("user_id", F.lit(True).alias("warm")), "user_id", "left")
         .join(pools.agg(F.count("*").alias("offered")), "pool", "left")
-        .rows.select("request_id", status.alias("status"), F.zeroifnull("offered").alias("n_candidates"))
+    )
+    return checked.rows.select(
+        "request_id", status.alias("status"), F.zeroifnull("offered").alias("n_candidates")
     )
 
 
 def answer_cold_users(requests: DataFrame, model: FactorModel, businesses: DataFrame) -> DataFrame:
     """Answer the users whom the model lacks with the best-listed businesses of their pool.
 
-    Each pool is ranked once. A request then looks up exactly the places that it wants, page by
-    page, so that one enormous request is shared among the tasks.
+    All pools are ranked once, one after the other, into a chart. A request then looks up exactly
+    the places that it wants, page by page, so that one enormous request is shared among tasks.
     """
     details = "name", "stars", "review_count", "state"
     pooled = in_pools(businesses.select("business_id", *details))
-    charts = number_rows(pooled, listing_order(), "place", within=["pool"])
-    asked = requests.where(~is_bad_request()).withColumn("pool", requested_pool())
-    first, last = F.col("first"), F.col("last")
+    chart = number_rows(pooled, ["pool", *listing_order()], "place")
+    pools = chart.groupBy("pool").agg(F.min("place").alias("top"), F.count("*").alias("offered"))
+    cold = FactTable(_askable(requests)).join(model.users.select("user_id"), "user_id", "anti")
+    first, last, rank = F.col("first"), F.col("last"), F.col("rec_rank")
     places = (
-        Facts(asked)
-        .join(model.users.select("user_id"), "user_id", "anti")
-        .join(pooled.groupBy("pool").agg(F.count("*").alias("offered")), "pool")
-        .rows.select("request_id", "pool", F.least("count", "offered").alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+        cold.join(pools, "pool")
+        .rows.select("request_id", "top", F.least("count", "offered").alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE_ROWS))))
         .repartition(shuffle_partitions(requests.sparkSession), "request_id", "first")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PAGE - 1, last))))
-    )
-    return lookup(places, charts, ["pool", "place"]).select(
-        "request_id", F.col("place").cast("int").alias("rec_rank"), "business_id", *details
+        .withColumn("rec_rank", F.explode(F.sequence(first, F.least(first + _PAGE_ROWS - 1, last))))
+        .select("request_id", rank.cast("int"), (F.col("top") + rank - 1).alias("place"))
     )
+    answers = skew_join(places, chart, "place")
+    return answers.select("request_id", "rec_rank", "business_id", *details)

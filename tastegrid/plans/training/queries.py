@@ -8,7 +8,7 @@ from tastegrid.model.als import train
 from tastegrid.model.biases import fit_biases
 from tastegrid.model.factors import FactorModel, stack_sides
 from tastegrid.plans.dataset.ratings import numbered_ratings_of, ratings_of
-from tastegrid.plans.serving.requests import FilterFirst
+from tastegrid.plans.serving.requests import Recommender
 from tastegrid.plans.training import experiments, updates, visits
 from tastegrid.plans.training.end_to_end import FullRun
 from tastegrid.sources.scratch import scratch_path
@@ -30,7 +30,9 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all ratings, and answer every request from that model, within its state."""
     site = Site(spark, data_dir)
-    answers = FilterFirst(_fresh_model(site), site.businesses, ["state"]).answer(site.requests)
+    model = _fresh_model(site)
+    recommender = Recommender(model, site.businesses, filter_first=True, details=["state"])
+    answers = recommender.answer(site.requests)
     return answers.select("request_id", "rec_rank", "business_id", "state", "score")
 
 
@@ -73,7 +75,8 @@ def als_implicit_recommend(spark: SparkSession, data_dir: str, count: int = 10)
 def als_warm_refresh(spark: SparkSession, data_dir: str, iterations: int = 3) -> DataFrame:
     """Refresh the stored model on the current ratings, starting from its vectors, and save it."""
     site = Site(spark, data_dir)
-    refreshed = updates.warm_refresh(FactorModel.stored(site), ratings_of(site), iterations)
+    model = FactorModel.stored(site)
+    refreshed = updates.warm_refresh(model, site.reviews, site.users, site.businesses, iterations)
     saved = refreshed.save(scratch_path(spark, "model"))
     return updates.by_component(stack_sides(saved.users, saved.businesses)).drop("n_ratings")
 
@@ -81,7 +84,8 @@ def als_warm_refresh(spark: SparkSession, data_dir: str, iterations: int = 3) ->
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users whom the stored model lacks a vector, without retraining."""
     site = Site(spark, data_dir)
-    vectors = updates.missing_user_vectors(FactorModel.stored(site), ratings_of(site))
+    model = FactorModel.stored(site)
+    vectors = updates.missing_user_vectors(model, site.reviews, site.users, site.businesses)
     return updates.by_component(vectors).select("user_id", "component", "n_ratings", "weight")
 
 

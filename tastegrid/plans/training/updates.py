@@ -1,11 +1,15 @@
-"""Bringing a model up to date without training from nothing."""
+"""Bringing a model up to date without training from nothing.
+
+The jobs narrow the listings first, so that the reviews are joined only once per side.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.model.als import Settings, fold_in, refine
+from tastegrid.model.als import Settings, refine, user_equations
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.least_squares import solve
+from tastegrid.plans.dataset.ratings import join_listed, with_stars
 
 
 def by_component(vectors: DataFrame) -> DataFrame:
@@ -15,15 +19,28 @@ def by_component(vectors: DataFrame) -> DataFrame:
 
 
 def warm_refresh(
-    model: FactorModel, ratings: DataFrame, iterations: int, penalty: float = Settings.penalty
+    model: FactorModel,
+    reviews: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    iterations: int,
+    penalty: float = Settings.penalty,
 ) -> FactorModel:
     """Refit a model to the ratings of the businesses that it knows, starting from its vectors."""
-    kept = lookup(ratings, model.businesses.select("business_id"), "business_id", "semi")
-    return refine(kept, model.business_vectors, Settings(model.rank, iterations, penalty))
+    known = businesses.select("business_id").join(model.businesses, "business_id", "semi")
+    ratings = join_listed(with_stars(reviews), users.select("user_id"), known)
+    return refine(ratings, model.business_vectors, Settings(model.rank, iterations, penalty))
 
 
 def missing_user_vectors(
-    model: FactorModel, ratings: DataFrame, penalty: float = Settings.penalty
+    model: FactorModel,
+    reviews: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    penalty: float = Settings.penalty,
 ) -> DataFrame:
-    """Vectors for the users whom the model lacks, each from that user's own ratings."""
-    return fold_in(lookup(ratings, model.users.select("user_id"), "user_id", "anti"), model, penalty)
+    """``n_ratings`` and ``features`` of the users whom the model lacks, from their own ratings."""
+    missing = users.select("user_id").join(model.users, "user_id", "anti")
+    known = model.business_vectors.join(businesses, "business_id", "semi")
+    ratings = join_listed(with_stars(reviews), missing, known)
+    return solve(user_equations(ratings, model.rank), "user_id", model.rank, penalty)

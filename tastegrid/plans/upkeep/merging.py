@@ -1,4 +1,8 @@
-"""Merging delivered records into the stored businesses, users and reviews."""
+"""Merging delivered records into the stored businesses, users and reviews.
+
+A merge reads the stored rows whole only once. It shuffles them only if the delivery is too large
+to broadcast.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,41 +10,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import parse_timestamp
+from tastegrid.operators.latest import latest_version
 from tastegrid.sources.lines import read_records
 from tastegrid.sources.schemas import REVIEW, Entity
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.versions import StoredTable
 
 
-def last_version(records: DataFrame, key: str, order: Column) -> DataFrame:
-    """Per non-null key, the one record that comes last in ``order``, chosen map-side first."""
-    last = F.max_by(F.struct(*records.columns), order).alias("last")
-    return records.where(F.col(key).isNotNull()).groupBy(key).agg(last).select("last.*")
-
-
-def recency() -> Column:
-    """The order of a review's versions: by valid date, then by line.
+def latest_reviews(versions: DataFrame) -> DataFrame:
+    """Each review's version with the latest valid date, and among those the highest ``line_id``.
 
-    Nulls come first, so an invalid date counts as the oldest, and a stored version, which has
-    no line, loses a tie.
+    An invalid date counts as the oldest, and a stored version, which has no line, loses a tie.
     """
-    return F.struct(parse_timestamp(F.col("date")).alias("time"), "line_id")
+    return latest_version(versions, ["review_id"], parse_timestamp(F.col("date")), "line_id")
 
 
 def delivered_reviews(export: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """The most recent delivered version of each review."""
-    return last_version(read_records(export, REVIEW, fields), "review_id", recency())
+    return latest_reviews(read_records(export, REVIEW, fields))
 
 
-def _publish(
-    table: StoredTable, current: DataFrame, changes: DataFrame, key: str, otherwise: str
+def _merge(
+    table: StoredTable,
+    current: DataFrame,
+    delivered: DataFrame,
+    key: str,
+    wins: Column,
+    outcome: Column,
 ) -> DataFrame:
-    """Replace or add the changed rows; return the stored rows, each with its ``outcome``."""
-    changes = materialize(changes, "changes")
-    untouched = current.join(changes.select(key), key, "anti")
-    stored = table.replace(untouched.unionByName(changes.select(current.columns)))
-    outcomes = stored.join(changes.select(key, "outcome"), key, "left")
-    return outcomes.fillna({"outcome": otherwise})
+    """Publish the merged table, and return its rows, each with its ``outcome``.
+
+    Args:
+        wins: whether the struct ``delivered`` replaces the current row beside it.
+        outcome: what to call that row afterwards. Rows with a new key are ``inserted``.
+    """
+    row = F.struct(*current.columns)
+    delivered = materialize(delivered.select(current.columns), "delivered")
+    inserted = delivered.join(current, key, "anti").withColumn("_outcome", F.lit("inserted"))
+    standing = (
+        current.join(delivered.select(key, row.alias("delivered")), key, "left")
+        .withColumn("winner", F.when(wins, F.col("delivered")).otherwise(row))
+        .select("winner.*", outcome.alias("_outcome"))
+    )
+    return table.replace(standing.unionByName(inserted)).withColumnRenamed("_outcome", "outcome")
 
 
 def merge_listings(
@@ -59,18 +71,12 @@ def merge_listings(
     Returns:
         The stored rows, each ``inserted``, ``updated`` or ``unchanged``.
     """
-    key = entity.key
     current = table.read() if table.exists() else snapshot
-    values = F.struct(*(compared or current.columns))
-    delivered = last_version(read_records(export, entity), key, F.col("line_id"))
-    outcome = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == values, "unchanged")
-        .otherwise("updated")
-    )
-    changes = delivered.join(current.select(key, values.alias("before")), key, "left")
-    changes = changes.select(*current.columns, outcome.alias("outcome"))
-    return _publish(table, current, changes, key, "unchanged")
+    delivered = latest_version(read_records(export, entity), [entity.key], "line_id")
+    names, arrived = compared or current.columns, F.col("delivered").isNotNull()
+    differs = F.struct(*names) != F.struct(*(f"delivered.{name}" for name in names))
+    outcome = F.when(arrived & differs, "updated").otherwise("unchanged")
+    return _merge(table, current, delivered, entity.key, arrived, outcome)
 
 
 def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) -> DataFrame:
@@ -82,15 +88,8 @@ def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) ->
     Returns:
         The stored rows, each ``inserted``, ``replaced`` or ``kept``.
     """
-    current = table.read() if table.exists() else snapshot.distinct()
-    time = parse_timestamp(F.col("date"))
-    stored_times = (current if table.exists() else snapshot).groupBy("review_id").agg(
-        F.max(time).alias("stored_time"), F.lit("replaced").alias("outcome")
-    )
-    changes = (
-        delivered_reviews(export)
-        .join(stored_times, "review_id", "left")
-        .where(F.col("stored_time").isNull() | (time >= F.col("stored_time")))
-        .select(*current.columns, F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
-    )
-    return _publish(table, current, changes, "review_id", "kept")
+    current = table.read() if table.exists() else snapshot.dropDuplicates(["review_id"])
+    old, new = (parse_timestamp(F.col(date)) for date in ("date", "delivered.date"))
+    wins = F.col("delivered").isNotNull() & (old.isNull() | (new >= old))
+    outcome = F.when(wins, "replaced").otherwise("kept")
+    return _merge(table, current, delivered_reviews(export), "review_id", wins, outcome)

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.lookup import Facts
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.plans.dataset.ids import id_dictionaries
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed
-from tastegrid.plans.upkeep.merging import delivered_reviews, last_version, recency
+from tastegrid.plans.upkeep.merging import delivered_reviews, latest_reviews
 from tastegrid.session import in_parallel
 from tastegrid.sources.lines import read_keys
 from tastegrid.sources.schemas import BUSINESS, USER, Entity
@@ -29,14 +29,14 @@ def _ids_of(ids: DataFrame, entity: Entity) -> DataFrame:
 
 def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
     """The standing version of each review that was delivered, or whose user or business was."""
-    facts = Facts(reviews.select(*RATING_COLUMNS, "date"))
+    facts = FactTable(reviews.select(*RATING_COLUMNS, "date"))
     marks = []
     for keys in delivered.select("review_id"), _ids_of(ids, USER), _ids_of(ids, BUSINESS):
         marks.append(f"delivered_{keys.columns[0]}")
         facts = facts.join(keys.withColumn(marks[-1], F.lit(True)), keys.columns, "left")
     touched = facts.rows.where(F.coalesce(*marks)).drop(*marks)
     versions = delivered.unionByName(touched, allowMissingColumns=True)
-    return last_version(versions, "review_id", recency()).select(*RATING_COLUMNS)
+    return latest_reviews(versions).select(*RATING_COLUMNS)
 
 
 def refresh_ratings(
@@ -73,10 +73,11 @@ def refresh_ratings(
             lambda: materialize(_delivered_ids(export), "ids"),
         ],
     )
-    judged = Facts(_affected_reviews(reviews, delivered, ids), like=reviews)
+    judged = FactTable(_affected_reviews(reviews, delivered, ids), sample_from=reviews)
     for listed, entity in (users, USER), (businesses, BUSINESS):
         known = listed.union(_ids_of(ids, entity)).distinct()
-        judged = judged.join(known.withColumn(f"known_{entity.name}", F.lit(True)), entity.key, "left")
+        flagged = known.withColumn(f"known_{entity.name}", F.lit(True))
+        judged = judged.join(flagged, entity.key, "left")
 
     values, before, after = F.struct(*RATING_COLUMNS[1:]), F.col("before"), F.col("after")
     belongs = F.col("known_user") & F.col("known_business")

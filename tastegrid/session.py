@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,17 +15,13 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one; master and resources come from spark-submit."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,7 +30,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
@@ -51,21 +48,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small ones do not idle the cluster.
+    """Apply ``work`` to each item, ``width`` at a time, so that small jobs do not idle the cluster.
 
-    The jobs inherit the caller's job group and tags, and so can be cancelled with it.
+    The Spark jobs inherit the caller's job group and tags, and so can be cancelled with it.
     """
     pool = ThreadPoolExecutor(width)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [job.result() for job in running]
     finally:
         pool.shutdown(cancel_futures=True)
 
 
-def report(
+def small_frame(
     spark: SparkSession, rows: list[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:
-    """A frame of a few measured figures. Fields that a row lacks are null; others are ignored."""
+    """A frame of a few rows, such as measured figures. Fields that a row lacks are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

@@ -6,18 +6,20 @@
 from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType, VariantType
 
-from tastegrid.functions.json_values import STRICT_JSON, as_number, as_string, is_blank, is_record
-from tastegrid.session import overridden, report
+from tastegrid.functions.json_values import as_number, as_string, is_blank, parse_record
+from tastegrid.session import small_frame, temporary_settings
 from tastegrid.sources.files import Location
 from tastegrid.sources.schemas import ENTITIES, Entity
 from tastegrid.sources.scratch import materialize
+from tastegrid.sources.sizes import spread_if_small
 
 DEFAULT_INPUT_PARTITIONS = 100
 
+_SPLIT = ["file_path", "file_block_start"]
 _SHIFTS = "file_path string, file_block_start bigint, shift bigint"
 
 
@@ -29,22 +31,20 @@ def read_lines(
     The text is read once, in about ``partitions`` splits or more. A line's number is its place
     in its split plus the lines of the splits before, so only one count per split is collected.
     """
-    with overridden(spark, {"spark.sql.files.minPartitionNum": partitions}):
-        landed = materialize(
-            spark.read.text(path).select(
-                "_metadata.file_path",
-                "_metadata.file_block_start",
-                F.monotonically_increasing_id().alias("place"),
-                F.col("value").alias("line"),
-            ),
-            "lines",
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": partitions}):
+        text = spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in _SPLIT),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
         )
-    split = ["file_path", "file_block_start"]
-    shifts, total = [], 0
-    for *key, size, last in sorted(landed.groupBy(split).agg(F.count("*"), F.max("place")).collect()):
-        total += size
-        shifts.append({**dict(zip(split, key)), "shift": total - last})
-    shifted = landed.join(report(spark, shifts, _SHIFTS), split)
+        landed = materialize(text, "lines")
+    splits = landed.groupBy(_SPLIT).agg(F.count("*"), F.max("place"))
+    shifts, lines_so_far = [], 0
+    for file, start, size, last_place in sorted(splits.collect()):
+        lines_so_far += size
+        shift = lines_so_far - last_place
+        shifts.append({"file_path": file, "file_block_start": start, "shift": shift})
+    shifted = landed.join(small_frame(spark, shifts, _SHIFTS), _SPLIT)
     return shifted.select((F.col("place") + F.col("shift")).alias("line_id"), "line")
 
 
@@ -83,21 +83,22 @@ def with_variants(schema: StructType, strict: Collection[str] = ()) -> StructTyp
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``: the line's fields, or null if it is not exactly one JSON object."""
-    line = F.col("line")
-    record = F.when(is_record(line), F.from_json(line, schema, STRICT_JSON))
+    record = parse_record(F.col("line"), schema)
     # A generator keeps the optimizer from repeating the parse inside later filters.
-    return lines.select("*", F.explode(F.array(record)).alias("record"))
+    return spread_if_small(lines, "line_id").select("*", F.explode(F.array(record)).alias("record"))
 
 
-def typed_fields(schema: Iterable[StructField], strict: Collection[str] = ()) -> list[Column]:
-    """The fields of a ``record`` parsed with ``with_variants``, in their declared types.
+def typed_fields(
+    record: Column, schema: Iterable[StructField], strict: Collection[str] = ()
+) -> list[Column]:
+    """The fields of a record that was parsed ``with_variants``, in their declared types.
 
     Anything but a number in a numeric field is null, and so is anything but a string in a
     ``strict`` text field. Other text fields take any value's text.
     """
     columns = []
     for field in schema:
-        value = F.col("record")[field.name]
+        value = record[field.name]
         if isinstance(field.dataType, NumericType):
             value = as_number(value, field.dataType)
         elif field.name in strict:
@@ -109,14 +110,15 @@ def typed_fields(schema: Iterable[StructField], strict: Collection[str] = ()) ->
 def read_records(
     export: DataFrame, entity: Entity, fields: Iterable[str] | None = None
 ) -> DataFrame:
-    """``line_id`` and the declared fields, all by default, of one file's records.
+    """``line_id`` and the declared fields, all by default, of one file's identifiable records.
 
-    The entity's key is null unless it is a JSON string.
+    A record is identifiable if its key is a JSON string.
     """
     schema = StructType([entity.schema[name] for name in fields or entity.schema.names])
-    parsed = parse_lines(lines_of(export, entity), with_variants(schema, [entity.key]))
-    return parsed.where(F.col("record").isNotNull()).select(
-        "line_id", *typed_fields(schema, [entity.key])
+    return (
+        parse_lines(lines_of(export, entity), with_variants(schema, [entity.key]))
+        .select("line_id", *typed_fields(F.col("record"), schema, [entity.key]))
+        .where(F.col(entity.key).isNotNull())
     )
 
 
@@ -125,11 +127,12 @@ def read_keys(export: DataFrame, entities: Collection[Entity]) -> DataFrame:
 
     A key is null unless it is a JSON string.
     """
+    record, file = F.col("record"), F.col("entity")
     names = sorted({entity.key for entity in entities})
     schema = StructType([StructField(name, VariantType()) for name in names])
-    keys = (F.when(F.col("entity") == e.name, F.col("record")[e.key]) for e in entities)
+    key = F.coalesce(*(F.when(file == entity.name, record[entity.key]) for entity in entities))
     return (
-        parse_lines(export.where(F.col("entity").isin([e.name for e in entities])), schema)
-        .where(F.col("record").isNotNull())
-        .select("entity", "line_id", as_string(F.coalesce(*keys)).alias("key"))
+        parse_lines(export.where(file.isin([entity.name for entity in entities])), schema)
+        .where(record.isNotNull())
+        .select("entity", "line_id", as_string(key).alias("key"))
     )

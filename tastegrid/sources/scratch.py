@@ -1,21 +1,25 @@
 """Intermediate results that outlive any executor.
 
 They go to a folder of this application's own inside ``spark.checkpoint.dir``, the shared
-folder that the cluster names.
+folder that the cluster names. Only a local session may do without that setting.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.sources.files import Location
+from tastegrid.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def _unconfigured_folder(spark: SparkSession) -> str:
@@ -27,26 +31,38 @@ def _unconfigured_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _own_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     owner = spark.sparkContext.applicationId, configured
     with _lock:
-        if owner not in _own_folders:
-            folder = f"{configured or _unconfigured_folder(spark)}/tastegrid-{uuid.uuid4().hex}"
-            Location(spark, folder).create_temporary_folder()
-            _own_folders[owner] = folder
-        return _own_folders[owner]
+        if owner not in _application_folders:
+            folder = TemporaryFolder(spark, configured or _unconfigured_folder(spark))
+            _application_folders[owner] = folder.path
+        return _application_folders[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage, good until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path on shared storage, good until the application or ``scratch_scope`` ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends, so that a stream does not pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give the Spark context a checkpoint folder if it has none; MLlib cuts lineage there."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""What Spark knows about a frame's size without running it. Unknown sizes count as huge."""
+"""Size checks, from the estimates that ``explain("cost")`` shows. Unknown sizes count as huge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tastegrid.limits import Limit
+from tastegrid.session import shuffle_partitions
 
 
 def _plan(frame: DataFrame):
@@ -11,13 +14,30 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's threshold for broadcast joins; negative if they are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark will broadcast the frame in a join, by its own threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(_plan(frame)) <= threshold
+    """Whether Spark will broadcast the frame in a join."""
+    return _bytes(_plan(frame)) <= broadcast_bytes(frame.sparkSession)
 
 
 def input_bytes(frame: DataFrame) -> int:
     """The combined size of the tables that the frame reads."""
     tables = _plan(frame).collectLeaves()
     return sum(_bytes(tables.apply(position)) for position in range(tables.size()))
+
+
+def spread_if_small(frame: DataFrame, *by: str | Column) -> DataFrame:
+    """Share a small input among the cores ahead of costly work per row.
+
+    A small Parquet file is often one row group, and so one task. A large input has splits enough
+    and is not shuffled.
+    """
+    spark = frame.sparkSession
+    if frame.isStreaming or input_bytes(frame) > Limit.SMALL_INPUT_BYTES.of(spark):
+        return frame
+    tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return frame.repartition(tasks, *by)

@@ -49,7 +49,11 @@ class Versions:
 
 
 class StoredTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole.
+
+    Columns whose names start with an underscore are the writer's notes on a version, not part of
+    the records.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.versions = Versions(spark, root)
@@ -59,9 +63,10 @@ class StoredTable:
         return bool(self.versions.published())
 
     def read(self) -> DataFrame:
-        """The current version. The frame stays valid when a newer one is published."""
+        """The current records. The frame stays valid when a newer version is published."""
         _, folder = self.versions.latest()
-        return self.versions.spark.read.parquet(folder)
+        rows = self.versions.spark.read.parquet(folder)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows``, which may be derived from the current version, and scan them."""

@@ -1,24 +1,31 @@
 """Converting export lines to the six tables as they arrive."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.json_values import is_blank, is_record
+from tastegrid.functions.json_values import is_blank, parse_record
 from tastegrid.session import in_parallel
-from tastegrid.sources.lines import read_records
+from tastegrid.sources.lines import typed_fields, with_variants
 from tastegrid.sources.schemas import ENTITIES
+from tastegrid.sources.sizes import spread_if_small
 from tastegrid.streaming.feed import Feed
 from tastegrid.streaming.sinks import AppendTable
 
 QUARANTINE = "quarantine"
 
 
-def _corrupt_lines(export: DataFrame) -> DataFrame:
-    line = F.col("line")
-    return export.where(~is_blank(line) & ~is_record(line)).select("line_id", "entity", "line")
+def _route(export: DataFrame) -> DataFrame:
+    """Parse each line once, into a struct column named after the table that it belongs in."""
+    line, records, rows = F.col("line"), {}, {}
+    for entity in ENTITIES.values():
+        parsed = parse_record(line, with_variants(entity.schema, [entity.key]))
+        records[entity.table] = F.when(F.col("entity") == entity.name, parsed)
+        fields = typed_fields(F.col(entity.table), entity.schema, [entity.key])
+        rows[entity.table] = F.when(F.col(entity.table).isNotNull(), F.struct("line_id", *fields))
+    placed = F.coalesce(*(F.col(table)["line_id"] for table in rows)).isNotNull()
+    corrupt = F.when(~placed, F.struct("line_id", "entity", "line")).alias(QUARANTINE)
+    lines = spread_if_small(export.where(~is_blank(line)), "line_id")
+    return lines.withColumns(records).withColumns(rows).select(*rows, corrupt)
 
 
 def ingest_continuously(export: Feed, folder: str) -> dict[str, AppendTable]:
@@ -28,17 +35,21 @@ def ingest_continuously(export: Feed, folder: str) -> dict[str, AppendTable]:
         The tables by name. ``QUARANTINE`` holds the corrupt lines, unchanged.
     """
     spark = export.rows.sparkSession
-    readers: dict[str, Callable[[DataFrame], DataFrame]] = {
-        **{entity.table: partial(read_records, entity=entity) for entity in ENTITIES.values()},
-        QUARANTINE: _corrupt_lines,
-    }
     tables = {
-        name: AppendTable(spark, f"{folder}/{name}", read(export.rows).schema)
-        for name, read in readers.items()
+        field.name: AppendTable(spark, f"{folder}/{field.name}", field.dataType)
+        for field in _route(export.rows).schema
     }
 
     def append(lines: DataFrame, batch: int) -> None:
-        in_parallel(spark, lambda name: tables[name].write(readers[name](lines), batch), tables)
+        routed = _route(lines).persist()
+
+        def write(name: str) -> None:
+            tables[name].write(routed.where(F.col(name).isNotNull()).select(f"{name}.*"), batch)
+
+        try:
+            in_parallel(spark, write, tables)
+        finally:
+            routed.unpersist()
 
     export.run(export.rows, append, folder)
     return tables

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastegrid.limits import Limit
-from tastegrid.session import overridden
+from tastegrid.session import temporary_settings
 from tastegrid.sources.schemas import TABLES
+from tastegrid.sources.scratch import scratch_scope
 from tastegrid.sources.site import Site
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,13 +28,13 @@ class Feed:
 
     Attributes:
         rows: a streaming frame, from any source that Spark can replay.
-        like: a batch frame with the same skew, in which joins look for hot keys.
+        so_far: a batch frame of the rows that have arrived, in which joins look for hot keys.
         interval: how often to look for more, such as ``"1 minute"``. Without it, a job ends
             once it has caught up.
     """
 
     rows: DataFrame
-    like: DataFrame | None = None
+    so_far: DataFrame | None = None
     interval: str | None = None
 
     @classmethod
@@ -60,16 +62,24 @@ class Feed:
         """One of the site's tables, as files are added to it."""
         return cls.of_files(site.spark, site.path(table), TABLES[table], interval)
 
-    def run(self, changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str) -> None:
-        """Pass each batch of ``changes``, which derive from ``rows``, to ``handle`` with its number.
+    def run(
+        self, changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str
+    ) -> None:
+        """Pass each batch of ``changes``, which derive from ``rows``, and its number to ``handle``.
 
-        After a stop, the last batch may be passed again, with the same number and rows.
+        Progress is kept under ``folder``. After a stop, the last batch may be passed again, with
+        the same number and rows.
         """
         spark = changes.sparkSession
+
+        def run_batch(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(spark):
+                handle(rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = changes.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
+        writer = changes.writeStream.foreachBatch(run_batch).outputMode("update").trigger(**trigger)
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        with overridden(spark, settings):
+        with temporary_settings(spark, settings):
             query = writer.option("checkpointLocation", f"{folder}/progress").start()
         try:
             query.awaitTermination()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of, parse_timestamp
-from tastegrid.operators.lookup import lookup
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed, side_dictionaries
 from tastegrid.session import in_parallel
 from tastegrid.sources.scratch import materialize
@@ -79,7 +79,7 @@ def track_business_ratings(reviews: Feed, businesses: DataFrame, folder: str) ->
     totals = UpsertTable(spark, f"{folder}/business_ratings", _BUSINESS_RATINGS, ["business_id"])
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        listed = lookup(arrived, businesses.select("business_id"), "business_id", "semi")
+        listed = skew_join(arrived, businesses.select("business_id"), "business_id", "semi")
         earlier = standing.read(before=batch).withColumnRenamed("review", "earlier")
         replaced = (
             listed.groupBy(pair)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.lookup import Facts
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.serving.catalogue import has_state
-from tastegrid.plans.serving.requests import FilterFirst, is_bad_request
+from tastegrid.plans.serving.requests import Recommender, is_bad_request
 from tastegrid.streaming.feed import Feed
 from tastegrid.streaming.sinks import AppendTable, UpsertTable
 
@@ -22,11 +22,12 @@ def answer_continuously(
     A request that gets no business is acknowledged by one row of rank 0. The candidates are
     prepared once, for all batches.
     """
-    answerer = FilterFirst(model, businesses, ["name"])
+    recommender = Recommender(model, businesses, filter_first=True, details=["name"])
     table = AppendTable(businesses.sparkSession, f"{folder}/answers", _ANSWERS)
 
     def answer(arrived: DataFrame, batch: int) -> None:
-        everyone = arrived.select("request_id").join(answerer.answer(arrived), "request_id", "left")
+        answers = recommender.answer(arrived)
+        everyone = arrived.select("request_id").join(answers, "request_id", "left")
         table.write(everyone.fillna({"rec_rank": 0}), batch)
 
     requests.run(requests.rows.select("request_id", "user_id", "count", "state"), answer, folder)
@@ -55,7 +56,7 @@ def watch_traffic(requests: Feed, model: FactorModel, folder: str) -> UpsertTabl
 
     def recount(changed: DataFrame, batch: int) -> None:
         touched = callers.write(changed, batch).select("hour_start").distinct()
-        rows = Facts(callers.read()).join(touched, "hour_start", "semi").join(warm, "user_id", "left")
+        rows = FactTable(callers.read()).join(touched, "hour_start", "semi").join(warm, "user_id", "left")
         rows = rows.rows.withColumns({"n_users": F.isnotnull("user_id").cast("long"), "n_cold": cold})
         sums = (F.sum(name).alias(name) for name in _FIGURES)
         hours.write(rows.groupBy("hour_start").agg(*sums), batch)

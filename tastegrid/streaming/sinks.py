@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.session import report
+from tastegrid.session import small_frame
 from tastegrid.sources.versions import Versions
 
 # Batches of changes that a reader merges at most; then they are folded into a snapshot.
@@ -32,7 +32,7 @@ class _BatchTable:
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
-            return report(self._spark, [], self._schema)
+            return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 

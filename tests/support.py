@@ -15,11 +15,14 @@ from tastegrid.sources.schemas import TABLES
 # Bounds so low that a few hundred rows take the plans meant for very large tables.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    Limit.RANGE_ROWS.setting: 7,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     Limit.SEARCH_BROADCAST_BYTES.setting: 1,
     Limit.SEARCH_TILE_ROWS.setting: 40,
     Limit.FINAL_LINKS.setting: 5,
     Limit.BASKET_ITEMS.setting: 8,
+    Limit.OVERLAP_ENTRIES.setting: 200,
+    Limit.NEIGHBOUR_CELL_ROWS.setting: 2,
+    Limit.SMALL_INPUT_BYTES.setting: 1,
     Limit.FILE_BYTES.setting: 1,
 }
 
