@@ -2,30 +2,44 @@
 
 import math
 import os
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastegrid.limits import Limit
-from tastegrid.session import build_session
+from tastegrid.session import build_session, small_frame
 from tastegrid.sources.schemas import TABLES
 
 # Bounds so low that a few hundred rows take the plans meant for very large tables.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
     Limit.SEARCH_BROADCAST_BYTES.setting: 1,
-    Limit.SEARCH_TILE_ROWS.setting: 40,
+    Limit.SEARCH_TILE_ROWS.setting: 8,
+    Limit.NEIGHBOUR_CELL_ROWS.setting: 2,
     Limit.FINAL_LINKS.setting: 5,
     Limit.BASKET_ITEMS.setting: 8,
-    Limit.OVERLAP_ENTRIES.setting: 200,
-    Limit.NEIGHBOUR_CELL_ROWS.setting: 2,
+    Limit.OVERLAP_ENTRIES.setting: 30,
     Limit.SMALL_INPUT_BYTES.setting: 1,
     Limit.FILE_BYTES.setting: 1,
 }
 
+# The ratings, and whether each is in the standing test set.
+RATINGS_SQL = """
+    SELECT review_id, user_id, business_id, stars,
+        ('0x' || md5(review_id)[:8])::BIGINT % 10 = 0 AS held_out
+    FROM reviews SEMI JOIN reviewers USING (user_id) SEMI JOIN businesses USING (business_id)
+    WHERE stars IS NOT NULL
+"""
+
 
 def sample_folder(scale: str) -> str:
     """The supplied tables at one scale."""
@@ -33,22 +47,53 @@ def sample_folder(scale: str) -> str:
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """A session on this machine, with its checkpoints in ``scratch``."""
+    """A session on this machine, with its checkpoints in ``scratch``.
+
+    Its time zone is far from UTC and has summer time, so that results cannot depend on it.
+    """
     spark = build_session(
         "tastegrid-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(scratch),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    spark.sparkContext.setLogLevel("ERROR")
+    spark.sparkContext.setLogLevel("OFF")
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A further session with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given tuples."""
+    fields = StructType.fromDDL(schema)
+    return small_frame(spark, [dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows of one of the site's tables as a Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), path)
+
+
+def write_site(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write a data folder, in which the tables that are not given are empty."""
+    for table in TABLES:
+        write_rows(folder / f"{table}.parquet" / "0.parquet", table, tables.get(table, []))
+    return str(folder)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -56,7 +101,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
-        return pa.table(connection.sql(statement).arrow())
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -69,6 +114,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables of a data folder."""
+    return rows_of(run_sql(statement, folder))
+
+
+def vectors_of(rows: DataFrame | list[tuple]) -> dict[object, np.ndarray]:
+    """Rows of an id and its features, as a dictionary of vectors in double precision."""
+    pairs = rows if isinstance(rows, list) else rows_of(rows)
+    return {key: np.array(features, float) for key, features in pairs}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
@@ -81,7 +137,7 @@ def _close(ours: object, theirs: object, tolerance: float) -> bool:
 
 
 def assert_same_rows(
-    actual: DataFrame | list[tuple], expected: list[tuple], tolerance: float = 1e-9
+    actual: DataFrame | list[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
 ) -> None:
     """Compare two results in any order; floats may differ within ``tolerance``."""
     ours = sorted(actual if isinstance(actual, list) else rows_of(actual), key=_sort_key)
@@ -95,13 +151,18 @@ def assert_same_rows(
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     """Compare a result with a statement's: column names, types and rows."""
     ours, theirs = actual.toArrow(), run_sql(statement, folder)
-    assert ours.column_names == theirs.column_names
+    assert ours.column_names == theirs.column_names, f"got columns {ours.column_names}"
     for mine, other in zip(ours.schema, theirs.schema):
         both_times = pa.types.is_timestamp(mine.type) and pa.types.is_timestamp(other.type)
         assert both_times or mine.type == other.type, f"{mine} is {other.type} in SQL"
     assert_same_rows(rows_of(ours), rows_of(theirs))
 
 
-def physical_plan(frame: DataFrame) -> str:
-    """The text of the plan that Spark starts from."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def parquet_files(folder: Path | str) -> list[Path]:
+    """The data files of a written table."""
+    return sorted(Path(folder).glob("*.parquet"))
