@@ -98,7 +98,8 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
 
 def _all(spark: SparkSession, args: Arguments) -> None:
     """Go from a folder of JSON-lines files to recommendations, resuming after a stop."""
-    FullRun(read_export(spark, args.export), args.output).recommendations(args.count).show(args.count)
+    run = FullRun(read_export(spark, args.export), args.output)
+    run.recommendations(args.count).show(args.count)
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
@@ -187,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
     job.add_argument("name", choices=queries, metavar="name")
     job.add_argument("data_dir")
-    job.add_argument("output", nargs="?")
+    job.add_argument("output", nargs="?", metavar="result", help="where to write the result")
     job.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     return parser
 

@@ -23,12 +23,12 @@ def fit_biases(
     with RatingMatrix(ratings) as matrix:
         mean = matrix.cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
         unexplained = F.sum(F.col("total") - F.col("n") * (F.col("bias") + mean))
-        figures = F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias")
+        bias = unexplained / (F.sum("n") + damping)
 
         steps = ["business_id", "user_id"] * iterations
         cells, biases = matrix.cells.withColumn("bias", F.lit(0.0)), {}
         for done, key in enumerate(steps, start=1):
-            biases[key] = cells.groupBy(key).agg(*figures)
+            biases[key] = cells.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
             left = len(steps) - done
             if left == 0 or left % _STEPS_PER_JOB == 1:
                 biases[key] = materialize(biases[key], "biases")

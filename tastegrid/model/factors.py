@@ -82,7 +82,8 @@ class FactorModel:
         """The length of the vectors."""
         if "rank" in self.notes:
             return self.notes["rank"]
-        return max((size for (size,) in self.businesses.select(F.size("features")).take(1)), default=1)
+        example = self.businesses.select("features").first()
+        return len(example["features"]) if example else 1
 
     @property
     def user_vectors(self) -> DataFrame:

@@ -26,8 +26,10 @@ def _choose_names(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(links: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = FactTable(links).join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-    return _tidy(renamed.rows.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+    renamed = FactTable(links)
+    for end in "a", "b":
+        renamed = renamed.join(names.toDF(end, f"new_{end}"), end)
+    return _tidy(renamed.rows.select("new_a", "new_b").toDF("a", "b"))
 
 
 def _label_remainder(links: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _search_cells(directions: DataFrame, rank: int, count: int, scoring: Scoring
     visits = visits.select("id", "cell", F.col("cell").alias("pool"), features, "to_beat")
     abroad = search.top(visits, ["id", "cell"], count, floor=F.col("to_beat"))
 
-    closest = Window.partitionBy("id").orderBy(F.round("score", scoring.decimals).desc(), "neighbour")
+    merit = F.round("score", scoring.decimals)
+    closest = Window.partitionBy("id").orderBy(merit.desc(), "neighbour")
     found = at_home.unionByName(abroad.select(at_home.columns))
     return found.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= count)
 

@@ -72,10 +72,13 @@ def _met_repeatedly(entries: DataFrame) -> DataFrame:
 
 
 def _met_as_leaders(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """``number``, ``partner`` and ``baskets`` (1, or 0 if masked) for the leaders of each basket."""
+    """``number``, ``partner`` and ``baskets`` (1, or 0 if masked) for each basket's leaders."""
     baskets, mask = F.col("baskets"), F.col("mask")
-    entries = entries.select("member", "number", mask, (~F.col("masked")).cast("long").alias("baskets"))
-    entries = entries.where(baskets + F.bit_count(mask) >= min_shared)
+    entries = (
+        entries.withColumn("baskets", (~F.col("masked")).cast("long"))
+        .where(baskets + F.bit_count(mask) >= min_shared)
+        .select("member", "number", mask, baskets)
+    )
     place = F.row_number().over(Window.partitionBy("member", "mask").orderBy("number"))
     # One more than is listed, because an item is not its own partner.
     leaders = entries.withColumn("place", place).where(F.col("place") <= count + 1)

@@ -1,9 +1,9 @@
 """Joins of a large, skewed fact table to dimension tables, which have few rows per key.
 
-A dimension that Spark will broadcast is joined as it is. Any other join shuffles, and a key that
-holds a third of the facts would then occupy one task. So the busiest keys are found in a sample;
-their facts are salted over all tasks, and their dimension rows are copied to each. The sample
-only steers the layout: the result is always that of the plain join.
+A dimension within the session's broadcast threshold is broadcast. Any other join shuffles, and a
+key that holds a third of the facts would then occupy one task. So the busiest keys are found in
+a sample; their facts are salted over all tasks, and their dimension rows are copied to each. The
+sample only steers the layout: the result is always that of the plain join.
 """
 
 import copy
@@ -68,10 +68,10 @@ class FactTable:
         if keys == self._cached_by:
             table = table.hint("merge")
         elif fits_broadcast(table):
-            return self._with(self._rows.join(table, list(keys), how))
+            return self._with(self._rows.join(F.broadcast(table), list(keys), how))
         facts = self._salted(keys)
         if salt := facts._salt_columns.get(keys):
-            last = F.when(self._is_hot(keys), self._tasks - 1).otherwise(0)
+            last = F.when(self.is_hot(keys), self._tasks - 1).otherwise(0)
             table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
         return facts._with(facts._rows.join(table, facts._join_columns(keys), how))
 
@@ -89,26 +89,28 @@ class FactTable:
         """Release the cache that ``cache_by`` took."""
         self._rows.unpersist()
 
+    def is_hot(self, on: str | Sequence[str]) -> Column | None:
+        """Whether a row's key is one of the busiest; None if no key is busy enough to matter."""
+        keys, source = _as_keys(on), self._sample_from
+        if keys not in self._hot_keys:
+            self._hot_keys[keys] = [] if source.isStreaming else hot_keys(source, keys)
+        return F.xxhash64(*keys).isin(self._hot_keys[keys]) if self._hot_keys[keys] else None
+
     def _with(self, rows: DataFrame) -> "FactTable":
         facts = copy.copy(self)
         facts._rows = rows
         return facts
 
-    def _is_hot(self, keys: Keys) -> Column:
-        return F.xxhash64(*keys).isin(self._hot_keys[keys])
-
     def _join_columns(self, keys: Keys) -> list[str]:
         return [*keys, self._salt_columns[keys]] if keys in self._salt_columns else list(keys)
 
     def _salted(self, keys: Keys) -> "FactTable":
-        if keys not in self._hot_keys:
-            source = self._sample_from
-            self._hot_keys[keys] = [] if source.isStreaming else hot_keys(source, keys)
-        if keys in self._salt_columns or not self._hot_keys[keys]:
+        is_hot = self.is_hot(keys)
+        if keys in self._salt_columns or is_hot is None:
             return self
         # Unlike a random number, a row's partition is the same when its task is retried, and
         # unlike a hash of the row, it differs among exact copies.
-        salt = F.when(self._is_hot(keys), F.spark_partition_id() % self._tasks).otherwise(0)
+        salt = F.when(is_hot, F.spark_partition_id() % self._tasks).otherwise(0)
         name = f"_salt_{len(self._salt_columns)}"
         facts = self._with(self._rows.withColumn(name, salt))
         facts._salt_columns = {**self._salt_columns, keys: name}

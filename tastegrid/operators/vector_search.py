@@ -133,8 +133,8 @@ class _BroadcastPlan:
         if exclude is not None:
             # A query's list is no longer than the candidates, so it is bounded as they are.
             ids = F.broadcast(self._candidates.select(id_column))
-            pairs = exclude.select(*key, id_column).join(ids, id_column, "semi").distinct()
-            lists = pairs.groupBy(key).agg(F.collect_list(id_column).alias("excluded"))
+            pairs = exclude.select(*key, id_column).join(ids, id_column, "semi")
+            lists = pairs.groupBy(key).agg(F.collect_set(id_column).alias("excluded"))
             queries = queries.join(lists.hint("merge"), key, "left")
 
         def pools_of(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
@@ -196,8 +196,8 @@ class _ShellPlan:
     def _excluded_per_shell(self, exclude: DataFrame, key: list[str]) -> DataFrame:
         """Each query's excluded ids, in lists that are no longer than a shell."""
         homes = self._candidates.select(self._id, *_SHELL)
-        pairs = skew_join(exclude.select(*key, self._id), homes, self._id).distinct()
-        lists = pairs.groupBy(*key, *_SHELL).agg(F.collect_list(self._id).alias("excluded"))
+        pairs = skew_join(exclude.select(*key, self._id), homes, self._id)
+        lists = pairs.groupBy(*key, *_SHELL).agg(F.collect_set(self._id).alias("excluded"))
         return materialize(lists, "excluded")
 
     def _within_reach(self, queries: DataFrame, first: int, last: int) -> DataFrame:

@@ -28,8 +28,9 @@ def id_dictionaries(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Each entity's distinct ids, numbered from 1 in ascending order, with their ``n_rows``."""
 
     def dictionary(entity: Entity) -> DataFrame:
-        ids = tables[entity].groupBy(F.col(entity.key).alias("id")).agg(F.count("*").alias("n_rows"))
-        numbered = add_numeric_id(ids.where(F.col("id").isNotNull()), ["id"], "id_numeric")
+        ids = tables[entity].select(F.col(entity.key).alias("id")).where(F.col("id").isNotNull())
+        counted = ids.groupBy("id").agg(F.count("*").alias("n_rows"))
+        numbered = add_numeric_id(counted, ["id"], "id_numeric")
         return numbered.select(F.lit(entity.name).alias("entity"), "id", "id_numeric", "n_rows")
 
     spark = next(iter(tables.values())).sparkSession

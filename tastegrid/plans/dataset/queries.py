@@ -25,10 +25,10 @@ def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_dictionaries({entity: site.read(entity.table) for entity in IDENTIFIED})
 
 
-def ratings_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join reviews to their users and businesses, with the numeric ids that training needs."""
-    site = Site(spark, data_dir)
-    return write_dataset(site.reviews, site.users, site.businesses, scratch_path(spark, "dataset"))
+    site, path = Site(spark, data_dir), output or scratch_path(spark, "dataset")
+    return write_dataset(site.reviews, site.users, site.businesses, path)
 
 
 def ratings_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.skew_join import FactTable
 from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.dataset.ids import id_dictionary
-from tastegrid.session import in_parallel
+from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.site import Site
@@ -32,9 +32,11 @@ DATASET_COLUMNS = (
 PREVIEW_ROWS = 5
 
 
-def join_listed(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def join_listed(
+    rows: DataFrame, users: DataFrame, businesses: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The rows whose user and business are listed, with the listings' other columns."""
-    facts = FactTable(rows)
+    facts = FactTable(rows, sample_from)
     for listing, key in (users, "user_id"), (businesses, "business_id"):
         facts = facts.join(listing, key, "semi" if listing.columns == [key] else "inner")
     return facts.rows
@@ -64,30 +66,41 @@ def side_dictionaries(users: DataFrame, businesses: DataFrame) -> list[DataFrame
 
 
 def numbered_ratings_of(site: Site, *review_columns: str | Column) -> DataFrame:
-    """The site's numbered ratings, stored for the repeated reads of training."""
-    reviews = with_stars(site.reviews).select(*RATING_COLUMNS, *review_columns)
+    """The site's ids and stars, and any other columns, stored for the many reads of training."""
+    reviews = with_stars(site.reviews).select("user_id", "business_id", "stars", *review_columns)
     numbered = join_listed(reviews, *side_dictionaries(site.users, site.businesses))
     return materialize(numbered, "ratings")
 
 
+def _numbered_reviews(reviews: DataFrame) -> DataFrame:
+    if "review_id_numeric" in reviews.columns:
+        return reviews
+    return add_numeric_id(reviews.select(*RATING_COLUMNS), ["review_id"], "review_id_numeric")
+
+
 def build_dataset(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The numbered dataset, from Parquet tables with or without numeric ids of their own.
+    """The numbered dataset, from tables with or without numeric ids of their own.
 
     Reviews without one are numbered by ascending ``review_id`` before any is dropped.
     """
-    if "review_id_numeric" not in reviews.columns:
-        # Copies differ only in where they are stored, and that lets a task share out their run.
-        stored = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("stored_at")
-        addressed = reviews.select(*RATING_COLUMNS, stored)
-        reviews = add_numeric_id(addressed, ["review_id", "stored_at"], "review_id_numeric")
-    return join_listed(reviews, *side_dictionaries(users, businesses)).select(*DATASET_COLUMNS)
+    numbered, dictionaries = side_by_side(
+        reviews.sparkSession,
+        lambda: _numbered_reviews(reviews),
+        lambda: side_dictionaries(users, businesses),
+    )
+    return join_listed(numbered, *dictionaries).select(*DATASET_COLUMNS)
 
 
 def write_dataset(
-    reviews: DataFrame, users: DataFrame, businesses: DataFrame, output: str, files: int | None = None
+    reviews: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    output: str,
+    files: int | None = None,
 ) -> DataFrame:
     """Write the numbered dataset in place of an earlier one, log a preview, and scan it."""
-    dataset, counts = write_table(build_dataset(reviews, users, businesses), output, files)
+    rows = build_dataset(reviews, users, businesses)
+    dataset, counts = write_table(rows, output, files, numbered_by="review_id_numeric")
     for row in dataset.take(PREVIEW_ROWS):
         log.info("%s", row.asDict())
     log.info("saved a dataset of %d rows in %s", counts["rows"], output)

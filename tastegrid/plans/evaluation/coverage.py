@@ -12,7 +12,9 @@ from tastegrid.operators.skew_join import FactTable
 from tastegrid.sources.scratch import materialize
 
 
-def _side_coverage(side: str, listing: DataFrame, ratings: DataFrame, vectors: DataFrame) -> DataFrame:
+def _side_coverage(
+    side: str, listing: DataFrame, ratings: DataFrame, vectors: DataFrame
+) -> DataFrame:
     key, yes = f"{side}_id", F.lit(True)
     sightings = [
         listing.select(key, yes.alias("listed")),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sampling import held_out
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.skew_join import FactTable, skew_join
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.vector_search import VectorSearch
-from tastegrid.plans.serving.catalogue import has_state, scorable
+from tastegrid.plans.serving.catalogue import has_state, pool_sizes, scorable
 from tastegrid.plans.serving.lists import best_for_users
-from tastegrid.plans.serving.requests import Recommender, is_bad_request
+from tastegrid.plans.serving.requests import Recommender, is_bad_request, with_prospects
 from tastegrid.sources.scratch import materialize
 
 # The stars from which a held-out rating counts as a business that should have been listed.
@@ -90,21 +90,25 @@ def exposure(model: FactorModel, businesses: DataFrame, count: int) -> DataFrame
 def filter_shortfall(model: FactorModel, businesses: DataFrame, requests: DataFrame) -> DataFrame:
     """Per requested state, what is delivered by filtering before and after taking the top."""
     asked = requests.where(has_state() & ~is_bad_request())
-    by_state = scorable(model, businesses, "state").groupBy("state")
-    answers = Recommender(model, businesses, filter_first=False, details=()).answer(asked)
-    survivors = answers.groupBy("request_id").agg(F.count("*").alias("after"))
-    return (
-        FactTable(asked)
-        .join(model.users.select("user_id"), "user_id", "semi")
-        .join(by_state.agg(F.count("*").alias("offered")), "state", "left")
-        .rows.join(survivors, "request_id", "left")
-        .fillna(0, ["offered", "after"])
+    offered = F.least("count", F.zeroifnull("n_candidates"))
+    before = (
+        with_prospects(asked, model, pool_sizes(model, businesses))
+        .rows.where("warm")
         .groupBy("state")
         .agg(
             F.count("*").alias("n_requests"),
             F.sum("count").alias("wanted"),
-            F.sum(F.least("count", "offered")).alias("delivered_before"),
-            F.sum("after").alias("delivered_after"),
-            F.count_if(F.col("after") == 0).alias("empty_after"),
+            F.sum(offered).alias("delivered_before"),
         )
     )
+    after = (
+        Recommender(model, businesses, filter_first=False, details=["state"])
+        .answer(asked)
+        .groupBy("state")
+        .agg(F.count("*").alias("delivered"), F.count_distinct("request_id").alias("answered"))
+    )
+    return before.join(after, "state", "left").select(
+        *before.columns,
+        F.zeroifnull("delivered").alias("delivered_after"),
+        (F.col("n_requests") - F.zeroifnull("answered")).alias("empty_after"),
+    )

@@ -1,7 +1,6 @@
 """Checks on a delivery, before anything is numbered or joined."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +29,14 @@ def count_lines(export: DataFrame) -> DataFrame:
 
 def audit_keys(export: DataFrame, tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per entity: records without a key, repeated keys, and keys that its table lacks."""
-    versions = read_keys(export, tables).groupBy("entity", "key").agg(F.count("*").alias("n"))
-    listed = reduce(
-        DataFrame.unionByName,
-        (
-            table.select(F.lit(entity.name).alias("entity"), F.col(entity.key).alias("key"))
-            for entity, table in tables.items()
-        ),
-    )
-    known = listed.distinct().withColumn("known", F.lit(True))
+    sightings = read_keys(export, tables).select("entity", "key", F.lit(True).alias("delivered"))
+    for entity, table in tables.items():
+        sightings = sightings.union(table.select(F.lit(entity.name), entity.key, F.lit(False)))
     n, keyed = F.col("n"), F.col("key").isNotNull()
     return (
-        versions.join(known, ["entity", "key"], "left")
+        sightings.groupBy("entity", "key")
+        .agg(F.count_if("delivered").alias("n"), F.bool_and("delivered").alias("new"))
+        .where(n > 0)
         .groupBy("entity")
         .agg(
             F.sum(n).alias("n_records"),
@@ -49,6 +44,6 @@ def audit_keys(export: DataFrame, tables: Mapping[Entity, DataFrame]) -> DataFra
             F.count_if(keyed).alias("distinct_keys"),
             F.count_if(keyed & (n > 1)).alias("repeated_keys"),
             F.max(F.when(keyed, n).otherwise(0)).alias("max_versions"),
-            F.count_if(keyed & F.col("known").isNull()).alias("new_keys"),
+            F.count_if(keyed & F.col("new")).alias("new_keys"),
         )
     )

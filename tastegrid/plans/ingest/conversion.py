@@ -58,9 +58,9 @@ def with_timestamp(
     return _parse_in_place(frame, column, parse_timestamp, layout, flag)
 
 
-def _tabulate(lines: DataFrame, schema: StructType, id_column: str | None) -> DataFrame:
+def _tabulate(lines: DataFrame, schema: StructType, numeric_id: str | None) -> DataFrame:
     """One row per line: its fields, its text if it is corrupt, and its numeric id if wanted."""
-    ids = [] if id_column is None else [f"{id_column}_numeric"]
+    ids = [] if numeric_id is None else [numeric_id]
     for name in ids:
         lines = lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], name), "line_id")
     stored = storable(schema, reserved=[CORRUPT_RECORD, *ids])
@@ -101,7 +101,8 @@ def convert(
     schema = infer_schema(lines, declared)
     if drop_corrupt:
         lines = lines.where(is_record(F.col("line")))
-    rows = _tabulate(lines, schema, id_column)
+    numeric_id = None if id_column is None else f"{id_column}_numeric"
+    rows = _tabulate(lines, schema, numeric_id)
 
     flags = {}
     for parse, layouts in (with_date, dates), (with_timestamp, timestamps):
@@ -109,7 +110,7 @@ def convert(
             flags[column] = f"_unparsed_{len(flags)}"
             rows = parse(rows, column, layout, flags[column])
     rows = rows.withColumn("_corrupt", F.col(CORRUPT_RECORD).isNotNull())
-    table, counts = write_table(rows, output, files, tallies=["_corrupt", *flags.values()])
+    table, counts = write_table(rows, output, files, ["_corrupt", *flags.values()], numeric_id)
 
     unparsed = {column: counts[flag] for column, flag in flags.items()}
     log.info("wrote %d records, %d corrupt, to %s", counts["rows"], counts["_corrupt"], output)

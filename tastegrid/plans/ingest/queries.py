@@ -1,8 +1,12 @@
-"""Ingestion, run on a data folder. Tables are written to scratch space and read back."""
+"""Ingestion, run on a data folder.
+
+Tables are written to ``output``, or else to scratch space, and the result is read from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT
 from tastegrid.plans.ingest.audit import audit_keys, count_lines
 from tastegrid.plans.ingest.conversion import (
     CORRUPT_RECORD,
@@ -18,53 +22,57 @@ from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
 
 
-def _converted(spark: SparkSession, data_dir: str, entity: schemas.Entity, *shown: str) -> DataFrame:
-    table = convert_entity(Site(spark, data_dir).export, entity, scratch_path(spark, entity.table))
+def _converted(site: Site, entity: schemas.Entity, output: str | None, *shown: str) -> DataFrame:
+    path = output or scratch_path(site.spark, entity.table)
+    table = convert_entity(site.export, entity, path).table
     ids = [f"{entity.key}_numeric"] if entity.identified else []
-    return table.table.select(*ids, entity.key, *shown, CORRUPT_RECORD)
+    return table.select(*ids, entity.key, *shown, CORRUPT_RECORD)
 
 
-def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_businesses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered businesses, nested fields included, to a numbered table."""
     place = "address", "city", "state", "latitude", "longitude"
-    figures = "stars", "review_count"
-    return _converted(spark, data_dir, schemas.BUSINESS, "name", *place, *figures, "attributes.wifi")
+    shown = "name", *place, "stars", "review_count", "attributes.wifi"
+    return _converted(Site(spark, data_dir), schemas.BUSINESS, output, *shown)
 
 
-def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered users to a numbered table."""
     shown = "name", "review_count", "member_since", "friends", "average_stars"
-    return _converted(spark, data_dir, schemas.USER, *shown)
+    return _converted(Site(spark, data_dir), schemas.USER, output, *shown)
 
 
-def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered reviews to a numbered table."""
     shown = "user_id", "business_id", "stars", "text", "date"
-    return _converted(spark, data_dir, schemas.REVIEW, *shown)
+    return _converted(Site(spark, data_dir), schemas.REVIEW, output, *shown)
 
 
-def ingest_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_checkins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered check-ins to a table, each list of times staying one text."""
-    return _converted(spark, data_dir, schemas.CHECKIN, "date")
+    return _converted(Site(spark, data_dir), schemas.CHECKIN, output, "date")
 
 
-def ingest_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_tips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered tips, which have no id, to a table."""
     shown = "business_id", "text", "date", "compliment_count"
-    return _converted(spark, data_dir, schemas.TIP, *shown)
+    return _converted(Site(spark, data_dir), schemas.TIP, output, *shown)
 
 
-def ingest_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_photos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the delivered photo records to a numbered table."""
-    return _converted(spark, data_dir, schemas.PHOTO, "business_id", "caption", "label")
+    shown = "business_id", "caption", "label"
+    return _converted(Site(spark, data_dir), schemas.PHOTO, output, *shown)
 
 
-def ingest_reviews_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reviews_checked(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Load the valid delivered reviews, and quarantine every other line with its reason."""
     load = load_checked_reviews(
         lines_of(Site(spark, data_dir).export, schemas.REVIEW),
-        scratch_path(spark, "reviews"),
-        scratch_path(spark, "quarantine"),
+        output or scratch_path(spark, "reviews"),
+        quarantine or scratch_path(spark, "quarantine"),
     )
     shown = "review_id", "user_id", "business_id", "stars", "reviewed_at"
     return load.accepted.select("line_id", F.lit("ok").alias("status"), *shown).unionByName(
@@ -88,12 +96,16 @@ def export_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(site.export, {e: site.read(e.table) for e in schemas.IDENTIFIED})
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(
+    spark: SparkSession, data_dir: str, column: str = "member_since", layout: str = DATE_FORMAT
+) -> DataFrame:
     """Parse the users' joining dates, and flag the text that is no date."""
-    return with_date(Site(spark, data_dir).users.select("user_id", "member_since"), "member_since")
+    return with_date(Site(spark, data_dir).users.select("user_id", column), column, layout)
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timestamps(
+    spark: SparkSession, data_dir: str, column: str = "date", layout: str = TIMESTAMP_FORMAT
+) -> DataFrame:
     """Parse the review times, and flag the text that is no time."""
-    times = Site(spark, data_dir).reviews.select("review_id", F.col("date").alias("reviewed_at"))
-    return with_timestamp(times, "reviewed_at")
+    times = Site(spark, data_dir).reviews.select("review_id", F.col(column).alias("reviewed_at"))
+    return with_timestamp(times, "reviewed_at", layout)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tastegrid.functions.json_values import is_blank, is_integer, is_missing, is_number, is_string
 from tastegrid.functions.times import parse_timestamp
-from tastegrid.session import in_parallel
+from tastegrid.session import side_by_side
 from tastegrid.sources.lines import parse_lines, typed_fields, with_variants
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.schemas import REVIEW
@@ -67,14 +67,14 @@ def load_checked_reviews(
     ok = F.col("status") == "ok"
     checked = check_reviews(lines).withColumn("line", F.when(~ok, F.col("line")))
     checked = materialize(checked, "checked")
-    accepted = checked.where(ok).drop("line", "status")
+    valid = checked.where(ok).drop("line", "status")
     reasons = [(F.col("status") == reason).alias(reason) for reason in REJECTIONS]
-    rejected = checked.where(~ok).select("line_id", "status", "line", *reasons)
+    invalid = checked.where(~ok).select("line_id", "status", "line", *reasons)
 
-    (accepted, kept), (rejected, refused) = in_parallel(
+    (accepted, kept), (rejected, refused) = side_by_side(
         lines.sparkSession,
-        lambda arguments: write_table(*arguments),
-        [(accepted, output, files), (rejected, quarantine, files, REJECTIONS)],
+        lambda: write_table(valid, output, files),
+        lambda: write_table(invalid, quarantine, files, tallies=REJECTIONS),
     )
     counts = {"ok": kept["rows"], **{reason: refused[reason] for reason in REJECTIONS}}
     log.info("review lines per status: %s", counts)

@@ -82,7 +82,8 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
     pairs = materialize(ratings.select("user_id", "business_id"), "pairs")
     users = materialize(pairs.groupBy("user_id").agg(F.min("business_id").alias("node")), "users")
     businesses = pairs.select("business_id", F.col("business_id").alias("node")).distinct()
-    components = connected_components(skew_join(pairs, users, "user_id").select("business_id", "node"))
+    links = skew_join(pairs, users, "user_id").select("business_id", "node")
+    components = connected_components(links)
 
     members = skew_join(stack_sides(users, businesses), components, "node", "left")
     members = members.select("side", "id", F.coalesce("component", "node").alias("component"))
@@ -91,4 +92,5 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
     sizes = members.groupBy("component").agg(
         F.count_if(is_user).alias("n_users"), F.count_if(~is_user).alias("n_businesses")
     )
-    return skew_join(members, sizes, "component").select(*members.columns, "n_users", "n_businesses")
+    sized = skew_join(members, sizes, "component")
+    return sized.select("side", "id", "component", "n_users", "n_businesses")

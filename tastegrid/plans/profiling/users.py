@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of
-from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.skew_join import skew_join
 
 # Sketches of 2 ** 14 registers take 16 kB at most and err by about 0.8%.
 _SKETCH_BITS = 14
@@ -54,8 +54,9 @@ def visits_per_state(
     author = F.col("user_id")
     written = reviews.where(author.isNotNull() if user_id is None else author == user_id)
     visits = written.select("user_id", "business_id").distinct()
+    states = businesses.select("business_id", "state")
     return (
-        skew_join(visits, businesses.select("business_id", "state"), "business_id", sample_from=written)
+        skew_join(visits, states, "business_id", sample_from=written)
         .groupBy("user_id", "state")
         .agg(F.count("*").alias("n_businesses"))
     )

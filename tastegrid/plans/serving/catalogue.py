@@ -45,7 +45,14 @@ def scorable(model: FactorModel, businesses: DataFrame, *details: str) -> DataFr
 
 def scorable_by_state(model: FactorModel, businesses: DataFrame) -> DataFrame:
     """The scorable businesses that have a state, which is their only ``pool``."""
-    return scorable(model, businesses.where(has_state()), "state").withColumnRenamed("state", "pool")
+    located = scorable(model, businesses.where(has_state()), "state")
+    return located.withColumnRenamed("state", "pool")
+
+
+def pool_sizes(model: FactorModel, businesses: DataFrame) -> DataFrame:
+    """``n_candidates``, the number of scorable businesses, per ``pool`` that has any."""
+    pooled = in_pools(scorable(model, businesses, "state"))
+    return pooled.groupBy("pool").agg(F.count("*").alias("n_candidates"))
 
 
 def ranked(*others: str) -> list[Column | str]:

@@ -62,8 +62,8 @@ def nearly_best_for_users(
 
     A shortlist can usually be broadcast even where the catalogue cannot.
     """
-    users = model.user_vectors
-    return best_for_users(users, shortlist(users, scorable(model, businesses), count, recall), count)
+    candidates = shortlist(model.user_vectors, scorable(model, businesses), count, recall)
+    return best_for_users(model.user_vectors, candidates, count)
 
 
 def best_in_home_state(

@@ -12,19 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
+from tastegrid.operators.list_heads import list_heads
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.profiling.businesses import listing_order
-from tastegrid.plans.serving.catalogue import ANYWHERE, in_pools, ranked, requested_pool, scorable
-from tastegrid.session import shuffle_partitions
+from tastegrid.plans.serving.catalogue import (
+    ANYWHERE,
+    in_pools,
+    pool_sizes,
+    ranked,
+    requested_pool,
+    scorable,
+)
 from tastegrid.sources.schemas import BUSINESS_DETAILS
 from tastegrid.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_PAGE_ROWS = 4096
-
 
 def is_bad_request() -> Column:
     """Whether a request lacks a user or a positive count."""
@@ -60,7 +65,7 @@ class Recommender:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request and business. Bad requests and users without a vector get none."""
-        return self._answer(_askable(requests), exclude=None)
+        return self._present(self._search_for(_askable(requests)))
 
     def answer_unseen(self, requests: DataFrame, reviews: DataFrame) -> DataFrame:
         """Like ``answer``, but as if the businesses that the user has reviewed did not exist.
@@ -68,22 +73,24 @@ class Recommender:
         Only the longest list per user and state is searched, so that a busy user's reviews are
         not repeated for every request. Each request then takes the start of that list.
         """
-        asked, caller = _askable(requests), ["user_id", "pool"]
+        asked, caller = _askable(requests), ["user_id", "wanted"]
         longest = asked.groupBy(caller).agg(
             F.min("request_id").alias("request_id"), F.max("count").alias("count")
         )
         longest = materialize(longest, "requests")
         visits = reviews.select("user_id", "business_id").distinct()
         seen = skew_join(visits, longest, "user_id", sample_from=reviews)
-        lists = self._answer(longest, seen).join(longest, "request_id").drop("request_id", "count")
-        answers = skew_join(asked, lists, caller).where(F.col("rec_rank") <= F.col("count"))
-        return answers.drop(*caller, "count")
+        lists = self._search_for(longest, seen).withColumnRenamed("rank", "place")
+        lists = materialize(lists.drop("request_id", "count"), "lists")
+        return self._present(list_heads(asked, lists, caller))
 
-    def _answer(self, asked: DataFrame, exclude: DataFrame | None) -> DataFrame:
-        queries = skew_join(asked, self._users, "user_id").drop("user_id")
-        if not self._filter_first:
-            queries = queries.withColumnRenamed("pool", "wanted")
-        hits = self._search.top(queries, "request_id", F.col("count"), exclude)
+    def _search_for(self, asked: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+        queries = skew_join(asked, self._users, "user_id")
+        if self._filter_first:
+            queries = queries.withColumn("pool", F.col("wanted"))
+        return self._search.top(queries, "request_id", F.col("count"), exclude)
+
+    def _present(self, hits: DataFrame) -> DataFrame:
         if not self._filter_first:
             listed_in = F.col("listed_in")
             hits = hits.where(listed_in.isNotNull() & F.col("wanted").isin(ANYWHERE, listed_in))
@@ -92,7 +99,7 @@ class Recommender:
 
 def _askable(requests: DataFrame) -> DataFrame:
     sound = requests.where(~is_bad_request())
-    return sound.select("request_id", "user_id", "count", requested_pool().alias("pool"))
+    return sound.select("request_id", "user_id", "count", requested_pool().alias("wanted"))
 
 
 def serve(
@@ -123,14 +130,30 @@ def serve(
 
 def as_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Per request, answered or not, ``n_results`` and the JSON array of details, best first."""
-    entry = F.struct("rec_rank", F.struct(*BUSINESS_DETAILS).alias("details"))
-    in_order = F.sort_array(F.collect_list(entry))["details"]
-    responses = answers.groupBy("request_id").agg(
-        F.count("*").cast("int").alias("n_results"),
-        F.to_json(in_order, {"ignoreNullFields": "false"}).alias("response"),
+    details = F.to_json(F.struct(*BUSINESS_DETAILS), {"ignoreNullFields": "false"}).alias("details")
+    entries = answers.select("request_id", F.struct("rec_rank", details).alias("entry"))
+    in_order = F.array_join(F.sort_array(F.collect_list("entry"))["details"], ",")
+    return (
+        entries.unionByName(requests.select("request_id"), allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(
+            F.count("entry").cast("int").alias("n_results"),
+            F.concat(F.lit("["), in_order, F.lit("]")).alias("response"),
+        )
+    )
+
+
+def with_prospects(requests: DataFrame, model: FactorModel, sizes: DataFrame) -> FactTable:
+    """Add whether a request's user is ``warm``, and its pool's ``n_candidates``; null for no.
+
+    Args:
+        sizes: the ``pool_sizes`` of the catalogue.
+    """
+    return (
+        FactTable(requests.withColumn("pool", requested_pool()))
+        .join(sizes, "pool", "left")
+        .join(model.users.select("user_id", F.lit(True).alias("warm")), "user_id", "left")
     )
-    everyone = requests.select("request_id").join(responses, "request_id", "left")
-    return everyone.fillna({"n_results": 0, "response": "[]"})
 
 
 def diagnose(
@@ -141,43 +164,24 @@ def diagnose(
     The status is ``bad_request``, ``unknown_user`` (not in the dataset), ``cold_user`` (not in
     the model) or ``ok``.
     """
-    pools = in_pools(scorable(model, businesses, "state")).groupBy("pool")
+    authors = dataset.select("user_id", F.lit(True).alias("known")).distinct()
+    checked = with_prospects(requests, model, pool_sizes(model, businesses))
     status = (
         F.when(is_bad_request(), "bad_request")
         .when(F.col("known").isNull(), "unknown_user")
         .when(F.col("warm").isNull(), "cold_user")
         .otherwise("ok")
     )
-    checked = (
-        FactTable(requests.withColumn("pool", requested_pool()))
-        .join(dataset.select("user_id", F.lit(True).alias("known")).distinct(), "user_id", "left")
-        .join(model.users.select("user_id", F.lit(True).alias("warm")), "user_id", "left")
-        .join(pools.agg(F.count("*").alias("offered")), "pool", "left")
-    )
-    return checked.rows.select(
-        "request_id", status.alias("status"), F.zeroifnull("offered").alias("n_candidates")
+    return checked.join(authors, "user_id", "left").rows.select(
+        "request_id", status.alias("status"), F.zeroifnull("n_candidates").alias("n_candidates")
     )
 
 
 def answer_cold_users(requests: DataFrame, model: FactorModel, businesses: DataFrame) -> DataFrame:
-    """Answer the users whom the model lacks with the best-listed businesses of their pool.
-
-    All pools are ranked once, one after the other, into a chart. A request then looks up exactly
-    the places that it wants, page by page, so that one enormous request is shared among tasks.
-    """
+    """Answer the users whom the model lacks with the best-listed businesses of their pool."""
     details = "name", "stars", "review_count", "state"
-    pooled = in_pools(businesses.select("business_id", *details))
-    chart = number_rows(pooled, ["pool", *listing_order()], "place")
-    pools = chart.groupBy("pool").agg(F.min("place").alias("top"), F.count("*").alias("offered"))
-    cold = FactTable(_askable(requests)).join(model.users.select("user_id"), "user_id", "anti")
-    first, last, rank = F.col("first"), F.col("last"), F.col("rec_rank")
-    places = (
-        cold.join(pools, "pool")
-        .rows.select("request_id", "top", F.least("count", "offered").alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE_ROWS))))
-        .repartition(shuffle_partitions(requests.sparkSession), "request_id", "first")
-        .withColumn("rec_rank", F.explode(F.sequence(first, F.least(first + _PAGE_ROWS - 1, last))))
-        .select("request_id", rank.cast("int"), (F.col("top") + rank - 1).alias("place"))
-    )
-    answers = skew_join(places, chart, "place")
-    return answers.select("request_id", "rec_rank", "business_id", *details)
+    pooled = in_pools(businesses).select(F.col("pool").alias("wanted"), "business_id", *details)
+    charts = number_rows(pooled, ["wanted", *listing_order()], "place")
+    cold = skew_join(_askable(requests), model.users.select("user_id"), "user_id", "anti")
+    answers = list_heads(cold, charts, ["wanted"])
+    return answers.select("request_id", F.col("rank").alias("rec_rank"), "business_id", *details)

@@ -50,12 +50,16 @@ class FullRun:
             log.info("the model's error on held-out ratings is %s", error)
             candidates = scorable(model, current_listings(tables[BUSINESS]), "name", "state")
             lists = best_for_users(model.user_vectors, candidates, count)
-            return write_table(lists.withColumn("test_rmse", F.lit(error).cast("double")), output)[0]
+            tested = lists.withColumn("test_rmse", F.lit(error).cast("double"))
+            return write_table(tested, output)[0]
 
         return self._stage("recommendations", recommend)
 
     def _table(self, entity: Entity) -> DataFrame:
-        return self._stage(entity.table, lambda out: convert_entity(self._export, entity, out).table)
+        def convert(output: str) -> DataFrame:
+            return convert_entity(self._export, entity, output).table
+
+        return self._stage(entity.table, convert)
 
     def _model(self, training: DataFrame) -> FactorModel:
         path = f"{self._folder}/model"

@@ -1,51 +1,60 @@
-"""Training on a data folder. Models are saved to scratch space and loaded back."""
+"""Training on a data folder.
+
+Models are saved in ``model_dir``, or else in scratch space, and are used as loaded from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of
 from tastegrid.model.als import train
-from tastegrid.model.biases import fit_biases
 from tastegrid.model.factors import FactorModel, stack_sides
-from tastegrid.plans.dataset.ratings import numbered_ratings_of, ratings_of
+from tastegrid.plans.dataset.ratings import numbered_ratings_of
 from tastegrid.plans.serving.requests import Recommender
-from tastegrid.plans.training import experiments, updates, visits
+from tastegrid.plans.training import baselines, experiments, updates, visits
 from tastegrid.plans.training.end_to_end import FullRun
 from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
 
 
-def _fresh_model(site: Site) -> FactorModel:
-    return train(numbered_ratings_of(site)).save(scratch_path(site.spark, "model"))
+def _open(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Site, str]:
+    return Site(spark, data_dir), model_dir or scratch_path(spark, "model")
 
 
-def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_fit_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Factorise all ratings, save the model, and list the vectors of its reloaded copy."""
-    model = _fresh_model(Site(spark, data_dir))
+    site, path = _open(spark, data_dir, model_dir)
+    model = train(numbered_ratings_of(site)).save(path)
     return stack_sides(
         model.users.drop("user_id_numeric"), model.businesses.drop("business_id_numeric")
     )
 
 
-def als_train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_train_and_serve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train on all ratings, and answer every request from that model, within its state."""
-    site = Site(spark, data_dir)
-    model = _fresh_model(site)
+    site, path = _open(spark, data_dir, model_dir)
+    model = train(numbered_ratings_of(site)).save(path)
     recommender = Recommender(model, site.businesses, filter_first=True, details=["state"])
     answers = recommender.answer(site.requests)
     return answers.select("request_id", "rec_rank", "business_id", "state", "score")
 
 
-def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train on nine tenths of the ratings, and predict the held-out tenth."""
-    ratings = numbered_ratings_of(Site(spark, data_dir))
-    return experiments.predict_held_out(ratings, scratch_path(spark, "model"))
+    site, path = _open(spark, data_dir, model_dir)
+    return experiments.predict_held_out(numbered_ratings_of(site, "review_id"), path)
 
 
-def train_tuned_model(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
+def train_tuned_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, folds: int = 2
+) -> DataFrame:
     """Choose among twelve settings by cross-validation, then save and test the best model."""
-    ratings = numbered_ratings_of(Site(spark, data_dir))
-    return experiments.tune(ratings, scratch_path(spark, "model"), folds=folds)
+    site, path = _open(spark, data_dir, model_dir)
+    return experiments.tune(numbered_ratings_of(site, "review_id"), path, folds=folds)
 
 
 def als_time_backtest(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
@@ -54,30 +63,32 @@ def als_time_backtest(spark: SparkSession, data_dir: str, years: int = 3) -> Dat
     return experiments.backtest(numbered_ratings_of(Site(spark, data_dir), year), years)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a fresh model, and publish it if it beats the stored one on held-out ratings."""
-    site = Site(spark, data_dir)
-    return experiments.challenge(
-        numbered_ratings_of(site),
-        scratch_path(spark, "serving"),
-        scratch_path(spark, "challenger"),
-        first_model=FactorModel.stored(site),
-    )
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Train a fresh model, and publish it if it beats the served one on held-out ratings."""
+    site, path = _open(spark, data_dir, model_dir)
+    ratings = numbered_ratings_of(site, "review_id")
+    return experiments.challenge(ratings, path, f"{path}/challengers", FactorModel.stored(site))
 
 
-def als_implicit_recommend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def als_implicit_recommend(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Learn from reviews and tips where users go, and recommend new businesses to each."""
-    site = Site(spark, data_dir)
+    site, path = _open(spark, data_dir, model_dir)
     pairs = visits.count_visits(site.reviews, site.tips, site.users, site.businesses)
-    return visits.recommend_from_visits(pairs, scratch_path(spark, "model"), count)
+    return visits.recommend_from_visits(pairs, path, count)
 
 
-def als_warm_refresh(spark: SparkSession, data_dir: str, iterations: int = 3) -> DataFrame:
+def als_warm_refresh(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, iterations: int = 3
+) -> DataFrame:
     """Refresh the stored model on the current ratings, starting from its vectors, and save it."""
-    site = Site(spark, data_dir)
+    site, path = _open(spark, data_dir, model_dir)
     model = FactorModel.stored(site)
     refreshed = updates.warm_refresh(model, site.reviews, site.users, site.businesses, iterations)
-    saved = refreshed.save(scratch_path(spark, "model"))
+    saved = refreshed.save(path)
     return updates.by_component(stack_sides(saved.users, saved.businesses)).drop("n_ratings")
 
 
@@ -91,9 +102,13 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how generous each user is from how good each business is."""
-    return stack_sides(*fit_biases(ratings_of(Site(spark, data_dir))))
+    site = Site(spark, data_dir)
+    return baselines.rating_biases(site.reviews, site.users, site.businesses)
 
 
-def export_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_to_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Go from the raw delivery to tables, ratings, a tested model and a list per user."""
-    return FullRun(Site(spark, data_dir).export, scratch_path(spark, "run")).recommendations()
+    run = FullRun(Site(spark, data_dir).export, output or scratch_path(spark, "run"))
+    return run.recommendations()

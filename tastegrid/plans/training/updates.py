@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.model.als import Settings, refine, user_equations
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.least_squares import solve
+from tastegrid.operators.least_squares import Ridge
 from tastegrid.plans.dataset.ratings import join_listed, with_stars
 
 
@@ -43,4 +43,4 @@ def missing_user_vectors(
     missing = users.select("user_id").join(model.users, "user_id", "anti")
     known = model.business_vectors.join(businesses, "business_id", "semi")
     ratings = join_listed(with_stars(reviews), missing, known)
-    return solve(user_equations(ratings, model.rank), "user_id", model.rank, penalty)
+    return Ridge(model.rank, penalty).solve(user_equations(ratings, model.rank), "user_id")

@@ -14,6 +14,7 @@ from tastegrid.operators.latest import latest_version
 from tastegrid.sources.lines import read_records
 from tastegrid.sources.schemas import REVIEW, Entity
 from tastegrid.sources.scratch import materialize
+from tastegrid.sources.sizes import fits_broadcast
 from tastegrid.sources.versions import StoredTable
 
 
@@ -30,6 +31,15 @@ def delivered_reviews(export: DataFrame, fields: Iterable[str] | None = None) ->
     return latest_reviews(read_records(export, REVIEW, fields))
 
 
+def _full_join(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The full outer join, which Spark cannot broadcast unless it is taken apart."""
+    if not fits_broadcast(delivered):
+        return stored.join(delivered, key, "full")
+    matched = stored.select(key).join(F.broadcast(delivered), key, "semi")
+    standing = stored.join(F.broadcast(delivered), key, "left")
+    return standing.unionByName(delivered.join(matched, key, "anti"), allowMissingColumns=True)
+
+
 def _merge(
     table: StoredTable,
     current: DataFrame,
@@ -41,18 +51,17 @@ def _merge(
     """Publish the merged table, and return its rows, each with its ``outcome``.
 
     Args:
-        wins: whether the struct ``delivered`` replaces the current row beside it.
+        wins: whether the struct ``delivered`` replaces the struct ``stored`` beside it.
         outcome: what to call that row afterwards. Rows with a new key are ``inserted``.
     """
-    row = F.struct(*current.columns)
-    delivered = materialize(delivered.select(current.columns), "delivered")
-    inserted = delivered.join(current, key, "anti").withColumn("_outcome", F.lit("inserted"))
-    standing = (
-        current.join(delivered.select(key, row.alias("delivered")), key, "left")
-        .withColumn("winner", F.when(wins, F.col("delivered")).otherwise(row))
-        .select("winner.*", outcome.alias("_outcome"))
+    row, is_new = F.struct(*current.columns), F.col("stored").isNull()
+    delivered = materialize(delivered.select(key, row.alias("delivered")), "delivered")
+    merged = (
+        _full_join(current.select(key, row.alias("stored")), delivered, key)
+        .withColumn("winner", F.when(is_new | wins, F.col("delivered")).otherwise(F.col("stored")))
+        .select("winner.*", F.when(is_new, "inserted").otherwise(outcome).alias("_outcome"))
     )
-    return table.replace(standing.unionByName(inserted)).withColumnRenamed("_outcome", "outcome")
+    return table.replace(merged).withColumnRenamed("_outcome", "outcome")
 
 
 def merge_listings(
@@ -74,8 +83,8 @@ def merge_listings(
     current = table.read() if table.exists() else snapshot
     delivered = latest_version(read_records(export, entity), [entity.key], "line_id")
     names, arrived = compared or current.columns, F.col("delivered").isNotNull()
-    differs = F.struct(*names) != F.struct(*(f"delivered.{name}" for name in names))
-    outcome = F.when(arrived & differs, "updated").otherwise("unchanged")
+    old, new = (F.struct(*(f"{row}.{name}" for name in names)) for row in ("stored", "delivered"))
+    outcome = F.when(arrived & (old != new), "updated").otherwise("unchanged")
     return _merge(table, current, delivered, entity.key, arrived, outcome)
 
 
@@ -88,8 +97,8 @@ def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) ->
     Returns:
         The stored rows, each ``inserted``, ``replaced`` or ``kept``.
     """
-    current = table.read() if table.exists() else snapshot.dropDuplicates(["review_id"])
-    old, new = (parse_timestamp(F.col(date)) for date in ("date", "delivered.date"))
+    current = table.read() if table.exists() else latest_version(snapshot, ["review_id"], "date")
+    old, new = (parse_timestamp(F.col(date)) for date in ("stored.date", "delivered.date"))
     wins = F.col("delivered").isNotNull() & (old.isNull() | (new >= old))
     outcome = F.when(wins, "replaced").otherwise("kept")
     return _merge(table, current, delivered_reviews(export), "review_id", wins, outcome)

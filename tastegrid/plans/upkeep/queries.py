@@ -1,4 +1,7 @@
-"""Applying a data folder's delivery to its tables. The stored copies go to scratch space."""
+"""Applying a data folder's delivery to stored copies of its tables.
+
+A copy is kept in ``output``, where a later call finds it, or else in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,38 +13,38 @@ from tastegrid.sources.site import Site
 from tastegrid.sources.versions import StoredTable
 
 
-def _new_table(spark: SparkSession, label: str) -> StoredTable:
-    return StoredTable(spark, scratch_path(spark, label))
+def _open(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Site, StoredTable]:
+    return Site(spark, data_dir), StoredTable(spark, output or scratch_path(spark, "stored"))
 
 
-def upsert_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_businesses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered businesses into the catalogue, and show what serving will see."""
-    site, table = Site(spark, data_dir), _new_table(spark, "businesses")
+    site, table = _open(spark, data_dir, output)
     shown = "name", "address", "city", "state", "stars", "review_count"
     merged = merge_listings(table, site.businesses, site.export, BUSINESS, compared=shown)
     return merged.select("business_id", *shown, "outcome")
 
 
-def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered users into the user table."""
-    site = Site(spark, data_dir)
-    return merge_listings(_new_table(spark, "users"), site.users, site.export, USER)
+    site, table = _open(spark, data_dir, output)
+    return merge_listings(table, site.users, site.export, USER)
 
 
-def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered reviews into the review table, the newest version of each winning."""
-    site = Site(spark, data_dir)
-    merged = merge_reviews(_new_table(spark, "reviews"), site.reviews, site.export)
+    site, table = _open(spark, data_dir, output)
+    merged = merge_reviews(table, site.reviews, site.export)
     return merged.select("review_id", "user_id", "business_id", "stars", "date", "outcome")
 
 
-def ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the ratings dataset after the delivery, and list what changed."""
-    site, table = Site(spark, data_dir), _new_table(spark, "ratings")
+    site, table = _open(spark, data_dir, output)
     return refresh_ratings(table, site.reviews, site.users, site.businesses, site.export)
 
 
-def extend_numeric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_numeric_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the delivery's new users and businesses numeric ids, changing no earlier one."""
-    site = Site(spark, data_dir)
-    return extend_ids(_new_table(spark, "ids"), site.users, site.businesses, site.export)
+    site, table = _open(spark, data_dir, output)
+    return extend_ids(table, site.users, site.businesses, site.export)

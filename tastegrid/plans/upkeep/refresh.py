@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.skew_join import FactTable
 from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.dataset.ids import id_dictionaries
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed
 from tastegrid.plans.upkeep.merging import delivered_reviews, latest_reviews
-from tastegrid.session import in_parallel
+from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.lines import read_keys
 from tastegrid.sources.schemas import BUSINESS, USER, Entity
 from tastegrid.sources.scratch import materialize
@@ -64,14 +64,11 @@ def refresh_ratings(
         dataset = join_listed(reviews, users, businesses)
         return table.replace(dataset.select(*RATING_COLUMNS).distinct())
 
-    stored, delivered, ids = in_parallel(
+    stored, delivered, ids = side_by_side(
         export.sparkSession,
-        lambda step: step(),
-        [
-            current,
-            lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
-            lambda: materialize(_delivered_ids(export), "ids"),
-        ],
+        current,
+        lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
+        lambda: materialize(_delivered_ids(export), "ids"),
     )
     judged = FactTable(_affected_reviews(reviews, delivered, ids), sample_from=reviews)
     for listed, entity in (users, USER), (businesses, BUSINESS):

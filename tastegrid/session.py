@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -63,6 +63,11 @@ def in_parallel(
         pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, which run ``in_parallel``."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def small_frame(
     spark: SparkSession, rows: list[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def read_lines(
     """The lines of the text files at ``path``, numbered from 1 in order of file name.
 
     The text is read once, in about ``partitions`` splits or more. A line's number is its place
-    in its split plus the lines of the splits before, so only one count per split is collected.
+    in its split plus the lines of the splits before. So the text is not shuffled, and all that is
+    collected and broadcast is one row per split.
     """
     with temporary_settings(spark, {"spark.sql.files.minPartitionNum": partitions}):
         text = spark.read.text(path).select(
@@ -44,7 +45,7 @@ def read_lines(
         lines_so_far += size
         shift = lines_so_far - last_place
         shifts.append({"file_path": file, "file_block_start": start, "shift": shift})
-    shifted = landed.join(small_frame(spark, shifts, _SHIFTS), _SPLIT)
+    shifted = landed.join(F.broadcast(small_frame(spark, shifts, _SHIFTS)), _SPLIT)
     return shifted.select((F.col("place") + F.col("shift")).alias("line_id"), "line")
 
 

@@ -34,7 +34,11 @@ def _check_replaceable(frame: DataFrame, path: str) -> None:
 
 
 def write_table(
-    frame: DataFrame, path: str, files: int | None = None, tallies: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    files: int | None = None,
+    tallies: Sequence[str] = (),
+    numbered_by: str | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Write a table in place of an earlier one; return a scan of it and its row counts.
 
@@ -42,12 +46,16 @@ def write_table(
         files: how many files to write. By default ten; a table too large for ten tasks is
             instead written from the tasks that compute it, which also saves the shuffle.
         tallies: boolean columns to count instead of writing them. ``rows`` is always counted.
+        numbered_by: a numeric id to deal the rows to the files by. Without one, Spark has to
+            sort them first, so that a retried task deals them the same way.
     """
     spark = frame.sparkSession
     _check_replaceable(frame, path)
     if files is None and input_bytes(frame) <= DEFAULT_FILES * Limit.FILE_BYTES.of(spark):
         files = DEFAULT_FILES
-    if files is not None:
+    if files is not None and numbered_by is not None:
+        frame = frame.repartitionById(files, F.pmod(numbered_by, files).cast("int"))
+    elif files is not None:
         frame = frame.repartition(files)
     counted = Observation()
     counts = [F.count_if(name).alias(name) for name in tallies]

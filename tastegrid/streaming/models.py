@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.model.als import Settings, train, user_equations
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.least_squares import solve
+from tastegrid.operators.least_squares import Ridge
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.dataset.ratings import (
     RATING_COLUMNS,
@@ -43,11 +43,12 @@ def track_user_vectors(
     rated = with_stars(reviews.rows).where(F.col("user_id").isNotNull())
     rated = skew_join(rated, model.business_vectors, "business_id", sample_from=reviews.so_far)
     table = UpsertTable(rated.sparkSession, f"{folder}/user_factors", _USER_VECTORS, ["user_id"])
-    reviews.run(
-        user_equations(rated, model.rank),
-        lambda changed, batch: table.write(solve(changed, "user_id", model.rank, penalty), batch),
-        folder,
-    )
+    ridge = Ridge(model.rank, penalty)
+
+    def solve(changed: DataFrame, batch: int) -> None:
+        table.write(ridge.solve(changed, "user_id"), batch)
+
+    reviews.run(user_equations(rated, model.rank), solve, folder)
     return table
 
 

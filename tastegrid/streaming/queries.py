@@ -30,7 +30,8 @@ def stream_ingest_export(
     """Convert export lines to the six tables as they arrive, and account for every line."""
     _, feed, folder = _open(spark, data_dir, "export_lines", output, interval)
     tables = deliveries.ingest_continuously(feed, folder)
-    lines = tables[deliveries.QUARANTINE].read().select("line_id", "entity", F.lit(True), F.lit(None))
+    corrupt = tables[deliveries.QUARANTINE].read()
+    lines = corrupt.select("line_id", "entity", F.lit(True), F.lit(None))
     for entity in ENTITIES.values():
         records = tables[entity.table].read()
         lines = lines.union(records.select("line_id", F.lit(entity.name), F.lit(False), entity.key))

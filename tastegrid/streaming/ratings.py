@@ -21,7 +21,9 @@ _BUSINESS_RATINGS = (
 )
 
 
-def grow_dataset(reviews: Feed, users: DataFrame, businesses: DataFrame, folder: str) -> AppendTable:
+def grow_dataset(
+    reviews: Feed, users: DataFrame, businesses: DataFrame, folder: str
+) -> AppendTable:
     """Append each review of a listed user and business once, with their numeric ids.
 
     The state is the set of review ids seen, because a copy may follow after any time.
@@ -30,8 +32,11 @@ def grow_dataset(reviews: Feed, users: DataFrame, businesses: DataFrame, folder:
     sides = side_dictionaries(users, businesses)
     dictionaries = in_parallel(spark, lambda ids: materialize(ids, "ids"), sides)
     table = AppendTable(spark, f"{folder}/dataset", _DATASET)
-    unseen = reviews.rows.select(*RATING_COLUMNS).dropDuplicates(["review_id"])
-    reviews.run(unseen, lambda new, batch: table.write(join_listed(new, *dictionaries), batch), folder)
+
+    def append(unseen: DataFrame, batch: int) -> None:
+        table.write(join_listed(unseen, *dictionaries, sample_from=reviews.so_far), batch)
+
+    reviews.run(reviews.rows.select(*RATING_COLUMNS).dropDuplicates(["review_id"]), append, folder)
     return table
 
 

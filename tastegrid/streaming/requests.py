@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
 from tastegrid.operators.skew_join import FactTable
-from tastegrid.plans.serving.catalogue import has_state
-from tastegrid.plans.serving.requests import Recommender, is_bad_request
+from tastegrid.plans.serving.catalogue import has_state, pool_sizes
+from tastegrid.plans.serving.requests import Recommender, is_bad_request, with_prospects
+from tastegrid.sources.scratch import materialize
 from tastegrid.streaming.feed import Feed
 from tastegrid.streaming.sinks import AppendTable, UpsertTable
 
@@ -24,11 +25,14 @@ def answer_continuously(
     """
     recommender = Recommender(model, businesses, filter_first=True, details=["name"])
     table = AppendTable(businesses.sparkSession, f"{folder}/answers", _ANSWERS)
+    sizes = materialize(pool_sizes(model, businesses), "pools")
+    hopeless = is_bad_request() | F.col("warm").isNull() | F.col("n_candidates").isNull()
 
     def answer(arrived: DataFrame, batch: int) -> None:
+        unserved = with_prospects(arrived, model, sizes).rows.where(hopeless)
+        receipts = unserved.select("request_id", F.lit(0).alias("rec_rank"))
         answers = recommender.answer(arrived)
-        everyone = arrived.select("request_id").join(answers, "request_id", "left")
-        table.write(everyone.fillna({"rec_rank": 0}), batch)
+        table.write(answers.unionByName(receipts, allowMissingColumns=True), batch)
 
     requests.run(requests.rows.select("request_id", "user_id", "count", "state"), answer, folder)
     return table
@@ -56,10 +60,15 @@ def watch_traffic(requests: Feed, model: FactorModel, folder: str) -> UpsertTabl
 
     def recount(changed: DataFrame, batch: int) -> None:
         touched = callers.write(changed, batch).select("hour_start").distinct()
-        rows = FactTable(callers.read()).join(touched, "hour_start", "semi").join(warm, "user_id", "left")
-        rows = rows.rows.withColumns({"n_users": F.isnotnull("user_id").cast("long"), "n_cold": cold})
-        sums = (F.sum(name).alias(name) for name in _FIGURES)
-        hours.write(rows.groupBy("hour_start").agg(*sums), batch)
+        figures = (
+            FactTable(callers.read())
+            .join(touched, "hour_start", "semi")
+            .join(warm, "user_id", "left")
+            .rows.withColumns({"n_users": F.isnotnull("user_id").cast("long"), "n_cold": cold})
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        )
+        hours.write(figures, batch)
 
     requests.run(per_caller, recount, folder)
     return hours
