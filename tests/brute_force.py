@@ -2,9 +2,18 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from hashlib import md5
 
 import numpy as np
 
+Rating = tuple[object, object, float]
+Vectors = Mapping[object, np.ndarray]
+
+
+def held_out(key: str) -> bool:
+    """Whether a key is in the standing test set."""
+    return int(md5(key.encode()).hexdigest()[:8], 16) % 10 == 0
+
 
 def best_first(scores: Mapping[object, float], count: int) -> list[tuple[int, object, float]]:
     """Rank, id and score of the ``count`` highest scores, ties to the smaller id."""
@@ -12,11 +21,7 @@ def best_first(scores: Mapping[object, float], count: int) -> list[tuple[int, ob
     return [(rank, key, float(scores[key])) for rank, key in enumerate(order, start=1)]
 
 
-def ridge_vectors(
-    ratings: Iterable[tuple[object, object, float]],
-    fixed: Mapping[object, np.ndarray],
-    penalty: float = 0.1,
-) -> dict[object, np.ndarray]:
+def ridge_vectors(ratings: Iterable[Rating], fixed: Vectors, penalty: float = 0.1) -> Vectors:
     """Per first id of the ratings, the least-squares vector against those of the second ids."""
     grouped = defaultdict(list)
     for key, other, stars in ratings:
@@ -29,6 +34,16 @@ def ridge_vectors(
     return vectors
 
 
+def transposed(ratings: Iterable[Rating]) -> list[Rating]:
+    """The ratings with their two ids swapped."""
+    return [(other, key, stars) for key, other, stars in ratings]
+
+
+def misses(ratings: Iterable[Rating], users: Vectors, businesses: Vectors) -> list[float]:
+    """Prediction minus stars, for the ratings that have both vectors."""
+    return [users[u] @ businesses[b] - r for u, b, r in ratings if u in users and b in businesses]
+
+
 def components(links: Iterable[tuple[object, object]]) -> list[set]:
     """The sets of nodes that the links connect."""
     groups: list[set] = []
@@ -39,6 +54,6 @@ def components(links: Iterable[tuple[object, object]]) -> list[set]:
     return groups
 
 
-def rmse(misses: Iterable[float]) -> float:
+def rmse(errors: Iterable[float]) -> float:
     """The root of the mean square."""
-    return float(np.sqrt(np.mean(np.square(list(misses)))))
+    return float(np.sqrt(np.mean(np.square(list(errors)))))

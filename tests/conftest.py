@@ -38,3 +38,9 @@ def odd(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_site(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def either_folder(request):
+    """Runs a test on realistic tables, and again on the odd ones."""
+    return request.getfixturevalue(request.param)

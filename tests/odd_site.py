@@ -28,7 +28,10 @@ _RARE_TIMES = [
     *["2020-02-29 00:00:00", "2021-03-14 02:30:00"],
     *["2020-12-31 23:59:59", "2021-01-01 00:00:00"],
 ]
-_DAYS = ["2015-06-07", "2016-02-29", "1582-10-10", "2015-02-29", "2015-6-7", "2015-06-07 ", "", None]
+_DAYS = [
+    *["2015-06-07", "2016-02-29", "1582-10-10"],
+    *["2015-02-29", "2015-6-7", "2015-06-07 ", "", None],
+]
 _BROKEN_LINES = [
     *["", "   ", "\t", "export interrupted", "null", "[]", "42", '"text"', '[{"a": 1}]'],
     *['{"business_id": "b1", "name": "cut of', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}'],
@@ -159,7 +162,7 @@ class _Maker:
             lines += [(entity, self.line(record(key))) for key in keys]
         numbered = enumerate(self.shuffled(lines + lines[-30:]))
         return self.shuffled(
-            [{"line_id": 3 * n - 9, "entity": entity, "line": line} for n, (entity, line) in numbered]
+            [{"line_id": 3 * n - 9, "entity": file, "line": line} for n, (file, line) in numbered]
         )
 
     def shuffled(self, items: list) -> list:

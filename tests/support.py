@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,13 +33,8 @@ AS_IF_HUGE = {
     Limit.FILE_BYTES.setting: 1,
 }
 
-# The ratings, and whether each is in the standing test set.
-RATINGS_SQL = """
-    SELECT review_id, user_id, business_id, stars,
-        ('0x' || md5(review_id)[:8])::BIGINT % 10 = 0 AS held_out
-    FROM reviews SEMI JOIN reviewers USING (user_id) SEMI JOIN businesses USING (business_id)
-    WHERE stars IS NOT NULL
-"""
+DATASET = "reviews SEMI JOIN reviewers USING (user_id) SEMI JOIN businesses USING (business_id)"
+HELD_OUT = "('0x' || md5(review_id)[:8])::BIGINT % 10 = 0"
 
 
 def sample_folder(scale: str) -> str:
@@ -125,6 +121,17 @@ def vectors_of(rows: DataFrame | list[tuple]) -> dict[object, np.ndarray]:
     return {key: np.array(features, float) for key, features in pairs}
 
 
+def ratings_in(folder: str, condition: str = "true") -> list[tuple[str, str, float]]:
+    """User, business and stars of a data folder's ratings that meet a SQL condition."""
+    rated = f"stars IS NOT NULL AND ({condition})"
+    return sql_rows(f"SELECT user_id, business_id, stars FROM {DATASET} WHERE {rated}", folder)
+
+
+def stored_vectors(folder: str, side: str) -> dict[object, np.ndarray]:
+    """One side of a data folder's stored model."""
+    return vectors_of(sql_rows(f"SELECT {side}_id, features FROM {side}_factors", folder))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
@@ -163,6 +170,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame, group: Column) -> float:
+    """The share of the rows in the largest group, such as a task or a file."""
+    sizes = Counter(rows_of(rows.select(group)))
+    return max(sizes.values()) / sizes.total()
+
+
 def parquet_files(folder: Path | str) -> list[Path]:
     """The data files of a written table."""
     return sorted(Path(folder).glob("*.parquet"))
