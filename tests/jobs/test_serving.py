@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, rows_of, sql_rows, stored_vectors, w
 
 def test_few_users_get_exact_lists(spark, odd):
     businesses = stored_vectors(odd, "business")
-    listed = businesses.keys() & {key for key, in sql_rows("SELECT business_id FROM businesses", odd)}
+    listed = businesses.keys() & dict(sql_rows("SELECT business_id, name FROM businesses", odd))
     expected = [
         (user, *hit)
         for user, vector in stored_vectors(odd, "user").items()

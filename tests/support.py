@@ -2,9 +2,12 @@
 
 import math
 import os
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.limits import Limit
 from tastegrid.session import build_session, small_frame
+from tastegrid.sources.files import Location
 from tastegrid.sources.schemas import TABLES
 
 # Bounds so low that a few hundred rows take the plans meant for very large tables.
@@ -170,6 +174,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Stopped(Exception):
+    """A stop that a test has arranged."""
+
+
+@contextmanager
+def stopping_before(folder: str, version: int) -> Iterator[None]:
+    """Stop any job that has written a version of a matching folder and is about to publish it."""
+    create = Location.create
+
+    def create_or_stop(location: Location, text: str = "") -> None:
+        if re.search(f"/{folder}/_published/0*{version}-", location.path):
+            raise Stopped(location.path)
+        create(location, text)
+
+    with patch.object(Location, "create", create_or_stop):
+        yield
+
+
 def largest_share(rows: DataFrame, group: Column) -> float:
     """The share of the rows in the largest group, such as a task or a file."""
     sizes = Counter(rows_of(rows.select(group)))
