@@ -12,6 +12,7 @@ from tastegrid.functions.json_values import is_blank, is_record, record_type
 from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.plans.ingest.inference import infer_schema, storable
+from tastegrid.session import side_by_side
 from tastegrid.sources.lines import lines_of, parse_lines, typed_fields, with_variants
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.schemas import Entity
@@ -58,11 +59,16 @@ def with_timestamp(
     return _parse_in_place(frame, column, parse_timestamp, layout, flag)
 
 
-def _tabulate(lines: DataFrame, schema: StructType, numeric_id: str | None) -> DataFrame:
-    """One row per line: its fields, its text if it is corrupt, and its numeric id if wanted."""
-    ids = [] if numeric_id is None else [numeric_id]
-    for name in ids:
-        lines = lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], name), "line_id")
+def _numbered(lines: DataFrame, numeric_id: str | None) -> DataFrame:
+    """The lines with any numeric id. Only their ``line_id`` is sorted for it, not their text."""
+    if numeric_id is None:
+        return lines
+    return lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], numeric_id), "line_id")
+
+
+def _tabulate(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per line: its fields, its text if it is corrupt, and any numeric id."""
+    ids = lines.drop("line_id", "line").columns
     stored = storable(schema, reserved=[CORRUPT_RECORD, *ids])
     record = F.col("record")
     corrupt = F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD)
@@ -98,11 +104,15 @@ def convert(
         files: how many files to write; see ``write_table``.
     """
     lines = lines.select("line_id", "line").where(~is_blank(F.col("line")))
-    schema = infer_schema(lines, declared)
     if drop_corrupt:
         lines = lines.where(is_record(F.col("line")))
     numeric_id = None if id_column is None else f"{id_column}_numeric"
-    rows = _tabulate(lines, schema, numeric_id)
+    numbered, schema = side_by_side(
+        lines.sparkSession,
+        lambda: _numbered(lines, numeric_id),
+        lambda: infer_schema(lines, declared),
+    )
+    rows = _tabulate(numbered, schema)
 
     flags = {}
     for parse, layouts in (with_date, dates), (with_timestamp, timestamps):

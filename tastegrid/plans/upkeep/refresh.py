@@ -103,11 +103,15 @@ def extend_ids(
     Returns:
         The stored ``entity``, ``id`` and ``id_numeric``, and whether the id ``is_new``.
     """
-    if not table.exists():
-        table.replace(id_dictionaries({USER: users, BUSINESS: businesses}).drop("n_rows"))
-    stored = table.read()
-    highest = dict(stored.groupBy("entity").max("id_numeric").collect())
-    unseen = materialize(_delivered_ids(export).join(stored, ["entity", "id"], "anti"), "ids")
+    if table.exists():
+        stored = table.read()
+    else:
+        stored = table.replace(id_dictionaries({USER: users, BUSINESS: businesses}).drop("n_rows"))
+    highest, unseen = side_by_side(
+        export.sparkSession,
+        lambda: dict(stored.groupBy("entity").max("id_numeric").collect()),
+        lambda: materialize(_delivered_ids(export).join(stored, ["entity", "id"], "anti"), "ids"),
+    )
 
     def numbered(entity: Entity) -> DataFrame:
         ids = unseen.where(F.col("entity") == entity.name)

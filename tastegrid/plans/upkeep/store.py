@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.plans.upkeep.merging import merge_listings, merge_reviews
 from tastegrid.plans.upkeep.refresh import extend_ids, refresh_ratings
+from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.schemas import BUSINESS, USER
 from tastegrid.sources.site import Site
 from tastegrid.sources.versions import StoredTable
@@ -30,21 +31,28 @@ class Store:
         After a stop, apply the same delivery again before the next one.
         """
         site = self._site
-        results = {
-            "ids": extend_ids(self.ids, site.users, site.businesses, export).select(
-                F.when(F.col("is_new"), "inserted").otherwise("unchanged").alias("outcome")
-            ),
-            "businesses": merge_listings(self.businesses, site.businesses, export, BUSINESS),
-            "users": merge_listings(self.users, site.users, export, USER),
-            "reviews": merge_reviews(self.reviews, site.reviews, export),
-        }
+        ids, businesses, users, reviews = side_by_side(
+            site.spark,
+            lambda: extend_ids(self.ids, site.users, site.businesses, export),
+            lambda: merge_listings(self.businesses, site.businesses, export, BUSINESS),
+            lambda: merge_listings(self.users, site.users, export, USER),
+            lambda: merge_reviews(self.reviews, site.reviews, export),
+        )
         tables = site.reviews, site.users, site.businesses
         if self.ratings.exists():
-            tables = self.reviews.read(), self.users.read(), self.businesses.read()
-        results["ratings"] = refresh_ratings(self.ratings, *tables, export)
-
-        counts = {}
-        for name, rows in results.items():
-            counts[name] = dict(rows.groupBy("outcome").count().collect())
-            log.info("%s: %s", name, counts[name])
+            tables = reviews, users, businesses
+        numbered = F.when(F.col("is_new"), "inserted").otherwise("unchanged")
+        results = {
+            "ids": ids.withColumn("outcome", numbered),
+            "businesses": businesses,
+            "users": users,
+            "reviews": reviews,
+            "ratings": refresh_ratings(self.ratings, *tables, export),
+        }
+        counts = dict(zip(results, in_parallel(site.spark, _count_outcomes, results.values())))
+        log.info("rows per table and outcome: %s", counts)
         return counts
+
+
+def _count_outcomes(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("outcome").count().collect())

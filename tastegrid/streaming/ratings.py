@@ -50,16 +50,16 @@ def track_monthly_stars(reviews: Feed, folder: str) -> UpsertTable:
     return table
 
 
-def _revised_totals(replaced: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals of the businesses at which a ``review`` has taken the place of any ``earlier``."""
+def _revised_totals(replaced: DataFrame, totals: UpsertTable, batch: int) -> DataFrame:
+    """The totals of the businesses at which a ``newer`` review takes any ``review``'s place."""
     steps = replaced.groupBy("business_id").agg(
-        F.count_if(F.col("earlier").isNull()).alias("more_raters"),
-        F.sum(F.col("review.stars") - F.zeroifnull("earlier.stars")).alias("more_stars"),
-        F.max("review.time").alias("latest"),
+        F.count_if(F.col("review").isNull()).alias("more_raters"),
+        F.sum(F.col("newer.stars") - F.zeroifnull("review.stars")).alias("more_stars"),
+        F.max("newer.time").alias("latest"),
     )
     raters = F.zeroifnull("n_raters") + F.col("more_raters")
     stars = F.zeroifnull("total_stars") + F.col("more_stars")
-    return steps.join(totals, "business_id", "left").select(
+    return totals.look_up(steps, before=batch).select(
         "business_id",
         raters.alias("n_raters"),
         stars.alias("total_stars"),
@@ -85,17 +85,12 @@ def track_business_ratings(reviews: Feed, businesses: DataFrame, folder: str) ->
 
     def revise(arrived: DataFrame, batch: int) -> None:
         listed = skew_join(arrived, businesses.select("business_id"), "business_id", "semi")
-        earlier = standing.read(before=batch).withColumnRenamed("review", "earlier")
-        replaced = (
-            listed.groupBy(pair)
-            .agg(F.max("review").alias("review"))
-            .join(earlier, pair, "left")
-            .where(F.col("earlier").isNull() | (F.col("review") > F.col("earlier")))
-            .persist()
-        )
+        latest = listed.groupBy(pair).agg(F.max("review").alias("newer"))
+        is_newer = F.col("review").isNull() | (F.col("newer") > F.col("review"))
+        replaced = standing.look_up(latest, before=batch).where(is_newer).persist()
         try:
-            standing.write(replaced, batch)
-            totals.write(_revised_totals(replaced, totals.read(before=batch)), batch)
+            standing.write(replaced.withColumn("review", F.col("newer")), batch)
+            totals.write(_revised_totals(replaced, totals, batch), batch)
         finally:
             replaced.unpersist()
 

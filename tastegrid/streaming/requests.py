@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.skew_join import FactTable
+from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.serving.catalogue import has_state, pool_sizes
 from tastegrid.plans.serving.requests import Recommender, is_bad_request, with_prospects
 from tastegrid.sources.scratch import materialize
@@ -61,10 +61,8 @@ def watch_traffic(requests: Feed, model: FactorModel, folder: str) -> UpsertTabl
     def recount(changed: DataFrame, batch: int) -> None:
         touched = callers.write(changed, batch).select("hour_start").distinct()
         figures = (
-            FactTable(callers.read())
-            .join(touched, "hour_start", "semi")
-            .join(warm, "user_id", "left")
-            .rows.withColumns({"n_users": F.isnotnull("user_id").cast("long"), "n_cold": cold})
+            skew_join(callers.read(among=touched), warm, "user_id", "left")
+            .withColumns({"n_users": F.isnotnull("user_id").cast("long"), "n_cold": cold})
             .groupBy("hour_start")
             .agg(*(F.sum(name).alias(name) for name in _FIGURES))
         )
