@@ -26,6 +26,7 @@ from tastegrid.sources.lines import DEFAULT_INPUT_PARTITIONS, read_export, read_
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.schemas import ENTITIES, TABLES
 from tastegrid.sources.site import Site
+from tastegrid.sources.versions import read_table
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +53,13 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
 
 def _dataset(spark: SparkSession, args: Arguments) -> None:
     """Join reviews, users and businesses into the ratings dataset."""
-    tables = map(spark.read.parquet, (args.reviews, args.users, args.businesses))
+    tables = (read_table(spark, path) for path in (args.reviews, args.users, args.businesses))
     write_dataset(*tables, args.output, args.files)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Choose settings by cross-validation, then save and test the best model."""
-    ratings = with_stars(spark.read.parquet(args.dataset))
+    ratings = with_stars(read_table(spark, args.dataset))
     grid = tuning.settings_grid(args.ranks, args.iterations, args.penalties, args.seed)
     tune(ratings, args.model, grid, args.folds, args.seed, args.parallel_fits).show(len(grid))
 
@@ -66,7 +67,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _import_model(spark: SparkSession, args: Arguments) -> None:
     """Take over a saved MLlib ALS model, given the dataset that it was trained on."""
     model = FactorModel.from_mllib(ALSModel.load(args.mllib_model))
-    model.with_text_ids(spark.read.parquet(args.dataset)).save(args.model)
+    model.with_text_ids(read_table(spark, args.dataset)).save(args.model)
     log.info("saved the model in %s", args.model)
 
 
@@ -74,8 +75,8 @@ def _answers(spark: SparkSession, args: Arguments, requests: DataFrame) -> DataF
     return serve(
         requests,
         FactorModel.load(spark, args.model),
-        current_listings(spark.read.parquet(args.businesses)),
-        spark.read.parquet(args.dataset),
+        current_listings(read_table(spark, args.businesses)),
+        read_table(spark, args.dataset),
         filter_first=args.filter_first,
         exclude_seen=args.exclude_seen,
     )
@@ -83,7 +84,7 @@ def _answers(spark: SparkSession, args: Arguments, requests: DataFrame) -> DataF
 
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of requests (request_id, user_id, count, state)."""
-    requests = spark.read.parquet(args.requests)
+    requests = read_table(spark, args.requests)
     answers = _answers(spark, args, requests)
     _write(as_responses(requests, answers) if args.json else answers, args)
 

@@ -54,7 +54,9 @@ class FactorModel:
 
     @classmethod
     def stored(cls, site: Site) -> "FactorModel":
-        """The model that the site is serving."""
+        """The model that the site is serving: the newest that it published, or else its tables."""
+        if Versions(site.spark, site.model_folder).published():
+            return cls.load(site.spark, site.model_folder)
         return cls(site.user_factors, site.business_factors)
 
     @classmethod

@@ -26,7 +26,7 @@ def list_heads(requests: DataFrame, lists: DataFrame, on: Sequence[str]) -> Data
             any others. They are read twice.
 
     Returns:
-        ``request_id``, ``rank`` from 1, and the other columns of the lists.
+        The columns of both, with ``rank`` from 1 instead of ``place``.
     """
     extents = lists.groupBy(*on).agg(F.min("place").alias("top"), F.count("*").alias("length"))
     first, last, rank = F.col("first"), F.least("count", "length"), F.col("rank")
@@ -35,8 +35,8 @@ def list_heads(requests: DataFrame, lists: DataFrame, on: Sequence[str]) -> Data
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE_ROWS))))
         .repartition(shuffle_partitions(requests.sparkSession), "request_id", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _PAGE_ROWS - 1, last))))
-        .select("request_id", *on, rank.cast("int"), (F.col("top") + rank - 1).alias("place"))
+        .select(*requests.columns, rank.cast("int"), (F.col("top") + rank - 1).alias("place"))
     )
     # Spark takes the places to be as few as their pages, and must not broadcast them.
     entries = lists if fits_broadcast(lists) else lists.hint("merge")
-    return skew_join(wanted, entries, [*on, "place"]).drop(*on, "place")
+    return skew_join(wanted, entries, [*on, "place"]).drop("place")

@@ -54,7 +54,7 @@ class VectorSearch:
     """
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring = Scoring()) -> None:
-        candidates = _pooled(candidates)
+        self._id, candidates = id_column, _pooled(candidates)
         rows, size = candidates.agg(F.count("*"), F.sum(_row_bytes(candidates))).first()
         if not rows or size <= Limit.SEARCH_BROADCAST_BYTES.of(candidates.sparkSession):
             self._plan = _BroadcastPlan(candidates, id_column, scoring)
@@ -74,8 +74,8 @@ class VectorSearch:
         Args:
             queries: one row per ``key``, with ``features``, ``pool`` and ``place`` as the
                 candidates have them, and any columns to carry. A count below 1 gives no rows.
-            exclude: pairs of ``key`` and candidate id that are never to be listed, or a column
-                with one such id per query.
+            exclude: candidates that are never to be listed. Either a table of their ids beside
+                some or all of the ``key`` columns, or a column with one id per query.
             floor: a score per query; candidates clearly below it are not listed.
 
         Returns:
@@ -85,6 +85,8 @@ class VectorSearch:
         controls = {"depth": F.lit(count), "floor": F.lit(floor).cast("double")}
         if isinstance(exclude, Column):
             controls["excluded"], exclude = F.array(exclude), None
+        elif exclude is not None:
+            exclude = exclude.select(*(name for name in key if name in exclude.columns), self._id)
         queries = _pooled(queries).withColumns(controls).where(F.col("depth") > 0)
         return self._plan.hits(queries, key, exclude).drop("depth", "merit")
 
@@ -119,6 +121,17 @@ def _hit_schema(queries: DataFrame, candidates: DataFrame) -> T.StructType:
     return hits
 
 
+def _id_lists(pairs: DataFrame, id_column: str) -> DataFrame:
+    """The ``excluded`` ids for each value of the other columns."""
+    owners = pairs.drop(id_column).columns
+    return pairs.groupBy(owners).agg(F.collect_set(id_column).alias("excluded"))
+
+
+def _with_excluded(queries: DataFrame, lists: DataFrame) -> DataFrame:
+    # Spark takes every list to be short, and so must not decide to broadcast them.
+    return queries.join(lists.hint("merge"), lists.drop("excluded").columns, "left")
+
+
 class _BroadcastPlan:
     """The plan for candidates whose size has been checked to fit every executor."""
 
@@ -129,13 +142,10 @@ class _BroadcastPlan:
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
         table, id_column, scoring = self._table, self._id, self._scoring
-        queries = spread_if_small(queries, *key)
         if exclude is not None:
             # A query's list is no longer than the candidates, so it is bounded as they are.
-            ids = F.broadcast(self._candidates.select(id_column))
-            pairs = exclude.select(*key, id_column).join(ids, id_column, "semi")
-            lists = pairs.groupBy(key).agg(F.collect_set(id_column).alias("excluded"))
-            queries = queries.join(lists.hint("merge"), key, "left")
+            homes = F.broadcast(self._candidates.select(id_column, "pool"))
+            queries = _with_excluded(queries, _id_lists(exclude.join(homes, id_column), id_column))
 
         def pools_of(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
             runs = pc.run_end_encode(rows["pool"].combine_chunks())
@@ -153,7 +163,8 @@ class _BroadcastPlan:
                         yield from opened[pool].answer(asked)
 
         schema = _hit_schema(queries, self._candidates)
-        return queries.sortWithinPartitions("pool").mapInArrow(answer, schema)
+        by_pool = spread_if_small(queries, *key).sortWithinPartitions("pool")
+        return by_pool.mapInArrow(answer, schema)
 
 
 class _ShellPlan:
@@ -180,25 +191,23 @@ class _ShellPlan:
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
         queries = materialize(queries, "queries")
-        excluded = None if exclude is None else self._excluded_per_shell(exclude, key)
+        excluded = None if exclude is None else self._excluded_per_shell(exclude)
         outermost = queries.withColumn("shell", F.lit(0).cast("long"))
         best = materialize(self._score(outermost, key, excluded), "hits")
         # Visiting the shells in growing waves raises the floors before most are considered.
         finished, first = [], 1
         while not (queries := self._unfinished(queries, key, best, first)).isEmpty():
             finished.append(best.join(queries, key, "anti"))
-            visits = self._visits(queries, key, excluded, first, first * _WAVE_GROWTH - 1)
+            visits = self._visits(queries, excluded, first, first * _WAVE_GROWTH - 1)
             found = best.join(queries, key, "semi").unionByName(self._score(visits, key, excluded))
             deep = not queries.where(F.col("depth") > self._tile_rows).isEmpty()
             best, first = self._merge(found, key, deep), first * _WAVE_GROWTH
         return reduce(DataFrame.unionByName, finished, best)
 
-    def _excluded_per_shell(self, exclude: DataFrame, key: list[str]) -> DataFrame:
+    def _excluded_per_shell(self, exclude: DataFrame) -> DataFrame:
         """Each query's excluded ids, in lists that are no longer than a shell."""
         homes = self._candidates.select(self._id, *_SHELL)
-        pairs = skew_join(exclude.select(*key, self._id), homes, self._id)
-        lists = pairs.groupBy(*key, *_SHELL).agg(F.collect_set(self._id).alias("excluded"))
-        return materialize(lists, "excluded")
+        return materialize(_id_lists(skew_join(exclude, homes, self._id), self._id), "excluded")
 
     def _within_reach(self, queries: DataFrame, first: int, last: int) -> DataFrame:
         """One row per query and shell in which it could still reach its floor."""
@@ -219,14 +228,15 @@ class _ShellPlan:
         return materialize(reaching.select(queries.columns), "queries")
 
     def _visits(
-        self, queries: DataFrame, key: list[str], excluded: DataFrame | None, first: int, last: int
+        self, queries: DataFrame, excluded: DataFrame | None, first: int, last: int
     ) -> DataFrame:
         """The shells within reach, but for copies of a vector that the query has enough of."""
         visits = self._within_reach(queries, first, last)
         spare = F.lit(int("excluded" in queries.columns))
         if excluded is not None:
-            totals = excluded.groupBy(key).agg(F.sum(F.size("excluded")).alias("n_excluded"))
-            visits, spare = visits.join(totals, key, "left"), F.zeroifnull("n_excluded")
+            owners = excluded.drop("shell", "excluded").columns
+            totals = excluded.groupBy(owners).agg(F.sum(F.size("excluded")).alias("n_excluded"))
+            visits, spare = visits.join(totals, owners, "left"), F.zeroifnull("n_excluded")
         useful = F.col("earlier_copies") - spare < F.col("depth")
         return materialize(visits.where(useful).select(*queries.columns, "shell"), "visits")
 
@@ -238,7 +248,7 @@ class _ShellPlan:
         asked = skew_join(visits, traffic, _SHELL)
         asked = asked.withColumn("lane", F.pmod(F.xxhash64(*key), lanes)).drop("lanes")
         if excluded is not None:
-            asked = asked.join(excluded, [*key, *_SHELL], "left")
+            asked = _with_excluded(asked, excluded)
         offered = skew_join(self._candidates, traffic, _SHELL)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         offered = offered.withColumn("lane", every_lane).drop("lanes")

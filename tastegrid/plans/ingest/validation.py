@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from tastegrid.functions.json_values import is_blank, is_integer, is_missing, is_number, is_string
 from tastegrid.functions.times import parse_timestamp
 from tastegrid.session import side_by_side
-from tastegrid.sources.lines import parse_lines, typed_fields, with_variants
+from tastegrid.sources.lines import parse_lines, with_variants
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.schemas import REVIEW
 from tastegrid.sources.scratch import materialize
@@ -36,8 +36,8 @@ class CheckedLoad:
 def check_reviews(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its typed fields, ``reviewed_at`` and a ``status``.
 
-    The status is the first of ``REJECTIONS`` that applies, otherwise ``ok``. Extra fields are
-    ignored.
+    The status is the first of ``REJECTIONS`` that applies, otherwise ``ok``. The fields of a
+    rejected line mean nothing, and extra fields are ignored.
     """
     schema, record = REVIEW.schema, F.col("record")
     misfits = (
@@ -51,7 +51,7 @@ def check_reviews(lines: DataFrame) -> DataFrame:
         .when(F.col("stars").isNull() | ~F.col("stars").between(1, 5), "bad_stars")
         .when(F.col("reviewed_at").isNull(), "bad_date")
     )
-    fields = typed_fields(record, schema, strict=schema.names)
+    fields = (record[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
     return (
         parse_lines(lines.where(~is_blank(F.col("line"))), with_variants(schema, schema.names))
         .select("line_id", "line", unreadable.alias("status"), *fields)

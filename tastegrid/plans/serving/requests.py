@@ -65,7 +65,7 @@ class Recommender:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request and business. Bad requests and users without a vector get none."""
-        return self._present(self._search_for(_askable(requests)))
+        return self._present(self._search_for(_askable(requests), ["request_id"]))
 
     def answer_unseen(self, requests: DataFrame, reviews: DataFrame) -> DataFrame:
         """Like ``answer``, but as if the businesses that the user has reviewed did not exist.
@@ -73,22 +73,20 @@ class Recommender:
         Only the longest list per user and state is searched, so that a busy user's reviews are
         not repeated for every request. Each request then takes the start of that list.
         """
-        asked, caller = _askable(requests), ["user_id", "wanted"]
-        longest = asked.groupBy(caller).agg(
-            F.min("request_id").alias("request_id"), F.max("count").alias("count")
-        )
-        longest = materialize(longest, "requests")
-        visits = reviews.select("user_id", "business_id").distinct()
-        seen = skew_join(visits, longest, "user_id", sample_from=reviews)
-        lists = self._search_for(longest, seen).withColumnRenamed("rank", "place")
-        lists = materialize(lists.drop("request_id", "count"), "lists")
-        return self._present(list_heads(asked, lists, caller))
-
-    def _search_for(self, asked: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+        asked = _askable(requests)
+        caller = ["user_id", "wanted"] if self._filter_first else ["user_id"]
+        longest = asked.groupBy(caller).agg(F.max("count").alias("count"))
+        seen = skew_join(reviews, asked.select("user_id").distinct(), "user_id", "semi")
+        lists = self._search_for(longest, caller, seen).withColumnRenamed("rank", "place")
+        return self._present(list_heads(asked, materialize(lists.drop("count"), "lists"), caller))
+
+    def _search_for(
+        self, asked: DataFrame, key: Sequence[str], exclude: DataFrame | None = None
+    ) -> DataFrame:
         queries = skew_join(asked, self._users, "user_id")
         if self._filter_first:
             queries = queries.withColumn("pool", F.col("wanted"))
-        return self._search.top(queries, "request_id", F.col("count"), exclude)
+        return self._search.top(queries, key, F.col("count"), exclude)
 
     def _present(self, hits: DataFrame) -> DataFrame:
         if not self._filter_first:

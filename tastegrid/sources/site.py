@@ -28,6 +28,7 @@ class Site:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.model_folder = f"{folder}/model"
 
     def path(self, table: str) -> str:
         """Where a table lies."""

@@ -73,3 +73,9 @@ class StoredTable:
         with self.versions.publishing() as folder:
             rows.write.parquet(folder)
         return self.versions.spark.read.schema(rows.schema).parquet(folder)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the stored table at ``path``, or else the plain Parquet there."""
+    table = StoredTable(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

@@ -21,12 +21,24 @@ _BUSINESS_RATINGS = (
 )
 
 
+def _first_arrivals(reviews: DataFrame) -> DataFrame:
+    """Each review once, in the first batch that holds it.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregate
+    combines them first. All rows of a batch see the same current time, also when it is repeated.
+    """
+    stamped = reviews.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sightings = stamped.groupBy(*RATING_COLUMNS).agg(is_new.alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
+
+
 def grow_dataset(
     reviews: Feed, users: DataFrame, businesses: DataFrame, folder: str
 ) -> AppendTable:
     """Append each review of a listed user and business once, with their numeric ids.
 
-    The state is the set of review ids seen, because a copy may follow after any time.
+    The state is the set of reviews seen, because a copy may follow after any time.
     """
     spark = reviews.rows.sparkSession
     sides = side_dictionaries(users, businesses)
@@ -36,7 +48,7 @@ def grow_dataset(
     def append(unseen: DataFrame, batch: int) -> None:
         table.write(join_listed(unseen, *dictionaries, sample_from=reviews.so_far), batch)
 
-    reviews.run(reviews.rows.select(*RATING_COLUMNS).dropDuplicates(["review_id"]), append, folder)
+    reviews.run(_first_arrivals(reviews.rows), append, folder)
     return table
 
 

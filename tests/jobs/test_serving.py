@@ -1,10 +1,38 @@
 import numpy as np
 
+from tastegrid.model.factors import FactorModel
 from tastegrid.plans.serving.lists import shortlist
-from tastegrid.plans.serving.queries import recommend_approx
+from tastegrid.plans.serving.queries import recommend_all_users, recommend_approx
+from tastegrid.plans.serving.requests import Recommender
 from tastegrid.sources.site import Site
 from tests.brute_force import best_first
-from tests.support import assert_same_rows, rows_of, sql_rows, stored_vectors, write_site
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored_vectors, write_site
+
+
+def test_a_published_model_takes_the_place_of_the_factor_tables(spark, tmp_path):
+    folder = write_site(tmp_path, {"businesses": [{"business_id": "b"}]})
+    users = frame(spark, "user_id string, features array<float>", [("u", [1.0, 2.0])])
+    businesses = frame(spark, "business_id string, features array<float>", [("b", [3.0, 0.5])])
+    FactorModel(users, businesses).save(f"{folder}/model")
+    assert_same_rows(recommend_all_users(spark, folder), [("u", 1, "b", 4.0)])
+
+
+def test_seen_businesses_are_skipped_before_the_top_is_filtered_by_state(spark, odd):
+    users, businesses = stored_vectors(odd, "user"), stored_vectors(odd, "business")
+    states = dict(sql_rows("SELECT business_id, state FROM businesses", odd))
+    seen = set(sql_rows("SELECT user_id, business_id FROM reviews", odd))
+    asked = "SELECT request_id, user_id, count, state FROM rec_requests WHERE count > 0"
+    expected = []
+    for request, user, count, state in sql_rows(asked, odd):
+        new = [key for key in businesses if user in users and (user, key) not in seen]
+        for rank, key, _ in best_first({key: users[user] @ businesses[key] for key in new}, count):
+            if key in states and (not state or states[key] == state):
+                expected.append((request, rank, key))
+
+    site = Site(spark, odd)
+    recommender = Recommender(FactorModel.stored(site), site.businesses, filter_first=False)
+    answers = recommender.answer_unseen(site.requests, site.reviews)
+    assert_same_rows(answers.select("request_id", "rec_rank", "business_id"), expected)
 
 
 def test_few_users_get_exact_lists(spark, odd):

@@ -13,7 +13,7 @@ def test_each_request_gets_the_start_of_its_list(either_session):
         ["name"],
     )
     assert_same_rows(
-        heads,
+        heads.select("request_id", "rank", "entry"),
         [
             (request_id, rank, -place)
             for request_id, name, count in requests

@@ -59,6 +59,7 @@ def local_session(scratch: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(scratch),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 
 from tastegrid import cli
 from tastegrid.sources.schemas import BUSINESS_DETAILS, ENTITIES
-from tastegrid.sources.versions import StoredTable
+from tastegrid.sources.versions import read_table
 from tests.support import parquet_files, sql_rows, write_rows
 
 
@@ -90,11 +90,16 @@ def test_an_imported_mllib_model_recommends_what_mllib_does(spark, run, folder,
     assert ours == pytest.approx([hit.rating for hit in theirs.recommendations], abs=1e-5)
 
 
-def test_one_command_runs_every_stage(spark, run, folder, export):
+def test_one_command_runs_every_stage_and_leaves_a_model_to_ask(spark, run, folder, export, capsys):
     run("all ~/export ~/run --count 2")
-    lists = StoredTable(spark, f"{folder}/run/recommendations").read()
+    lists = read_table(spark, f"{folder}/run/recommendations")
     assert {row["count"] for row in lists.groupBy("user_id").count().collect()} == {2}
 
+    best = lists.where("rec_rank = 1").first()
+    capsys.readouterr()
+    run(f"ask --count 1 -- ~/run/model ~/run/businesses ~/run/ratings {best.user_id}")
+    assert [entry["name"] for entry in json.loads(capsys.readouterr().out)] == [best.name]
+
 
 def test_a_named_job_takes_parameters(run, folder, sample):
     run(f"query top_reviewers {sample} ~/top --set count=3 --files 1")
