@@ -23,7 +23,7 @@ from tastegrid.plans.training.experiments import tune
 from tastegrid.plans.upkeep.store import Store
 from tastegrid.session import build_session, small_frame
 from tastegrid.sources.lines import DEFAULT_INPUT_PARTITIONS, read_export, read_lines
-from tastegrid.sources.parquet import write_table
+from tastegrid.sources.parquet import in_files, write_table
 from tastegrid.sources.schemas import ENTITIES, TABLES
 from tastegrid.sources.site import Site
 from tastegrid.sources.versions import read_table
@@ -118,7 +118,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _write(table: DataFrame, args: Arguments) -> None:
-    _, counts = write_table(table, args.output, args.files)
+    _, counts = write_table(in_files(table, args.files), args.output)
     log.info("wrote %d rows to %s", counts["rows"], args.output)
 
 

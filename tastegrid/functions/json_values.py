@@ -8,8 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Spark accepts single quotes and NaN by default; JSON does not.
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark accepts single quotes and NaN, and never reads a field named _corrupt_record.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "(no such field)",
+}
 _END_MARK = "__end_of_line"
 
 
@@ -18,13 +22,8 @@ def is_blank(line: Column) -> Column:
     return ~line.startswith("{") & ~line.rlike(r"(?U)\S")
 
 
-def record_type(schema: T.StructType) -> T.StructType:
-    """What ``parse_record`` returns: the fields of ``schema``, followed by one for its own use."""
-    return T.StructType([*schema, T.StructField(_END_MARK, T.StringType())])
-
-
-def parse_record(line: Column, schema: T.StructType) -> Column:
-    """The line's fields as a ``record_type`` struct, or null if the line is not a record.
+def is_record(line: Column) -> Column:
+    """Whether a line is exactly one JSON object.
 
     Spark's parsers stop after the first value and ignore what follows it, so two records run
     together would pass as one. The line is therefore parsed inside an array, ahead of an end mark
@@ -32,19 +31,18 @@ def parse_record(line: Column, schema: T.StructType) -> Column:
     """
     mark = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(wrapped, T.ArrayType(record_type(schema)), _STRICT_JSON)
+    marks = F.from_json(wrapped, f"array<struct<{_END_MARK}: string>>", _STRICT_JSON)[_END_MARK]
+    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+    return is_object & F.slice(marks, 2, 2).eqNullSafe(F.array(mark))
 
-    def unwrap(elements: Column) -> Column:
-        complete = (F.size(elements) == 2) & (F.get(elements, 1)[_END_MARK] == mark)
-        return F.when(complete, F.get(elements, 0))
-
-    # Passing the parse to a lambda evaluates it once, however often the lambda refers to it.
-    return F.transform(F.array(parsed), unwrap)[0]
 
+def parse_record(line: Column, schema: T.StructType) -> Column:
+    """The line's fields as a struct, or null if the line is not a record.
 
-def is_record(line: Column) -> Column:
-    """Whether a line is exactly one JSON object."""
-    return parse_record(line, T.StructType()).isNotNull()
+    The line is checked apart from this parse, which skips a field that it cannot read and so
+    would overlook a syntax error inside one.
+    """
+    return F.when(is_record(line), F.from_json(line, schema, _STRICT_JSON))
 
 
 def is_missing(value: Column) -> Column:

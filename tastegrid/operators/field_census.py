@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tastegrid.sources.lines import parse_lines
+from tastegrid.functions.json_values import is_record
+from tastegrid.sources.sizes import spread_if_small
 
 
 def _fields_of(record: Column) -> Column:
@@ -48,10 +48,11 @@ def field_census(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # A record that no variant can hold, such as one that repeats a name, is a shape of its own.
     shape = F.md5(F.coalesce(F.schema_of_variant(F.try_parse_json(line)), line))
     shapes = (
-        parse_lines(lines, StructType())
-        .where(F.col("record").isNotNull())
-        .groupBy(*by, shape)
-        .agg(F.any_value(line).alias("example"), F.count("*").alias("records"))
+        spread_if_small(lines, "line_id")
+        .withColumn("shape", F.when(is_record(line), shape))
+        .groupBy(*by, "shape")
+        .agg(F.any_value(line).alias("example"), F.count("shape").alias("records"))
+        .where(F.col("records") > 0)
     )
     filled = F.when(F.col("kind").isNotNull(), F.col("records")).otherwise(0)
     return (

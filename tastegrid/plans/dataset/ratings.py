@@ -13,7 +13,7 @@ from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.dataset.ids import id_dictionary
 from tastegrid.session import in_parallel, side_by_side
-from tastegrid.sources.parquet import write_table
+from tastegrid.sources.parquet import in_files, write_table
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.site import Site
 
@@ -100,7 +100,7 @@ def write_dataset(
 ) -> DataFrame:
     """Write the numbered dataset in place of an earlier one, log a preview, and scan it."""
     rows = build_dataset(reviews, users, businesses)
-    dataset, counts = write_table(rows, output, files, numbered_by="review_id_numeric")
+    dataset, counts = write_table(in_files(rows, files, by="review_id_numeric"), output)
     for row in dataset.take(PREVIEW_ROWS):
         log.info("%s", row.asDict())
     log.info("saved a dataset of %d rows in %s", counts["rows"], output)

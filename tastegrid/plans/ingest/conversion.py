@@ -1,20 +1,20 @@
 """Converting JSON lines to a Parquet table."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.functions.json_values import is_blank, is_record, record_type
+from tastegrid.functions.json_values import is_blank, is_record
 from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.plans.ingest.inference import infer_schema, storable
 from tastegrid.session import side_by_side
 from tastegrid.sources.lines import lines_of, parse_lines, typed_fields, with_variants
-from tastegrid.sources.parquet import write_table
+from tastegrid.sources.parquet import in_files, write_table
 from tastegrid.sources.schemas import Entity
 
 log = logging.getLogger(__name__)
@@ -66,15 +66,15 @@ def _numbered(lines: DataFrame, numeric_id: str | None) -> DataFrame:
     return lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], numeric_id), "line_id")
 
 
-def _tabulate(lines: DataFrame, schema: StructType) -> DataFrame:
+def _tabulate(lines: DataFrame, schema: StructType, reserved: Sequence[str]) -> DataFrame:
     """One row per line: its fields, its text if it is corrupt, and any numeric id."""
     ids = lines.drop("line_id", "line").columns
-    stored = storable(schema, reserved=[CORRUPT_RECORD, *ids])
+    stored = storable(schema, reserved=[CORRUPT_RECORD, *ids, *reserved])
     record = F.col("record")
     corrupt = F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD)
     return (
         parse_lines(lines, with_variants(schema))
-        .withColumn("record", record.cast(record_type(with_variants(stored))))
+        .withColumn("record", record.cast(with_variants(stored)))
         .select(*typed_fields(record, stored), corrupt, *ids)
     )
 
@@ -101,7 +101,7 @@ def convert(
         id_column: add ``<id_column>_numeric``, which numbers the rows from 1 in line order.
         dates: columns to parse as dates, each with its layout.
         timestamps: likewise as timestamps.
-        files: how many files to write; see ``write_table``.
+        files: how many files to write; see ``in_files``.
     """
     lines = lines.select("line_id", "line").where(~is_blank(F.col("line")))
     if drop_corrupt:
@@ -112,15 +112,15 @@ def convert(
         lambda: _numbered(lines, numeric_id),
         lambda: infer_schema(lines, declared),
     )
-    rows = _tabulate(numbered, schema)
-
-    flags = {}
+    dates, timestamps = dates or {}, timestamps or {}
+    flags = {column: f"_unparsed_{n}" for n, column in enumerate([*dates, *timestamps])}
+    tallies = ["_corrupt", *flags.values()]
+    rows = _tabulate(numbered, schema, reserved=tallies)
     for parse, layouts in (with_date, dates), (with_timestamp, timestamps):
-        for column, layout in (layouts or {}).items():
-            flags[column] = f"_unparsed_{len(flags)}"
+        for column, layout in layouts.items():
             rows = parse(rows, column, layout, flags[column])
     rows = rows.withColumn("_corrupt", F.col(CORRUPT_RECORD).isNotNull())
-    table, counts = write_table(rows, output, files, ["_corrupt", *flags.values()], numeric_id)
+    table, counts = write_table(in_files(rows, files, by=numeric_id), output, tallies)
 
     unparsed = {column: counts[flag] for column, flag in flags.items()}
     log.info("wrote %d records, %d corrupt, to %s", counts["rows"], counts["_corrupt"], output)

@@ -60,9 +60,7 @@ def check_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_checked_reviews(
-    lines: DataFrame, output: str, quarantine: str, files: int | None = None
-) -> CheckedLoad:
+def load_checked_reviews(lines: DataFrame, output: str, quarantine: str) -> CheckedLoad:
     """Write the valid reviews to ``output`` and all other lines, unchanged, to ``quarantine``."""
     ok = F.col("status") == "ok"
     checked = check_reviews(lines).withColumn("line", F.when(~ok, F.col("line")))
@@ -73,8 +71,8 @@ def load_checked_reviews(
 
     (accepted, kept), (rejected, refused) = side_by_side(
         lines.sparkSession,
-        lambda: write_table(valid, output, files),
-        lambda: write_table(invalid, quarantine, files, tallies=REJECTIONS),
+        lambda: write_table(valid, output),
+        lambda: write_table(invalid, quarantine, tallies=REJECTIONS),
     )
     counts = {"ok": kept["rows"], **{reason: refused[reason] for reason in REJECTIONS}}
     log.info("review lines per status: %s", counts)

@@ -33,32 +33,35 @@ def _check_replaceable(frame: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} is an input of the table that would replace it")
 
 
+def in_files(frame: DataFrame, files: int | None = None, by: str | None = None) -> DataFrame:
+    """Deal the rows evenly to a number of files.
+
+    Args:
+        files: by default ten. A table too large for ten tasks is instead left to the tasks that
+            compute it, which also saves the shuffle.
+        by: a numeric id to deal by. Without one, Spark has to sort the rows first, so that a
+            retried task deals them the same way.
+    """
+    if files is None:
+        if input_bytes(frame) > DEFAULT_FILES * Limit.FILE_BYTES.of(frame.sparkSession):
+            return frame
+        files = DEFAULT_FILES
+    if by is None:
+        return frame.repartition(files)
+    return frame.repartitionById(files, F.pmod(by, files).cast("int"))
+
+
 def write_table(
-    frame: DataFrame,
-    path: str,
-    files: int | None = None,
-    tallies: Sequence[str] = (),
-    numbered_by: str | None = None,
+    frame: DataFrame, path: str, tallies: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, int]]:
     """Write a table in place of an earlier one; return a scan of it and its row counts.
 
     Args:
-        files: how many files to write. By default ten; a table too large for ten tasks is
-            instead written from the tasks that compute it, which also saves the shuffle.
         tallies: boolean columns to count instead of writing them. ``rows`` is always counted.
-        numbered_by: a numeric id to deal the rows to the files by. Without one, Spark has to
-            sort them first, so that a retried task deals them the same way.
     """
-    spark = frame.sparkSession
     _check_replaceable(frame, path)
-    if files is None and input_bytes(frame) <= DEFAULT_FILES * Limit.FILE_BYTES.of(spark):
-        files = DEFAULT_FILES
-    if files is not None and numbered_by is not None:
-        frame = frame.repartitionById(files, F.pmod(numbered_by, files).cast("int"))
-    elif files is not None:
-        frame = frame.repartition(files)
     counted = Observation()
     counts = [F.count_if(name).alias(name) for name in tallies]
     table = frame.observe(counted, F.count("*").alias("rows"), *counts).drop(*tallies)
     table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path), counted.get
+    return frame.sparkSession.read.schema(table.schema).parquet(path), counted.get

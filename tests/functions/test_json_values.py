@@ -1,7 +1,10 @@
+import json
+from itertools import product
+
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
-from tastegrid.functions.json_values import as_number, as_string, is_blank, is_record
+from tastegrid.functions.json_values import as_number, as_string, is_blank, is_record, parse_record
 from tests.support import frame, rows_of
 
 RECORDS = ["{}", ' {"a": [1, {"b": null}]}\t', '{"a": 1, "a": 2}', '{"__end_of_line": 5}']
@@ -22,6 +25,24 @@ def test_a_record_is_exactly_one_json_object(spark):
     assert verdicts == {line: [line in RECORDS] for line in RECORDS + NOT_RECORDS}
 
 
+def loads_as_object(line):
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_lines_are_judged_as_python_judges_them(spark):
+    # A made-up record, from which every stretch in turn is cut out or overwritten.
+    sound = json.dumps({"a": -1.5, "b": {"c": [True, None]}, "d": 'é"\\', "e": "é"})
+    stretches = [(start, stop) for stop in range(len(sound) + 1) for start in range(stop + 1)]
+    patches = ["", *'{}[]",:\\\t0']
+    lines = {sound[:a] + patch + sound[b:] for (a, b), patch in product(stretches, patches)}
+    schema = StructType.fromDDL("a variant, b struct<c: string>, d string, e string")
+    verdicts = judged(spark, lines, parse_record(F.col("line"), schema).isNotNull())
+    assert [line for line in lines if verdicts[line] != [loads_as_object(line)]] == []
+
+
 def test_blank_lines_hold_only_white_space(spark):
     lines = ["", " \t", " 　", " x", "{}"]
     assert judged(spark, lines, is_blank(F.col("line"))) == {x: [not x.strip()] for x in lines}

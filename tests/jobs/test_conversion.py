@@ -71,6 +71,17 @@ def test_names_that_a_table_cannot_tell_apart_are_numbered(spark, tmp_path):
     assert written == {"name": "a", "Name_2": "b", "corrupt_record_2": "c", "corrupt_record": None}
 
 
+def test_no_field_is_lost_for_its_name(spark, tmp_path):
+    names = ["", "a`b", "line", "record", "_corrupt", "_corrupt_record", "__end_of_line"]
+    lines = lines_of(spark, {name: n for n, name in enumerate(names)})
+    assert set(convert(lines, str(tmp_path)).table.first()) == {*range(len(names)), None}
+
+
+def test_lines_without_any_field_still_get_their_rows(spark, tmp_path):
+    table = convert(lines_of(spark, "{}", "oops"), str(tmp_path), id_column="id").table
+    assert_same_rows(table, [(None, 1), ("oops", 2)])
+
+
 def test_rejected_reviews_are_quarantined_unchanged_with_their_reason(spark, tmp_path):
     ids = dict.fromkeys(["review_id", "user_id", "business_id"], "x")
     good = ids | {"stars": 4, "date": "2020-01-02 03:04:05"}

@@ -1,24 +1,24 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.sources.parquet import write_table
+from tastegrid.sources.parquet import in_files, write_table
 from tests.support import assert_same_rows, parquet_files
 
 
 @pytest.mark.parametrize("numbered_by", [None, "id"])
 def test_a_table_has_ten_files_and_replaces_an_earlier_one(spark, tmp_path, numbered_by):
-    write_table(spark.range(500), str(tmp_path), numbered_by=numbered_by)
+    write_table(in_files(spark.range(500), by=numbered_by), str(tmp_path))
     assert len(parquet_files(tmp_path)) == 10
 
     flagged = spark.range(40).withColumn("small", F.col("id") < 7)
-    table, counts = write_table(flagged, str(tmp_path), 3, ["small"], numbered_by)
+    table, counts = write_table(in_files(flagged, 3, numbered_by), str(tmp_path), ["small"])
     assert len(parquet_files(tmp_path)) == 3
     assert counts == {"rows": 40, "small": 7}
     assert_same_rows(table, [(n,) for n in range(40)])
 
 
 def test_a_large_table_is_written_by_all_of_its_tasks(huge, tmp_path):
-    write_table(huge.range(0, 500, numPartitions=14), str(tmp_path))
+    write_table(in_files(huge.range(0, 500, numPartitions=14)), str(tmp_path))
     assert len(parquet_files(tmp_path)) == 14
 
 
@@ -31,7 +31,7 @@ def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):
 
 def test_a_table_never_replaces_its_own_input(spark, tmp_path):
     path = str(tmp_path / "with space")
-    table, _ = write_table(spark.range(3), path, files=1)
+    table, _ = write_table(spark.range(3), path)
     with pytest.raises(FileExistsError, match="is an input"):
         write_table(table.where("id > 0"), path)
     assert table.count() == 3
