@@ -26,6 +26,8 @@ class Limit(Enum):
     BASKET_ITEMS = "basketItems", 2_000
     # Basket entries that are sorted together for one item when overlaps are counted.
     OVERLAP_ENTRIES = "overlapEntries", 250_000
+    # 64-bit words of the Bloom filter that picks out the stored rows a delivery may concern.
+    SIEVE_WORDS = "sieveWords", 1 << 20
     # Input bytes below which a table may have too few splits to keep the cores busy.
     SMALL_INPUT_BYTES = "smallInputBytes", 256 << 20
     # Input bytes per output file above which a table gets more than the default ten files.

@@ -94,7 +94,8 @@ class VectorSearch:
 def _pooled(frame: DataFrame) -> DataFrame:
     if "pool" in frame.columns:
         return frame.where(F.col("pool").isNotNull())
-    return frame.withColumn("pool", F.lit(0))
+    # The same for all rows, but not a constant that Spark would drop from some keys and not others.
+    return frame.withColumn("pool", F.size("features"))
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -163,7 +164,7 @@ class _BroadcastPlan:
                         yield from opened[pool].answer(asked)
 
         schema = _hit_schema(queries, self._candidates)
-        by_pool = spread_if_small(queries, *key).sortWithinPartitions("pool")
+        by_pool = spread_if_small(queries, *key, "pool").sortWithinPartitions("pool")
         return by_pool.mapInArrow(answer, schema)
 
 

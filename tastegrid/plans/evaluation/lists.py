@@ -1,4 +1,4 @@
-"""Judging a model by its lists rather than by its star predictions."""
+"""Evaluating a model by its lists rather than by its star predictions."""
 
 import math
 from collections.abc import Sequence

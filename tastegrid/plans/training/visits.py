@@ -28,7 +28,7 @@ def recommend_from_visits(
     """Each trained user's likeliest new businesses, from an implicit-feedback model.
 
     A tenth of the pairs is treated as unknown, in training and in ranking, so that the lists can
-    be judged by how many of those they find.
+    be measured by how many of those they find.
     """
     known = visits.where(~held_out(F.concat("user_id", "business_id")))
     known = materialize(known.withColumnRenamed("visits", "stars"), "visits")

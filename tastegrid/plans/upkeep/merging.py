@@ -1,7 +1,6 @@
 """Merging delivered records into the stored businesses, users and reviews.
 
-A merge reads the stored rows whole only once. It shuffles them only if the delivery is too large
-to broadcast.
+Only the stored rows that a delivery may concern are shuffled. The others are copied as they lie.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.times import parse_timestamp
 from tastegrid.operators.latest import latest_version
+from tastegrid.operators.sieve import sift
 from tastegrid.sources.lines import read_records
 from tastegrid.sources.schemas import REVIEW, Entity
 from tastegrid.sources.scratch import materialize
-from tastegrid.sources.sizes import fits_broadcast
 from tastegrid.sources.versions import StoredTable
 
 
@@ -31,37 +30,28 @@ def delivered_reviews(export: DataFrame, fields: Iterable[str] | None = None) ->
     return latest_reviews(read_records(export, REVIEW, fields))
 
 
-def _full_join(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The full outer join, which Spark cannot broadcast unless it is taken apart."""
-    if not fits_broadcast(delivered):
-        return stored.join(delivered, key, "full")
-    matched = stored.select(key).join(F.broadcast(delivered), key, "semi")
-    standing = stored.join(F.broadcast(delivered), key, "left")
-    return standing.unionByName(delivered.join(matched, key, "anti"), allowMissingColumns=True)
-
-
 def _merge(
-    table: StoredTable,
-    current: DataFrame,
-    delivered: DataFrame,
-    key: str,
-    wins: Column,
-    outcome: Column,
+    touched: DataFrame, delivered: DataFrame, key: str, wins: Column, outcome: Column
 ) -> DataFrame:
-    """Publish the merged table, and return its rows, each with its ``outcome``.
+    """One row per key of either side, with its ``_outcome``.
 
     Args:
         wins: whether the struct ``delivered`` replaces the struct ``stored`` beside it.
         outcome: what to call that row afterwards. Rows with a new key are ``inserted``.
     """
-    row, is_new = F.struct(*current.columns), F.col("stored").isNull()
-    delivered = materialize(delivered.select(key, row.alias("delivered")), "delivered")
-    merged = (
-        _full_join(current.select(key, row.alias("stored")), delivered, key)
+    row, is_new = F.struct(*touched.columns), F.col("stored").isNull()
+    return (
+        touched.select(key, row.alias("stored"))
+        .join(delivered.select(key, row.alias("delivered")), key, "full")
         .withColumn("winner", F.when(is_new | wins, F.col("delivered")).otherwise(F.col("stored")))
         .select("winner.*", F.when(is_new, "inserted").otherwise(outcome).alias("_outcome"))
     )
-    return table.replace(merged).withColumnRenamed("_outcome", "outcome")
+
+
+def _publish(table: StoredTable, merged: DataFrame, rest: DataFrame, default: str) -> DataFrame:
+    """Store both kinds of row and scan them, with ``default`` where they have no ``outcome``."""
+    stored = table.replace(merged.unionByName(rest, allowMissingColumns=True))
+    return stored.withColumnRenamed("_outcome", "outcome").fillna({"outcome": default})
 
 
 def merge_listings(
@@ -80,12 +70,16 @@ def merge_listings(
     Returns:
         The stored rows, each ``inserted``, ``updated`` or ``unchanged``.
     """
-    current = table.read() if table.exists() else snapshot
+    current = table.read_or(snapshot)
     delivered = latest_version(read_records(export, entity), [entity.key], "line_id")
+    delivered = materialize(delivered, "delivered")
+    touched, untouched = sift(current, delivered.select(entity.key))
+
     names, arrived = compared or current.columns, F.col("delivered").isNotNull()
     old, new = (F.struct(*(f"{row}.{name}" for name in names)) for row in ("stored", "delivered"))
-    outcome = F.when(arrived & (old != new), "updated").otherwise("unchanged")
-    return _merge(table, current, delivered, entity.key, arrived, outcome)
+    updated = F.when(arrived & (old != new), "updated")
+    merged = _merge(touched, delivered, entity.key, arrived, updated)
+    return _publish(table, merged, untouched, "unchanged")
 
 
 def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) -> DataFrame:
@@ -97,8 +91,16 @@ def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) ->
     Returns:
         The stored rows, each ``inserted``, ``replaced`` or ``kept``.
     """
-    current = table.read() if table.exists() else latest_version(snapshot, ["review_id"], "date")
+    delivered = materialize(delivered_reviews(export), "delivered")
+    keys = delivered.select("review_id")
+    if table.exists():
+        touched, untouched = sift(table.read(), keys)
+    else:
+        copied = snapshot.groupBy("review_id").count().where(F.col("count") > 1).drop("count")
+        touched, untouched = sift(snapshot, keys.union(copied))
+        touched = latest_version(touched, ["review_id"], "date")
+
     old, new = (parse_timestamp(F.col(date)) for date in ("stored.date", "delivered.date"))
     wins = F.col("delivered").isNotNull() & (old.isNull() | (new >= old))
-    outcome = F.when(wins, "replaced").otherwise("kept")
-    return _merge(table, current, delivered_reviews(export), "review_id", wins, outcome)
+    merged = _merge(touched, delivered, "review_id", wins, F.when(wins, "replaced"))
+    return _publish(table, merged, untouched, "kept")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.sieve import flag_possible, sift
 from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.dataset.ids import id_dictionaries
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed
@@ -16,6 +17,8 @@ from tastegrid.sources.schemas import BUSINESS, USER, Entity
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.versions import StoredTable
 
+_VALUES = ("user_id", "business_id", "stars")
+
 
 def _delivered_ids(export: DataFrame) -> DataFrame:
     """``entity``, ``id`` and first ``line_id`` of the delivered users and businesses."""
@@ -23,22 +26,56 @@ def _delivered_ids(export: DataFrame) -> DataFrame:
     return keys.groupBy("entity", F.col("key").alias("id")).agg(F.min("line_id").alias("line_id"))
 
 
+def _new_ids(export: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The delivered ids that are not listed yet."""
+    listed = users.select(F.lit(USER.name), USER.key).union(
+        businesses.select(F.lit(BUSINESS.name), BUSINESS.key)
+    )
+    return _delivered_ids(export).join(listed.toDF("entity", "id"), ["entity", "id"], "anti")
+
+
 def _ids_of(ids: DataFrame, entity: Entity) -> DataFrame:
     return ids.where(F.col("entity") == entity.name).select(F.col("id").alias(entity.key))
 
 
 def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
-    """The standing version of each review that was delivered, or whose user or business was."""
-    facts = FactTable(reviews.select(*RATING_COLUMNS, "date"))
-    marks = []
+    """The standing version of each review that was delivered, or whose user or business is new.
+
+    A few others are among them, which does no harm.
+    """
+    flagged, flags = reviews.select(*RATING_COLUMNS, "date"), []
     for keys in delivered.select("review_id"), _ids_of(ids, USER), _ids_of(ids, BUSINESS):
-        marks.append(f"delivered_{keys.columns[0]}")
-        facts = facts.join(keys.withColumn(marks[-1], F.lit(True)), keys.columns, "left")
-    touched = facts.rows.where(F.coalesce(*marks)).drop(*marks)
+        flags.append(f"delivered_{keys.columns[0]}")
+        flagged = flag_possible(flagged, keys, flags[-1])
+    touched = flagged.where(F.greatest(*flags)).drop(*flags)
     versions = delivered.unionByName(touched, allowMissingColumns=True)
     return latest_reviews(versions).select(*RATING_COLUMNS)
 
 
+def _assess(
+    reviews: FactTable, users: DataFrame, businesses: DataFrame, ids: DataFrame
+) -> DataFrame:
+    """Per review, its values ``after`` the delivery; null if its user or business is unknown."""
+    for listed, entity in (users, USER), (businesses, BUSINESS):
+        known = listed.union(_ids_of(ids, entity))
+        flagged = known.withColumn(f"known_{entity.name}", F.lit(True))
+        reviews = reviews.join(flagged, entity.key, "left")
+    belongs = F.col("known_user") & F.col("known_business")
+    return reviews.rows.select("review_id", F.when(belongs, F.struct(*_VALUES)).alias("after"))
+
+
+def _differences(assessed: DataFrame, stored: DataFrame) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    outcome = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    earlier = stored.select("review_id", F.struct(*_VALUES).alias("before"))
+    return (
+        assessed.join(earlier, "review_id", "left")
+        .where(~before.eqNullSafe(after))
+        .select("review_id", outcome.alias("outcome"), F.coalesce(after, before).alias("values"))
+        .select("review_id", "outcome", "values.*")
+    )
+
+
 def refresh_ratings(
     table: StoredTable,
     reviews: DataFrame,
@@ -48,9 +85,9 @@ def refresh_ratings(
 ) -> DataFrame:
     """Make the stored dataset, which holds each review once, equal a rebuild after a delivery.
 
-    Only reviews that the delivery can affect are judged again. They include old ones whose user
-    or business has only now arrived. The three tables may be from before or after this delivery,
-    but must reflect all earlier ones.
+    Only reviews that the delivery can affect are assessed again. They include old ones whose user
+    or business has only now arrived. The three tables are those from before this delivery;
+    once it has been applied, later ones will do as well.
 
     Returns:
         The reviews that were ``added``, ``changed`` or ``removed``, with their new values or, if
@@ -68,27 +105,15 @@ def refresh_ratings(
         export.sparkSession,
         current,
         lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
-        lambda: materialize(_delivered_ids(export), "ids"),
-    )
-    judged = FactTable(_affected_reviews(reviews, delivered, ids), sample_from=reviews)
-    for listed, entity in (users, USER), (businesses, BUSINESS):
-        known = listed.union(_ids_of(ids, entity)).distinct()
-        flagged = known.withColumn(f"known_{entity.name}", F.lit(True))
-        judged = judged.join(flagged, entity.key, "left")
-
-    values, before, after = F.struct(*RATING_COLUMNS[1:]), F.col("before"), F.col("after")
-    belongs = F.col("known_user") & F.col("known_business")
-    outcome = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    changes = materialize(
-        judged.rows.select("review_id", F.when(belongs, values).alias("after"))
-        .join(stored.select("review_id", values.alias("before")), "review_id", "left")
-        .where(~before.eqNullSafe(after))
-        .select("review_id", outcome.alias("outcome"), F.coalesce(after, before).alias("values"))
-        .select("review_id", "outcome", "values.*"),
-        "changes",
+        lambda: materialize(_new_ids(export, users, businesses), "ids"),
     )
+    affected = FactTable(_affected_reviews(reviews, delivered, ids), sample_from=reviews)
+    assessed = materialize(_assess(affected, users, businesses, ids), "assessed")
+    touched, untouched = sift(stored, assessed.select("review_id"))
+    changes = materialize(_differences(assessed, touched), "changes")
     standing = changes.where(F.col("outcome") != "removed").drop("outcome")
-    table.replace(stored.join(changes, "review_id", "anti").unionByName(standing))
+    unchanged = touched.join(changes, "review_id", "anti").unionByName(untouched)
+    table.replace(unchanged.unionByName(standing))
     return changes
 
 

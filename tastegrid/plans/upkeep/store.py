@@ -31,6 +31,14 @@ class Store:
         After a stop, apply the same delivery again before the next one.
         """
         site = self._site
+        # The ratings come first, while the listings still tell which ids are new.
+        ratings = refresh_ratings(
+            self.ratings,
+            self.reviews.read_or(site.reviews),
+            self.users.read_or(site.users),
+            self.businesses.read_or(site.businesses),
+            export,
+        )
         ids, businesses, users, reviews = side_by_side(
             site.spark,
             lambda: extend_ids(self.ids, site.users, site.businesses, export),
@@ -38,16 +46,13 @@ class Store:
             lambda: merge_listings(self.users, site.users, export, USER),
             lambda: merge_reviews(self.reviews, site.reviews, export),
         )
-        tables = site.reviews, site.users, site.businesses
-        if self.ratings.exists():
-            tables = reviews, users, businesses
         numbered = F.when(F.col("is_new"), "inserted").otherwise("unchanged")
         results = {
             "ids": ids.withColumn("outcome", numbered),
             "businesses": businesses,
             "users": users,
             "reviews": reviews,
-            "ratings": refresh_ratings(self.ratings, *tables, export),
+            "ratings": ratings,
         }
         counts = dict(zip(results, in_parallel(site.spark, _count_outcomes, results.values())))
         log.info("rows per table and outcome: %s", counts)

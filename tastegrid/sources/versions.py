@@ -68,6 +68,10 @@ class StoredTable:
         rows = self.versions.spark.read.parquet(folder)
         return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
+    def read_or(self, start: DataFrame) -> DataFrame:
+        """The current records, or ``start`` if nothing has been published yet."""
+        return self.read() if self.exists() else start
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows``, which may be derived from the current version, and scan them."""
         with self.versions.publishing() as folder:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of, parse_timestamp
+from tastegrid.operators.latest import latest_version
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed, side_dictionaries
-from tastegrid.session import in_parallel
-from tastegrid.sources.scratch import materialize
 from tastegrid.streaming.feed import Feed
 from tastegrid.streaming.sinks import AppendTable, UpsertTable
 
@@ -40,15 +39,10 @@ def grow_dataset(
 
     The state is the set of reviews seen, because a copy may follow after any time.
     """
-    spark = reviews.rows.sparkSession
-    sides = side_dictionaries(users, businesses)
-    dictionaries = in_parallel(spark, lambda ids: materialize(ids, "ids"), sides)
-    table = AppendTable(spark, f"{folder}/dataset", _DATASET)
-
-    def append(unseen: DataFrame, batch: int) -> None:
-        table.write(join_listed(unseen, *dictionaries, sample_from=reviews.so_far), batch)
-
-    reviews.run(_first_arrivals(reviews.rows), append, folder)
+    dictionaries = side_dictionaries(users, businesses)
+    table = AppendTable(users.sparkSession, f"{folder}/dataset", _DATASET)
+    additions = join_listed(_first_arrivals(reviews.rows), *dictionaries, reviews.so_far)
+    reviews.run(additions, table.write, folder)
     return table
 
 
@@ -62,7 +56,7 @@ def track_monthly_stars(reviews: Feed, folder: str) -> UpsertTable:
     return table
 
 
-def _revised_totals(replaced: DataFrame, totals: UpsertTable, batch: int) -> DataFrame:
+def _revised_totals(replaced: DataFrame, totals: DataFrame) -> DataFrame:
     """The totals of the businesses at which a ``newer`` review takes any ``review``'s place."""
     steps = replaced.groupBy("business_id").agg(
         F.count_if(F.col("review").isNull()).alias("more_raters"),
@@ -71,7 +65,7 @@ def _revised_totals(replaced: DataFrame, totals: UpsertTable, batch: int) -> Dat
     )
     raters = F.zeroifnull("n_raters") + F.col("more_raters")
     stars = F.zeroifnull("total_stars") + F.col("more_stars")
-    return totals.look_up(steps, before=batch).select(
+    return steps.join(totals, "business_id", "left").select(
         "business_id",
         raters.alias("n_raters"),
         stars.alias("total_stars"),
@@ -97,12 +91,17 @@ def track_business_ratings(reviews: Feed, businesses: DataFrame, folder: str) ->
 
     def revise(arrived: DataFrame, batch: int) -> None:
         listed = skew_join(arrived, businesses.select("business_id"), "business_id", "semi")
-        latest = listed.groupBy(pair).agg(F.max("review").alias("newer"))
-        is_newer = F.col("review").isNull() | (F.col("newer") > F.col("review"))
-        replaced = standing.look_up(latest, before=batch).where(is_newer).persist()
+        replaced = (
+            latest_version(listed, pair, "review.time", "review.review_id")
+            .withColumnRenamed("review", "newer")
+            .join(standing.read(before=batch, among=arrived.select(pair)), pair, "left")
+            .where(F.col("review").isNull() | (F.col("newer") > F.col("review")))
+            .persist()
+        )
         try:
             standing.write(replaced.withColumn("review", F.col("newer")), batch)
-            totals.write(_revised_totals(replaced, totals, batch), batch)
+            earlier = totals.read(before=batch, among=replaced.select("business_id"))
+            totals.write(_revised_totals(replaced, earlier), batch)
         finally:
             replaced.unpersist()
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.operators.latest import latest_version
-from tastegrid.operators.skew_join import skew_join
+from tastegrid.operators.sieve import sift
 from tastegrid.session import small_frame
-from tastegrid.sources.sizes import fits_broadcast
 from tastegrid.sources.versions import Versions
 
 # Batches of changes that a reader merges at most; then they are folded into a snapshot.
@@ -72,26 +71,18 @@ class UpsertTable(_BatchTable):
         """The current rows, or those that batch number ``before`` found.
 
         Args:
-            among: values of some key columns. Other rows are left out before they are merged.
+            among: values of some key columns. Most other values are sifted out, with all their
+                rows, before anything is shuffled.
         """
         layers = self._layers(before)
         scans = [self._scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, scans) if scans else self._scan()
         if among is not None:
-            rows = skew_join(rows, among, among.columns, "semi")
+            rows, _ = sift(rows, among)
         if len(layers) > 1:
             rows = latest_version(rows, self._key, "_layer")
         return rows.select(self._schema.names)
 
-    def look_up(self, rows: DataFrame, before: int) -> DataFrame:
-        """Add to ``rows`` the columns that batch number ``before`` found under their keys.
-
-        The keys of a small batch are picked out during the scan, so the table is not shuffled.
-        """
-        keys = rows.select(self._key)
-        stored = self.read(before, among=keys if fits_broadcast(keys) else None)
-        return rows.join(stored, self._key, "left")
-
     def _layers(self, before: int | None) -> list[str]:
         """The newest snapshot and the batches after it, oldest first."""
         covered, snapshot = max(self._snapshots.published(before).items(), default=(-1, None))

@@ -1,5 +1,5 @@
 -- Requests per clock hour.
-WITH judged AS (
+WITH checked AS (
     SELECT *, user_id IS NULL OR coalesce(count, 0) <= 0 AS bad
     FROM rec_requests LEFT JOIN user_factors USING (user_id)
 )
@@ -10,5 +10,5 @@ SELECT
     count(*) FILTER (state <> '') AS n_with_state,
     count(*) FILTER (bad) AS n_bad,
     count(*) FILTER (NOT bad AND features IS NULL) AS n_cold
-FROM judged
+FROM checked
 GROUP BY hour_start

@@ -15,13 +15,13 @@ NOT_RECORDS = [
 ]
 
 
-def judged(spark, lines, *columns):
+def evaluated(spark, lines, *columns):
     rows = frame(spark, "line string", [(line,) for line in lines]).select("line", *columns)
     return {line: values for line, *values in rows_of(rows)}
 
 
 def test_a_record_is_exactly_one_json_object(spark):
-    verdicts = judged(spark, RECORDS + NOT_RECORDS, is_record(F.col("line")))
+    verdicts = evaluated(spark, RECORDS + NOT_RECORDS, is_record(F.col("line")))
     assert verdicts == {line: [line in RECORDS] for line in RECORDS + NOT_RECORDS}
 
 
@@ -32,20 +32,20 @@ def loads_as_object(line):
         return False
 
 
-def test_damaged_lines_are_judged_as_python_judges_them(spark):
+def test_damaged_lines_pass_only_if_python_can_read_them(spark):
     # A made-up record, from which every stretch in turn is cut out or overwritten.
     sound = json.dumps({"a": -1.5, "b": {"c": [True, None]}, "d": 'é"\\', "e": "é"})
     stretches = [(start, stop) for stop in range(len(sound) + 1) for start in range(stop + 1)]
     patches = ["", *'{}[]",:\\\t0']
     lines = {sound[:a] + patch + sound[b:] for (a, b), patch in product(stretches, patches)}
     schema = StructType.fromDDL("a variant, b struct<c: string>, d string, e string")
-    verdicts = judged(spark, lines, parse_record(F.col("line"), schema).isNotNull())
+    verdicts = evaluated(spark, lines, parse_record(F.col("line"), schema).isNotNull())
     assert [line for line in lines if verdicts[line] != [loads_as_object(line)]] == []
 
 
 def test_blank_lines_hold_only_white_space(spark):
     lines = ["", " \t", " 　", " x", "{}"]
-    assert judged(spark, lines, is_blank(F.col("line"))) == {x: [not x.strip()] for x in lines}
+    assert evaluated(spark, lines, is_blank(F.col("line"))) == {x: [not x.strip()] for x in lines}
 
 
 def test_values_keep_their_kind(spark):
@@ -63,4 +63,4 @@ def test_values_keep_their_kind(spark):
         "null": [None, None, None],
     }
     readings = as_number(value, DoubleType()), as_number(value, LongType()), as_string(value)
-    assert judged(spark, expected, *readings) == expected
+    assert evaluated(spark, expected, *readings) == expected

@@ -13,6 +13,12 @@ def contents(store):
     return [Counter(map(repr, rows_of(table.read()))) for table in tables]
 
 
+def ghost_arrives(spark, entity):
+    """A delivery of the user or business that some reviews have named all along."""
+    line = 1, entity, json.dumps({f"{entity}_id": "ghost"})
+    return frame(spark, "line_id bigint, entity string, line string", [line])
+
+
 def assert_ratings_equal_a_rebuild(store):
     ratings = store.ratings.read()
     listed = store.reviews.read().join(store.users.read(), "user_id", "semi")
@@ -33,9 +39,12 @@ def test_deliveries_can_be_stopped_repeated_and_followed_by_others(spark, odd, t
     assert contents(store) == once
 
     numbers = set(rows_of(store.ids.read()))
-    late_user = [(1, "user", json.dumps({"user_id": "ghost"}))]
-    outcomes = store.apply(frame(spark, "line_id bigint, entity string, line string", late_user))
-    assert outcomes["ratings"].keys() == {"added"}
+    assert store.apply(ghost_arrives(spark, "user"))["ratings"].keys() == {"added"}
     assert_ratings_equal_a_rebuild(store)
     next_number = 1 + sum(entity == "user" for entity, *_ in numbers)
     assert set(rows_of(store.ids.read())) == numbers | {("user", "ghost", next_number)}
+
+    with stopping_before("users", version=3), pytest.raises(Stopped):
+        store.apply(ghost_arrives(spark, "business"))
+    store.apply(ghost_arrives(spark, "business"))
+    assert_ratings_equal_a_rebuild(store)

@@ -1,3 +1,5 @@
+import re
+
 from tastegrid.streaming.sinks import COMPACT_AFTER, AppendTable, UpsertTable
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -12,13 +14,13 @@ def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [(7, 0), (7, 1)])
 
 
-def test_a_small_batch_filters_every_layer_by_its_keys(spark, tmp_path):
+def test_stored_rows_are_sifted_by_a_batchs_keys_before_they_are_merged(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch, keys in enumerate([(1, 2, 3), (2,), (1, 2)]):
         table.write(frame(spark, SCHEMA, [(key, batch) for key in keys]), batch)
-    found = table.look_up(frame(spark, "key int", [(1,), (2,), (9,)]), before=2)
-    assert physical_plan(found).count("LeftSemi, BuildRight") == 2
-    assert_same_rows(found, [(1, 0), (2, 1), (9, None)])
+    found = table.read(before=2, among=frame(spark, "key int", [(1,), (2,), (9,)]))
+    assert re.search(r"Exchange hashpartitioning\(key.*_bits.*Union", physical_plan(found), re.S)
+    assert_same_rows(found, [(1, 0), (2, 1)])
 
 
 def test_upserts_are_folded_into_snapshots_without_changing_any_version(spark, tmp_path):

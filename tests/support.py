@@ -33,6 +33,7 @@ AS_IF_HUGE = {
     Limit.FINAL_LINKS.setting: 5,
     Limit.BASKET_ITEMS.setting: 8,
     Limit.OVERLAP_ENTRIES.setting: 30,
+    Limit.SIEVE_WORDS.setting: 3,
     Limit.SMALL_INPUT_BYTES.setting: 1,
     Limit.FILE_BYTES.setting: 1,
 }

@@ -65,6 +65,11 @@ def test_reviews_are_not_shuffled_for_small_dimensions(small, sample, name):
     assert " Exchange" not in physical_plan(QUERIES[name](small, sample))
 
 
+def test_leaving_out_seen_businesses_shuffles_users_and_reviews_once_each(small, sample):
+    plan = physical_plan(QUERIES["recommend_unseen"](small, sample))
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_a_sides_listing_and_vectors_share_one_shuffle_of_the_reviews(salting, sample):
     dimensions, sides = 4, 2
     plan = physical_plan(QUERIES["predict_ratings"](salting, sample))
