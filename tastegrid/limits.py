@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 class Limit(Enum):
     """A session setting and its default."""
 
+    # Rows of a table per row that is sampled to find its hot keys.
+    ROWS_PER_SAMPLE = "rowsPerSample", 100
     # Largest set of search candidates that is sent to every executor.
     SEARCH_BROADCAST_BYTES = "searchBroadcastBytes", 64 << 20
     # Candidates, and queries, that meet in one task when the candidates are larger than that.

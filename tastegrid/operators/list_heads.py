@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.skew_join import skew_join
-from tastegrid.session import shuffle_partitions
-from tastegrid.sources.sizes import fits_broadcast
+from tastegrid.sources.sizes import fits_broadcast, task_count
 
 _PAGE_ROWS = 4096
 
@@ -33,7 +32,7 @@ def list_heads(requests: DataFrame, lists: DataFrame, on: Sequence[str]) -> Data
     wanted = (
         skew_join(requests, extents, on)
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE_ROWS))))
-        .repartition(shuffle_partitions(requests.sparkSession), "request_id", "first")
+        .repartition(task_count(requests), "request_id", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _PAGE_ROWS - 1, last))))
         .select(*requests.columns, rank.cast("int"), (F.col("top") + rank - 1).alias("place"))
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tastegrid.limits import Limit
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.operators.skew_join import FactTable, skew_join
-from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
+from tastegrid.sources.sizes import fits_broadcast, task_count
 
 _MASK_BITS = 63
 
@@ -30,6 +30,7 @@ def _masked_members(baskets: DataFrame) -> list[object]:
 
 
 def _bit_of(masked: list[object]) -> Column:
+    """The bit that stands for a row's ``member`` in masks; 0 if its basket travels instead."""
     bits = (F.when(F.col("member") == member, 1 << n) for n, member in enumerate(masked))
     return F.coalesce(*bits, F.lit(0)).cast("long")
 
@@ -56,7 +57,7 @@ def _met_repeatedly(entries: DataFrame) -> DataFrame:
     received = (
         skew_join(entries.select("member", "number", "salts"), baskets, "member")
         .select("number", (F.col("salts") > 1).alias("salted"), salt, "contents")
-        .repartition(shuffle_partitions(spark), "number", "salt")
+        .repartition(task_count(entries), "number", "salt")
         .groupBy("number", "salt", "salted")
         .agg(F.sort_array(F.flatten(F.collect_list("contents"))).alias("met"))
     )
@@ -91,9 +92,31 @@ def _met_as_leaders(entries: DataFrame, count: int, min_shared: int) -> DataFram
 
 
 def _shared() -> Column:
+    """A pair's common members: those whose baskets travelled, and those in both masks."""
     return F.col("baskets") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
 
 
+def _closest(pairs: DataFrame, items: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each item's first ``count`` partners among the numbered pairs."""
+    described = items.select("number", "item", "size", "mask")
+    partners = described.toDF("partner", "partner_item", "partner_size", "partner_mask")
+    if not fits_broadcast(described):
+        # Looking for their hot keys would otherwise count the pairs twice more.
+        pairs = materialize(pairs, "pairs")
+    jaccard = _shared() / (F.col("size") + F.col("partner_size") - _shared())
+    closest = Window.partitionBy("item").orderBy(F.desc("jaccard"), "partner")
+    return (
+        FactTable(pairs)
+        .join(described, "number")
+        .join(partners, "partner")
+        .rows.select("item", "partner_item", _shared(), jaccard)
+        .toDF("item", "partner", "shared", "jaccard")
+        .where(F.col("shared") >= min_shared)
+        .select("item", F.row_number().over(closest).alias("rank"), "partner", "shared", "jaccard")
+        .where(F.col("rank") <= count)
+    )
+
+
 def top_overlaps(links: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
     """Each item's first ``count`` partners by Jaccard similarity, ties to the smaller partner.
 
@@ -122,18 +145,4 @@ def top_overlaps(links: DataFrame, count: int, min_shared: int = 1) -> DataFrame
     if len(masked) + 1 >= min_shared:
         pairs = pairs.unionByName(_met_as_leaders(entries, count, min_shared))
         pairs = pairs.groupBy("number", "partner").agg(F.max("baskets").alias("baskets"))
-
-    described = items.select("number", "item", "size", "mask")
-    partners = described.toDF("partner", "partner_item", "partner_size", "partner_mask")
-    jaccard = _shared() / (F.col("size") + F.col("partner_size") - _shared())
-    closest = Window.partitionBy("item").orderBy(F.desc("jaccard"), "partner")
-    return (
-        FactTable(materialize(pairs, "pairs"))
-        .join(described, "number")
-        .join(partners, "partner")
-        .rows.select("item", "partner_item", _shared(), jaccard)
-        .toDF("item", "partner", "shared", "jaccard")
-        .where(F.col("shared") >= min_shared)
-        .select("item", F.row_number().over(closest).alias("rank"), "partner", "shared", "jaccard")
-        .where(F.col("rank") <= count)
-    )
+    return _closest(pairs, items, count, min_shared)

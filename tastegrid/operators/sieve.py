@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
+from tastegrid.operators.skew_join import keyed_like
 
 # Where the six bits that choose each of a key's bits start in its hash. The low end picks the word.
 _CHOICE_SHIFTS = (46, 52, 58)
@@ -26,10 +27,8 @@ def _word_and_bits(key: Sequence[str], words: int) -> tuple[Column, Column]:
 
 
 def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, which is false only for rows that match no row of ``keys`` in all its columns.
-
-    Those columns must have the same names and types in both frames.
-    """
+    """Add ``flag``, false only for rows that equal no row of ``keys`` in all of its columns."""
+    keys = keyed_like(keys, rows, keys.columns)
     word, bits = _word_and_bits(keys.columns, Limit.SIEVE_WORDS.of(rows.sparkSession))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return (

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.limits import Limit
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.sizes import fits_broadcast
 
-_SAMPLE_FRACTION = 0.01
 # Any further key holds under 0.2% of the rows, which adaptive execution evens out.
 _MAX_HOT_KEYS = 500
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
@@ -23,15 +23,23 @@ _JOIN_TYPES = ("inner", "left", "semi", "anti")
 Keys = tuple[str, ...]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys, null included, that alone would fill half a shuffle task."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    """The hashes of the keys, null included, that alone would half fill one of the ``tasks``."""
+    fraction = 1 / Limit.ROWS_PER_SAMPLE.of(rows.sparkSession)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     busiest = dict(counts.limit(_MAX_HOT_KEYS + 1).collect())
-    half_a_task = busiest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 2
+    half_a_task = busiest.pop(None, 0) / tasks / 2
     return [key for key, count in busiest.items() if count > half_a_task]
 
 
+def keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table with its keys in the types that they have in ``rows``, so that they hash alike."""
+    ours, theirs = dict(table.dtypes), dict(rows.dtypes)
+    differing = (key for key in keys if ours[key] != theirs[key])
+    return table.withColumns({key: F.col(key).try_cast(theirs[key]) for key in differing})
+
+
 def _as_keys(on: str | Sequence[str]) -> Keys:
     return (on,) if isinstance(on, str) else tuple(on)
 
@@ -45,12 +53,15 @@ class FactTable:
     Args:
         sample_from: a frame with the same skew to sample instead, for rows that are a stream or
             are costly to compute.
+        tasks: how many tasks share the rows; by default the session's shuffle partitions.
     """
 
-    def __init__(self, rows: DataFrame, sample_from: DataFrame | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, sample_from: DataFrame | None = None, tasks: int | None = None
+    ) -> None:
         self._rows = rows
         self._sample_from = rows if sample_from is None else sample_from
-        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._tasks = tasks or shuffle_partitions(rows.sparkSession)
         self._hot_keys: dict[Keys, list[int]] = {}
         self._salt_columns: dict[Keys, str] = {}
         self._cached_by: Keys | None = None
@@ -72,7 +83,8 @@ class FactTable:
         facts = self._salted(keys)
         if salt := facts._salt_columns.get(keys):
             last = F.when(self.is_hot(keys), self._tasks - 1).otherwise(0)
-            table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+            salts = F.explode(F.sequence(F.lit(0), last))
+            table = keyed_like(table, self._rows, keys).withColumn(salt, salts)
         return facts._with(facts._rows.join(table, facts._join_columns(keys), how))
 
     def cache_by(self, on: str | Sequence[str]) -> "FactTable":
@@ -81,7 +93,9 @@ class FactTable:
         facts = self._salted(keys)
         columns = facts._join_columns(keys)
         laid_out = facts._rows.repartition(self._tasks, *columns).sortWithinPartitions(*columns)
-        facts = facts._with(laid_out.persist())
+        # Spark plans with a cache's layout only once the cache is filled.
+        laid_out.persist().count()
+        facts = facts._with(laid_out)
         facts._cached_by = keys
         return facts
 
@@ -92,9 +106,10 @@ class FactTable:
     def is_hot(self, on: str | Sequence[str]) -> Column | None:
         """Whether a row's key is one of the busiest; None if no key is busy enough to matter."""
         keys, source = _as_keys(on), self._sample_from
-        if keys not in self._hot_keys:
-            self._hot_keys[keys] = [] if source.isStreaming else hot_keys(source, keys)
-        return F.xxhash64(*keys).isin(self._hot_keys[keys]) if self._hot_keys[keys] else None
+        if keys not in self._hot_keys and not source.isStreaming:
+            self._hot_keys[keys] = hot_keys(source, keys, self._tasks)
+        hashes = self._hot_keys.get(keys)
+        return F.xxhash64(*keys).isin(hashes) if hashes else None
 
     def _with(self, rows: DataFrame) -> "FactTable":
         facts = copy.copy(self)

@@ -30,14 +30,22 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(_bytes(tables.apply(position)) for position in range(tables.size()))
 
 
+def _is_small(frame: DataFrame) -> bool:
+    bound = Limit.SMALL_INPUT_BYTES.of(frame.sparkSession)
+    return not frame.isStreaming and input_bytes(frame) <= bound
+
+
+def task_count(frame: DataFrame) -> int:
+    """The session's number of shuffle tasks, but for a small input no more than there are cores."""
+    spark = frame.sparkSession
+    tasks = shuffle_partitions(spark)
+    return min(tasks, spark.sparkContext.defaultParallelism) if _is_small(frame) else tasks
+
+
 def spread_if_small(frame: DataFrame, *by: str | Column) -> DataFrame:
     """Share a small input among the cores ahead of costly work per row.
 
     A small Parquet file is often one row group, and so one task. A large input has splits enough
     and is not shuffled.
     """
-    spark = frame.sparkSession
-    if frame.isStreaming or input_bytes(frame) > Limit.SMALL_INPUT_BYTES.of(spark):
-        return frame
-    tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return frame.repartition(tasks, *by)
+    return frame.repartition(task_count(frame), *by) if _is_small(frame) else frame

@@ -17,3 +17,8 @@ def test_no_row_is_missed_and_a_larger_filter_lets_fewer_through(spark, words, m
     assert_same_rows(possible + rest, ROWS)
     assert set(rest).isdisjoint(KEYS)
     assert len(possible) <= most_passing
+
+
+def test_keys_of_another_width_are_found(spark):
+    possible, _ = sift(frame(spark, SCHEMA, ROWS), frame(spark, "hour bigint", [(3,), (2**40,)]))
+    assert_same_rows(possible.dropna(subset="hour"), [row for row in ROWS if row[1] == 3])

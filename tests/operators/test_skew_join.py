@@ -31,6 +31,11 @@ def test_the_result_is_that_of_the_plain_join(either_session, how):
     assert_same_rows(skew_join(facts, dimension, "key", how), expected)
 
 
+def test_hot_keys_match_keys_of_another_width(huge):
+    facts, dimension = facts_of(huge), dimension_of(huge).withColumn("key", F.expr("int(key)"))
+    assert_same_rows(skew_join(facts, dimension, "key"), rows_of(facts.join(dimension, "key")))
+
+
 def test_hot_keys_are_spread_over_all_tasks(spark):
     session = session_with(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": 16})
     facts, dimension = facts_of(session), dimension_of(session)
@@ -48,9 +53,9 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
 def test_cached_facts_are_not_shuffled_again(huge):
     facts, dimension = facts_of(huge), dimension_of(huge)
     cached = FactTable(facts).cache_by("key")
-    assert_same_rows(cached.join(dimension, "key").rows, rows_of(facts.join(dimension, "key")))
-    second_join = physical_plan(cached.join(dimension, "key").rows)
-    assert "Exchange" not in second_join[: second_join.index("InMemoryTableScan")]
+    joined = cached.join(dimension, "key").rows
+    assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+    assert_same_rows(joined, rows_of(facts.join(dimension, "key")))
     cached.unpersist()
 
 

@@ -27,6 +27,7 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,
+    Limit.ROWS_PER_SAMPLE.setting: 1,
     Limit.SEARCH_BROADCAST_BYTES.setting: 1,
     Limit.SEARCH_TILE_ROWS.setting: 8,
     Limit.NEIGHBOUR_CELL_ROWS.setting: 2,
