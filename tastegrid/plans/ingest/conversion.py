@@ -20,6 +20,8 @@ from tastegrid.sources.schemas import Entity
 log = logging.getLogger(__name__)
 
 CORRUPT_RECORD = "corrupt_record"
+# Fields whose type no job relies on. They get whichever holds all of their values.
+_INFERRED = {"postal_code", "is_open", "categories", "hours", "fans", "useful", "funny", "cool"}
 
 
 @dataclass(frozen=True)
@@ -129,14 +131,11 @@ def convert(
     return Conversion(table, counts["rows"], counts["_corrupt"], unparsed)
 
 
-def convert_entity(
-    export: DataFrame, entity: Entity, output: str, files: int | None = None
-) -> Conversion:
-    """Convert one file of an export, with its declared types and any numeric id."""
+def convert_entity(export: DataFrame, entity: Entity, output: str) -> Conversion:
+    """Convert one file of an export, with the types that later jobs rely on and any numeric id."""
     return convert(
         lines_of(export, entity),
         output,
-        declared=entity.schema,
+        declared=StructType([f for f in entity.schema if f.name not in _INFERRED]),
         id_column=entity.key if entity.identified else None,
-        files=files,
     )

@@ -25,6 +25,7 @@ from tastegrid.plans.serving.catalogue import (
     requested_pool,
     scorable,
 )
+from tastegrid.session import side_by_side
 from tastegrid.sources.schemas import BUSINESS_DETAILS
 from tastegrid.sources.scratch import materialize
 
@@ -100,6 +101,16 @@ def _askable(requests: DataFrame) -> DataFrame:
     return sound.select("request_id", "user_id", "count", requested_pool().alias("wanted"))
 
 
+def _log_sizes(model: FactorModel, businesses: DataFrame, authors: DataFrame) -> None:
+    sizes = [
+        businesses.select(F.lit("businesses"), F.count("*")),
+        authors.select(F.lit("dataset rows"), F.zeroifnull(F.sum("count"))),
+        model.users.select(F.lit("user vectors"), F.count("*")),
+        model.businesses.select(F.lit("business vectors"), F.count("*")),
+    ]
+    log.info("serving from %s", dict(reduce(DataFrame.union, sizes).collect()))
+
+
 def serve(
     requests: DataFrame,
     model: FactorModel,
@@ -111,16 +122,12 @@ def serve(
 ) -> DataFrame:
     """Answer the requests of the users in the dataset, after logging the sizes of the inputs."""
     authors = materialize(dataset.groupBy("user_id").count(), "authors")
-    sizes = [
-        businesses.select(F.lit("businesses"), F.count("*")),
-        authors.select(F.lit("dataset rows"), F.zeroifnull(F.sum("count"))),
-        model.users.select(F.lit("user vectors"), F.count("*")),
-        model.businesses.select(F.lit("business vectors"), F.count("*")),
-    ]
-    log.info("serving from %s", dict(reduce(DataFrame.union, sizes).collect()))
-
     known = FactorModel(model.users.join(authors, "user_id", "semi"), model.businesses)
-    recommender = Recommender(known, businesses, filter_first=filter_first)
+    recommender, _ = side_by_side(
+        requests.sparkSession,
+        lambda: Recommender(known, businesses, filter_first=filter_first),
+        lambda: _log_sizes(model, businesses, authors),
+    )
     if exclude_seen:
         return recommender.answer_unseen(requests, dataset)
     return recommender.answer(requests)

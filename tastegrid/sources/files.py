@@ -27,6 +27,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def add_suffix(self, suffix: str) -> None:
+        """Rename this file or folder, inside its parent."""
+        if not self._system.rename(self._path, self._path.suffix(suffix)):
+            raise OSError(f"could not rename {self.path}")
+
     def create(self, text: str = "") -> None:
         """Write a new small file; fails if it exists."""
         stream = self._system.create(self._path, False)

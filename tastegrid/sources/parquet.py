@@ -1,6 +1,8 @@
 """Plain Parquet output, for tables that other tools read."""
 
+import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlparse
 
@@ -11,6 +13,8 @@ from tastegrid.limits import Limit
 from tastegrid.sources.files import Location
 from tastegrid.sources.sizes import input_bytes
 
+log = logging.getLogger(__name__)
+
 DEFAULT_FILES = 10
 
 
@@ -19,8 +23,8 @@ def _address(uri: str) -> PurePosixPath:
     return PurePosixPath(f"/{parts.scheme}/{parts.netloc}/{unquote(parts.path)}")
 
 
-def _check_replaceable(frame: DataFrame, path: str) -> None:
-    """Refuse a mistyped path: only an earlier table is replaced, and never one being read."""
+def _make_way(frame: DataFrame, path: str) -> None:
+    """Keep an earlier table under another name. Any other content means a mistyped path."""
     folder = Location(frame.sparkSession, path)
     names = folder.names()
     if not names:
@@ -31,6 +35,9 @@ def _check_replaceable(frame: DataFrame, path: str) -> None:
     target = _address(folder.uri())
     if any(_address(source).is_relative_to(target) for source in frame.inputFiles()):
         raise FileExistsError(f"{path} is an input of the table that would replace it")
+    suffix = f".replaced-{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+    folder.add_suffix(suffix)
+    log.info("kept the earlier table as %s%s", folder.uri(), suffix)
 
 
 def in_files(frame: DataFrame, files: int | None = None, by: str | None = None) -> DataFrame:
@@ -56,12 +63,14 @@ def write_table(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Write a table in place of an earlier one; return a scan of it and its row counts.
 
+    The earlier table is not deleted: it stays beside the new one, as ``<path>.replaced-<time>``.
+
     Args:
         tallies: boolean columns to count instead of writing them. ``rows`` is always counted.
     """
-    _check_replaceable(frame, path)
+    _make_way(frame, path)
     counted = Observation()
     counts = [F.count_if(name).alias(name) for name in tallies]
     table = frame.observe(counted, F.count("*").alias("rows"), *counts).drop(*tallies)
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("append").parquet(path)
     return frame.sparkSession.read.schema(table.schema).parquet(path), counted.get

@@ -4,11 +4,13 @@ import json
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.plans.ingest.conversion import convert
+from tastegrid.plans.ingest.conversion import convert, convert_entity
 from tastegrid.plans.ingest.inference import infer_schema
 from tastegrid.plans.ingest.validation import load_checked_reviews
+from tastegrid.sources.schemas import REVIEW
 from tests.support import assert_same_rows, frame, parquet_files
 
 
@@ -65,6 +67,12 @@ def test_declared_types_and_layouts_turn_misfits_into_nulls(spark, tmp_path):
     assert_same_rows(result.table, [parsed, (None,) * 4])
 
 
+def test_stars_stay_numbers_while_votes_keep_whatever_was_delivered(spark, tmp_path):
+    lines = lines_of(spark, {"stars": 4, "useful": 2}, {"stars": "five", "useful": "many"})
+    table = convert_entity(lines.withColumn("entity", F.lit("review")), REVIEW, str(tmp_path)).table
+    assert_same_rows(table.select("stars", "useful"), [(4.0, "2"), (None, "many")])
+
+
 def test_names_that_a_table_cannot_tell_apart_are_numbered(spark, tmp_path):
     lines = lines_of(spark, {"name": "a", "Name": "b", "corrupt_record": "c"})
     written = convert(lines, str(tmp_path)).table.first().asDict()

@@ -15,6 +15,8 @@ def test_a_table_has_ten_files_and_replaces_an_earlier_one(spark, tmp_path, numb
     assert len(parquet_files(tmp_path)) == 3
     assert counts == {"rows": 40, "small": 7}
     assert_same_rows(table, [(n,) for n in range(40)])
+    (earlier,) = tmp_path.parent.glob(f"{tmp_path.name}.replaced-*")
+    assert spark.read.parquet(str(earlier)).count() == 500
 
 
 def test_a_large_table_is_written_by_all_of_its_tasks(huge, tmp_path):
