@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.names import unused_name
 from tastegrid.limits import Limit
 from tastegrid.operators.skew_join import keyed_like
 
@@ -30,15 +31,17 @@ def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, false only for rows that equal no row of ``keys`` in all of its columns."""
     keys = keyed_like(keys, rows, keys.columns)
     word, bits = _word_and_bits(keys.columns, Limit.SIEVE_WORDS.of(rows.sparkSession))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    place, held = unused_name(rows, "word"), unused_name(rows, "bits")
+    words = keys.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(held))
     return (
-        rows.join(F.broadcast(words), word == F.col("_word"), "left")
-        .withColumn(flag, F.zeroifnull("_bits").bitwiseAND(bits) == bits)
-        .drop("_word", "_bits")
+        rows.join(F.broadcast(words), word == F.col(place), "left")
+        .withColumn(flag, F.zeroifnull(held).bitwiseAND(bits) == bits)
+        .drop(place, held)
     )
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may match one of ``keys``, and the rest, which certainly do not."""
-    flagged, possible = flag_possible(rows, keys, "_possible"), F.col("_possible")
-    return flagged.where(possible).drop(possible), flagged.where(~possible).drop(possible)
+    flag = unused_name(rows, "possible")
+    flagged = flag_possible(rows, keys, flag)
+    return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)

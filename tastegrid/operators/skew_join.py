@@ -7,30 +7,37 @@ sample only steers the layout: the result is always that of the plain join.
 """
 
 import copy
+import threading
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.names import unused_name
 from tastegrid.limits import Limit
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.sizes import fits_broadcast
 
-# Any further key holds under 0.2% of the rows, which adaptive execution evens out.
-_MAX_HOT_KEYS = 500
+# A key that a sample holds less often may be there by chance, and is too small to matter.
+_MIN_SAMPLED = 4
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 Keys = tuple[str, ...]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """The hashes of the keys, null included, that alone would half fill one of the ``tasks``."""
+    """The hashes of all keys, null included, that alone would half fill one of the ``tasks``.
+
+    There cannot be more than twice as many of them as tasks.
+    """
     fraction = 1 / Limit.ROWS_PER_SAMPLE.of(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    # The seed is ignored unless the fraction is passed by name too.
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    busiest = dict(counts.limit(_MAX_HOT_KEYS + 1).collect())
+    busiest = dict(counts.limit(2 * tasks + 1).collect())
     half_a_task = busiest.pop(None, 0) / tasks / 2
-    return [key for key, count in busiest.items() if count > half_a_task]
+    return [key for key, count in busiest.items() if count > half_a_task and count >= _MIN_SAMPLED]
 
 
 def keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,15 +51,37 @@ def _as_keys(on: str | Sequence[str]) -> Keys:
     return (on,) if isinstance(on, str) else tuple(on)
 
 
+class _HotKeys:
+    """The hot keys of one frame. Each list is sampled once, whichever threads ask for it."""
+
+    def __init__(self, rows: DataFrame, tasks: int) -> None:
+        self._rows, self._tasks = rows, tasks
+        self._found: dict[Keys, list[int]] = {}
+        self._lock = threading.Lock()
+
+    def of(self, keys: Keys) -> list[int]:
+        with self._lock:
+            if keys not in self._found:
+                self._found[keys] = hot_keys(self._rows, keys, self._tasks)
+            return self._found[keys]
+
+
+class _Salt(NamedTuple):
+    """A salt column of the facts, and the condition that it was made with."""
+
+    name: str
+    is_hot: Column
+
+
 class FactTable:
-    """Fact rows on their way through a chain of joins. Like a DataFrame, it is immutable.
+    """Fact rows on their way through a chain of joins. Threads may share one.
 
-    Hot keys are sampled at most once per key, from the rows before any join, and consecutive
-    joins on one key share one shuffle.
+    A join returns a new table. Hot keys are sampled at most once per key, from the rows before
+    any join, and consecutive joins on one key share one shuffle. A stream is joined batch by
+    batch, so that each batch's own hot keys are found.
 
     Args:
-        sample_from: a frame with the same skew to sample instead, for rows that are a stream or
-            are costly to compute.
+        sample_from: a frame with the same skew to sample instead of rows that are costly.
         tasks: how many tasks share the rows; by default the session's shuffle partitions.
     """
 
@@ -60,16 +89,15 @@ class FactTable:
         self, rows: DataFrame, sample_from: DataFrame | None = None, tasks: int | None = None
     ) -> None:
         self._rows = rows
-        self._sample_from = rows if sample_from is None else sample_from
         self._tasks = tasks or shuffle_partitions(rows.sparkSession)
-        self._hot_keys: dict[Keys, list[int]] = {}
-        self._salt_columns: dict[Keys, str] = {}
+        self._hot_keys = _HotKeys(rows if sample_from is None else sample_from, self._tasks)
+        self._salts: dict[Keys, _Salt] = {}
         self._cached_by: Keys | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The result of the joins so far."""
-        return self._rows.drop(*self._salt_columns.values())
+        return self._rows.drop(*(salt.name for salt in self._salts.values()))
 
     def join(self, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> "FactTable":
         """Join a dimension, like ``DataFrame.join``; ``how`` is inner, left, semi or anti."""
@@ -81,10 +109,10 @@ class FactTable:
         elif fits_broadcast(table):
             return self._with(self._rows.join(F.broadcast(table), list(keys), how))
         facts = self._salted(keys)
-        if salt := facts._salt_columns.get(keys):
-            last = F.when(self.is_hot(keys), self._tasks - 1).otherwise(0)
+        if salt := facts._salts.get(keys):
+            last = F.when(salt.is_hot, self._tasks - 1).otherwise(0)
             salts = F.explode(F.sequence(F.lit(0), last))
-            table = keyed_like(table, self._rows, keys).withColumn(salt, salts)
+            table = keyed_like(table, self._rows, keys).withColumn(salt.name, salts)
         return facts._with(facts._rows.join(table, facts._join_columns(keys), how))
 
     def cache_by(self, on: str | Sequence[str]) -> "FactTable":
@@ -105,10 +133,8 @@ class FactTable:
 
     def is_hot(self, on: str | Sequence[str]) -> Column | None:
         """Whether a row's key is one of the busiest; None if no key is busy enough to matter."""
-        keys, source = _as_keys(on), self._sample_from
-        if keys not in self._hot_keys and not source.isStreaming:
-            self._hot_keys[keys] = hot_keys(source, keys, self._tasks)
-        hashes = self._hot_keys.get(keys)
+        keys = _as_keys(on)
+        hashes = self._hot_keys.of(keys)
         return F.xxhash64(*keys).isin(hashes) if hashes else None
 
     def _with(self, rows: DataFrame) -> "FactTable":
@@ -117,18 +143,18 @@ class FactTable:
         return facts
 
     def _join_columns(self, keys: Keys) -> list[str]:
-        return [*keys, self._salt_columns[keys]] if keys in self._salt_columns else list(keys)
+        return [*keys, self._salts[keys].name] if keys in self._salts else list(keys)
 
     def _salted(self, keys: Keys) -> "FactTable":
         is_hot = self.is_hot(keys)
-        if keys in self._salt_columns or is_hot is None:
+        if keys in self._salts or is_hot is None:
             return self
         # Unlike a random number, a row's partition is the same when its task is retried, and
         # unlike a hash of the row, it differs among exact copies.
         salt = F.when(is_hot, F.spark_partition_id() % self._tasks).otherwise(0)
-        name = f"_salt_{len(self._salt_columns)}"
+        name = unused_name(self._rows, "salt")
         facts = self._with(self._rows.withColumn(name, salt))
-        facts._salt_columns = {**self._salt_columns, keys: name}
+        facts._salts = {**self._salts, keys: _Salt(name, is_hot)}
         return facts
 
 

@@ -28,13 +28,11 @@ class Feed:
 
     Attributes:
         rows: a streaming frame, from any source that Spark can replay.
-        so_far: a batch frame of the rows that have arrived, in which joins look for hot keys.
         interval: how often to look for more, such as ``"1 minute"``. Without it, a job ends
             once it has caught up.
     """
 
     rows: DataFrame
-    so_far: DataFrame | None = None
     interval: str | None = None
 
     @classmethod
@@ -54,8 +52,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may also be a single file.
         folder, slash, name = path.rstrip("/").rpartition("/")
-        rows = reader.parquet(f"{folder}{slash}{{{name}}}")
-        return cls(rows, spark.read.schema(schema).parquet(path), interval)
+        return cls(reader.parquet(f"{folder}{slash}{{{name}}}"), interval)
 
     @classmethod
     def of_table(cls, site: Site, table: str, interval: str | None = None) -> "Feed":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.model.als import Settings, train, user_equations
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.least_squares import Ridge
+from tastegrid.operators.least_squares import Ridge, add_equations
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.dataset.ratings import (
     RATING_COLUMNS,
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 # proportion to the data however small the batches are.
 RETRAIN_GROWTH = 0.1
 
+_EQUATIONS = "user_id string, n_ratings bigint, gram array<double>, moment array<double>"
 _USER_VECTORS = "user_id string, n_ratings bigint, features array<double>"
 _SCORED = (
     "review_id string, user_id string, business_id string, stars double, "
@@ -38,18 +39,21 @@ def track_user_vectors(
 ) -> UpsertTable:
     """Keep each user's least-squares vector, against the model's fixed business vectors.
 
-    A user's state is their normal equations, whose size does not grow with their reviews.
+    Each user's normal equations, whose size does not grow with their reviews, are stored beside
+    the vectors. A batch is joined by itself, which splits its own hot keys, and added to them.
     """
-    rated = with_stars(reviews.rows).where(F.col("user_id").isNotNull())
-    rated = skew_join(rated, model.business_vectors, "business_id", sample_from=reviews.so_far)
-    table = UpsertTable(rated.sparkSession, f"{folder}/user_factors", _USER_VECTORS, ["user_id"])
-    ridge = Ridge(model.rank, penalty)
-
-    def solve(changed: DataFrame, batch: int) -> None:
-        table.write(ridge.solve(changed, "user_id"), batch)
-
-    reviews.run(user_equations(rated, model.rank), solve, folder)
-    return table
+    spark, key, ridge = reviews.rows.sparkSession, ["user_id"], Ridge(model.rank, penalty)
+    equations = UpsertTable(spark, f"{folder}/equations", _EQUATIONS, key)
+    vectors = UpsertTable(spark, f"{folder}/user_factors", _USER_VECTORS, key)
+
+    def revise(arrived: DataFrame, batch: int) -> None:
+        more = user_equations(skew_join(arrived, model.business_vectors, "business_id"), model.rank)
+        earlier = equations.read(before=batch, among=arrived.select(key))
+        changed = equations.write(add_equations(more, earlier, "user_id"), batch)
+        vectors.write(ridge.solve(changed, "user_id"), batch)
+
+    reviews.run(with_stars(reviews.rows).select(*RATING_COLUMNS).dropna(subset=key), revise, folder)
+    return vectors
 
 
 def retrain_continuously(

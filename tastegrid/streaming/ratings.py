@@ -7,6 +7,7 @@ from tastegrid.functions.times import day_of, parse_timestamp
 from tastegrid.operators.latest import latest_version
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed, side_dictionaries
+from tastegrid.sources.scratch import materialize
 from tastegrid.streaming.feed import Feed
 from tastegrid.streaming.sinks import AppendTable, UpsertTable
 
@@ -37,12 +38,16 @@ def grow_dataset(
 ) -> AppendTable:
     """Append each review of a listed user and business once, with their numeric ids.
 
-    The state is the set of reviews seen, because a copy may follow after any time.
+    The state is the set of reviews seen, because a copy may follow after any time. Each batch is
+    joined by itself, so a user or business that turns hot later is split like any other.
     """
     dictionaries = side_dictionaries(users, businesses)
     table = AppendTable(users.sparkSession, f"{folder}/dataset", _DATASET)
-    additions = join_listed(_first_arrivals(reviews.rows), *dictionaries, reviews.so_far)
-    reviews.run(additions, table.write, folder)
+
+    def append(new: DataFrame, batch: int) -> None:
+        table.write(join_listed(materialize(new, "new-reviews"), *dictionaries), batch)
+
+    reviews.run(_first_arrivals(reviews.rows), append, folder)
     return table
 
 
