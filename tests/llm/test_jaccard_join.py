@@ -82,7 +82,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, a), (7, a), (7, a), (7, b), (None, c)]
     extras = ("id", "row", "first", "fingerprint", "_fingerprint_0", "_word", "_possible")
     join = JaccardJoin(with_extras(frame(spark, "doc_id long, text string", rows), *extras))
-    assert_same_rows(join.classes(), [(None, 7, 2), (7, 7, 2), (7, 7, 2), (7, 7, 0), (None, None, 0)])
+    classes = [(None, 7, 2), (7, 7, 2), (7, 7, 2), (7, 7, 0), (None, None, 0)]
+    assert_same_rows(join.classes(), classes)
     kept = [(*row, *["extra"] * len(extras)) for row in rows[2:]]
     assert_same_rows(join.representatives(), kept)
 

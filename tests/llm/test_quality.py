@@ -45,13 +45,13 @@ def encoded_noise(size):
 def test_counts_of_odd_and_long_texts(spark):
     draw = random.Random(1)
     jumbles = ["".join(draw.choices(["a ", "b ", "a\n", "\n", " \n"], k=n)) for n in range(200)]
-    texts = [*ODD_TEXTS, *jumbles, "x " * 8, "x " * 9, prose(900_000, 1), prose(50, 2), prose(50, 2)]
+    texts = [*ODD_TEXTS, *jumbles, "x " * 8, "x " * 9, prose(900_000, 1), *[prose(50, 2)] * 2]
     assert counts_of(assess_quality(documents(spark, texts))) == list(map(plain_counts, texts))
 
 
 def test_the_sample_keeps_its_good_documents(spark, sample):
-    result = compression_quality(spark, sample)
-    assert counts_of(result) == [plain_counts(row["text"]) for row in read_rows(sample, "documents")]
+    result, docs = compression_quality(spark, sample), read_rows(sample, "documents")
+    assert counts_of(result) == [plain_counts(doc["text"]) for doc in docs]
     good = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
     for row in by_id(result):
         assert not (row["kept"] and row["base_failed"])
