@@ -1,20 +1,23 @@
 """For every item, the items whose sets of members overlap most with its own, exactly.
 
-The pairs within a member's *basket* of items are never shuffled. Instead each item receives its
-members' baskets, as arrays of integers, and sorts them together; only a partner that occurs twice
-becomes a row. Three measures keep this bounded, and none loses a result:
-
-* Baskets travel in pieces of bounded size, and a popular item is salted over several tasks.
-* The members with the very largest baskets do not travel at all. Each item carries them as the
-  bits of a *mask*, and their part of an overlap is the bit count of two masks.
-* Partners met in a single basket, or through masks alone, overlap alike if their masks are equal,
-  and then rank by their own size. So only a basket's few smallest items per mask can be listed.
+A member's items are its *basket*. The largest baskets are never paired up: each item carries those
+members as the bits of a *mask*, and their part of an overlap is the bit count of two masks. The
+others travel to each of their items, as arrays in pieces of bounded size, and a popular item is
+salted over several tasks. That moves the sum of their squared sizes, in integers.
+
+Partners are found in three steps, by the number of travelling baskets that they share:
+
+* Two or more: an item sorts its baskets together, and a partner that repeats becomes a row. The
+  best of these give the item a *floor*, the similarity that any other partner must reach.
+* One: an item takes its best few from each basket, if they reach its floor.
+* None: ``mask_search`` looks only among partners small enough to reach the floor.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
+from tastegrid.operators.mask_search import best_by_masks
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.sources.scratch import materialize
@@ -36,21 +39,26 @@ def _bit_of(masked: list[object]) -> Column:
 
 
 def _describe_items(links: DataFrame) -> DataFrame:
-    """Each item's ``size``, ``mask`` and ``salts``, and a ``number`` that ascends with its size."""
+    """Each item's ``size``, ``mask`` and ``salts``, and a ``number`` in the same order."""
     received = F.zeroifnull(F.sum(F.when(F.col("bit") == 0, F.col("basket"))))
     items = links.groupBy("item").agg(
         F.count("*").alias("size"),
         F.bit_or("bit").alias("mask"),
         F.ceil(received / Limit.OVERLAP_ENTRIES.of(links.sparkSession)).alias("salts"),
     )
-    return add_numeric_id(items, ["size", "item"], "number")
+    return add_numeric_id(items, ["item"], "number")
+
+
+def _piece(entries: DataFrame) -> Column:
+    """The piece of its member's basket that an entry travels in."""
+    pieces = F.ceil(F.col("basket") / Limit.BASKET_ITEMS.of(entries.sparkSession))
+    return F.pmod(F.hash("number"), pieces).alias("piece")
 
 
 def _met_repeatedly(entries: DataFrame) -> DataFrame:
     """``number``, ``partner`` and the ``baskets`` that hold both, where those are two or more."""
-    spark, partner = entries.sparkSession, F.col("partner")
-    pieces = F.ceil(F.col("basket") / Limit.BASKET_ITEMS.of(spark))
-    baskets = entries.groupBy("member", F.pmod(F.hash("number"), pieces).alias("piece")).agg(
+    partner = F.col("partner")
+    baskets = entries.groupBy("member", _piece(entries)).agg(
         F.collect_list("number").alias("contents")
     )
     salt = F.pmod(F.xxhash64("member", "piece"), F.col("salts")).alias("salt")
@@ -72,51 +80,69 @@ def _met_repeatedly(entries: DataFrame) -> DataFrame:
     )
 
 
-def _met_as_leaders(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """``number``, ``partner`` and ``baskets`` (1, or 0 if masked) for each basket's leaders."""
-    baskets, mask = F.col("baskets"), F.col("mask")
-    entries = (
-        entries.withColumn("baskets", (~F.col("masked")).cast("long"))
-        .where(baskets + F.bit_count(mask) >= min_shared)
-        .select("member", "number", mask, baskets)
-    )
-    place = F.row_number().over(Window.partitionBy("member", "mask").orderBy("number"))
-    # One more than is listed, because an item is not its own partner.
+def _met_once(entries: DataFrame, items: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """``number`` and ``partner``: the best of each piece of a basket, were it their only one."""
+    size, mask, most_shared = F.col("size"), F.col("mask"), 1 + F.bit_count("mask")
+    items = items.where(most_shared >= min_shared).select("number", size, mask, "floor")
+    entries = materialize(skew_join(entries, items, "number"), "entries")
+
+    # Partners with equal masks rank by size. One more is kept, as an item is not its own partner.
+    place = F.row_number().over(Window.partitionBy("member", "mask").orderBy("size", "number"))
     leaders = entries.withColumn("place", place).where(F.col("place") <= count + 1)
-    leaders = leaders.select("member", F.col("number").alias("partner"), mask.alias("partner_mask"))
-    return (
-        skew_join(entries, leaders, "member")
-        .where((_shared() >= min_shared) & (F.col("partner") != F.col("number")))
-        .select("number", "partner", baskets)
+    pieces = leaders.groupBy("member", _piece(entries)).agg(
+        F.collect_list(F.struct("number", size, mask)).alias("others")
     )
 
+    def rated(other: Column) -> Column:
+        shared = 1 + F.bit_count(mask.bitwiseAND(other["mask"]))
+        jaccard = shared / (size + other["size"] - shared)
+        useful = (shared >= min_shared) & (jaccard >= F.col("floor"))
+        offer = F.struct(-jaccard, other["number"].alias("partner"))
+        return F.when(useful & (other["number"] != F.col("number")), offer)
 
-def _shared() -> Column:
-    """A pair's common members: those whose baskets travelled, and those in both masks."""
-    return F.col("baskets") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+    best = F.slice(F.sort_array(F.array_compact(F.transform("others", rated))), 1, count)
+    hopeful = entries.where(most_shared / size >= F.col("floor"))
+    met = skew_join(hopeful, pieces, "member")
+    return met.select("number", F.explode(best["partner"]).alias("partner"))
 
 
 def _closest(pairs: DataFrame, items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's first ``count`` partners among the numbered pairs."""
+    """Each item's first ``count`` among pairs of ``number``, ``partner`` and their ``baskets``."""
     described = items.select("number", "item", "size", "mask")
     partners = described.toDF("partner", "partner_item", "partner_size", "partner_mask")
     if not fits_broadcast(described):
         # Looking for their hot keys would otherwise count the pairs twice more.
         pairs = materialize(pairs, "pairs")
-    jaccard = _shared() / (F.col("size") + F.col("partner_size") - _shared())
-    closest = Window.partitionBy("item").orderBy(F.desc("jaccard"), "partner")
+    shared = F.col("baskets") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+    jaccard = shared / (F.col("size") + F.col("partner_size") - shared)
+    closest = Window.partitionBy("number").orderBy(F.desc("jaccard"), "partner_item")
     return (
         FactTable(pairs)
         .join(described, "number")
         .join(partners, "partner")
-        .rows.select("item", "partner_item", _shared(), jaccard)
-        .toDF("item", "partner", "shared", "jaccard")
+        .rows.withColumns({"shared": shared, "jaccard": jaccard})
         .where(F.col("shared") >= min_shared)
-        .select("item", F.row_number().over(closest).alias("rank"), "partner", "shared", "jaccard")
+        .withColumn("rank", F.row_number().over(closest))
         .where(F.col("rank") <= count)
     )
 
 
+def _further_pairs(
+    best: DataFrame, entries: DataFrame, items: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """The ``best`` pairs so far, and those with fewer travelling baskets that may beat them."""
+    best = materialize(best.select("number", "partner", "baskets", "rank", "jaccard"), "best")
+    floors = best.where(F.col("rank") == count).select("number", F.col("jaccard").alias("floor"))
+    items = materialize(items.join(floors, "number", "left").fillna({"floor": 0.0}), "items")
+    return (
+        best.select("number", "partner", "baskets")
+        .union(_met_once(entries, items, count, min_shared).withColumn("baskets", F.lit(1)))
+        .union(best_by_masks(items, count, min_shared).withColumn("baskets", F.lit(0)))
+        .groupBy("number", "partner")
+        .agg(F.max("baskets").alias("baskets"))
+    )
+
+
 def top_overlaps(links: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
     """Each item's first ``count`` partners by Jaccard similarity, ties to the smaller partner.
 
@@ -136,13 +162,13 @@ def top_overlaps(links: DataFrame, count: int, min_shared: int = 1) -> DataFrame
     items = _describe_items(sized.rows)
     entries = (
         sized.join(items.where(F.col("size") >= min_shared), "item")
-        .rows.where(F.col("basket") > 1)
-        .select("member", "basket", (F.col("bit") != 0).alias("masked"), "number", "mask", "salts")
+        .rows.where((F.col("basket") > 1) & (F.col("bit") == 0))
+        .select("member", "basket", "number", "salts")
     )
     entries = materialize(entries, "entries")
 
-    pairs = _met_repeatedly(entries.where(~F.col("masked")))
+    best = _closest(_met_repeatedly(entries), items, count, min_shared)
     if len(masked) + 1 >= min_shared:
-        pairs = pairs.unionByName(_met_as_leaders(entries, count, min_shared))
-        pairs = pairs.groupBy("number", "partner").agg(F.max("baskets").alias("baskets"))
-    return _closest(pairs, items, count, min_shared)
+        pairs = _further_pairs(best, entries, items, count, min_shared)
+        best = _closest(pairs, items, count, min_shared)
+    return best.select("item", "rank", F.col("partner_item").alias("partner"), "shared", "jaccard")
