@@ -13,18 +13,21 @@ from tastegrid.catalog import all_queries
 from tastegrid.functions.sampling import FOLDS, SEED
 from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT
 from tastegrid.model import tuning
+from tastegrid.model.als import MLLIB, SOLVERS, Settings, train
 from tastegrid.model.factors import FactorModel
 from tastegrid.plans.dataset.ratings import with_stars, write_dataset
 from tastegrid.plans.ingest.conversion import convert
+from tastegrid.plans.profiling.report import write_profiles
+from tastegrid.plans.profiling.users import user_profiles
 from tastegrid.plans.serving.catalogue import current_listings
-from tastegrid.plans.serving.requests import as_responses, serve
+from tastegrid.plans.serving.requests import as_responses, one_request, serve
 from tastegrid.plans.training.end_to_end import FullRun
 from tastegrid.plans.training.experiments import tune
 from tastegrid.plans.upkeep.store import Store
-from tastegrid.session import build_session, small_frame
+from tastegrid.session import build_session
 from tastegrid.sources.lines import DEFAULT_INPUT_PARTITIONS, read_export, read_lines
-from tastegrid.sources.parquet import in_files, write_table
-from tastegrid.sources.schemas import ENTITIES, TABLES
+from tastegrid.sources.parquet import DEFAULT_FILES, FILE_PER_TASK, in_files, write_table
+from tastegrid.sources.schemas import ENTITIES
 from tastegrid.sources.site import Site
 from tastegrid.sources.versions import read_table
 
@@ -60,10 +63,17 @@ def _dataset(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Choose settings by cross-validation, then save and test the best model."""
     ratings = with_stars(read_table(spark, args.dataset))
-    grid = tuning.settings_grid(args.ranks, args.iterations, args.penalties, args.seed)
+    grid = tuning.settings_grid(args.ranks, args.iterations, args.penalties, args.seed, args.solver)
     tune(ratings, args.model, grid, args.folds, args.seed, args.parallel_fits).show(len(grid))
 
 
+def _fit(spark: SparkSession, args: Arguments) -> None:
+    """Fit one model to all ratings of a dataset, and save it."""
+    settings = Settings(args.rank, args.iterations, args.penalty, args.seed, solver=args.solver)
+    model = train(with_stars(read_table(spark, args.dataset)), settings).save(args.model)
+    log.info("saved version %d in %s: %s", model.version, args.model, model.notes)
+
+
 def _import_model(spark: SparkSession, args: Arguments) -> None:
     """Take over a saved MLlib ALS model, given the dataset that it was trained on."""
     model = FactorModel.from_mllib(ALSModel.load(args.mllib_model))
@@ -71,12 +81,17 @@ def _import_model(spark: SparkSession, args: Arguments) -> None:
     log.info("saved the model in %s", args.model)
 
 
-def _answers(spark: SparkSession, args: Arguments, requests: DataFrame) -> DataFrame:
+def _answers(
+    spark: SparkSession, args: Arguments, requests: DataFrame, user_id: str | None = None
+) -> DataFrame:
+    model, dataset = FactorModel.load(spark, args.model), read_table(spark, args.dataset)
+    if user_id is not None:
+        model, dataset = model.of_user(user_id), dataset.where(dataset["user_id"] == user_id)
     return serve(
         requests,
-        FactorModel.load(spark, args.model),
+        model,
         current_listings(read_table(spark, args.businesses)),
-        read_table(spark, args.dataset),
+        dataset,
         filter_first=args.filter_first,
         exclude_seen=args.exclude_seen,
     )
@@ -90,16 +105,17 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
-    """Print the JSON response to one request."""
-    request = {"request_id": 1, "user_id": args.user_id, "count": args.count, "state": args.state}
-    requests = small_frame(spark, [request], TABLES["rec_requests"])
-    response = as_responses(requests, _answers(spark, args, requests)).first()["response"]
+    """Print the JSON response to one request, reading no other user's rows."""
+    request = one_request(spark, args.user_id, args.count, args.state)
+    answers = _answers(spark, args, request, args.user_id)
+    response = as_responses(request, answers).first()["response"]
     print(json.dumps(json.loads(response), indent=2, ensure_ascii=False))
 
 
 def _all(spark: SparkSession, args: Arguments) -> None:
     """Go from a folder of JSON-lines files to recommendations, resuming after a stop."""
-    run = FullRun(read_export(spark, args.export), args.output)
+    settings = Settings(solver=args.solver)
+    run = FullRun(read_export(spark, args.export), args.output, settings, args.files)
     run.recommendations(args.count).show(args.count)
 
 
@@ -108,6 +124,14 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
     Store(Site(spark, args.data_dir), args.store).apply(read_export(spark, args.export))
 
 
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """Write the standard profiles of a folder of supplied, converted or merged tables."""
+    site = Site(spark, args.tables)
+    tables = site.reviews, site.users, site.businesses
+    write_profiles(*tables, args.output, args.files)
+    write_table(user_profiles(*tables, args.user_id), f"{args.output}/user_profiles")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run any named job on a data folder, and show or write its result."""
     result = all_queries()[args.name](spark, args.data_dir, **dict(args.set))
@@ -137,7 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastegrid", description="Recommender jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(job: Callable, *locations: str, writes: bool = False) -> argparse.ArgumentParser:
+    def command(
+        job: Callable, *locations: str, writes: bool = False, trains: bool = False
+    ) -> argparse.ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
@@ -145,7 +171,11 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(location)
         added.add_argument("--log-level", default="INFO", type=str.upper)
         if writes:
-            added.add_argument("--files", type=int, help="files to write (10, or more if large)")
+            meaning = f"files per table (default {DEFAULT_FILES}); {FILE_PER_TASK} for one per task"
+            added.add_argument("--files", type=int, default=DEFAULT_FILES, help=meaning)
+        if trains:
+            meaning = "joins is slower, but takes users and businesses with any number of ratings"
+            added.add_argument("--solver", choices=SOLVERS, default=MLLIB, help=meaning)
         return added
 
     job = command(_convert, "input", "output", writes=True)
@@ -160,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_dataset, "reviews", "users", "businesses", "output", writes=True)
 
-    job = command(_train, "dataset", "model")
+    job = command(_train, "dataset", "model", trains=True)
     job.add_argument("--seed", type=int, default=SEED)
     job.add_argument("--folds", type=int, default=FOLDS)
     job.add_argument("--ranks", type=int, nargs="+", default=tuning.RANKS)
@@ -168,6 +198,10 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--penalties", type=float, nargs="+", default=tuning.PENALTIES)
     job.add_argument("--parallel-fits", type=int, default=tuning.PARALLEL_FITS)
 
+    job = command(_fit, "dataset", "model", trains=True)
+    for name, kind in ("rank", int), ("iterations", int), ("penalty", float), ("seed", int):
+        job.add_argument(f"--{name}", type=kind, default=getattr(Settings, name))
+
     command(_import_model, "mllib_model", "dataset", "model")
 
     served_from = "model", "businesses", "dataset"
@@ -180,8 +214,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--filter-first", action="store_true", help="rank within the state")
         job.add_argument("--exclude-seen", action="store_true", help="skip reviewed businesses")
 
-    command(_all, "export", "output").add_argument("--count", type=int, default=5)
+    job = command(_all, "export", "output", writes=True, trains=True)
+    job.add_argument("--count", type=int, default=5)
     command(_deliver, "data_dir", "export", "store")
+    job = command(_profile, "tables", "output", writes=True)
+    job.add_argument("--user-id", help="describe only this user")
 
     queries = all_queries()
     job = command(_query, writes=True)

@@ -16,6 +16,11 @@ _STRICT_JSON = {
 }
 _END_MARK = "__end_of_line"
 
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NUMBER = rf'\G((?:"{STRING_BODY}"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# Finds every number that Spark would write differently as text, such as 1.50 or 1e3, and some more.
+_RESPELLED = r"[:,\[]\s*+(?:-0\b(?!\.)|-?(?:\d[\d.]*+[eE]|\d++\.\d+0\b|\d{8,}+\.|0\.000|[\d.]{17}))"
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or all white space."""
@@ -40,9 +45,40 @@ def parse_record(line: Column, schema: T.StructType) -> Column:
     """The line's fields as a struct, or null if the line is not a record.
 
     The line is checked apart from this parse, which skips a field that it cannot read and so
-    would overlook a syntax error inside one.
+    would overlook a syntax error inside one. A number in a text field keeps its spelling: the few
+    lines in which Spark might change it are parsed once more, with their numbers in quotes.
     """
-    return F.when(is_record(line), F.from_json(line, schema, _STRICT_JSON))
+    parsed = F.from_json(line, schema, _STRICT_JSON)
+    quoted = F.regexp_replace(line, _UP_TO_NUMBER, '$1"$2"')
+    as_written = F.zip_with(
+        F.array(parsed),
+        F.array(F.from_json(quoted, _all_text(schema), _STRICT_JSON)),
+        lambda values, texts: _with_spellings(values, texts, schema),
+    )
+    return F.when(is_record(line), F.when(line.rlike(_RESPELLED), as_written[0]).otherwise(parsed))
+
+
+def _all_text(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _all_text(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_all_text(kind.elementType))
+    return T.StringType()
+
+
+def _with_spellings(value: Column, text: Column, kind: T.DataType) -> Column:
+    """The value, with the ``text`` of each number that stands in a text field."""
+    if isinstance(kind, T.StructType):
+        # Fields are taken by position, as their names may differ only in case.
+        placed = T.StructType([T.StructField(str(n), f.dataType) for n, f in enumerate(kind)])
+        values, texts = value.cast(placed), text.cast(_all_text(placed))
+        parts = (_with_spellings(values[f.name], texts[f.name], f.dataType) for f in placed)
+        return F.when(value.isNotNull(), F.struct(*parts).cast(kind))
+    if isinstance(kind, T.ArrayType):
+        return F.zip_with(value, text, lambda v, t: _with_spellings(v, t, kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(value.rlike(r"^[{\[]"), value).otherwise(text)
+    return value
 
 
 def is_missing(value: Column) -> Column:

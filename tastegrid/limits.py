@@ -1,7 +1,7 @@
 """Bounds on what one task or one broadcast may hold.
 
-A bound only chooses how work is cut up; no row is dropped because of one. Each can be changed
-in the session, as ``spark.tastegrid.<name>``.
+A bound chooses how work is cut up, never by which method, and no row is dropped because of one.
+Each can be changed in the session, as ``spark.tastegrid.<name>``.
 """
 
 from enum import Enum
@@ -18,9 +18,11 @@ class Limit(Enum):
     SEARCH_BROADCAST_BYTES = "searchBroadcastBytes", 64 << 20
     # Candidates, and queries, that meet in one task when the candidates are larger than that.
     SEARCH_TILE_ROWS = "searchTileRows", 100_000
+    # Hits that the queries of one such task may ask for in all.
+    SEARCH_TILE_HITS = "searchTileHits", 500_000
     # Vectors per cell when a large pool is divided to find nearest neighbours.
     NEIGHBOUR_CELL_ROWS = "neighbourCellRows", 10_000
-    # Ratings in one block of MLlib's factorisation.
+    # Ratings in one block of MLlib's factorisation. Its random start depends on the blocks.
     BLOCK_RATINGS = "blockRatings", 5_000_000
     # Links left in a shrinking graph at which one task finishes it.
     FINAL_LINKS = "finalLinks", 100_000
@@ -32,8 +34,8 @@ class Limit(Enum):
     SIEVE_WORDS = "sieveWords", 1 << 20
     # Input bytes below which a table may have too few splits to keep the cores busy.
     SMALL_INPUT_BYTES = "smallInputBytes", 256 << 20
-    # Input bytes per output file above which a table gets more than the default ten files.
-    FILE_BYTES = "fileBytes", 1 << 30
+    # Different fields of JSON lines at which a conversion stops with an error.
+    SCHEMA_FIELDS = "schemaFields", 10_000
     # Input bytes of one micro-batch of a stream.
     BATCH_BYTES = "batchBytes", 32 << 30
 

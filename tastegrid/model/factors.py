@@ -55,7 +55,7 @@ class FactorModel:
     @classmethod
     def stored(cls, site: Site) -> "FactorModel":
         """The model that the site is serving: the newest that it published, or else its tables."""
-        if Versions(site.spark, site.model_folder).published():
+        if Versions(site.spark, site.model_folder).exist():
             return cls.load(site.spark, site.model_folder)
         return cls(site.user_factors, site.business_factors)
 
@@ -97,6 +97,11 @@ class FactorModel:
         """``business_id`` and ``features`` alone."""
         return self.businesses.select("business_id", "features")
 
+    def of_user(self, user_id: str) -> "FactorModel":
+        """The model with one user's vector alone; the filter reaches the scan."""
+        theirs = self.users.where(F.col("user_id") == user_id)
+        return FactorModel(theirs, self.businesses, self.notes, self.version)
+
     def noting(self, **notes: Any) -> "FactorModel":
         """The same model with further notes."""
         return FactorModel(self.users, self.businesses, {**self.notes, **notes}, self.version)

@@ -29,10 +29,13 @@ class Scoring:
     Attributes:
         decimals: scores that are equal to this many decimals tie.
         max_angle: a candidate's ``place`` must be within this many radians of the query's.
+        slack: the share, below 1, of a candidate's greatest possible lead over the centre that is
+            not waited for. Above 0 the search stops sooner, and may miss a few that it should list.
     """
 
     decimals: int | None = None
     max_angle: float | None = None
+    slack: float = 0.0
 
     @property
     def tolerance(self) -> float:
@@ -158,7 +161,7 @@ class _TopLists:
         # All candidates tie for a zero query, so it goes by id and stops once its list is full.
         base = np.where(is_zero, -1.0, candidates.bound.base(self._vectors))
         self._floor[is_zero & (self._floor <= 0)] = _NO_FLOOR
-        reach = candidates.bound.reach(self._vectors)
+        reach = candidates.bound.reach(self._vectors) * (1 - candidates.scoring.slack)
         for chosen, order in (~is_zero, useful), (is_zero, np.arange(len(candidates.ids))):
             rows, start = np.flatnonzero(chosen), 0
             while rows.size and start < len(order):

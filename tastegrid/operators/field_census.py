@@ -1,39 +1,59 @@
 """Which fields occur in JSON lines, at any depth, with which kinds of value and how often.
 
-Records are first grouped by shape in the JVM. Python then walks one example of each shape, so
-its work grows with the variety of the records rather than with their number.
+Records are first grouped by shape. One example of each shape is then walked, level by level and
+in the JVM, so that work grows with the variety of the records rather than with their number.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.json_values import is_record
+from tastegrid.functions.json_values import STRING_BODY, is_record
 from tastegrid.sources.sizes import spread_if_small
 
+# A node is a ``path`` and the ``text`` of the value there. The parser drops a string's quotes, so
+# every name and string has been given a leading ``s`` to tell it from other values.
+_MEMBERS = """
+    transform(
+        array(map_entries(from_json(node.text, 'map<string, string>'))),
+        members -> transform(
+            filter(members, (member, n) -> !array_contains(
+                slice(members, n + 2, size(members)).key, member.key)),
+            member -> struct(
+                concat(node.path, array(substr(member.key, 2))) AS path, member.value AS text))
+    )[0]"""
+_ELEMENTS = """
+    transform(
+        array_distinct(from_json(node.text, 'array<string>')),
+        element -> struct(concat(node.path, array(string(NULL))) AS path, element AS text))"""
+# No record has more levels than brackets. Of members that repeat a name, the last one counts.
+_NODES = f"""
+    aggregate(
+        sequence(1, regexp_count(marked, '[{{]|\\\\[') + 1),
+        struct(array(root) AS level, slice(array(root), 1, 0) AS earlier),
+        (walk, bracket) -> if(size(walk.level) = 0, walk, struct(
+            flatten(transform(walk.level, node -> CASE left(node.text, 1)
+                WHEN '{{' THEN {_MEMBERS} WHEN '[' THEN {_ELEMENTS} ELSE array() END)) AS level,
+            concat(walk.earlier, walk.level) AS earlier)),
+        walk -> slice(walk.earlier, 2, size(walk.earlier)))"""
+_KIND = """
+    CASE WHEN text LIKE 's%' THEN 'string'
+         WHEN text LIKE '{%' THEN 'struct'
+         WHEN text LIKE '[%' THEN 'array'
+         WHEN text IN ('true', 'false') THEN 'boolean'
+         WHEN try_cast(text AS bigint) IS NOT NULL THEN 'long'
+         WHEN text IS NOT NULL THEN 'double' END"""
 
-def _fields_of(record: Column) -> Column:
-    kinds = {bool: "boolean", float: "double", str: "string", list: "array", dict: "struct"}
 
-    @F.udf("array<struct<path: array<string>, kind: string>>", useArrow=True)
-    def fields(text: str) -> list[dict]:
-        found, pending = set(), [((), json.loads(text))]
-        while pending:
-            path, value = pending.pop()
-            kind = kinds.get(type(value))
-            if type(value) is int:
-                kind = "long" if -(2**63) <= value < 2**63 else "double"
-            elif kind == "array":
-                pending += [((*path, None), element) for element in value]
-            elif kind == "struct":
-                for name, member in value.items():
-                    pending.append(((*path, name.encode(errors="replace").decode()), member))
-            found.add((path, kind))
-        return [{"path": list(path), "kind": kind} for path, kind in found if path]
-
-    return fields(record)
+def _with_fields(shapes: DataFrame) -> DataFrame:
+    """Each row once per ``path`` and ``kind`` of a value in its ``example``."""
+    return (
+        shapes.withColumn("marked", F.regexp_replace("example", f'"({STRING_BODY})"', '"s$1"'))
+        .selectExpr("*", "struct(CAST(array() AS array<string>) AS path, marked AS text) AS root")
+        .selectExpr("*", f"inline({_NODES})")
+        .selectExpr("*", f"{_KIND} AS kind")
+    )
 
 
 def field_census(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +76,7 @@ def field_census(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     filled = F.when(F.col("kind").isNotNull(), F.col("records")).otherwise(0)
     return (
-        shapes.select(*by, "records", F.inline(_fields_of(F.col("example"))))
+        _with_fields(shapes)
         .groupBy(*by, "path")
         .agg(F.collect_set("kind").alias("kinds"), F.sum(filled).alias("n_filled"))
     )

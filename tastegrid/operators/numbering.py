@@ -5,10 +5,10 @@ result is stored, so a lost executor cannot change it. A row's number is then it
 range plus the sizes of the ranges before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.operators.skew_join import skew_join
@@ -22,6 +22,10 @@ _PLACE_BITS = 33
 Order = Sequence[str | Column]
 
 
+def _constants(numbers: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})")
+
+
 def _number_and_count(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     # The input split is the last sort key, so that a long run of equal rows can span ranges.
     ordered = frame.withColumn(name, F.spark_partition_id()).orderBy(*order, name)
@@ -30,7 +34,7 @@ def _number_and_count(frame: DataFrame, order: Order, name: str) -> tuple[DataFr
     task, place = F.shiftright(name, _PLACE_BITS), F.col(name) % (1 << _PLACE_BITS)
     sizes = dict(stored.groupBy(task).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first = F.expr(f"array({', '.join(map(str, firsts))})")[task]
+    first = _constants(firsts)[task]
     return stored.withColumn(name, first + place), sum(sizes.values())
 
 
@@ -57,8 +61,45 @@ def add_numeric_id(frame: DataFrame, order: Order, name: str, after: int = 0) ->
         OverflowError: if there are more rows than such ids.
     """
     numbered, rows = _number_and_count(frame, order, name)
-    if after + rows > MAX_INT32:
-        raise OverflowError(
-            f"{name} needs {after + rows:,} ids, but a 32-bit integer holds {MAX_INT32:,}"
-        )
+    _check_int32(name, after + rows)
     return numbered.withColumn(name, (F.col(name) + after).cast("int"))
+
+
+def _check_int32(name: str, ids: int) -> None:
+    if ids > MAX_INT32:
+        raise OverflowError(f"{name} needs {ids:,} ids, but a 32-bit integer holds {MAX_INT32:,}")
+
+
+class KeyRanges:
+    """Ranges of a unique integer key that hold equal shares of a table's rows.
+
+    They are measured on the keys alone. Wide rows can then be numbered in the one shuffle that
+    deals them to their files, without being stored or joined first.
+    """
+
+    def __init__(self, keys: DataFrame, count: int) -> None:
+        keys, self._count = materialize(keys.toDF("key"), "keys"), count
+        shares = _constants([n / count for n in range(1, count + 1)])
+        self._lasts = (keys.agg(F.percentile_approx("key", shares)).first()[0] or [])[:-1]
+        sizes = dict(keys.groupBy(self._range_of("key")).count().collect())
+        self._earlier = list(accumulate((sizes.get(n, 0) for n in range(count)), initial=0))
+
+    def number(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """The rows of these keys, a range to a task, with ``name`` counting up from 1 by key.
+
+        Raises:
+            OverflowError: if there are more rows than 32-bit ids.
+        """
+        _check_int32(name, self._earlier[-1])
+        dealt = rows.withColumn(name, self._range_of(key)).repartitionById(self._count, name)
+        place = F.row_number().over(Window.partitionBy(name).orderBy(key))
+        return dealt.withColumn(name, _constants(self._earlier)[F.col(name)] + place)
+
+    def _range_of(self, key: str) -> Column:
+        lasts = _constants(self._lasts).cast("array<long>")
+
+        def bisect(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.get(lasts, passed + step - 1) < F.col(key), step).otherwise(0)
+
+        steps = [1 << bit for bit in reversed(range(self._count.bit_length()))]
+        return F.aggregate(_constants(steps), F.lit(0), bisect)

@@ -40,6 +40,8 @@ cloudpickle.register_pickle_by_value(block_scoring)
 
 _BOUND_SAMPLE_ROWS = 10_000
 _WAVE_GROWTH = 8
+# Every lane gets a copy of its shell, which fewer queries than this do not repay.
+_MIN_LANE_ROWS = 500
 _SHELL = ["pool", "shell"]
 _TILE = ["pool", "shell", "lane"]
 
@@ -171,14 +173,15 @@ class _BroadcastPlan:
 class _ShellPlan:
     """The plan for candidates of any size.
 
-    The visitors of a shell are divided into *lanes* of bounded size, however popular it is. One
-    shell and one lane make a *tile*, the unit of work.
+    The visitors of a shell are divided into *lanes* of bounded size, however popular it is and
+    however long their lists. One shell and one lane make a *tile*, the unit of work.
     """
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring, rows: int) -> None:
         self._id, self._scoring = id_column, scoring
         self._tile_rows = Limit.SEARCH_TILE_ROWS.of(candidates.sparkSession)
-        sample = candidates.select("features").sample(min(1.0, _BOUND_SAMPLE_ROWS / rows), seed=0)
+        fraction = min(1.0, _BOUND_SAMPLE_ROWS / rows)
+        sample = candidates.select("features").sample(fraction=fraction, seed=0)
         vectors = matrix(sample.limit(2 * _BOUND_SAMPLE_ROWS).toArrow()["features"])
         # The queries are not known yet, but the two sides of a factor model are shaped alike.
         self._bound = ScoreBound(vectors, queries=vectors)
@@ -214,8 +217,9 @@ class _ShellPlan:
         """One row per query and shell in which it could still reach its floor."""
         bound, floor = self._bound, F.col("floor")
         measures = {"base": _per_vector(bound.base), "reach": _per_vector(bound.reach)}
-        shells = self._shells.where(F.col("shell").between(first, last))
-        ceiling = F.col("base") + F.col("reach") * F.col("radius") + self._scoring.tolerance
+        shells = self._shells.where(F.col("shell").between(first, last)).drop("shell_rows")
+        lead = F.col("reach") * F.col("radius") * (1 - self._scoring.slack)
+        ceiling = F.col("base") + lead + self._scoring.tolerance
         paired = skew_join(queries.withColumns(measures), shells, "pool", sample_from=queries)
         return paired.where(floor.isNull() | (ceiling >= floor))
 
@@ -241,11 +245,24 @@ class _ShellPlan:
         useful = F.col("earlier_copies") - spare < F.col("depth")
         return materialize(visits.where(useful).select(*queries.columns, "shell"), "visits")
 
+    def _lanes(self, visits: DataFrame) -> DataFrame:
+        """Per shell, ``lanes`` enough to bound a tile's queries and hits, and to use all tasks."""
+        spark, visitors = visits.sparkSession, F.col("visitors")
+        traffic = visits.groupBy(_SHELL).agg(
+            F.count("*").alias("visitors"),
+            F.sum(F.least("depth", F.lit(self._tile_rows))).alias("wanted"),
+        )
+        hits = F.least("wanted", visitors * F.col("shell_rows"))
+        fair_share = max(visits.count() / shuffle_partitions(spark), _MIN_LANE_ROWS)
+        load = F.greatest(
+            visitors / min(fair_share, self._tile_rows), hits / Limit.SEARCH_TILE_HITS.of(spark)
+        )
+        return traffic.join(self._shells, _SHELL).select(*_SHELL, F.ceil(load).alias("lanes"))
+
     def _score(self, visits: DataFrame, key: list[str], excluded: DataFrame | None) -> DataFrame:
         """Each visit's best candidates in its shell."""
         id_column, scoring, lanes = self._id, self._scoring, F.col("lanes")
-        traffic = visits.groupBy(_SHELL).agg(F.ceil(F.count("*") / self._tile_rows).alias("lanes"))
-        traffic = materialize(traffic, "lanes")
+        traffic = materialize(self._lanes(visits), "lanes")
         asked = skew_join(visits, traffic, _SHELL)
         asked = asked.withColumn("lane", F.pmod(F.xxhash64(*key), lanes)).drop("lanes")
         if excluded is not None:
@@ -287,12 +304,14 @@ def _describe_shells(candidates: DataFrame, shell_rows: int) -> DataFrame:
     """Each shell's outer ``radius``, and its ``earlier_copies`` if all its rows are the same."""
     identity = F.struct(*(c for c in ("radius", "features", "place") if c in candidates.columns))
     shells = candidates.groupBy(_SHELL).agg(
-        F.min(identity).alias("least"), F.max(identity).alias("greatest")
+        F.min(identity).alias("least"),
+        F.max(identity).alias("greatest"),
+        F.count("*").alias("shell_rows"),
     )
     alike = Window.partitionBy("pool", "least", "greatest").orderBy("shell")
     earlier = F.when(F.col("least") == F.col("greatest"), F.row_number().over(alike) - 1)
     copies = F.zeroifnull(earlier).cast("long") * shell_rows
-    return shells.select(*_SHELL, "greatest.radius", copies.alias("earlier_copies"))
+    return shells.select(*_SHELL, "greatest.radius", "shell_rows", copies.alias("earlier_copies"))
 
 
 def _tiles(frame: DataFrame) -> GroupedData:

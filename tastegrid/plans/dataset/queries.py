@@ -14,6 +14,7 @@ from tastegrid.plans.dataset.ratings import (
     ratings_of,
     write_dataset,
 )
+from tastegrid.sources.parquet import DEFAULT_FILES
 from tastegrid.sources.schemas import IDENTIFIED
 from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
@@ -25,10 +26,12 @@ def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_dictionaries({entity: site.read(entity.table) for entity in IDENTIFIED})
 
 
-def ratings_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ratings_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Join reviews to their users and businesses, with the numeric ids that training needs."""
     site, path = Site(spark, data_dir), output or scratch_path(spark, "dataset")
-    return write_dataset(site.reviews, site.users, site.businesses, path)
+    return write_dataset(site.reviews, site.users, site.businesses, path, files)
 
 
 def ratings_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

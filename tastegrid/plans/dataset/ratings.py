@@ -13,7 +13,7 @@ from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.operators.skew_join import FactTable
 from tastegrid.plans.dataset.ids import id_dictionary
 from tastegrid.session import in_parallel, side_by_side
-from tastegrid.sources.parquet import in_files, write_table
+from tastegrid.sources.parquet import DEFAULT_FILES, in_files, write_table
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.site import Site
 
@@ -94,7 +94,7 @@ def write_dataset(
     users: DataFrame,
     businesses: DataFrame,
     output: str,
-    files: int | None = None,
+    files: int = DEFAULT_FILES,
 ) -> DataFrame:
     """Write the numbered dataset in place of an earlier one, log a preview, and scan it."""
     rows = build_dataset(reviews, users, businesses)

@@ -1,25 +1,28 @@
 """Converting JSON lines to a Parquet table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, VariantType
 
-from tastegrid.functions.json_values import is_blank, is_record
+from tastegrid.functions.json_values import is_blank, is_missing, is_record
 from tastegrid.functions.times import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
-from tastegrid.operators.numbering import add_numeric_id
+from tastegrid.operators.numbering import KeyRanges
 from tastegrid.plans.ingest.inference import infer_schema, storable
-from tastegrid.session import side_by_side
+from tastegrid.session import shuffle_partitions, side_by_side
 from tastegrid.sources.lines import lines_of, parse_lines, typed_fields, with_variants
-from tastegrid.sources.parquet import in_files, write_table
+from tastegrid.sources.parquet import DEFAULT_FILES, FILE_PER_TASK, in_files, write_table
 from tastegrid.sources.schemas import Entity
 
 log = logging.getLogger(__name__)
 
 CORRUPT_RECORD = "corrupt_record"
+MISFITS = "misfit_values"
+
+_LINE_ID = "_line_id"
 # Fields whose type no job relies on. They get whichever holds all of their values.
 _INFERRED = {"postal_code", "is_open", "categories", "hours", "fans", "useful", "funny", "cool"}
 
@@ -30,12 +33,14 @@ class Conversion:
 
     Attributes:
         records: its rows, the ``corrupt`` ones included.
+        misfits: the records with a value that is not of its declared type.
         unparsed: per date or timestamp column, the values that did not fit the layout.
     """
 
     table: DataFrame
     records: int
     corrupt: int
+    misfits: int
     unparsed: dict[str, int]
 
 
@@ -61,23 +66,39 @@ def with_timestamp(
     return _parse_in_place(frame, column, parse_timestamp, layout, flag)
 
 
-def _numbered(lines: DataFrame, numeric_id: str | None) -> DataFrame:
-    """The lines with any numeric id. Only their ``line_id`` is sorted for it, not their text."""
-    if numeric_id is None:
-        return lines
-    return lines.join(add_numeric_id(lines.select("line_id"), ["line_id"], numeric_id), "line_id")
-
+def _misfits(record: Column, declared: Mapping[StructField, str]) -> Column:
+    """The JSON text of the values that are not of their declared type; null if all are.
 
-def _tabulate(lines: DataFrame, schema: StructType, reserved: Sequence[str]) -> DataFrame:
-    """One row per line: its fields, its text if it is corrupt, and any numeric id."""
-    ids = lines.drop("line_id", "line").columns
-    stored = storable(schema, reserved=[CORRUPT_RECORD, *ids, *reserved])
+    Args:
+        declared: the fields that can have misfits, with their names in ``record``.
+    """
+    texts = []
+    for field, name in declared.items():
+        (typed,) = typed_fields(record, [StructField(name, field.dataType)])
+        value = record[name]
+        if not isinstance(field.dataType, NumericType):
+            value = F.from_json("line", StructType().add(field.name, VariantType()))[field.name]
+        texts.append(F.when(typed.isNull() & ~is_missing(value), F.to_json(value)))
+    by_name = F.map_from_arrays(F.lit([field.name for field in declared]), F.array(*texts))
+    any_misfit = record.isNotNull() & F.coalesce(*texts).isNotNull()
+    return F.when(any_misfit, F.map_filter(by_name, lambda _, text: text.isNotNull()))
+
+
+def _tabulate(
+    lines: DataFrame, schema: StructType, declared: Collection[str], reserved: Sequence[str]
+) -> DataFrame:
+    """One row per line: its fields, its text if it is corrupt, any misfits, and its line id."""
+    strict = [f for f in schema if f.name in declared and not isinstance(f.dataType, StringType)]
+    stored = storable(schema, reserved=[CORRUPT_RECORD, MISFITS, _LINE_ID, *reserved])
     record = F.col("record")
-    corrupt = F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD)
+    notes = [F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD)]
+    if strict:
+        names = dict(zip(schema.names, stored.names))
+        notes.append(_misfits(record, {f: names[f.name] for f in strict}).alias(MISFITS))
     return (
         parse_lines(lines, with_variants(schema))
         .withColumn("record", record.cast(with_variants(stored)))
-        .select(*typed_fields(record, stored), corrupt, *ids)
+        .select(*typed_fields(record, stored), *notes, F.col("line_id").alias(_LINE_ID))
     )
 
 
@@ -90,7 +111,7 @@ def convert(
     dates: Mapping[str, str] | None = None,
     timestamps: Mapping[str, str] | None = None,
     drop_corrupt: bool = False,
-    files: int | None = None,
+    files: int = DEFAULT_FILES,
 ) -> Conversion:
     """Write every field of the lines' records as a table, in place of an earlier one.
 
@@ -99,7 +120,8 @@ def convert(
 
     Args:
         declared: types that override inference, so that one stray ``"n/a"`` does not turn a
-            numeric column into text.
+            numeric column into text. Such a value is null in its column, and its JSON text is
+            kept under the field's name in the map ``misfit_values``.
         id_column: add ``<id_column>_numeric``, which numbers the rows from 1 in line order.
         dates: columns to parse as dates, each with its layout.
         timestamps: likewise as timestamps.
@@ -108,34 +130,45 @@ def convert(
     lines = lines.select("line_id", "line").where(~is_blank(F.col("line")))
     if drop_corrupt:
         lines = lines.where(is_record(F.col("line")))
-    numeric_id = None if id_column is None else f"{id_column}_numeric"
-    numbered, schema = side_by_side(
-        lines.sparkSession,
-        lambda: _numbered(lines, numeric_id),
+    spark, numeric_id = lines.sparkSession, id_column and f"{id_column}_numeric"
+    tasks = shuffle_partitions(spark) if files == FILE_PER_TASK else files
+    ranges, schema = side_by_side(
+        spark,
+        lambda: numeric_id and KeyRanges(lines.select("line_id"), tasks),
         lambda: infer_schema(lines, declared),
     )
     dates, timestamps = dates or {}, timestamps or {}
     flags = {column: f"_unparsed_{n}" for n, column in enumerate([*dates, *timestamps])}
-    tallies = ["_corrupt", *flags.values()]
-    rows = _tabulate(numbered, schema, reserved=tallies)
+    tallies = ["_corrupt", "_misfit", *flags.values()]
+    reserved = [*tallies, numeric_id] if numeric_id else tallies
+    rows = _tabulate(lines, schema, declared.names if declared else (), reserved)
     for parse, layouts in (with_date, dates), (with_timestamp, timestamps):
         for column, layout in layouts.items():
             rows = parse(rows, column, layout, flags[column])
-    rows = rows.withColumn("_corrupt", F.col(CORRUPT_RECORD).isNotNull())
-    table, counts = write_table(in_files(rows, files, by=numeric_id), output, tallies)
-
+    if numeric_id:
+        rows = ranges.number(rows, _LINE_ID, numeric_id).drop(_LINE_ID)
+    else:
+        rows = in_files(rows.drop(_LINE_ID), files)
+    misfit = F.isnotnull(MISFITS) if MISFITS in rows.columns else F.lit(False)
+    rows = rows.withColumns({"_corrupt": F.isnotnull(CORRUPT_RECORD), "_misfit": misfit})
+    table, counts = write_table(rows, output, tallies)
+
+    totals = counts["rows"], counts["_corrupt"], counts["_misfit"]
+    log.info("wrote %d records, %d corrupt and %d with misfit values, to %s", *totals, output)
     unparsed = {column: counts[flag] for column, flag in flags.items()}
-    log.info("wrote %d records, %d corrupt, to %s", counts["rows"], counts["_corrupt"], output)
     for column, failures in unparsed.items():
         log.info("%d values of %s did not fit the layout and are null", failures, column)
-    return Conversion(table, counts["rows"], counts["_corrupt"], unparsed)
+    return Conversion(table, *totals, unparsed)
 
 
-def convert_entity(export: DataFrame, entity: Entity, output: str) -> Conversion:
+def convert_entity(
+    export: DataFrame, entity: Entity, output: str, files: int = DEFAULT_FILES
+) -> Conversion:
     """Convert one file of an export, with the types that later jobs rely on and any numeric id."""
     return convert(
         lines_of(export, entity),
         output,
         declared=StructType([f for f in entity.schema if f.name not in _INFERRED]),
         id_column=entity.key if entity.identified else None,
+        files=files,
     )

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastegrid.limits import Limit
 from tastegrid.operators.field_census import common_type, field_census
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.sources.scratch import materialize
 
-MAX_FIELDS = 10_000
-
 _SCALARS = {"long": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
@@ -25,9 +24,10 @@ def infer_schema(lines: DataFrame, declared: T.StructType | None = None) -> T.St
     Raises:
         ValueError: if there are too many fields for a table, as when ids are used as names.
     """
-    census = field_census(lines).select("path", common_type(F.col("kinds"))).take(MAX_FIELDS + 1)
-    if len(census) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS:,} different fields")
+    most = Limit.SCHEMA_FIELDS.of(lines.sparkSession)
+    census = field_census(lines).select("path", common_type(F.col("kinds"))).take(most + 1)
+    if len(census) > most:
+        raise ValueError(f"over {most:,} different fields; see {Limit.SCHEMA_FIELDS.setting}")
     kinds_under = defaultdict(dict)
     for (*parent, name), kind in census:
         kinds_under[tuple(parent)][name] = kind

@@ -1,6 +1,7 @@
 """Ingestion, run on a data folder.
 
 Tables are written to ``output``, or else to scratch space, and the result is read from there.
+A table has as many ``files`` as are asked for; 0 means one per task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,51 +19,66 @@ from tastegrid.plans.ingest.inference import describe_fields
 from tastegrid.plans.ingest.validation import load_checked_reviews
 from tastegrid.sources import schemas
 from tastegrid.sources.lines import lines_of
+from tastegrid.sources.parquet import DEFAULT_FILES
 from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
 
 
-def _converted(site: Site, entity: schemas.Entity, output: str | None, *shown: str) -> DataFrame:
+def _converted(
+    site: Site, entity: schemas.Entity, output: str | None, files: int, *shown: str
+) -> DataFrame:
     path = output or scratch_path(site.spark, entity.table)
-    table = convert_entity(site.export, entity, path).table
+    table = convert_entity(site.export, entity, path, files).table
     ids = [f"{entity.key}_numeric"] if entity.identified else []
     return table.select(*ids, entity.key, *shown, CORRUPT_RECORD)
 
 
-def ingest_businesses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_businesses(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered businesses, nested fields included, to a numbered table."""
     place = "address", "city", "state", "latitude", "longitude"
     shown = "name", *place, "stars", "review_count", "attributes.wifi"
-    return _converted(Site(spark, data_dir), schemas.BUSINESS, output, *shown)
+    return _converted(Site(spark, data_dir), schemas.BUSINESS, output, files, *shown)
 
 
-def ingest_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered users to a numbered table."""
     shown = "name", "review_count", "member_since", "friends", "average_stars"
-    return _converted(Site(spark, data_dir), schemas.USER, output, *shown)
+    return _converted(Site(spark, data_dir), schemas.USER, output, files, *shown)
 
 
-def ingest_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered reviews to a numbered table."""
     shown = "user_id", "business_id", "stars", "text", "date"
-    return _converted(Site(spark, data_dir), schemas.REVIEW, output, *shown)
+    return _converted(Site(spark, data_dir), schemas.REVIEW, output, files, *shown)
 
 
-def ingest_checkins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_checkins(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered check-ins to a table, each list of times staying one text."""
-    return _converted(Site(spark, data_dir), schemas.CHECKIN, output, "date")
+    return _converted(Site(spark, data_dir), schemas.CHECKIN, output, files, "date")
 
 
-def ingest_tips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_tips(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered tips, which have no id, to a table."""
     shown = "business_id", "text", "date", "compliment_count"
-    return _converted(Site(spark, data_dir), schemas.TIP, output, *shown)
+    return _converted(Site(spark, data_dir), schemas.TIP, output, files, *shown)
 
 
-def ingest_photos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_photos(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int = DEFAULT_FILES
+) -> DataFrame:
     """Convert the delivered photo records to a numbered table."""
     shown = "business_id", "caption", "label"
-    return _converted(Site(spark, data_dir), schemas.PHOTO, output, *shown)
+    return _converted(Site(spark, data_dir), schemas.PHOTO, output, files, *shown)
 
 
 def ingest_reviews_checked(

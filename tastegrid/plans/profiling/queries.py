@@ -1,9 +1,14 @@
-"""Profiles of a data folder."""
+"""Profiles of a data folder, which may also be one of converted or merged tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.plans.dataset.ratings import dataset_of, ratings_of
-from tastegrid.plans.profiling import businesses, places, ratings, users
+from tastegrid.plans.ingest.conversion import convert_entity
+from tastegrid.plans.profiling import businesses, places, ratings, report, users
+from tastegrid.session import in_parallel
+from tastegrid.sources.parquet import DEFAULT_FILES
+from tastegrid.sources.schemas import BUSINESS, REVIEW, USER
+from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
 
 
@@ -73,3 +78,21 @@ def state_reviewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users reviewed in each state, per year and in all."""
     site = Site(spark, data_dir)
     return users.reach_per_state(site.reviews, site.businesses)
+
+
+def export_to_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    user_id: str | None = None,
+    files: int = DEFAULT_FILES,
+) -> DataFrame:
+    """Convert the delivery, write the profiles of the converted tables, and describe each user."""
+    export, folder = Site(spark, data_dir).export, output or scratch_path(spark, "profiles")
+    tables = in_parallel(
+        spark,
+        lambda entity: convert_entity(export, entity, f"{folder}/{entity.table}", files).table,
+        [REVIEW, USER, BUSINESS],
+    )
+    report.write_profiles(*tables, folder, files)
+    return users.user_profiles(*tables, user_id)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of
 from tastegrid.operators.numbering import add_numeric_id
-from tastegrid.operators.skew_join import skew_join
+from tastegrid.operators.skew_join import FactTable, skew_join
 
 # Sketches of 2 ** 14 registers take 16 kB at most and err by about 0.8%.
 _SKETCH_BITS = 14
@@ -29,16 +29,24 @@ def busiest_users(reviews: DataFrame, count: int, among: DataFrame | None = None
     )
 
 
+def _numbered(users: DataFrame) -> DataFrame:
+    """The users with their stored numeric ids, or else numbered by ascending id."""
+    if "user_id_numeric" in users.columns:
+        return users
+    return add_numeric_id(users.select("user_id", "name"), ["user_id"], "user_id_numeric")
+
+
 def look_up_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
     """Id, numeric id and name of the users whose ``user_id`` occurs in ``wanted``."""
-    numbered = add_numeric_id(users.select("user_id", "name"), ["user_id"], "user_id_numeric")
-    found = numbered.join(wanted.select("user_id").distinct(), "user_id")
+    found = _numbered(users).join(wanted.select("user_id").distinct(), "user_id")
     return found.select("user_id", "user_id_numeric", "name")
 
 
 def look_up_user(users: DataFrame, user_id: str) -> DataFrame:
     """Id, numeric id and name of one user. Counting the ids up to theirs saves sorting them."""
     theirs = F.col("user_id") == user_id
+    if "user_id_numeric" in users.columns:
+        return users.where(theirs).select("user_id", "user_id_numeric", "name")
     found = users.where(F.col("user_id") <= user_id).agg(
         F.max(F.when(theirs, F.col("user_id"))).alias("user_id"),
         F.count("*").cast("int").alias("user_id_numeric"),
@@ -62,6 +70,32 @@ def visits_per_state(
     )
 
 
+def user_profiles(
+    reviews: DataFrame, users: DataFrame, businesses: DataFrame, user_id: str | None = None
+) -> DataFrame:
+    """Each user row's number, name and ``n_reviews``, with its ``n_businesses`` per state.
+
+    Converted tables may repeat an id. A repeated user appears under each number and a repeated
+    business counts each time. A user who reviewed no listed business has one row, without a state.
+    """
+    chosen = F.col("user_id").isNotNull() if user_id is None else F.col("user_id") == user_id
+    written = reviews.where(chosen)
+    totals = written.groupBy("user_id").agg(F.count("*").alias("n_reviews"))
+    listings = businesses.groupBy("business_id", "state").agg(F.count("*").alias("copies"))
+    visits = written.select("user_id", "business_id").distinct()
+    visits = skew_join(visits, listings, "business_id", sample_from=written)
+    states = visits.groupBy("user_id", "state").agg(F.sum("copies").alias("n_businesses"))
+    named = FactTable(_numbered(users).where(chosen))
+    return named.join(totals.join(states, "user_id", "left"), "user_id", "left").rows.select(
+        "user_id_numeric",
+        "user_id",
+        "name",
+        F.zeroifnull("n_reviews").alias("n_reviews"),
+        "state",
+        F.zeroifnull("n_businesses").alias("n_businesses"),
+    )
+
+
 def reach_per_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews and an estimate of their different authors, per state and year, and per state.
 

@@ -1,23 +1,16 @@
 """Lists computed ahead of any request, for every user that the model knows."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sampling import SEED, uniform
 from tastegrid.model.factors import FactorModel
+from tastegrid.operators.block_scoring import Scoring
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.profiling.users import busiest_users, visits_per_state
 from tastegrid.plans.serving.catalogue import has_state, ranked, scorable, scorable_by_state
 from tastegrid.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-_FIRST_PANEL = 2_000
-_PANEL_GROWTH = 4
-
 
 def best_for_users(
     users: DataFrame, candidates: DataFrame, count: int, seen: DataFrame | None = None
@@ -32,38 +25,18 @@ def best_for_users(
     return hits.select("user_id", *ranked(), *details)
 
 
-def shortlist(
-    users: DataFrame, candidates: DataFrame, count: int, recall: float, seed: int = SEED
-) -> DataFrame:
-    """The few candidates that fill about ``recall`` of all places on the users' exact lists.
-
-    They are those on the exact lists of a random panel of users. A place whose business is on
-    no other list of the panel would have been missed without that user, so the share of such
-    places estimates what is missed for everyone else. The panel grows until that is small enough.
-    """
-    search, population = VectorSearch(candidates, "business_id"), users.count()
-    panel_size = _FIRST_PANEL
-    while panel_size < population:
-        panel = users.where(uniform(F.col("user_id"), seed, "panel") < panel_size / population)
-        listed = search.top(panel, "user_id", count).groupBy("business_id").count()
-        listed = materialize(listed, "shortlist")
-        places, lone = listed.agg(F.sum("count"), F.count_if(F.col("count") == 1)).first()
-        if places and lone <= (1 - recall) * places:
-            log.info("a panel of %d users gives a recall of %.3f", panel_size, 1 - lone / places)
-            return candidates.join(listed, "business_id", "semi")
-        panel_size *= _PANEL_GROWTH
-    return candidates
-
-
 def nearly_best_for_users(
-    model: FactorModel, businesses: DataFrame, count: int, recall: float
+    model: FactorModel, businesses: DataFrame, count: int, slack: float
 ) -> DataFrame:
-    """Each user's best businesses from a shortlist, with true scores.
+    """Each user's best businesses with true scores, by a search that stops early.
 
-    A shortlist can usually be broadcast even where the catalogue cannot.
+    The exact search goes on while a business could enter a list if it suited the user perfectly.
+    Hardly any does, so this one gives up on the last ``slack`` of that lead; 0 is exact.
     """
-    candidates = shortlist(model.user_vectors, scorable(model, businesses), count, recall)
-    return best_for_users(model.user_vectors, candidates, count)
+    if not 0 <= slack < 1:
+        raise ValueError(f"the slack must be at least 0 and below 1, not {slack}")
+    search = VectorSearch(scorable(model, businesses), "business_id", Scoring(slack=slack))
+    return search.top(model.user_vectors, "user_id", count).select("user_id", *ranked())
 
 
 def best_in_home_state(

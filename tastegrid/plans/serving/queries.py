@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.model.factors import FactorModel
 from tastegrid.plans.dataset.ratings import dataset_of, ratings_of
-from tastegrid.plans.serving import lists, nearby, related, requests
+from tastegrid.plans.serving import friends, lists, nearby, reasons, related, requests
 from tastegrid.plans.serving.catalogue import scorable
 from tastegrid.sources.parquet import write_table
 from tastegrid.sources.scratch import scratch_path
@@ -69,12 +69,24 @@ def recommend_unseen(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     return lists.best_for_users(model.user_vectors, candidates, count, seen=site.reviews)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Recommend new businesses, each with the most similar one that its user already liked."""
+    site, model = _open(spark, data_dir)
+    return reasons.explained_lists(model, site.businesses, site.reviews, count)
+
+
+def recommend_from_friends(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Recommend to every user the new businesses that most of their friends liked."""
+    site = Site(spark, data_dir)
+    return friends.liked_by_friends(site.users, site.businesses, site.reviews, count)
+
+
 def recommend_approx(
-    spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.97
+    spark: SparkSession, data_dir: str, count: int = 10, slack: float = 0.2
 ) -> DataFrame:
-    """Find nearly the best businesses for every user, from a shortlist of measured recall."""
+    """Find nearly the best businesses for every user, by a search that stops early."""
     site, model = _open(spark, data_dir)
-    return lists.nearly_best_for_users(model, site.businesses, count, recall)
+    return lists.nearly_best_for_users(model, site.businesses, count, slack)
 
 
 def recommend_home_state(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.model.factors import FactorModel
@@ -25,8 +25,8 @@ from tastegrid.plans.serving.catalogue import (
     requested_pool,
     scorable,
 )
-from tastegrid.session import side_by_side
-from tastegrid.sources.schemas import BUSINESS_DETAILS
+from tastegrid.session import side_by_side, small_frame
+from tastegrid.sources.schemas import BUSINESS_DETAILS, TABLES
 from tastegrid.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ class Recommender:
             state are dropped afterwards. Ranks then have gaps, and a request may get fewer
             businesses than it asked for, or none.
         details: the columns of ``businesses`` that an answer shows.
+        user_details: the columns of the model's users that it shows.
     """
 
     def __init__(
@@ -55,8 +56,10 @@ class Recommender:
         *,
         filter_first: bool,
         details: Sequence[str] = BUSINESS_DETAILS,
+        user_details: Sequence[str] = (),
     ) -> None:
-        self._users, self._filter_first, self._details = model.user_vectors, filter_first, details
+        self._users = model.users.select("user_id", "features", *user_details)
+        self._filter_first, self._details = filter_first, [*details, *user_details]
         if filter_first:
             candidates = scorable(model, in_pools(businesses), "pool", *details)
         else:
@@ -101,10 +104,10 @@ def _askable(requests: DataFrame) -> DataFrame:
     return sound.select("request_id", "user_id", "count", requested_pool().alias("wanted"))
 
 
-def _log_sizes(model: FactorModel, businesses: DataFrame, authors: DataFrame) -> None:
+def _log_sizes(model: FactorModel, businesses: DataFrame, dataset: DataFrame) -> None:
     sizes = [
         businesses.select(F.lit("businesses"), F.count("*")),
-        authors.select(F.lit("dataset rows"), F.zeroifnull(F.sum("count"))),
+        dataset.select(F.lit("dataset rows"), F.count("*")),
         model.users.select(F.lit("user vectors"), F.count("*")),
         model.businesses.select(F.lit("business vectors"), F.count("*")),
     ]
@@ -121,18 +124,27 @@ def serve(
     exclude_seen: bool = False,
 ) -> DataFrame:
     """Answer the requests of the users in the dataset, after logging the sizes of the inputs."""
-    authors = materialize(dataset.groupBy("user_id").count(), "authors")
-    known = FactorModel(model.users.join(authors, "user_id", "semi"), model.businesses)
-    recommender, _ = side_by_side(
+    askers = requests.select("user_id").distinct()
+    # An author's rows are combined before any shuffle, so a busy one needs no salt.
+    authors = dataset.select("user_id").distinct().join(askers, "user_id", "semi")
+    authors, recommender, _ = side_by_side(
         requests.sparkSession,
-        lambda: Recommender(known, businesses, filter_first=filter_first),
-        lambda: _log_sizes(model, businesses, authors),
+        lambda: materialize(authors, "authors"),
+        lambda: Recommender(model, businesses, filter_first=filter_first),
+        lambda: _log_sizes(model, businesses, dataset),
     )
+    requests = skew_join(requests, authors, "user_id", "semi")
     if exclude_seen:
         return recommender.answer_unseen(requests, dataset)
     return recommender.answer(requests)
 
 
+def one_request(spark: SparkSession, user_id: str, count: int, state: str | None) -> DataFrame:
+    """A table of a single request."""
+    request = {"request_id": 1, "user_id": user_id, "count": count, "state": state}
+    return small_frame(spark, [request], TABLES["rec_requests"])
+
+
 def as_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Per request, answered or not, ``n_results`` and the JSON array of details, best first."""
     details = F.to_json(F.struct(*BUSINESS_DETAILS), {"ignoreNullFields": "false"}).alias("details")

@@ -20,7 +20,7 @@ from tastegrid.plans.serving.catalogue import current_listings, scorable
 from tastegrid.plans.serving.lists import best_for_users
 from tastegrid.plans.training.experiments import standing_split
 from tastegrid.session import in_parallel
-from tastegrid.sources.parquet import write_table
+from tastegrid.sources.parquet import DEFAULT_FILES, write_table
 from tastegrid.sources.schemas import BUSINESS, ENTITIES, REVIEW, USER, Entity
 from tastegrid.sources.versions import StoredTable, Versions
 
@@ -28,20 +28,25 @@ log = logging.getLogger(__name__)
 
 
 class FullRun:
-    """One run over one export, with its stages under ``folder``."""
+    """One run over one export, with its stages under ``folder`` and ``files`` to a table."""
 
-    def __init__(self, export: DataFrame, folder: str, settings: Settings = Settings()) -> None:
+    def __init__(
+        self,
+        export: DataFrame,
+        folder: str,
+        settings: Settings = Settings(),
+        files: int = DEFAULT_FILES,
+    ) -> None:
         self._spark = export.sparkSession
-        self._export, self._folder, self._settings = export, folder, settings
+        self._export, self._folder, self._settings, self._files = export, folder, settings, files
 
     def recommendations(self, count: int = 5) -> DataFrame:
         """Run the stages that are left; return each trained user's list with the test error."""
         entities = list(ENTITIES.values())
         tables = dict(zip(entities, in_parallel(self._spark, self._table, entities)))
         reviews = with_stars(tables[REVIEW]).where(F.col("review_id").isNotNull())
-        ratings = self._stage(
-            "ratings", lambda out: write_dataset(reviews, tables[USER], tables[BUSINESS], out)
-        )
+        sources = reviews, tables[USER], tables[BUSINESS]
+        ratings = self._stage("ratings", lambda out: write_dataset(*sources, out, self._files))
         training, test = standing_split(ratings)
         model = self._model(training)
 
@@ -57,13 +62,13 @@ class FullRun:
 
     def _table(self, entity: Entity) -> DataFrame:
         def convert(output: str) -> DataFrame:
-            return convert_entity(self._export, entity, output).table
+            return convert_entity(self._export, entity, output, self._files).table
 
         return self._stage(entity.table, convert)
 
     def _model(self, training: DataFrame) -> FactorModel:
         path = f"{self._folder}/model"
-        if Versions(self._spark, path).published():
+        if Versions(self._spark, path).exist():
             log.info("model: already done")
             return FactorModel.load(self._spark, path)
         return train(training, self._settings).save(path)

@@ -1,18 +1,23 @@
 """Training on a data folder.
 
 Models are saved in ``model_dir``, or else in scratch space, and are used as loaded from there.
+A ``solver`` is one of those in ``model.als``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.times import day_of
-from tastegrid.model.als import train
+from tastegrid.model.als import MLLIB, Settings, train
 from tastegrid.model.factors import FactorModel, stack_sides
+from tastegrid.model.tuning import PARALLEL_FITS, settings_grid
 from tastegrid.plans.dataset.ratings import numbered_ratings_of
 from tastegrid.plans.serving.requests import Recommender
-from tastegrid.plans.training import baselines, experiments, updates, visits
+from tastegrid.plans.training import baselines, cold_start, experiments, updates, visits
 from tastegrid.plans.training.end_to_end import FullRun
+from tastegrid.sources.parquet import DEFAULT_FILES
 from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
 
@@ -21,64 +26,82 @@ def _open(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Si
     return Site(spark, data_dir), model_dir or scratch_path(spark, "model")
 
 
-def als_fit_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def als_fit_factors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, solver: str = MLLIB
+) -> DataFrame:
     """Factorise all ratings, save the model, and list the vectors of its reloaded copy."""
     site, path = _open(spark, data_dir, model_dir)
-    model = train(numbered_ratings_of(site)).save(path)
+    model = train(numbered_ratings_of(site), Settings(solver=solver)).save(path)
     return stack_sides(
         model.users.drop("user_id_numeric"), model.businesses.drop("business_id_numeric")
     )
 
 
 def als_train_and_serve(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, solver: str = MLLIB
 ) -> DataFrame:
     """Train on all ratings, and answer every request from that model, within its state."""
     site, path = _open(spark, data_dir, model_dir)
-    model = train(numbered_ratings_of(site)).save(path)
+    model = train(numbered_ratings_of(site), Settings(solver=solver)).save(path)
     recommender = Recommender(model, site.businesses, filter_first=True, details=["state"])
     answers = recommender.answer(site.requests)
     return answers.select("request_id", "rec_rank", "business_id", "state", "score")
 
 
 def als_holdout_predictions(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, solver: str = MLLIB
 ) -> DataFrame:
     """Train on nine tenths of the ratings, and predict the held-out tenth."""
     site, path = _open(spark, data_dir, model_dir)
-    return experiments.predict_held_out(numbered_ratings_of(site, "review_id"), path)
+    ratings = numbered_ratings_of(site, "review_id")
+    return experiments.predict_held_out(ratings, path, Settings(solver=solver))
 
 
 def train_tuned_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, folds: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    folds: int = 2,
+    solver: str = MLLIB,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """Choose among twelve settings by cross-validation, then save and test the best model."""
     site, path = _open(spark, data_dir, model_dir)
-    return experiments.tune(numbered_ratings_of(site, "review_id"), path, folds=folds)
+    ratings, grid = numbered_ratings_of(site, "review_id"), settings_grid(solver=solver)
+    return experiments.tune(ratings, path, grid, folds, parallel_fits=parallel_fits)
 
 
-def als_time_backtest(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
+def als_time_backtest(
+    spark: SparkSession, data_dir: str, years: int = 3, solver: str = MLLIB
+) -> DataFrame:
     """Test the model as it is used: trained on the past, and measured on the following year."""
     year = F.year(day_of(F.col("date"))).alias("year")
-    return experiments.backtest(numbered_ratings_of(Site(spark, data_dir), year), years)
+    ratings = numbered_ratings_of(Site(spark, data_dir), year)
+    return experiments.backtest(ratings, years, Settings(solver=solver))
 
 
 def retrain_and_promote(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, solver: str = MLLIB
 ) -> DataFrame:
     """Train a fresh model, and publish it if it beats the served one on held-out ratings."""
     site, path = _open(spark, data_dir, model_dir)
     ratings = numbered_ratings_of(site, "review_id")
-    return experiments.challenge(ratings, path, f"{path}/challengers", FactorModel.stored(site))
+    stored, settings = FactorModel.stored(site), Settings(solver=solver)
+    return experiments.challenge(ratings, path, f"{path}/challengers", stored, settings)
 
 
 def als_implicit_recommend(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    count: int = 10,
+    solver: str = MLLIB,
 ) -> DataFrame:
     """Learn from reviews and tips where users go, and recommend new businesses to each."""
     site, path = _open(spark, data_dir, model_dir)
     pairs = visits.count_visits(site.reviews, site.tips, site.users, site.businesses)
-    return visits.recommend_from_visits(pairs, path, count)
+    settings = replace(visits.VISIT_SETTINGS, solver=solver)
+    return visits.recommend_from_visits(pairs, path, count, settings)
 
 
 def als_warm_refresh(
@@ -100,6 +123,15 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.by_component(vectors).select("user_id", "component", "n_ratings", "weight")
 
 
+def cold_business_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Give the businesses that the stored model lacks a vector from their listing, and test it."""
+    site, path = _open(spark, data_dir, model_dir)
+    model = FactorModel.stored(site)
+    return cold_start.add_cold_businesses(model, site.businesses, site.reviews, path)
+
+
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how generous each user is from how good each business is."""
     site = Site(spark, data_dir)
@@ -107,8 +139,12 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_to_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    solver: str = MLLIB,
+    files: int = DEFAULT_FILES,
 ) -> DataFrame:
     """Go from the raw delivery to tables, ratings, a tested model and a list per user."""
-    run = FullRun(Site(spark, data_dir).export, output or scratch_path(spark, "run"))
-    return run.recommendations()
+    export, folder = Site(spark, data_dir).export, output or scratch_path(spark, "run")
+    return FullRun(export, folder, Settings(solver=solver), files).recommendations()

@@ -5,8 +5,12 @@ A copy is kept in ``output``, where a later call finds it, or else in scratch sp
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.model.als import MLLIB, Settings
+from tastegrid.plans.serving.requests import one_request
+from tastegrid.plans.upkeep.cycle import answer_from, retrain
 from tastegrid.plans.upkeep.merging import merge_listings, merge_reviews
 from tastegrid.plans.upkeep.refresh import extend_ids, refresh_ratings
+from tastegrid.plans.upkeep.store import Store
 from tastegrid.sources.schemas import BUSINESS, USER
 from tastegrid.sources.scratch import scratch_path
 from tastegrid.sources.site import Site
@@ -41,10 +45,31 @@ def upsert_reviews(spark: SparkSession, data_dir: str, output: str | None = None
 def ratings_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the ratings dataset after the delivery, and list what changed."""
     site, table = _open(spark, data_dir, output)
-    return refresh_ratings(table, site.reviews, site.users, site.businesses, site.export)
+    dictionary = StoredTable(spark, f"{table.versions.root}/ids")
+    ids = extend_ids(dictionary, site.users, site.businesses, site.export)
+    changes = refresh_ratings(table, site.reviews, site.users, site.businesses, site.export, ids)
+    return changes.drop("user_id_numeric", "business_id_numeric")
 
 
 def extend_numeric_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the delivery's new users and businesses numeric ids, changing no earlier one."""
     site, table = _open(spark, data_dir, output)
     return extend_ids(table, site.users, site.businesses, site.export)
+
+
+def delivery_to_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    solver: str = MLLIB,
+    user_id: str | None = None,
+    count: int = 5,
+    state: str | None = None,
+) -> DataFrame:
+    """Merge the delivery, retrain on the current ratings, and answer all requests or one user."""
+    site = Site(spark, data_dir)
+    store = Store(site, output or scratch_path(spark, "store"))
+    store.apply(site.export)
+    retrain(store, Settings(solver=solver))
+    requests = site.requests if user_id is None else one_request(spark, user_id, count, state)
+    return answer_from(store, requests, user_id)

@@ -15,9 +15,10 @@ from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.lines import read_keys
 from tastegrid.sources.schemas import BUSINESS, USER, Entity
 from tastegrid.sources.scratch import materialize
+from tastegrid.sources.site import numbers_of
 from tastegrid.sources.versions import StoredTable
 
-_VALUES = ("user_id", "business_id", "stars")
+_VALUES = ("user_id", "business_id", "stars", "user_id_numeric", "business_id_numeric")
 
 
 def _delivered_ids(export: DataFrame) -> DataFrame:
@@ -26,16 +27,12 @@ def _delivered_ids(export: DataFrame) -> DataFrame:
     return keys.groupBy("entity", F.col("key").alias("id")).agg(F.min("line_id").alias("line_id"))
 
 
-def _new_ids(export: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The delivered ids that are not listed yet."""
+def _new_ids(ids: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The numbered ids that are not listed yet."""
     listed = users.select(F.lit(USER.name), USER.key).union(
         businesses.select(F.lit(BUSINESS.name), BUSINESS.key)
     )
-    return _delivered_ids(export).join(listed.toDF("entity", "id"), ["entity", "id"], "anti")
-
-
-def _ids_of(ids: DataFrame, entity: Entity) -> DataFrame:
-    return ids.where(F.col("entity") == entity.name).select(F.col("id").alias(entity.key))
+    return ids.join(listed.toDF("entity", "id"), ["entity", "id"], "anti")
 
 
 def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
@@ -44,7 +41,8 @@ def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame)
     A few others are among them, which does no harm.
     """
     flagged, flags = reviews.select(*RATING_COLUMNS, "date"), []
-    for keys in delivered.select("review_id"), _ids_of(ids, USER), _ids_of(ids, BUSINESS):
+    new_keys = (numbers_of(ids, entity).select(entity.key) for entity in (USER, BUSINESS))
+    for keys in delivered.select("review_id"), *new_keys:
         flags.append(f"delivered_{keys.columns[0]}")
         flagged = flag_possible(flagged, keys, flags[-1])
     touched = flagged.where(F.greatest(*flags)).drop(*flags)
@@ -52,15 +50,11 @@ def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame)
     return latest_reviews(versions).select(*RATING_COLUMNS)
 
 
-def _assess(
-    reviews: FactTable, users: DataFrame, businesses: DataFrame, ids: DataFrame
-) -> DataFrame:
+def _assess(reviews: FactTable, ids: DataFrame) -> DataFrame:
     """Per review, its values ``after`` the delivery; null if its user or business is unknown."""
-    for listed, entity in (users, USER), (businesses, BUSINESS):
-        known = listed.union(_ids_of(ids, entity))
-        flagged = known.withColumn(f"known_{entity.name}", F.lit(True))
-        reviews = reviews.join(flagged, entity.key, "left")
-    belongs = F.col("known_user") & F.col("known_business")
+    for entity in USER, BUSINESS:
+        reviews = reviews.join(numbers_of(ids, entity), entity.key, "left")
+    belongs = F.isnotnull("user_id_numeric") & F.isnotnull("business_id_numeric")
     return reviews.rows.select("review_id", F.when(belongs, F.struct(*_VALUES)).alias("after"))
 
 
@@ -82,12 +76,14 @@ def refresh_ratings(
     users: DataFrame,
     businesses: DataFrame,
     export: DataFrame,
+    ids: DataFrame,
 ) -> DataFrame:
     """Make the stored dataset, which holds each review once, equal a rebuild after a delivery.
 
     Only reviews that the delivery can affect are assessed again. They include old ones whose user
     or business has only now arrived. The three tables are those from before this delivery;
-    once it has been applied, later ones will do as well.
+    once it has been applied, later ones will do as well. The dataset carries the numeric ids from
+    ``ids``, the result of ``extend_ids`` for this delivery, and so can be trained on as it is.
 
     Returns:
         The reviews that were ``added``, ``changed`` or ``removed``, with their new values or, if
@@ -98,17 +94,21 @@ def refresh_ratings(
     def current() -> DataFrame:
         if table.exists():
             return table.read()
-        dataset = join_listed(reviews, users, businesses)
-        return table.replace(dataset.select(*RATING_COLUMNS).distinct())
-
-    stored, delivered, ids = side_by_side(
+        listings = (
+            numbers_of(ids, entity).join(listed, entity.key, "semi")
+            for listed, entity in ((users, USER), (businesses, BUSINESS))
+        )
+        dataset = join_listed(reviews.select(*RATING_COLUMNS), *listings)
+        return table.replace(dataset.select("review_id", *_VALUES).distinct())
+
+    stored, delivered, new_ids = side_by_side(
         export.sparkSession,
         current,
         lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
-        lambda: materialize(_new_ids(export, users, businesses), "ids"),
+        lambda: materialize(_new_ids(ids, users, businesses), "ids"),
     )
-    affected = FactTable(_affected_reviews(reviews, delivered, ids), sample_from=reviews)
-    assessed = materialize(_assess(affected, users, businesses, ids), "assessed")
+    affected = FactTable(_affected_reviews(reviews, delivered, new_ids), sample_from=reviews)
+    assessed = materialize(_assess(affected, ids), "assessed")
     touched, untouched = sift(stored, assessed.select("review_id"))
     changes = materialize(_differences(assessed, touched), "changes")
     standing = changes.where(F.col("outcome") != "removed").drop("outcome")

@@ -20,6 +20,7 @@ class Store:
 
     def __init__(self, site: Site, folder: str) -> None:
         self._site = site
+        self.model_folder = f"{folder}/model"
         self.businesses, self.users, self.reviews, self.ratings, self.ids = (
             StoredTable(site.spark, f"{folder}/{name}")
             for name in ("businesses", "users", "reviews", "ratings", "ids")
@@ -31,17 +32,18 @@ class Store:
         After a stop, apply the same delivery again before the next one.
         """
         site = self._site
-        # The ratings come first, while the listings still tell which ids are new.
+        ids = extend_ids(self.ids, site.users, site.businesses, export)
+        # The ratings come before the listings, while those still tell which ids are new.
         ratings = refresh_ratings(
             self.ratings,
             self.reviews.read_or(site.reviews),
             self.users.read_or(site.users),
             self.businesses.read_or(site.businesses),
             export,
+            ids,
         )
-        ids, businesses, users, reviews = side_by_side(
+        businesses, users, reviews = side_by_side(
             site.spark,
-            lambda: extend_ids(self.ids, site.users, site.businesses, export),
             lambda: merge_listings(self.businesses, site.businesses, export, BUSINESS),
             lambda: merge_listings(self.users, site.users, export, USER),
             lambda: merge_reviews(self.reviews, site.reviews, export),

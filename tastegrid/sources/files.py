@@ -10,11 +10,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path with its scheme, as Spark's readers and writers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The absolute address, with its scheme."""
+        """The absolute path as a URI, in which spaces and the like are escaped."""
         return self._system.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
@@ -27,10 +32,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def add_suffix(self, suffix: str) -> None:
-        """Rename this file or folder, inside its parent."""
-        if not self._system.rename(self._path, self._path.suffix(suffix)):
-            raise OSError(f"could not rename {self.path}")
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder, within its file system."""
+        if not self._system.rename(self._path, self._parse(path)):
+            raise OSError(f"could not rename {self.path} to {path}")
 
     def create(self, text: str = "") -> None:
         """Write a new small file; fails if it exists."""

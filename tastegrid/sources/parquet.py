@@ -9,13 +9,13 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tastegrid.limits import Limit
-from tastegrid.sources.files import Location
-from tastegrid.sources.sizes import input_bytes
+from tastegrid.sources.files import Location, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
 DEFAULT_FILES = 10
+# In place of a number of files: as many as there are tasks. Large tables need this, or a number.
+FILE_PER_TASK = 0
 
 
 def _address(uri: str) -> PurePosixPath:
@@ -23,36 +23,43 @@ def _address(uri: str) -> PurePosixPath:
     return PurePosixPath(f"/{parts.scheme}/{parts.netloc}/{unquote(parts.path)}")
 
 
-def _make_way(frame: DataFrame, path: str) -> None:
-    """Keep an earlier table under another name. Any other content means a mistyped path."""
-    folder = Location(frame.sparkSession, path)
+def _holds_earlier_table(folder: Location, frame: DataFrame) -> bool:
+    """Whether there is a table to replace. Any other content means a mistyped path."""
     names = folder.names()
     if not names:
-        return
+        return False
     for name in names:
         if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{path} holds {name}, which is not part of a Parquet table")
+            raise FileExistsError(f"{folder.path} holds {name}, which is no part of a table")
     target = _address(folder.uri())
     if any(_address(source).is_relative_to(target) for source in frame.inputFiles()):
-        raise FileExistsError(f"{path} is an input of the table that would replace it")
-    suffix = f".replaced-{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
-    folder.add_suffix(suffix)
-    log.info("kept the earlier table as %s%s", folder.uri(), suffix)
+        raise FileExistsError(f"{folder.path} is an input of the table that would replace it")
+    return True
 
 
-def in_files(frame: DataFrame, files: int | None = None, by: str | None = None) -> DataFrame:
-    """Deal the rows evenly to a number of files.
+def _replace(folder: Location, table: DataFrame) -> None:
+    spark, address = table.sparkSession, folder.absolute_path()
+    staging = TemporaryFolder(spark, address.rpartition("/")[0])
+    try:
+        table.write.parquet(f"{staging.path}/table")
+        earlier = f"{address}.replaced-{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+        folder.move_to(earlier)
+        Location(spark, f"{staging.path}/table").move_to(address)
+    finally:
+        staging.remove()
+    log.info("kept the earlier table as %s", earlier)
+
+
+def in_files(frame: DataFrame, files: int = DEFAULT_FILES, by: str | None = None) -> DataFrame:
+    """Deal the rows evenly to a number of files, whatever their size.
 
     Args:
-        files: by default ten. A table too large for ten tasks is instead left to the tasks that
-            compute it, which also saves the shuffle.
+        files: with ``FILE_PER_TASK``, the rows stay with the tasks that compute them, unshuffled.
         by: a numeric id to deal by. Without one, Spark has to sort the rows first, so that a
             retried task deals them the same way.
     """
-    if files is None:
-        if input_bytes(frame) > DEFAULT_FILES * Limit.FILE_BYTES.of(frame.sparkSession):
-            return frame
-        files = DEFAULT_FILES
+    if files == FILE_PER_TASK:
+        return frame
     if by is None:
         return frame.repartition(files)
     return frame.repartitionById(files, F.pmod(by, files).cast("int"))
@@ -63,14 +70,18 @@ def write_table(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Write a table in place of an earlier one; return a scan of it and its row counts.
 
-    The earlier table is not deleted: it stays beside the new one, as ``<path>.replaced-<time>``.
+    An earlier table stays readable until the new one is complete, and is untouched if that fails.
+    It is then not deleted, but kept as ``<path>.replaced-<time>``. The swap is two renames, which
+    an object store does by copying; a ``StoredTable`` needs none.
 
     Args:
         tallies: boolean columns to count instead of writing them. ``rows`` is always counted.
     """
-    _make_way(frame, path)
-    counted = Observation()
+    folder, counted = Location(frame.sparkSession, path), Observation()
     counts = [F.count_if(name).alias(name) for name in tallies]
     table = frame.observe(counted, F.count("*").alias("rows"), *counts).drop(*tallies)
-    table.write.mode("append").parquet(path)
+    if _holds_earlier_table(folder, frame):
+        _replace(folder, table)
+    else:
+        table.write.mode("append").parquet(path)
     return frame.sparkSession.read.schema(table.schema).parquet(path), counted.get

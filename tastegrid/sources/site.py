@@ -3,8 +3,21 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tastegrid.sources.schemas import TABLES
+from tastegrid.sources.files import Location
+from tastegrid.sources.schemas import BUSINESS, TABLES, USER, Entity
+from tastegrid.sources.versions import StoredTable, read_table
+
+_OTHER_NAMES = {USER.table: "users"}
+_IN_DICTIONARY = {entity.table: entity for entity in (USER, BUSINESS)}
+
+
+def numbers_of(ids: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's key and ``<key>_numeric``, from rows of ``entity``, ``id`` and ``id_numeric``."""
+    own = ids.where(F.col("entity") == entity.name).select("id", "id_numeric")
+    return own.toDF(entity.key, f"{entity.key}_numeric")
 
 
 def _table(name: str) -> cached_property:
@@ -12,7 +25,11 @@ def _table(name: str) -> cached_property:
 
 
 class Site:
-    """Scans of ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    """Scans of the tables in a folder.
+
+    A supplied table is ``<table>.parquet``, a file or a folder of files. Where there is none, the
+    table that a conversion or a merge has written as ``<table>`` is read, with its numeric ids.
+    """
 
     businesses = _table("businesses")
     users = _table("reviewers")
@@ -35,5 +52,24 @@ class Site:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A scan of a table, with its declared schema."""
+        """A scan of a table, with its declared columns."""
+        if not Location(self.spark, self.path(table)).exists():
+            for name in table, _OTHER_NAMES.get(table, table):
+                if Location(self.spark, f"{self.folder}/{name}").exists():
+                    return self._as_declared(read_table(self.spark, f"{self.folder}/{name}"), table)
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    def _as_declared(self, rows: DataFrame, table: str) -> DataFrame:
+        columns = []
+        for field in TABLES[table]:
+            if field.name not in rows.columns:
+                columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            elif all(isinstance(f.dataType, AtomicType) for f in (field, rows.schema[field.name])):
+                columns.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            else:
+                columns.append(field.name)
+        rows = rows.select(*columns, *(c for c in rows.columns if c.endswith("_id_numeric")))
+        ids, entity = StoredTable(self.spark, f"{self.folder}/ids"), _IN_DICTIONARY.get(table)
+        if entity and ids.exists():
+            return rows.join(numbers_of(ids.read(), entity), entity.key)
+        return rows

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.files import Location
 
+_DIGITS = 10
+# Markers are filed under these many leading digits of their numbers, a hundred to a folder. A
+# stream that has written millions of versions then still finds its latest in three short listings.
+_SHELVES = (6, 8)
+
 
 class Versions:
     """The numbered versions under one folder."""
@@ -22,30 +27,56 @@ class Versions:
         self.spark = spark
         self.root = root
 
-    def published(self, before: int | None = None) -> dict[int, str]:
-        """The folder of every finished version, by ascending number."""
-        names = Location(self.spark, f"{self.root}/_published").names()
-        folders = {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
-        return {n: folder for n, folder in folders.items() if before is None or n < before}
+    def exist(self) -> bool:
+        """Whether any version is finished."""
+        return any(self._newest_first())
+
+    def published(self, before: int | None = None, after: int = -1) -> dict[int, str]:
+        """The folders of the finished versions between two numbers, by ascending number."""
+        return dict(sorted(self._newest_first(before, after)))
+
+    def folder_of(self, number: int) -> str | None:
+        """The folder of a version, if it is finished."""
+        return self.published(number + 1, number - 1).get(number)
+
+    def newest(self, before: int | None = None) -> tuple[int, str | None]:
+        """The number and folder of the newest finished version; -1 and None if there is none."""
+        return next(self._newest_first(before), (-1, None))
 
     def latest(self, before: int | None = None) -> tuple[int, str]:
-        """The number and folder of the newest finished version."""
-        folders = self.published(before)
-        if not folders:
+        """The ``newest`` version, which must exist."""
+        number, folder = self.newest(before)
+        if folder is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return max(folders.items())
+        return number, folder
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Give the block a new folder to fill, and publish it if the block succeeds."""
-        taken = self.published()
         if number is None:
-            number = max(taken, default=-1) + 1
-        elif number in taken:
+            number = self.newest()[0] + 1
+        elif self.folder_of(number):
             raise FileExistsError(f"version {number} of {self.root} is already published")
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        name = f"{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
-        Location(self.spark, f"{self.root}/_published/{name}").create()
+        shelf = "/".join(name[:digits] for digits in _SHELVES)
+        Location(self.spark, f"{self.root}/_published/{shelf}/{name}").create()
+
+    def _newest_first(
+        self, before: int | None = None, after: int = -1, shelf: str = "_published"
+    ) -> Iterator[tuple[int, str]]:
+        def span(name: str) -> tuple[int, int, str]:
+            digits = name.partition("-")[0]
+            return int(digits.ljust(_DIGITS, "9")), int(digits.ljust(_DIGITS, "0")), name
+
+        names = Location(self.spark, f"{self.root}/{shelf}").names()
+        for last, first, name in sorted(map(span, names), reverse=True):
+            if last <= after or (before is not None and first >= before):
+                continue
+            if first == last:
+                yield first, f"{self.root}/{name}"
+            else:
+                yield from self._newest_first(before, after, f"{shelf}/{name}")
 
 
 class StoredTable:
@@ -60,7 +91,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return bool(self.versions.published())
+        return self.versions.exist()
 
     def read(self) -> DataFrame:
         """The current records. The frame stays valid when a newer version is published."""

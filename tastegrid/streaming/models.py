@@ -22,10 +22,6 @@ from tastegrid.streaming.sinks import AppendTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
-# Retraining waits until the ratings have grown by this share, which keeps its total cost in
-# proportion to the data however small the batches are.
-RETRAIN_GROWTH = 0.1
-
 _EQUATIONS = "user_id string, n_ratings bigint, gram array<double>, moment array<double>"
 _USER_VECTORS = "user_id string, n_ratings bigint, features array<double>"
 _SCORED = (
@@ -63,18 +59,22 @@ def retrain_continuously(
     first_model: FactorModel,
     folder: str,
     settings: Settings = Settings(),
-    growth: float = RETRAIN_GROWTH,
+    every: int = 1,
 ) -> AppendTable:
-    """Score each arriving rating with the live model, and retrain on all of them as they grow.
+    """Score each arriving rating with the live model, and then retrain on all so far.
 
     Models are published in ``<folder>/model``: version 0 is ``first_model``, and version n + 1
     was trained after batch n. No rating is scored by a model that has seen it, so the returned
     table of predictions is an honest running test. A prediction is null where the live model
     lacked the user or the business.
+
+    Args:
+        every: retrain once this many batches have passed, and the last has brought a rating.
+            Each training reads the whole history, so frequent batches may want more than 1.
     """
     spark, model_path = users.sparkSession, f"{folder}/model"
     models = Versions(spark, model_path)
-    if not models.published():
+    if not models.exist():
         first_model.save(model_path)
     scored = AppendTable(spark, f"{folder}/scored", _SCORED)
     listed = {"users": users.select("user_id"), "businesses": businesses.select("business_id")}
@@ -83,11 +83,11 @@ def retrain_continuously(
     def score_and_retrain(arrived: DataFrame, batch: int) -> None:
         live = FactorModel.load(spark, model_path, before=batch + 1)
         predictions = live.predict(arrived, keep_unknown=True, **listed)
-        scored.write(predictions.withColumn("model_version", F.lit(live.version)), batch)
+        added = scored.write(predictions.withColumn("model_version", F.lit(live.version)), batch)
 
-        history = scored.read().select(*RATING_COLUMNS)
-        learned = live.notes["train_rows"] if live.version else 0
-        if batch + 1 not in models.published() and history.count() > learned * (1 + growth):
+        is_due = batch + 1 - live.version >= every and not added.isEmpty()
+        if is_due and not models.folder_of(batch + 1):
+            history = scored.read().select(*RATING_COLUMNS)
             ratings = materialize(join_listed(history, *dictionaries), "ratings")
             fresh = train(ratings, settings).save(model_path, version=batch + 1)
             log.info("published model %d, from %d ratings", batch + 1, fresh.notes["train_rows"])

@@ -8,6 +8,7 @@ without one, the job starts afresh in scratch space. With an ``interval``, such
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.model.als import MLLIB, Settings
 from tastegrid.model.factors import FactorModel
 from tastegrid.plans.training.updates import by_component
 from tastegrid.sources.schemas import ENTITIES
@@ -89,9 +90,14 @@ def stream_user_factors(
 
 
 def stream_model_retrain(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    every: int = 1,
+    solver: str = MLLIB,
 ) -> DataFrame:
-    """Score arriving ratings with the live model, and retrain and republish it as they grow."""
+    """Score arriving ratings with the live model, and retrain it ``every`` so many batches."""
     site, feed, folder = _open(spark, data_dir, "reviews", output, interval)
-    model = FactorModel.stored(site)
-    return models.retrain_continuously(feed, site.users, site.businesses, model, folder).read()
+    start = site.users, site.businesses, FactorModel.stored(site)
+    return models.retrain_continuously(feed, *start, folder, Settings(solver=solver), every).read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from tastegrid.operators.sieve import sift
 from tastegrid.session import small_frame
 from tastegrid.sources.versions import Versions
 
-# Batches of changes that a reader merges at most; then they are folded into a snapshot.
+# So many batches are left as they were written; then they are folded into one folder.
 COMPACT_AFTER = 16
+_TIERS = 5
 
 
 class _BatchTable:
@@ -24,7 +26,7 @@ class _BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Publish the rows of one batch, and scan them."""
-        if folder := self._batches.published().get(batch):
+        if folder := self._batches.folder_of(batch):
             # Stateful operators commit their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -39,11 +41,40 @@ class _BatchTable:
 
 
 class AppendTable(_BatchTable):
-    """A table that every batch adds rows to."""
+    """A table that every batch adds rows to.
+
+    Batches are folded into ever larger folders, tier by tier, so a reader opens few of them
+    however long the stream has run, and a row is rewritten only once per tier.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+        super().__init__(spark, folder, schema)
+        folded = (Versions(spark, f"{folder}/tier{n}") for n in range(1, _TIERS))
+        self._tiers = [self._batches, *folded]
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Publish the rows of one batch, and scan them."""
+        added = super().write(rows, batch)
+        unfolded = self._unfolded()
+        for tier, above in pairwise(self._tiers):
+            if len(folders := unfolded[tier]) >= COMPACT_AFTER:
+                with above.publishing(max(folders)) as folder:
+                    self._scan(*folders.values()).write.parquet(folder)
+                unfolded[above][max(folders)] = folder
+        return added
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._scan(*self._batches.published().values())
+        tiers = self._unfolded().values()
+        return self._scan(*(folder for folders in tiers for folder in folders.values()))
+
+    def _unfolded(self) -> dict[Versions, dict[int, str]]:
+        """Each tier's folders that no higher one covers, by the last batch that they hold."""
+        unfolded, covered = {}, -1
+        for tier in reversed(self._tiers):
+            unfolded[tier] = tier.published(after=covered)
+            covered = max(unfolded[tier], default=covered)
+        return unfolded
 
 
 class UpsertTable(_BatchTable):
@@ -85,6 +116,6 @@ class UpsertTable(_BatchTable):
 
     def _layers(self, before: int | None) -> list[str]:
         """The newest snapshot and the batches after it, oldest first."""
-        covered, snapshot = max(self._snapshots.published(before).items(), default=(-1, None))
-        later = [folder for n, folder in self._batches.published(before).items() if n > covered]
+        covered, snapshot = self._snapshots.newest(before)
+        later = list(self._batches.published(before, after=covered).values())
         return later if snapshot is None else [snapshot, *later]

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.operators.field_census import field_census
 from tastegrid.plans.ingest.conversion import convert, convert_entity
 from tastegrid.plans.ingest.inference import infer_schema
 from tastegrid.plans.ingest.validation import load_checked_reviews
-from tastegrid.sources.schemas import REVIEW
-from tests.support import assert_same_rows, frame, parquet_files
+from tastegrid.sources.schemas import BUSINESS, REVIEW
+from tests.support import assert_same_rows, frame, parquet_files, physical_plan, watching_writes
 
 
 def lines_of(spark, *lines):
@@ -63,8 +64,41 @@ def test_declared_types_and_layouts_turn_misfits_into_nulls(spark, tmp_path):
         timestamps={"at": "yyyy-MM-dd HH"},
     )
     assert result.unparsed == {"day": 1, "at": 0}
-    parsed = datetime(2020, 1, 2, 3), date(2020, 1, 2), 4, None
-    assert_same_rows(result.table, [parsed, (None,) * 4])
+    parsed = datetime(2020, 1, 2, 3), date(2020, 1, 2), 4, None, None
+    assert_same_rows(result.table, [parsed, (*[None] * 4, [("n", '"n/a"')])])
+
+
+def test_a_value_of_the_wrong_type_is_kept_beside_its_row_and_counted(spark, tmp_path):
+    records = {"attributes": "None"}, {"attributes": [1], "stars": True}, {"attributes": None}, "{"
+    export = lines_of(spark, *records).withColumn("entity", F.lit("business"))
+    result = convert_entity(export, BUSINESS, str(tmp_path))
+    kept = [row.misfit_values for row in result.table.sort("business_id_numeric").collect()]
+    assert kept == [{"attributes": '"None"'}, {"attributes": "[1]", "stars": "true"}, None, None]
+    assert (result.misfits, result.corrupt) == (2, 1)
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, tmp_path):
+    spellings = ["1.50", "1e3", "-0", "0.00001", "12345678.5", "0.1234567890123456789", "4.0", "7"]
+    record = '{{"name": {0}, "attributes": {{"wifi":{0}}}, "city": "\\" 1.50", "stars": {0}}}'
+    export = lines_of(spark, *map(record.format, spellings)).withColumn("entity", F.lit("business"))
+    table = convert_entity(export, BUSINESS, str(tmp_path)).table
+    expected = [(number, number, '" 1.50', float(number)) for number in spellings]
+    assert_same_rows(table.select("name", "attributes.wifi", "city", "stars"), expected)
+
+
+def test_the_last_of_repeated_names_decides_the_type_at_any_depth(spark):
+    lines = lines_of(spark, '{"a": "x", "a": 1, "b": {"c": 1, "c": [1e999]}, "d": "true"}')
+    expected = "a long, b struct<c: array<double>>, d string"
+    assert infer_schema(lines) == StructType.fromDDL(expected)
+
+
+def test_numbered_lines_are_shuffled_once_and_never_meet_python(huge, tmp_path):
+    lines, plans = lines_of(huge, *({"text": "x" * n} for n in range(50))), {}
+    with watching_writes(lambda rows, path: plans.update({path: physical_plan(rows)})):
+        convert(lines, str(tmp_path), id_column="id")
+    assert plans[str(tmp_path)].count("Exchange") == 1 and "Join" not in plans[str(tmp_path)]
+    assert "Python" not in physical_plan(field_census(lines))
+    assert [pq.read_metadata(file).num_rows for file in parquet_files(tmp_path)] == [5] * 10
 
 
 def test_stars_stay_numbers_while_votes_keep_whatever_was_delivered(spark, tmp_path):

@@ -1,7 +1,7 @@
 import numpy as np
+import pytest
 
 from tastegrid.model.factors import FactorModel
-from tastegrid.plans.serving.lists import shortlist
 from tastegrid.plans.serving.queries import recommend_all_users, recommend_approx
 from tastegrid.plans.serving.requests import Recommender
 from tastegrid.sources.site import Site
@@ -35,7 +35,7 @@ def test_seen_businesses_are_skipped_before_the_top_is_filtered_by_state(spark,
     assert_same_rows(answers.select("request_id", "rec_rank", "business_id"), expected)
 
 
-def test_few_users_get_exact_lists(spark, odd):
+def test_without_slack_the_lists_are_exact(spark, odd):
     businesses = stored_vectors(odd, "business")
     listed = businesses.keys() & dict(sql_rows("SELECT business_id, name FROM businesses", odd))
     expected = [
@@ -43,23 +43,26 @@ def test_few_users_get_exact_lists(spark, odd):
         for user, vector in stored_vectors(odd, "user").items()
         for hit in best_first({key: vector @ businesses[key] for key in listed}, 10)
     ]
-    assert_same_rows(recommend_approx(spark, odd), expected)
+    assert_same_rows(recommend_approx(spark, odd, slack=0), expected)
 
 
-def test_many_users_get_nearly_exact_lists_from_a_small_shortlist(spark, tmp_path):
+@pytest.mark.parametrize("n_users", [100, 6000])
+def test_slack_trades_a_few_hits_at_any_number_of_users(spark, tmp_path, n_users):
     random = np.random.default_rng(8)
-    users, businesses = (random.normal(0.5, 0.4, (n, 10)).astype(np.float32) for n in (6000, 3000))
+    users, businesses = (random.normal(0.5, 0.4, (n, 10)).astype("f4") for n in (n_users, 3000))
     users[0] = 0
     tables = {
         f"{side}_factors": [{f"{side}_id": str(n), "features": v} for n, v in enumerate(vectors)]
         for side, vectors in (("user", users), ("business", businesses))
     }
     folder = write_site(tmp_path, tables | {"businesses": tables["business_factors"]})
-    site = Site(spark, folder)
-    assert shortlist(site.user_factors, site.business_factors, 10, recall=0.97).count() < 1000
+    scores = users.astype(float) @ businesses.T
 
-    user, rank, business, score = zip(*rows_of(recommend_approx(spark, folder, recall=0.97)))
-    assert len(set(zip(user, rank))) == len(set(zip(user, business))) == len(user) == 60_000
-    scores, user = users.astype(float) @ businesses.T, np.array(user, int)
-    assert np.allclose(score, scores[user, np.array(business, int)])
-    assert np.mean(score >= np.sort(scores)[user, -10] - 1e-9) >= 0.97
+    def hit_rate(**options):
+        user, rank, key, score = zip(*rows_of(recommend_approx(spark, folder, **options)))
+        assert len(set(zip(user, rank))) == len(set(zip(user, key))) == len(user) == 10 * n_users
+        user = np.array(user, int)
+        assert np.allclose(score, scores[user, np.array(key, int)])
+        return np.mean(score >= np.sort(scores)[user, -10] - 1e-9)
+
+    assert hit_rate(slack=0.8) < 0.97 <= hit_rate()

@@ -3,9 +3,23 @@ from collections import Counter
 
 import pytest
 
+from tastegrid.model.factors import FactorModel
+from tastegrid.plans.serving.requests import one_request
+from tastegrid.plans.upkeep.cycle import answer_from
+from tastegrid.plans.upkeep.queries import delivery_to_recommendations
 from tastegrid.plans.upkeep.store import Store
-from tastegrid.sources.site import Site
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stopping_before
+from tastegrid.sources.schemas import BUSINESS, USER
+from tastegrid.sources.site import Site, numbers_of
+from tests.brute_force import best_first, misses, rmse
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    rows_of,
+    sql_rows,
+    stopping_before,
+    vectors_of,
+)
 
 
 def contents(store):
@@ -23,6 +37,9 @@ def assert_ratings_equal_a_rebuild(store):
     ratings = store.ratings.read()
     listed = store.reviews.read().join(store.users.read(), "user_id", "semi")
     rebuilt = listed.join(store.businesses.read(), "business_id", "semi")
+    for entity in USER, BUSINESS:
+        rebuilt = rebuilt.join(numbers_of(store.ids.read(), entity), entity.key)
+    assert ratings.columns[-2:] == ["user_id_numeric", "business_id_numeric"]
     assert_same_rows(ratings, rows_of(rebuilt.select(ratings.columns)))
 
 
@@ -48,3 +65,33 @@ def test_deliveries_can_be_stopped_repeated_and_followed_by_others(spark, odd, t
         store.apply(ghost_arrives(spark, "business"))
     store.apply(ghost_arrives(spark, "business"))
     assert_ratings_equal_a_rebuild(store)
+
+
+def test_the_cycle_serves_from_a_model_of_the_merged_ratings(spark, either_folder, odd, tmp_path):
+    result = delivery_to_recommendations(spark, either_folder, str(tmp_path))
+    store = Store(Site(spark, either_folder), str(tmp_path))
+    assert_ratings_equal_a_rebuild(store)
+    model = FactorModel.load(spark, store.model_folder)
+    users, businesses = map(vectors_of, (model.user_vectors, model.business_vectors))
+    ratings = rows_of(store.ratings.read().select("user_id", "business_id", "stars").dropna())
+    counts = Counter(user for user, *_ in ratings)
+    numbers = {(entity, key): number for entity, key, number in rows_of(store.ids.read())}
+    states = dict(rows_of(store.businesses.read().select("business_id", "state")))
+
+    def answers(request, user, count, state):
+        offered = [key for key in businesses if user in counts and state in (None, "", states[key])]
+        scores = {key: (users[user] * businesses[key]).sum() for key in offered}
+        return [
+            (request, n, numbers["user", user], counts[user], key, numbers["business", key], score)
+            for n, key, score in best_first(scores, count)
+        ]
+
+    asked = "SELECT request_id, user_id, count, state FROM rec_requests WHERE count > 0"
+    requests = sql_rows(asked, either_folder)
+    assert_same_rows(result, [row for request in requests for row in answers(*request)])
+    user = min(counts)
+    alone = answer_from(store, one_request(spark, user, 3, None), user)
+    assert_same_rows(alone, answers(1, user, 3, None))
+    if either_folder != odd:
+        served = {(request[1], row[4]) for request in requests for row in answers(*request)}
+        assert rmse(misses([r for r in ratings if r[:2] in served], users, businesses)) < 0.7

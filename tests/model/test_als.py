@@ -1,12 +1,15 @@
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
+from tastegrid.functions.sampling import fold_of
 from tastegrid.limits import Limit
-from tastegrid.model.als import Factorizer, Settings, refine
+from tastegrid.model.als import MLLIB, SOLVERS, Factorizer, Settings, refine
 from tastegrid.model.errors import accuracy
 from tastegrid.model.factors import FactorModel
-from tastegrid.model.tuning import best_settings, settings_grid
+from tastegrid.model.tuning import best_settings, cross_validate, settings_grid
+from tests.brute_force import misses, rmse
 from tests.support import assert_same_rows, frame, rows_of, session_with, vectors_of
 
 RATINGS = "user_id int, business_id int, stars double"
@@ -22,10 +25,15 @@ def planted(spark):
     return frame(spark, RATINGS, cells[:2000]), frame(spark, RATINGS, cells[2000:] + [(99, 0, 1.0)])
 
 
-@pytest.mark.parametrize("block_ratings", [10_000, 20], ids=["in blocks", "beyond blocks"])
-def test_a_planted_model_is_recovered(spark, block_ratings):
-    training, test = planted(session_with(spark, {Limit.BLOCK_RATINGS.setting: block_ratings}))
-    result = accuracy(Factorizer(training).fit(Settings(rank=2, iterations=8, penalty=0.01)), test)
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_a_planted_model_is_recovered_by_the_chosen_solver(spark, solver, monkeypatch):
+    fits, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
+    training, test = planted(session_with(spark, {Limit.BLOCK_RATINGS.setting: 200}))
+    training = training.union(frame(training.sparkSession, RATINGS, [(98, 77, 1.0)] * 300))
+    model = Factorizer(training).fit(Settings(rank=2, iterations=8, penalty=0.01, solver=solver))
+    assert model.notes["solver"] == solver and bool(fits) == (solver == MLLIB)
+    result = accuracy(model, test)
     assert (result.test_rows, result.scored_rows) == (2001, 2000)
     assert result.rmse < 1.5 * NOISE < result.baseline_rmse / 5
 
@@ -62,6 +70,17 @@ def test_visits_are_weighed_against_every_pair_without_one(spark):
         assert vector == pytest.approx(np.linalg.solve(system, weighted @ went))
 
 
+def test_the_cross_validated_error_is_the_mean_over_the_folds(spark):
+    ratings = planted(spark)[0].withColumn("review_id", F.concat_ws("-", "user_id", "business_id"))
+    settings, fold, errors = Settings(rank=2, iterations=3), fold_of(F.col("review_id"), 3), []
+    for n in range(3):
+        model = Factorizer(ratings.where(fold != n)).fit(settings)
+        test = rows_of(ratings.where(fold == n).drop("review_id"))
+        errors.append(rmse(misses(test, vectors_of(model.users), vectors_of(model.businesses))))
+    numbered = ratings.toDF("user_id_numeric", "business_id_numeric", "stars", "review_id")
+    assert cross_validate(numbered, [settings], 3) == {settings: pytest.approx(np.mean(errors))}
+
+
 def test_a_setting_that_could_not_be_scored_is_never_the_best():
     grid = settings_grid(ranks=[2, 3], iterations=[1], penalties=[0.1, 1.0])
     assert best_settings(dict(zip(grid, [None, 0.9, 0.7, 0.7], strict=True))) == grid[2]

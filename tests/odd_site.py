@@ -77,7 +77,7 @@ class _Maker:
             "name": self.pick(["Ann", " Bo ", "", None]),
             "review_count": self.pick([0, 12, None]),
             "member_since": self.pick(_DAYS),
-            "friends": self.pick(["None", "u1, u2" * 500]),
+            "friends": self.pick(["None", "u1, u2" * 500 + ",u0 ,, ghost, u3,u1"]),
             "average_stars": self.pick([3.25, None]),
         }
 

@@ -1,7 +1,10 @@
+from itertools import cycle
+
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.operators.skew_join import FactTable, skew_join
+from tastegrid.operators.skew_join import FactTable, hot_keys, skew_join
+from tastegrid.session import in_parallel
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
@@ -43,6 +46,31 @@ def test_hot_keys_are_spread_over_all_tasks(spark):
     assert largest_share(skew_join(facts, dimension, "key", "left"), F.spark_partition_id()) < 0.2
 
 
+def test_the_same_hot_keys_are_found_every_time(spark):
+    rows = spark.range(200_000).withColumn("key", F.col("id") % 400)
+    first, *others = (hot_keys(rows, ["key"], tasks=200) for _ in range(3))
+    assert 0 < len(first) < 400 and others == [first, first]
+
+
+def test_many_tasks_admit_as_many_hot_keys(huge):
+    assert len(hot_keys(huge.range(9_000).selectExpr("id % 900 AS key"), ["key"], 1_000)) == 900
+
+
+def test_threads_share_one_list_of_hot_keys(huge, monkeypatch):
+    facts, dimension = facts_of(huge), dimension_of(huge)
+    hashes = [row[0] for row in huge.range(6).select(F.xxhash64("id")).collect()]
+    answers, calls = cycle([hashes[:1], [], hashes[1:]]), []
+
+    def fickle_sampler(rows, keys, tasks):
+        calls.append(rows.count())
+        return next(answers)
+
+    monkeypatch.setattr("tastegrid.operators.skew_join.hot_keys", fickle_sampler)
+    shared, expected = FactTable(facts), sorted(rows_of(facts.join(dimension, "key")))
+    results = in_parallel(huge, lambda _: rows_of(shared.join(dimension, "key").rows), range(8))
+    assert len(calls) == 1 and all(sorted(rows) == expected for rows in results)
+
+
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
     tight = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": 100})
     for session, broadcast in (spark, True), (tight, False):

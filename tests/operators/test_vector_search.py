@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
+from tastegrid.operators import vector_search
 from tastegrid.operators.vector_search import VectorSearch
 from tests import brute_force
 from tests.support import assert_same_rows, frame, session_with
@@ -49,6 +50,20 @@ def test_lists_equal_those_of_scoring_every_pair(session):
     assert_same_rows(hits.select("query", "rank", "id", "score"), expected)
 
 
+@pytest.mark.parametrize(("queries", "count"), [(300, 50_000), (4_000, 1)])
+def test_tiles_are_bounded_by_their_hits_and_occupy_all_tasks(spark, monkeypatch, queries, count):
+    bounds = {Limit.SEARCH_BROADCAST_BYTES.setting: 1, Limit.SEARCH_TILE_HITS.setting: 5_000}
+    session, random = session_with(spark, bounds), np.random.default_rng(5)
+    offered = frame(session, "id int, features array<float>", enumerate(random.random((200, 3))))
+    asked = frame(session, "q int, features array<float>", enumerate(random.random((queries, 3))))
+    sides, tiles = [], vector_search._tiles
+    monkeypatch.setattr(vector_search, "_tiles", lambda side: sides.append(side) or tiles(side))
+
+    assert VectorSearch(offered, "id").top(asked, "q", count).count() == queries * min(count, 200)
+    visitors = [row["count"] for row in tiles(sides[0]).count().collect()]
+    assert len(visitors) >= 8 and max(visitors) * min(count, 200) < 2 * 5_000
+
+
 def test_no_candidates_give_no_hits(session):
     offered = frame(session, "id int, features array<float>", [])
     asked = frame(session, "query int, features array<float>", [(1, [1.0])])

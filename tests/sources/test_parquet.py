@@ -1,7 +1,8 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tastegrid.sources.parquet import in_files, write_table
+from tastegrid.sources.parquet import FILE_PER_TASK, in_files, write_table
 from tests.support import assert_same_rows, parquet_files
 
 
@@ -19,9 +20,22 @@ def test_a_table_has_ten_files_and_replaces_an_earlier_one(spark, tmp_path, numb
     assert spark.read.parquet(str(earlier)).count() == 500
 
 
-def test_a_large_table_is_written_by_all_of_its_tasks(huge, tmp_path):
-    write_table(in_files(huge.range(0, 500, numPartitions=14)), str(tmp_path))
-    assert len(parquet_files(tmp_path)) == 14
+def test_a_large_table_has_ten_files_too_unless_each_task_is_to_write(huge, tmp_path):
+    rows = huge.range(0, 500, numPartitions=14)
+    write_table(in_files(rows), f"{tmp_path}/default")
+    write_table(in_files(rows, FILE_PER_TASK), f"{tmp_path}/per task")
+    assert [len(parquet_files(tmp_path / name)) for name in ("default", "per task")] == [10, 14]
+
+
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    write_table(spark.range(2), path)
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped')) AS id")
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(failing, path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,)])
+    assert [entry.name for entry in tmp_path.iterdir() if parquet_files(entry)] == ["with space"]
+    assert write_table(spark.range(3), path)[0].count() == 3
 
 
 def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tastegrid.sources.files import Location
 from tastegrid.sources.versions import StoredTable, Versions
 from tests.support import assert_same_rows
 
@@ -35,3 +36,19 @@ def test_a_number_is_published_once(spark, tmp_path):
     assert (versions.latest()[0], versions.latest(before=10)[0]) == (10, 2)
     with pytest.raises(FileExistsError), versions.publishing(2):
         pass
+
+
+def test_recent_versions_are_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
+    versions, numbers = Versions(spark, str(tmp_path)), range(0, 40_000, 150)
+    for number in numbers:
+        with versions.publishing(number):
+            pass
+    assert list(versions.published()) == list(numbers)
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda at: listed.extend(names(at)) or names(at))
+    assert versions.latest(before=10_001)[0] == 9_900
+    assert len(listed) < len(numbers) * 0.6
+    listed.clear()
+    assert list(versions.published(after=39_700)) == [39_750, 39_900]
+    assert len(listed) < 100

@@ -1,7 +1,10 @@
 import re
 
+import pytest
+
+from tastegrid.streaming import sinks
 from tastegrid.streaming.sinks import COMPACT_AFTER, AppendTable, UpsertTable
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import Stopped, assert_same_rows, frame, physical_plan, stopping_before
 
 SCHEMA = "key int, value int"
 
@@ -14,6 +17,19 @@ def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [(7, 0), (7, 1)])
 
 
+def test_appended_batches_are_folded_tier_by_tier_also_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(13):
+        rows = frame(spark, SCHEMA, [(7, batch)])
+        if batch == 8:
+            with stopping_before("tier2", version=8), pytest.raises(Stopped):
+                table.write(rows, batch)
+        table.write(rows, batch)
+        assert_same_rows(table.read(), [(7, n) for n in range(batch + 1)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 def test_stored_rows_are_sifted_by_a_batchs_keys_before_they_are_merged(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch, keys in enumerate([(1, 2, 3), (2,), (1, 2)]):

@@ -4,7 +4,7 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -13,7 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,13 +30,14 @@ AS_IF_HUGE = {
     Limit.ROWS_PER_SAMPLE.setting: 1,
     Limit.SEARCH_BROADCAST_BYTES.setting: 1,
     Limit.SEARCH_TILE_ROWS.setting: 8,
+    Limit.SEARCH_TILE_HITS.setting: 40,
+    Limit.BLOCK_RATINGS.setting: 200,
     Limit.NEIGHBOUR_CELL_ROWS.setting: 2,
     Limit.FINAL_LINKS.setting: 5,
     Limit.BASKET_ITEMS.setting: 8,
     Limit.OVERLAP_ENTRIES.setting: 30,
     Limit.SIEVE_WORDS.setting: 3,
     Limit.SMALL_INPUT_BYTES.setting: 1,
-    Limit.FILE_BYTES.setting: 1,
 }
 
 DATASET = "reviews SEMI JOIN reviewers USING (user_id) SEMI JOIN businesses USING (business_id)"
@@ -177,6 +178,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame, str], object]) -> Iterator[None]:
+    """Show ``inspect`` every frame that is about to be written as Parquet, and its path."""
+    parquet = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, path: str) -> None:
+        inspect(writer._df, path)
+        parquet(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
 class Stopped(Exception):
     """A stop that a test has arranged."""
 
@@ -187,7 +201,7 @@ def stopping_before(folder: str, version: int) -> Iterator[None]:
     create = Location.create
 
     def create_or_stop(location: Location, text: str = "") -> None:
-        if re.search(f"/{folder}/_published/0*{version}-", location.path):
+        if re.search(f"/{folder}/_published/.*/0*{version}-", location.path):
             raise Stopped(location.path)
         create(location, text)
 

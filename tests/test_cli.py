@@ -7,11 +7,21 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from tastegrid import cli
+from tastegrid.plans.profiling.queries import user_lookup
 from tastegrid.sources.schemas import BUSINESS_DETAILS, ENTITIES
 from tastegrid.sources.versions import read_table
-from tests.support import parquet_files, sql_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    parquet_files,
+    physical_plan,
+    rows_of,
+    sql_rows,
+    watching_writes,
+    write_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +110,32 @@ def test_one_command_runs_every_stage_and_leaves_a_model_to_ask(spark, run, fold
     run(f"ask --count 1 -- ~/run/model ~/run/businesses ~/run/ratings {best.user_id}")
     assert [entry["name"] for entry in json.loads(capsys.readouterr().out)] == [best.name]
 
+    stored = read_table(spark, f"{folder}/run/reviewers").where(F.col("user_id") == best.user_id)
+    found = user_lookup(spark, f"{folder}/run", best.user_id)
+    assert_same_rows(found, rows_of(stored.select(found.columns)))
+
+
+def test_a_delivery_can_be_trained_on_asked_and_profiled(
+    spark, run, folder, export, sample, capsys
+):
+    run(f"deliver {sample} ~/export ~/store")
+    run("train ~/store/ratings ~/store/model --ranks 3 --iterations 2 --penalties 0.2 --folds 2")
+    run("fit ~/store/ratings ~/store/model --rank 3 --iterations 1 --solver joins")
+    newcomer = read_table(spark, f"{folder}/store/ratings").sort(F.desc("user_id_numeric")).first()
+
+    capsys.readouterr()
+    plans = []
+    with watching_writes(lambda rows, _: plans.append(physical_plan(rows))):
+        run(f"ask -- ~/store/model ~/store/businesses ~/store/ratings {newcomer.user_id}")
+    assert len(json.loads(capsys.readouterr().out)) == 5
+    assert f"EqualTo(user_id,{newcomer.user_id})" in plans[0]
+
+    run(f"profile ~/store ~/profiles --user-id={newcomer.user_id}")
+    described = pq.read_table(folder / "profiles" / "user_profiles")
+    assert set(described["user_id_numeric"].to_pylist()) == {newcomer.user_id_numeric}
+    histogram = pq.read_table(folder / "profiles" / "star_histogram")["n"].to_pylist()
+    assert sum(histogram) == read_table(spark, f"{folder}/store/ratings").count()
+
 
 def test_a_named_job_takes_parameters(run, folder, sample):
     run(f"query top_reviewers {sample} ~/top --set count=3 --files 1")

@@ -4,9 +4,11 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tastegrid.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, watching_writes
 
 QUERIES = all_queries()
 # Pairs of a data folder and a session, by the names of their fixtures.
@@ -18,14 +20,20 @@ CASES = [
     if sql_of(query) or folder == "empty"
 ]
 UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"CartesianProduct|BroadcastNestedLoopJoin"
+    # Python that is called row by row, with or without Arrow in between.
+    r"|BatchEvalPython|ArrowEvalPython .*, 101\n"
     r"|Window \[.*\n.*Sort .*\n.*Exchange SinglePartition"
 )
 
 
+def assert_scalable(rows, what):
+    assert not UNSCALABLE.search(physical_plan(rows)), what
+
+
 def check(name, folder, session):
     result = QUERIES[name](session, folder)
-    assert not UNSCALABLE.search(physical_plan(result))
+    assert_scalable(result, name)
     if statement := sql_of(QUERIES[name]):
         assert_matches_sql(result, statement, folder)
     else:
@@ -36,7 +44,7 @@ def check(name, folder, session):
 def checks(request):
     """The selected cases, run side by side: one at a time they would leave most cores idle."""
     tests = [item for item in request.session.items if item.function is test_query]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_writes(assert_scalable), ThreadPoolExecutor(6) as pool:
         yield {
             (name, *scenario): pool.submit(check, name, *map(request.getfixturevalue, scenario))
             for name, *scenario in (test.callspec.params["case"] for test in tests)
@@ -44,6 +52,14 @@ def checks(request):
         pool.shutdown(cancel_futures=True)
 
 
+def test_the_guard_recognises_unscalable_plans(spark):
+    rows = spark.range(9)
+    by_row = [F.udf(str, useArrow=arrow)("id") for arrow in (False, True)]
+    for column in *by_row, F.row_number().over(Window.orderBy(F.desc("id"))):
+        assert UNSCALABLE.search(physical_plan(rows.select(column)))
+    assert UNSCALABLE.search(physical_plan(rows.crossJoin(rows)))
+
+
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query(case, checks):
     checks[case].result()
