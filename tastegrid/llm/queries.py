@@ -200,3 +200,17 @@ def archived_captures(spark: SparkSession, data_dir: str, output: str | None = N
         "visit",
         "changed",
     )
+
+
+JOBS = (
+    compression_quality,
+    personal_data,
+    bpe_round_trip,
+    url_verdicts,
+    best_matches,
+    packed_sequences,
+    hilbert_shards,
+    near_duplicates,
+    toxic_passages,
+    archived_captures,
+)

@@ -4,25 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tastegrid.llm import __main__ as command_line
 from tastegrid.llm import queries
 from tastegrid.session import in_parallel
 from tastegrid.sources.scratch import materialize
 from tests.llm.corpus import TABLES, edited, prose
 from tests.support import frame, rows_of
 
-JOBS = [
-    queries.compression_quality,
-    queries.personal_data,
-    queries.bpe_round_trip,
-    queries.url_verdicts,
-    queries.best_matches,
-    queries.packed_sequences,
-    queries.hilbert_shards,
-    queries.near_duplicates,
-    queries.toxic_passages,
-    queries.archived_captures,
-    corpus_pipeline.run,
-]
+JOBS = [*queries.JOBS, corpus_pipeline.run]
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -70,3 +59,9 @@ def test_empty_tables_give_empty_results(request, session, sample, tmp_path):
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     results = in_parallel(spark, lambda job: job(spark, str(tmp_path)).collect(), JOBS)
     assert results == [[]] * len(JOBS)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["url_verdicts", sample, str(tmp_path)])
+    assert len(pq.read_table(tmp_path)) == len(pq.read_table(f"{sample}/pages.parquet"))
