@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,13 +57,20 @@ def slices_of(values: pa.Array) -> Iterator[slice]:
 
 
 def map_values(work: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """Apply ``work`` to a text or binary column, slice by slice. Other columns stay in the JVM."""
+    """Apply ``work`` to a text or binary column, slice by slice. Other columns stay in the JVM.
+
+    Spark keeps several copies of a batch outside its heap, and by default sends 64 MB at a time.
+    Unless the session has a ``BATCH_SETTING`` of its own, that is lowered to one slice.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(SLICE_BYTES)))
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices_of(batch):
                 yield work(batch[rows]).cast(arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, a filter on the result makes Spark compute the result twice.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(values)
