@@ -6,14 +6,14 @@ share their evidence. A term counts once per document and word: repeating it pro
 
 import math
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import bounds_of, flat_bytes, slices_of
@@ -25,7 +25,9 @@ STEM_LETTERS = (4, 5, 6, 7)
 ANY_ENDING = "*"
 SCAN_TYPE = "n_tokens long, segments array<struct<start: long, end: long, log_odds: double>>"
 
-# A term gets log-odds of its own if they exceed this ratio by a log-likelihood of this size.
+# A term gets log-odds of its own if toxic texts have it this often, and if its odds exceed this
+# ratio by a log-likelihood of this size.
+_MIN_COUNT = 3
 _MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 4.0
 # The weight of the Dirichlet prior, in occurrences of each term.
@@ -47,35 +49,45 @@ def _terms(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield rows, pc.binary_join_element_wise(stems, ANY_ENDING, "")
 
 
-def count_terms(examples: DataFrame) -> DataFrame:
-    """``term``, ``fold`` and the ``toxic`` and ``clean`` counts, from text, fold and toxic."""
+def count_terms(examples: DataFrame, folds: int) -> DataFrame:
+    """Per ``term``, its ``toxic`` and its ``clean`` counts, each an array by fold.
+
+    The examples have a ``text``, a ``fold`` and whether they are ``toxic``. Terms too rare in toxic
+    texts to enter a lexicon are left out.
+    """
+    sides = {side: [f"{side}_{fold}" for fold in range(folds)] for side in ("clean", "toxic")}
+    columns = sides["clean"] + sides["toxic"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold in pc.unique(batch["fold"]):
-                rows = batch.filter(pc.equal(batch["fold"], fold))
-                for part in slices_of(rows["text"]):
-                    terms = _count_terms(rows[part])
-                    yield from terms.append_column("fold", pa.repeat(fold, len(terms))).to_batches()
+            for rows in slices_of(batch["text"]):
+                yield from _count_terms(batch[rows], columns).to_batches()
+
+    column = (F.col("fold") + folds * F.col("toxic").cast("int")).alias("column")
+    schema = ", ".join(["term string", *(f"{name} long" for name in columns)])
+    counts = examples.select("text", column).mapInArrow(count, schema).groupBy("term")
+    sums = counts.agg(*(F.array(*map(F.sum, names)).alias(side) for side, names in sides.items()))
+    return sums.where(_total("toxic", range(folds)) >= _MIN_COUNT)
+
 
-    counts = examples.mapInArrow(count, "term string, toxic long, clean long, fold int")
-    return counts.groupBy("term", "fold").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
+def _total(side: str, folds: Iterable[int]) -> Column:
+    return sum(F.col(side)[fold] for fold in folds)
 
 
-def _count_terms(examples: pa.RecordBatch) -> pa.Table:
+def _count_terms(examples: pa.RecordBatch, columns: list[str]) -> pa.Table:
     words = Words.of(examples["text"], _SEPARATORS)
     size = max(len(words.vocabulary), 1)
     pairs = np.sort(words.owners() * size + words.ids)
     owners, ids = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
-    is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[owners]
-    toxic, clean = (np.bincount(ids[side], minlength=size) for side in (is_toxic, ~is_toxic))
+    cells = examples["column"].to_numpy()[owners] * size + ids
+    by_word = np.bincount(cells, minlength=len(columns) * size).reshape(-1, size)
 
-    names = ["term", "toxic", "clean"]
-    parts = [[terms, toxic[rows], clean[rows]] for rows, terms in _terms(words.vocabulary)]
-    parts.append([[ANY_ENDING], [toxic.sum()], [clean.sum()]])
-    counts = pa.concat_tables(pa.table(part, names) for part in parts)
-    sums = counts.group_by("term", use_threads=False).aggregate([(n, "sum") for n in names[1:]])
-    return sums.select(["term", "toxic_sum", "clean_sum"]).rename_columns(names)
+    parts = [pa.table([[ANY_ENDING], *by_word.sum(axis=1, keepdims=True)], ["term", *columns])]
+    for rows, terms in _terms(words.vocabulary):
+        terms = terms.dictionary_encode()
+        sums = (np.bincount(terms.indices, counts[rows]).astype(np.int64) for counts in by_word)
+        parts.append(pa.table([terms.dictionary, *sums], schema=parts[0].schema))
+    return pa.concat_tables(parts)
 
 
 @dataclass(frozen=True)
@@ -86,14 +98,15 @@ class Lexicon:
     other: float
 
     @classmethod
-    def learn(cls, counts: DataFrame, max_terms: int) -> "Lexicon":
-        """The ``max_terms`` best-supported terms in rows of ``count_terms``.
+    def learn(cls, counts: DataFrame, folds: set[int], max_terms: int) -> "Lexicon":
+        """The ``max_terms`` best-supported terms in some folds of ``count_terms``.
 
         Rare words lean either way by chance, and their noise would add up along a text. Pooling
         them makes ordinary text drift gently downwards instead, as the segment search needs.
         """
-        sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-        all_toxic, all_clean = counts.where(F.col("term") == ANY_ENDING).agg(*sums).first()
+        terms = counts.select("term", *(_total(n, folds).alias(n) for n in ("toxic", "clean")))
+        any_word = terms.where(F.col("term") == ANY_ENDING)
+        all_toxic, all_clean = any_word.groupBy().sum("toxic", "clean").first()
         if not all_toxic or not all_clean:
             return cls({}, 0.0)
         share = all_toxic / (all_toxic + all_clean)
@@ -107,7 +120,6 @@ class Lexicon:
         )
         log_odds = F.log1p(toxic / (_PRIOR_COUNT * share))
         log_odds -= F.log1p(clean / (_PRIOR_COUNT * (1 - share)))
-        terms = counts.groupBy("term").agg(*sums)
         marked = terms.where((toxic > bar * seen) & (evidence >= _MIN_EVIDENCE))
         best = marked.orderBy(evidence.desc(), "term").limit(max_terms)
         rows = best.withColumn("log_odds", log_odds).collect()

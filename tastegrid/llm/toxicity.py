@@ -6,15 +6,17 @@ outburst in a long text is not averaged away, nor does length alone raise suspic
 of the segments is summed and turned into a probability.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.names import unused_name
-from tastegrid.llm.batches import map_values
+from tastegrid.llm.batches import map_values, slices_of
 from tastegrid.llm.columns import with_fields
 from tastegrid.llm.lexicon import SCAN_TYPE, Lexicon, count_terms
 from tastegrid.llm.minhash import Banding
@@ -62,7 +64,9 @@ class ToxicityModel:
         passages = F.array_compact(F.transform(scan["segments"], with_e_value))
         score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(scan, self.chance)))
         verdict = F.struct(score.alias("score"), passages.alias("passages"))
-        return with_fields(_scanned(docs, text, self.lexicon, name), verdict).drop(name)
+        shared = docs.sparkSession.sparkContext.broadcast(self.lexicon)
+        found = map_values(lambda some: shared.value.scan(some), F.make_valid_utf8(text), SCAN_TYPE)
+        return with_fields(docs.withColumn(name, found), verdict).drop(name)
 
     def drop_toxic(
         self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text"
@@ -92,21 +96,17 @@ def fit_toxicity(
         max_terms: bounds the lexicon, which is broadcast.
     """
     examples = _examples(docs.select(key, F.make_valid_utf8(text)), labels, key, max_examples)
-    counts = materialize(count_terms(examples), "term-counts")
+    counts = materialize(count_terms(examples, _FOLDS), "term-counts")
     lexicons = in_parallel(
         docs.sparkSession,
-        lambda left_out: Lexicon.learn(counts.where(F.col("fold") != left_out), max_terms),
+        lambda left_out: Lexicon.learn(counts, set(range(_FOLDS)) - {left_out}, max_terms),
         range(_FOLDS + 1),
     )
     lexicon = lexicons.pop()
     if not lexicon.log_odds:
         return ToxicityModel(lexicon, ExtremeValues.fit(0, 0, 0), -np.inf, 0.0)
 
-    scans = (
-        _scanned(examples.where(F.col("fold") == fold), "text", unseen, "scan")
-        for fold, unseen in enumerate(lexicons)
-    )
-    scans = materialize(reduce(DataFrame.union, scans).select("toxic", "scan"), "scans")
+    scans = materialize(_scans_by_fold(examples, lexicons), "scans")
     chance = _fit_chance(scans.where(~F.col("toxic")))
     evidence = F.round(_evidence(F.col("scan"), chance), 2)
     histogram = scans.groupBy(evidence, "toxic").count().collect()
@@ -130,10 +130,17 @@ def _examples(texts: DataFrame, labels: DataFrame, key: str, max_examples: int)
     return rows.join(F.broadcast(originals), "hash", "semi").select("text", "toxic", fold)
 
 
-def _scanned(rows: DataFrame, text: str, lexicon: Lexicon, output: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
-    scan = map_values(lambda texts: shared.value.scan(texts), F.make_valid_utf8(text), SCAN_TYPE)
-    return rows.withColumn(output, scan)
+def _scans_by_fold(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
+    """Whether each example is ``toxic``, and its ``scan`` by the lexicon for its fold."""
+    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
+            for fold, lexicon in enumerate(shared.value):
+                own = part.filter(pc.equal(part["fold"], fold))
+                yield pa.record_batch({"toxic": own["toxic"], "scan": lexicon.scan(own["text"])})
+
+    return examples.mapInArrow(scan, f"toxic boolean, scan struct<{SCAN_TYPE}>")
 
 
 def _evidence(scan: Column, chance: ExtremeValues) -> Column:
