@@ -9,13 +9,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tastegrid.llm.columns import quotient
 from tastegrid.llm.norm_buckets import NO_ID, SLACK, Leaders, Vectors, search
 from tastegrid.operators.numbering import number_rows
+from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
 
 # The components of the vectors in one shard, and the most results of one block of queries.
@@ -68,7 +69,7 @@ def top_inner_products(
     sharded = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def hits(visits: DataFrame, shards: DataFrame) -> DataFrame:
-        tiles = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
+        tiles = _tiles(visits).cogroup(_tiles(shards))
         return tiles.applyInArrow(
             lambda visitors, shard: _search_tile(visitors, shard, k, width, skip_own),
             f"query_id long, id long, score {number}",
@@ -80,7 +81,8 @@ def top_inner_products(
     if later_norms:
         best = materialize(best, "first-hits")
         visits = _later_visits(queries, best.where(F.col("rank") == k), later_norms)
-        best = _ranked(best.drop("rank").union(hits(visits, sharded.where(F.col("shard") > 0))), k)
+        visited = F.col("shard").between(1, visits.agg(F.max("shard")).first()[0] or 0)
+        best = _ranked(best.drop("rank").union(hits(visits, sharded.where(visited))), k)
     return best.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
@@ -108,6 +110,12 @@ def _later_visits(queries: DataFrame, last_hits: DataFrame, norms: list[float])
     return queries.join(bars, "id", "left").withColumn("shard", shard)
 
 
+def _tiles(rows: DataFrame) -> GroupedData:
+    # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
