@@ -7,17 +7,20 @@
 4. Each tile verifies the pairs that share a bucket on their full n-gram sets. For the classes it
    reports only counts and a spanning forest, so pairs are never shuffled.
 
-No bucket is capped. The work on a group of different but similar texts grows with the square of its
-size, as the number of its links does, and is spread over all executors.
+No bucket is capped. A large group of nearly equal texts is proved to be fully linked, in linear
+time. Only the looser members of a group are compared with all others, in tiles on all executors.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.names import unused_name
 from tastegrid.llm.columns import or_empty
+from tastegrid.llm.jaccard_layout import TILE, find_cliques, following, seats
 from tastegrid.llm.jaccard_tiles import ALONE, Verifier
 from tastegrid.llm.minhash import Banding
 from tastegrid.operators.components import connected_components
@@ -27,7 +30,6 @@ from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
 
 BLOCK_TEXTS = 1_000
-_BLOCK_BYTES = 2 << 20
 
 
 def _fingerprint(text: str) -> Column:
@@ -45,7 +47,7 @@ class JaccardJoin:
     Args:
         recall: the least probability of finding a pair that lies exactly on the threshold. Pairs
             above it are missed far more rarely, and no pair below it is ever reported.
-        block_texts: about how many texts make a block. It does not affect the result.
+        block_texts: about how many texts make a block.
     """
 
     def __init__(
@@ -80,9 +82,9 @@ class JaccardJoin:
 
         A text is represented by the smallest id among its copies, and the smaller id is the left.
         """
-        verifier, schema = self._verifier, "a long, b long, similarity double"
-        links = self._tiles().applyInArrow(lambda tile: verifier.pairs(tile), schema)
-        links, ids = materialize(links, "pairs"), self._texts.select("node", "id")
+        ids = self._texts.select("node", "id")
+        no_cliques = ids.selectExpr("node", "node AS clique").limit(0)
+        links = self._verify(self._verifier.pairs, "a long, b long, similarity double", no_cliques)
         for end in "ab":
             links = skew_join(links, ids.toDF(end, f"id_{end}"), end)
         ends = F.sort_array(F.array("id_a", "id_b"))
@@ -134,36 +136,36 @@ class JaccardJoin:
         bands = F.sequence(F.lit(0), F.lit(self.banding.bands - 1))
         leaders = F.transform(bands, lambda band: F.coalesce(F.col("by_band")[band], F.lit(ALONE)))
         followers = self._texts.join(led, "node").withColumn("leaders", leaders)
-        return materialize(followers.drop("id", "buckets", "by_band"), "followers")
-
-    def _tiles(self) -> GroupedData:
-        leaders = F.array_remove(F.array_distinct("leaders"), ALONE)
-        following = self._followers.withColumn("leader", F.explode(leaders))
-        load = F.greatest(F.count("*") / self._block_texts, F.sum("bytes") / _BLOCK_BYTES)
-        blocks = F.least(F.ceil(load), F.count("*")).alias("blocks")
-        crowds = following.groupBy("leader").agg(blocks).where(F.col("blocks") > 1)
-        following = skew_join(following, materialize(crowds, "crowds"), "leader", "left")
+        followers = materialize(followers.drop("id", "buckets", "by_band"), "followers")
 
         texts = self._docs.select(_fingerprint(self._text), self._text).toDF("fingerprint", "text")
-        wanted, _ = sift(texts, self._followers.select("fingerprint"))
-        seats = (
-            wanted.dropDuplicates(["fingerprint"])
-            .join(following.fillna({"blocks": 1}), "fingerprint")
-            .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        )
-        tile = ["leader", "low", "high"]
-        seats = seats.select(*tile, "block", "node", "copies", "leaders", "text")
+        wanted, _ = sift(texts, followers.select("fingerprint"))
+        with_texts = wanted.dropDuplicates(["fingerprint"]).join(followers, "fingerprint")
+        return materialize(with_texts.drop("fingerprint"), "followers")
+
+    def _verify(
+        self, check: Callable[[pa.Table], pa.Table], schema: str, cliques: DataFrame
+    ) -> DataFrame:
+        """The stored results of ``check`` on every tile."""
+        seated = seats(self._followers, following(self._followers, self._block_texts), cliques)
         # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
-        return seats.repartition(shuffle_partitions(seats.sparkSession), *tile).groupBy(*tile)
+        tiles = seated.repartition(shuffle_partitions(seated.sparkSession), *TILE).groupBy(*TILE)
+        return materialize(tiles.applyInArrow(lambda tile: check(tile), schema), "links")
+
+    def _links(self) -> DataFrame:
+        """Rows of a ``node``, another that it is connected to as ``root``, and some ``links``."""
+        ties = following(self._followers, self._block_texts)
+        cliques = find_cliques(self._followers, ties, self._verifier)
+        totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+        within = skew_join(cliques, totals.toDF("clique", "root", "total"), "clique")
+        within = within.selectExpr("node", "root", "total - copies")
+        schema = "node long, root long, links long"
+        return self._verify(self._verifier.summary, schema, cliques).union(within)
 
     @cached_property
     def _grouped(self) -> DataFrame:
         """The texts with a copy or a link, their ``n_links`` and the ``first`` of their class."""
-        verifier, schema = self._verifier, "node long, root long, links long"
-        found = self._tiles().applyInArrow(lambda tile: verifier.summary(tile), schema)
-        found = materialize(found, "links")
+        found = self._links()
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = links.join(connected_components(found.select("node", "root")), "node")
 

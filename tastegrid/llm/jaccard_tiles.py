@@ -17,8 +17,9 @@ _SLAB_NGRAMS = 1024
 class Verifier:
     """Finds the links in a tile: the texts of one or two blocks of a leader's followers.
 
-    A tile's rows have ``node``, ``copies``, ``text``, the text's ``block``, and its bucket's
-    leader in every band, ``leaders``. The tile itself is named by ``leader``, ``low`` and ``high``.
+    A tile's rows have ``node``, ``copies``, ``text``, the text's ``block``, any ``clique``, and
+    its bucket's leader in every band, ``leaders``. The tile itself is named by ``leader``, ``low``
+    and ``high``. Pairs within one clique are known already, and are left out.
     """
 
     width: int
@@ -43,6 +44,17 @@ class Verifier:
         rows = np.flatnonzero(links)
         return pa.table({"node": nodes[rows], "root": nodes[roots[rows]], "links": links[rows]})
 
+    def are_close(self, texts: pa.Array, centre: pa.Array) -> np.ndarray:
+        """Which texts differ so little from one ``centre`` that any two of them must be linked.
+
+        At worst, two texts lack different n-grams of the centre and add different ones.
+        """
+        owners, ngrams = _incidences(pa.concat_arrays([centre, texts]), self.width)
+        sizes = np.bincount(owners)
+        common = np.bincount(owners[ngrams < sizes[0]], minlength=len(sizes))
+        lacked, added = (sizes[0] - common)[1:], (sizes - common)[1:]
+        return (sizes[0] - 2 * lacked) / (sizes[0] + 2 * added) >= self.threshold
+
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owners, ngrams = _incidences(tile["text"].combine_chunks(), self.width)
         sizes = np.bincount(owners, minlength=len(tile))
@@ -91,6 +103,8 @@ def _is_own_pair(tile: pa.Table, rows: np.ndarray) -> np.ndarray:
     blocks = tile["block"].to_numpy()[rows]
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)[rows]
     undecided = rows[:, None] < rows if low == high else blocks[:, None] < blocks
+    cliques = tile["clique"].fill_null(ALONE).to_numpy()[rows]
+    undecided &= (cliques[:, None] != cliques) | (cliques == ALONE)
     own = np.zeros_like(undecided)
     for band in leaders.T:
         if not undecided.any():

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastegrid.llm import jaccard_join
 from tastegrid.llm.jaccard_join import JaccardJoin
 from tastegrid.llm.minhash import Banding
 from tastegrid.llm.queries import near_duplicates
@@ -41,6 +42,7 @@ def plain_classes(texts):
 @pytest.fixture(scope="module")
 def texts():
     family = [edited(prose(150, 1), 1 + n % 4, n) for n in range(60)]
+    family += [edited(prose(500, 5), 1 + n % 7, n) for n in range(60)]
     numbered = [f"w{n}" for n in range(400)]
     chain = [" ".join(numbered[start : start + 100]) for start in range(0, 200, 8)]
     on_and_under_the_threshold = [" ".join(numbered[350 : 350 + n]) for n in (44, 36, 35)]
@@ -77,6 +79,17 @@ def test_links_classes_and_representatives(request, texts, session, block_texts)
     assert_same_rows(join.pairs(), [link for link in every_link(texts) if {*link[:2]} <= firsts])
 
 
+def test_a_large_family_of_nearly_equal_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    template = prose(400, 1)
+    texts = [f"{template} page {n}" for n in range(500)] * 2
+    texts += [edited(template, edits, seed) for seed, edits in enumerate([*range(1, 12)] * 2)]
+    seated, seats = [], jaccard_join.seats
+    monkeypatch.setattr(jaccard_join, "seats", lambda *a: seated.append(seats(*a)) or seated[-1])
+    join = JaccardJoin(documents(spark, texts), block_texts=20)
+    assert_same_rows(join.classes(), plain_classes(texts))
+    assert seated[0].count() < 500 * (500 / 20) / 4
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     a, b, c = (prose(40, seed) for seed in range(3))
     rows = [(None, a), (7, a), (7, a), (7, b), (None, c)]
