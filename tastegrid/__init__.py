@@ -1,3 +1,10 @@
 """A recommender for a review site, from raw JSON lines to ranked lists, as Spark jobs."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,13 +15,11 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastegrid.limits import Limit
-from tastegrid.operators import block_scoring
 from tastegrid.operators.block_scoring import (
     CONTROL_COLUMNS,
     Candidates,
@@ -35,9 +33,6 @@ from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
 from tastegrid.sources.sizes import spread_if_small
 
-# The task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(block_scoring)
-
 _BOUND_SAMPLE_ROWS = 10_000
 _WAVE_GROWTH = 8
 # Every lane gets a copy of its shell, which fewer queries than this do not repay.
