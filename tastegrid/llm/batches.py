@@ -1,11 +1,13 @@
 """Arrow columns as flat NumPy buffers, worked on in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -74,3 +76,18 @@ def map_values(work: Callable[[pa.Array], pa.Array], values: Column, result_type
 
     # Unless it is marked so, a filter on the result makes Spark compute the result twice.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(values)
+
+
+class _WithCode:
+    """Unpickles as the wrapped value, whose classes come along as those of task code do."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size, also to executors that lack this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tastegrid.llm.batches import binaries, flat_bytes, map_values
+from tastegrid.llm.batches import binaries, flat_bytes, map_values, share
 from tastegrid.llm.columns import with_fields
 from tastegrid.llm.merging import NONE, PairTable, merge_pieces
 from tastegrid.llm.tokens import ID_TYPE, WordCache, flat_ids
@@ -80,7 +80,7 @@ def encode(
     Null and empty texts get no ids, the names of special tokens are ordinary text, and invalid
     UTF-8 is read as U+FFFD. Repeated rows each stay. The vocabulary, of fixed size, is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     ids = map_values(lambda texts: shared.value.encode(texts), F.make_valid_utf8(text), "binary")
     return docs.withColumn(output, ids)
 
@@ -92,14 +92,14 @@ def decode(
 
     Null gives no bytes, and an id outside the vocabulary gives U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(rows.sparkSession, vocabulary)
     decoded = map_values(lambda packed: shared.value.decode(packed), F.col(ids), "binary")
     return rows.withColumn(output, decoded)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add or replace ``ids`` and ``decoded``: ``encode`` and then ``decode``, in one worker."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)

@@ -68,8 +68,8 @@ class QualityRules:
         """Which stretches of text lie below the band for their size, and which above it."""
         lengths, lows, highs = np.transpose(self.bands)
         at = partial(np.interp, np.log1p(sizes), np.log1p(lengths))
-        judged = sizes >= lengths[0]
-        return judged & (compressed < at(lows) * sizes), judged & (compressed > at(highs) * sizes)
+        ratios = np.where(sizes >= lengths[0], compressed / np.maximum(sizes, 1), np.nan)
+        return ratios < at(lows), ratios > at(highs)
 
 
 def assess_quality(

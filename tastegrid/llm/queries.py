@@ -22,7 +22,7 @@ from tastegrid.llm.tokenizer import tokenize
 from tastegrid.llm.tokens import token_count, tokenizer_file
 from tastegrid.llm.top_k import top_inner_products
 from tastegrid.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
-from tastegrid.llm.url_filter import judge_urls
+from tastegrid.llm.url_filter import classify_urls
 from tastegrid.llm.warc import read_archives, write_archives
 from tastegrid.sources.scratch import materialize, scratch_path
 
@@ -100,7 +100,7 @@ def url_verdicts(
     rules = one_row.select(F.inline(F.array(*structs))).toDF("host", "path", "verdict")
     hosts = F.lit(list(blocked_hosts)).cast("array<string>")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules, one_row.select(F.explode(hosts).alias("host"))).drop("url")
+    return classify_urls(pages, rules, one_row.select(F.explode(hosts).alias("host"))).drop("url")
 
 
 def best_matches(spark: SparkSession, data_dir: str, k: int = 20, step: int = 20) -> DataFrame:

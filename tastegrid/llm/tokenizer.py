@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tastegrid.llm.batches import map_values
+from tastegrid.llm.batches import map_values, share
 from tastegrid.llm.tokens import ID_TYPE, WordCache
 
 
@@ -73,6 +73,6 @@ def tokenize(docs: DataFrame, path: str, text: str = "text", output: str = "ids"
     Null and empty texts get no ids, the names of special tokens are ordinary text, and invalid
     UTF-8 is read as U+FFFD. The file is read here and broadcast, so executors need not have it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(path))
+    shared = share(docs.sparkSession, Encoder(path))
     ids = map_values(lambda texts: shared.value.encode(texts), F.make_valid_utf8(text), "binary")
     return docs.withColumn(output, ids)

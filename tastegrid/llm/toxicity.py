@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.names import unused_name
-from tastegrid.llm.batches import map_values, slices_of
+from tastegrid.llm.batches import map_values, share, slices_of
 from tastegrid.llm.columns import with_fields
 from tastegrid.llm.lexicon import SCAN_TYPE, Lexicon, count_terms
 from tastegrid.llm.minhash import Banding
@@ -64,7 +64,7 @@ class ToxicityModel:
         passages = F.array_compact(F.transform(scan["segments"], with_e_value))
         score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(scan, self.chance)))
         verdict = F.struct(score.alias("score"), passages.alias("passages"))
-        shared = docs.sparkSession.sparkContext.broadcast(self.lexicon)
+        shared = share(docs.sparkSession, self.lexicon)
         found = map_values(lambda some: shared.value.scan(some), F.make_valid_utf8(text), SCAN_TYPE)
         return with_fields(docs.withColumn(name, found), verdict).drop(name)
 
@@ -132,7 +132,7 @@ def _examples(texts: DataFrame, labels: DataFrame, key: str, max_examples: int)
 
 def _scans_by_fold(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     """Whether each example is ``toxic``, and its ``scan`` by the lexicon for its fold."""
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+    shared = share(examples.sparkSession, lexicons)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):

@@ -22,7 +22,7 @@ MAX_FILTER_BYTES = 8 << 20
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(
+def classify_urls(
     pages: DataFrame,
     rules: DataFrame,
     blocklist: DataFrame | None = None,

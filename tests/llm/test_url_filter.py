@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid.catalog import sql_of
 from tastegrid.llm.cascade import FilterCascade
 from tastegrid.llm.queries import URL_RULES, url_verdicts
-from tastegrid.llm.url_filter import judge_urls
+from tastegrid.llm.url_filter import classify_urls
 from tests.llm.corpus import by_id, run_sql, runs_python, with_extras
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -58,20 +58,20 @@ def test_verdicts_equal_a_plain_version_in_one_pass_or_several(spark, max_filter
     rules = frame(spark, RULE_COLUMNS, [*RULES, *RULES, *ignored])
     blocklist = frame(spark, "host string", [("BAD.example.org",), (None,)])
     pages = frame(spark, "page_id long, url string", enumerate(URLS))
-    judged = judge_urls(pages, rules, blocklist, max_filter_bytes=max_filter_bytes)
-    assert_same_rows(judged, [(n, url, *plain_verdict(url)) for n, url in enumerate(URLS)])
+    checked = classify_urls(pages, rules, blocklist, max_filter_bytes=max_filter_bytes)
+    assert_same_rows(checked, [(n, url, *plain_verdict(url)) for n, url in enumerate(URLS)])
 
 
 def test_clashing_columns_repeated_rows_and_empty_tables(spark):
     rules = frame(spark, RULE_COLUMNS, RULES)
     pages = frame(spark, "page_id long, url string", [(None, "http://a.net/")] * 2)
     pages = with_extras(pages, "verdict", "key", "_found_0")
-    rows = by_id(judge_urls(pages, rules), "page_id")
+    rows = by_id(classify_urls(pages, rules), "page_id")
     assert [(row["verdict"], row["key"], row["_found_0"]) for row in rows] == [
         ("block", "extra", "extra")
     ] * 2
-    assert judge_urls(pages.limit(0), rules).isEmpty()
-    unruled = judge_urls(pages, rules.limit(0), default="block")
+    assert classify_urls(pages.limit(0), rules).isEmpty()
+    unruled = classify_urls(pages, rules.limit(0), default="block")
     assert rows_of(unruled.select("rule", "verdict")) == [(None, "block")] * 2
 
 
