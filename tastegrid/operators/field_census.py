@@ -48,8 +48,9 @@ _KIND = """
 
 def _with_fields(shapes: DataFrame) -> DataFrame:
     """Each row once per ``path`` and ``kind`` of a value in its ``example``."""
+    record = F.ltrim("example", F.lit(" \t\r\n"))
     return (
-        shapes.withColumn("marked", F.regexp_replace("example", f'"({STRING_BODY})"', '"s$1"'))
+        shapes.withColumn("marked", F.regexp_replace(record, f'"({STRING_BODY})"', '"s$1"'))
         .selectExpr("*", "struct(CAST(array() AS array<string>) AS path, marked AS text) AS root")
         .selectExpr("*", f"inline({_NODES})")
         .selectExpr("*", f"{_KIND} AS kind")

@@ -87,7 +87,7 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark, tmp_path):
 
 
 def test_the_last_of_repeated_names_decides_the_type_at_any_depth(spark):
-    lines = lines_of(spark, '{"a": "x", "a": 1, "b": {"c": 1, "c": [1e999]}, "d": "true"}')
+    lines = lines_of(spark, '\t {"a": "x", "a": 1, "b": {"c": 1, "c": [1e999]}, "d": "true"}')
     expected = "a long, b struct<c: array<double>>, d string"
     assert infer_schema(lines) == StructType.fromDDL(expected)
 
