@@ -33,6 +33,5 @@ def all_queries() -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that gives a query's result, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
