@@ -34,11 +34,35 @@ def is_record(line: Column) -> Column:
     together would pass as one. The line is therefore parsed inside an array, ahead of an end mark
     that holds its hash. It is a record only if that mark is the second and last element.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    mark, wrapped = _with_end_mark(line)
     marks = F.from_json(wrapped, f"array<struct<{_END_MARK}: string>>", _STRICT_JSON)[_END_MARK]
-    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
-    return is_object & F.slice(marks, 2, 2).eqNullSafe(F.array(mark))
+    return _opens_object(line) & F.slice(marks, 2, 2).eqNullSafe(F.array(mark))
+
+
+def record_shape(line: Column) -> Column:
+    """A hash that records share only if they have the same fields and kinds; null for no record.
+
+    One parse both checks the line and describes it. A record that no variant can hold, such as
+    one that repeats a name, is checked again and is a shape of its own.
+    """
+    mark, wrapped = _with_end_mark(line)
+
+    def shape(parsed: Column) -> Column:
+        ends_there = F.try_variant_get(parsed, f"$[1].{_END_MARK}", "string") == mark
+        described = F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant"))
+        return F.when(ends_there, described).when(parsed.isNull() & is_record(line), line)
+
+    shapes = F.transform(F.array(F.try_parse_json(wrapped)), shape)
+    return F.when(_opens_object(line), F.md5(shapes[0]))
+
+
+def _with_end_mark(line: Column) -> tuple[Column, Column]:
+    mark = F.xxhash64(line).cast("string")
+    return mark, F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+
+
+def _opens_object(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
 
 
 def parse_record(line: Column, schema: T.StructType) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.json_values import STRING_BODY, is_record
+from tastegrid.functions.json_values import STRING_BODY, record_shape
 from tastegrid.sources.sizes import spread_if_small
 
 # A node is a ``path`` and the ``text`` of the value there. The parser drops a string's quotes, so
@@ -66,11 +66,9 @@ def field_census(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         it is not null (for fields outside arrays).
     """
     line = F.col("line")
-    # A record that no variant can hold, such as one that repeats a name, is a shape of its own.
-    shape = F.md5(F.coalesce(F.schema_of_variant(F.try_parse_json(line)), line))
     shapes = (
         spread_if_small(lines, "line_id")
-        .withColumn("shape", F.when(is_record(line), shape))
+        .withColumn("shape", record_shape(line))
         .groupBy(*by, "shape")
         .agg(F.any_value(line).alias("example"), F.count("shape").alias("records"))
         .where(F.col("records") > 0)

@@ -4,7 +4,14 @@ from itertools import product
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from tastegrid.functions.json_values import as_number, as_string, is_blank, is_record, parse_record
+from tastegrid.functions.json_values import (
+    as_number,
+    as_string,
+    is_blank,
+    is_record,
+    parse_record,
+    record_shape,
+)
 from tests.support import frame, rows_of
 
 RECORDS = ["{}", ' {"a": [1, {"b": null}]}\t', '{"a": 1, "a": 2}', '{"__end_of_line": 5}']
@@ -21,8 +28,9 @@ def evaluated(spark, lines, *columns):
 
 
 def test_a_record_is_exactly_one_json_object(spark):
-    verdicts = evaluated(spark, RECORDS + NOT_RECORDS, is_record(F.col("line")))
-    assert verdicts == {line: [line in RECORDS] for line in RECORDS + NOT_RECORDS}
+    checks = is_record(F.col("line")), record_shape(F.col("line")).isNotNull()
+    verdicts = evaluated(spark, RECORDS + NOT_RECORDS, *checks)
+    assert verdicts == {line: [line in RECORDS] * 2 for line in RECORDS + NOT_RECORDS}
 
 
 def loads_as_object(line):
@@ -39,8 +47,9 @@ def test_damaged_lines_pass_only_if_python_can_read_them(spark):
     patches = ["", *'{}[]",:\\\t0']
     lines = {sound[:a] + patch + sound[b:] for (a, b), patch in product(stretches, patches)}
     schema = StructType.fromDDL("a variant, b struct<c: string>, d string, e string")
-    verdicts = evaluated(spark, lines, parse_record(F.col("line"), schema).isNotNull())
-    assert [line for line in lines if verdicts[line] != [loads_as_object(line)]] == []
+    readings = parse_record(F.col("line"), schema), record_shape(F.col("line"))
+    verdicts = evaluated(spark, lines, *map(F.isnotnull, readings))
+    assert [line for line in lines if verdicts[line] != [loads_as_object(line)] * 2] == []
 
 
 def test_blank_lines_hold_only_white_space(spark):
