@@ -32,6 +32,8 @@ class Limit(Enum):
     OVERLAP_ENTRIES = "overlapEntries", 250_000
     # 64-bit words of the Bloom filter that picks out the stored rows a delivery may concern.
     SIEVE_WORDS = "sieveWords", 1 << 20
+    # Changed rows that a stored table keeps as a layer before it is written whole again.
+    LAYER_ROWS = "layerRows", 1_000_000
     # Input bytes below which a table may have too few splits to keep the cores busy.
     SMALL_INPUT_BYTES = "smallInputBytes", 256 << 20
     # Different fields of JSON lines at which a conversion stops with an error.

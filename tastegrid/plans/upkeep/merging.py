@@ -1,6 +1,7 @@
 """Merging delivered records into the stored businesses, users and reviews.
 
-Only the stored rows that a delivery may concern are shuffled. The others are copied as they lie.
+Only the stored rows that a delivery may concern are shuffled. The others stay where they lie,
+or are copied when the table is first stored or its changes have piled up.
 """
 
 from collections.abc import Iterable, Sequence
@@ -48,9 +49,14 @@ def _merge(
     )
 
 
-def _publish(table: StoredTable, merged: DataFrame, rest: DataFrame, default: str) -> DataFrame:
+def _publish(
+    table: StoredTable, merged: DataFrame, key: str, rest: DataFrame, default: str
+) -> DataFrame:
     """Store both kinds of row and scan them, with ``default`` where they have no ``outcome``."""
-    stored = table.replace(merged.unionByName(rest, allowMissingColumns=True))
+    if table.exists():
+        stored = table.amend(merged, key, rest)
+    else:
+        stored = table.replace(merged.unionByName(rest, allowMissingColumns=True))
     return stored.withColumnRenamed("_outcome", "outcome").fillna({"outcome": default})
 
 
@@ -79,7 +85,7 @@ def merge_listings(
     old, new = (F.struct(*(f"{row}.{name}" for name in names)) for row in ("stored", "delivered"))
     updated = F.when(arrived & (old != new), "updated")
     merged = _merge(touched, delivered, entity.key, arrived, updated)
-    return _publish(table, merged, untouched, "unchanged")
+    return _publish(table, merged, entity.key, untouched, "unchanged")
 
 
 def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) -> DataFrame:
@@ -103,4 +109,4 @@ def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) ->
     old, new = (parse_timestamp(F.col(date)) for date in ("stored.date", "delivered.date"))
     wins = F.col("delivered").isNotNull() & (old.isNull() | (new >= old))
     merged = _merge(touched, delivered, "review_id", wins, F.when(wins, "replaced"))
-    return _publish(table, merged, untouched, "kept")
+    return _publish(table, merged, "review_id", untouched, "kept")

@@ -6,14 +6,19 @@ leaves a folder that nobody reads. There is one writer at a time, and nothing is
 how long old versions stay is the storage owner's decision.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastegrid.limits import Limit
 from tastegrid.sources.files import Location
+from tastegrid.sources.scratch import materialize
 
+_AMENDS = "_amends.json"
 _DIGITS = 10
 # Markers are filed under these many leading digits of their numbers, a hundred to a folder. A
 # stream that has written millions of versions then still finds its latest in three short listings.
@@ -80,7 +85,7 @@ class Versions:
 
 
 class StoredTable:
-    """A table that is replaced as a whole.
+    """A table that is replaced as a whole, or amended by a layer of changed rows.
 
     Columns whose names start with an underscore are the writer's notes on a version, not part of
     the records.
@@ -96,8 +101,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current records. The frame stays valid when a newer version is published."""
         _, folder = self.versions.latest()
-        rows = self.versions.spark.read.parquet(folder)
-        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+        rows = self._records(folder)
+        if amends := self._amends(folder):
+            return self._overlay(rows, **amends)
+        return rows
 
     def read_or(self, start: DataFrame) -> DataFrame:
         """The current records, or ``start`` if nothing has been published yet."""
@@ -109,6 +116,45 @@ class StoredTable:
             rows.write.parquet(folder)
         return self.versions.spark.read.schema(rows.schema).parquet(folder)
 
+    def amend(self, changed: DataFrame, key: str, others: DataFrame) -> DataFrame:
+        """Like replacing the table by ``changed`` and ``others``, but mostly without writing those.
+
+        All rows changed since the last whole version are published as one layer, which readers lay
+        over that version; it must therefore be kept. Once the layer's keys are too many to
+        broadcast, the table is written whole again.
+
+        Args:
+            changed: rows that replace the current ones with their ``key``, or are new.
+            others: all other current rows.
+        """
+        spark, (_, latest) = self.versions.spark, self.versions.latest()
+        layer = changed = materialize(changed, "changed")
+        if amends := self._amends(latest):
+            earlier = self._records(latest).join(changed, key, "anti")
+            layer = changed.unionByName(earlier, allowMissingColumns=True)
+        if layer.count() > Limit.LAYER_ROWS.of(spark):
+            return self.replace(changed.unionByName(others, allowMissingColumns=True))
+
+        amends = amends or {"base": latest.rpartition("/")[2], "key": key}
+        with self.versions.publishing() as folder:
+            layer.write.parquet(folder)
+            Location(spark, f"{folder}/{_AMENDS}").create(json.dumps(amends))
+        return self._overlay(spark.read.schema(layer.schema).parquet(folder), **amends)
+
+    def _records(self, folder: str) -> DataFrame:
+        rows = self.versions.spark.read.parquet(folder)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+    def _amends(self, folder: str) -> dict[str, str] | None:
+        """The ``base`` version and the ``key`` of a layer; None for a whole version."""
+        note = Location(self.versions.spark, f"{folder}/{_AMENDS}")
+        return json.loads(note.read()) if note.exists() else None
+
+    def _overlay(self, layer: DataFrame, base: str, key: str) -> DataFrame:
+        below = self._records(f"{self.versions.root}/{base}")
+        showing = below.join(F.broadcast(layer.select(key)), key, "anti")
+        return layer.unionByName(showing, allowMissingColumns=True)
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the stored table at ``path``, or else the plain Parquet there."""

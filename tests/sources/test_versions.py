@@ -2,9 +2,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tastegrid.limits import Limit
 from tastegrid.sources.files import Location
 from tastegrid.sources.versions import StoredTable, Versions
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, session_with
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -26,6 +27,20 @@ def test_a_reader_keeps_its_version_while_the_next_is_derived_from_it(spark, tmp
     assert_same_rows(table.read(), [(10,), (11,)])
 
 
+def test_changes_are_written_as_a_layer_until_they_pile_up(spark, tmp_path):
+    session = session_with(spark, {Limit.LAYER_ROWS.setting: 4})
+    table, expected, written = StoredTable(session, str(tmp_path)), dict.fromkeys(range(20), 0), []
+    table.replace(frame(session, "id int, value int", expected.items()))
+    for value, keys in enumerate([(1, 2), (2, 20), (3, 4), (1,)], start=1):
+        changes = dict.fromkeys(keys, value)
+        changed = frame(session, "id int, value int", changes.items()).withColumn("_note", F.lit(1))
+        table.amend(changed, "id", table.read().where(~F.col("id").isin(*keys)))
+        expected |= changes
+        assert_same_rows(table.read(), expected.items())
+        written.append(session.read.parquet(table.versions.latest()[1]).count())
+    assert written == [2, 3, 21, 1]
+
+
 def test_a_number_is_published_once(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
