@@ -1,7 +1,7 @@
 """Finding the rows of a large table that some keys may concern, without shuffling the table.
 
-The keys become a Bloom filter: each sets a few bits of one 64-bit word. There are at most
-``Limit.SIEVE_WORDS`` words however many keys there are, so the filter can always be broadcast.
+The keys become a Bloom filter: each sets a few bits of one 64-bit word. It has a word per key up
+to ``Limit.SIEVE_WORDS``, and no more however many keys there are, so it can always be broadcast.
 It misses no row. It does let some others through, the more the fuller it is, and so must be
 followed by an exact join.
 """
@@ -18,6 +18,8 @@ from tastegrid.operators.skew_join import keyed_like
 
 # Where the six bits that choose each of a key's bits start in its hash. The low end picks the word.
 _CHOICE_SHIFTS = (46, 52, 58)
+# Words in one row of the broadcast. A row for each would cost several times the word itself.
+_ROW_WORDS = 16
 
 
 def _word_and_bits(key: Sequence[str], words: int) -> tuple[Column, Column]:
@@ -30,12 +32,17 @@ def _word_and_bits(key: Sequence[str], words: int) -> tuple[Column, Column]:
 def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, false only for rows that equal no row of ``keys`` in all of its columns."""
     keys = keyed_like(keys, rows, keys.columns)
-    word, bits = _word_and_bits(keys.columns, Limit.SIEVE_WORDS.of(rows.sparkSession))
-    place, held = unused_name(rows, "word"), unused_name(rows, "bits")
-    words = keys.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(held))
+    size = min(max(keys.count(), 1), Limit.SIEVE_WORDS.of(rows.sparkSession))
+    word, bits = _word_and_bits(keys.columns, size)
+    row, slot = (word / _ROW_WORDS).cast("long"), (word % _ROW_WORDS).cast("int")
+
+    place, held = unused_name(rows, "row"), unused_name(rows, "words")
+    marks = keys.select(row, slot, bits).toDF(place, "slot", "bits")
+    by_slot = (F.bit_or(F.when(F.col("slot") == n, F.col("bits"))) for n in range(_ROW_WORDS))
+    words = marks.groupBy(place).agg(F.array(*by_slot).alias(held))
     return (
-        rows.join(F.broadcast(words), word == F.col(place), "left")
-        .withColumn(flag, F.zeroifnull(held).bitwiseAND(bits) == bits)
+        rows.join(F.broadcast(words), row == F.col(place), "left")
+        .withColumn(flag, F.zeroifnull(F.col(held)[slot]).bitwiseAND(bits) == bits)
         .drop(place, held)
     )
 

@@ -103,7 +103,7 @@ def merge_reviews(table: StoredTable, snapshot: DataFrame, export: DataFrame) ->
         touched, untouched = sift(table.read(), keys)
     else:
         copied = snapshot.groupBy("review_id").count().where(F.col("count") > 1).drop("count")
-        touched, untouched = sift(snapshot, keys.union(copied))
+        touched, untouched = sift(snapshot, keys.union(materialize(copied, "copied")))
         touched = latest_version(touched, ["review_id"], "date")
 
     old, new = (parse_timestamp(F.col(date)) for date in ("stored.date", "delivered.date"))

@@ -84,6 +84,7 @@ def refresh_ratings(
     or business has only now arrived. The three tables are those from before this delivery;
     once it has been applied, later ones will do as well. The dataset carries the numeric ids from
     ``ids``, the result of ``extend_ids`` for this delivery, and so can be trained on as it is.
+    Only the changes are written, until they pile up.
 
     Returns:
         The reviews that were ``added``, ``changed`` or ``removed``, with their new values or, if
@@ -111,9 +112,10 @@ def refresh_ratings(
     assessed = materialize(_assess(affected, ids), "assessed")
     touched, untouched = sift(stored, assessed.select("review_id"))
     changes = materialize(_differences(assessed, touched), "changes")
-    standing = changes.where(F.col("outcome") != "removed").drop("outcome")
+    leaves = F.col("outcome") == "removed"
+    standing, removed = changes.where(~leaves).drop("outcome"), changes.where(leaves)
     unchanged = touched.join(changes, "review_id", "anti").unionByName(untouched)
-    table.replace(unchanged.unionByName(standing))
+    table.amend(standing, "review_id", unchanged, removed)
     return changes
 
 

@@ -19,6 +19,8 @@ from tastegrid.sources.files import Location
 from tastegrid.sources.scratch import materialize
 
 _AMENDS = "_amends.json"
+# True in the rows of a layer that only hide the row of their key.
+_REMOVED = "_removed"
 _DIGITS = 10
 # Markers are filed under these many leading digits of their numbers, a hundred to a folder. A
 # stream that has written millions of versions then still finds its latest in three short listings.
@@ -116,7 +118,9 @@ class StoredTable:
             rows.write.parquet(folder)
         return self.versions.spark.read.schema(rows.schema).parquet(folder)
 
-    def amend(self, changed: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    def amend(
+        self, changed: DataFrame, key: str, others: DataFrame, removed: DataFrame | None = None
+    ) -> DataFrame:
         """Like replacing the table by ``changed`` and ``others``, but mostly without writing those.
 
         All rows changed since the last whole version are published as one layer, which readers lay
@@ -125,15 +129,19 @@ class StoredTable:
 
         Args:
             changed: rows that replace the current ones with their ``key``, or are new.
-            others: all other current rows.
+            others: all current rows that are neither changed nor removed.
+            removed: the keys of the rows that leave the table.
         """
         spark, (_, latest) = self.versions.spark, self.versions.latest()
+        if removed is not None:
+            hiding = removed.select(key, F.lit(True).alias(_REMOVED))
+            changed = changed.unionByName(hiding, allowMissingColumns=True)
         layer = changed = materialize(changed, "changed")
         if amends := self._amends(latest):
             earlier = self._records(latest).join(changed, key, "anti")
             layer = changed.unionByName(earlier, allowMissingColumns=True)
         if layer.count() > Limit.LAYER_ROWS.of(spark):
-            return self.replace(changed.unionByName(others, allowMissingColumns=True))
+            return self.replace(_standing(changed).unionByName(others, allowMissingColumns=True))
 
         amends = amends or {"base": latest.rpartition("/")[2], "key": key}
         with self.versions.publishing() as folder:
@@ -143,7 +151,7 @@ class StoredTable:
 
     def _records(self, folder: str) -> DataFrame:
         rows = self.versions.spark.read.parquet(folder)
-        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+        return rows.drop(*({name for name in rows.columns if name.startswith("_")} - {_REMOVED}))
 
     def _amends(self, folder: str) -> dict[str, str] | None:
         """The ``base`` version and the ``key`` of a layer; None for a whole version."""
@@ -153,7 +161,11 @@ class StoredTable:
     def _overlay(self, layer: DataFrame, base: str, key: str) -> DataFrame:
         below = self._records(f"{self.versions.root}/{base}")
         showing = below.join(F.broadcast(layer.select(key)), key, "anti")
-        return layer.unionByName(showing, allowMissingColumns=True)
+        return _standing(layer).unionByName(showing, allowMissingColumns=True)
+
+
+def _standing(layer: DataFrame) -> DataFrame:
+    return layer.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in layer.columns else layer
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

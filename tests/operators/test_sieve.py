@@ -22,3 +22,14 @@ def test_no_row_is_missed_and_a_larger_filter_lets_fewer_through(spark, words, m
 def test_keys_of_another_width_are_found(spark):
     possible, _ = sift(frame(spark, SCHEMA, ROWS), frame(spark, "hour bigint", [(3,), (2**40,)]))
     assert_same_rows(possible.dropna(subset="hour"), [row for row in ROWS if row[1] == 3])
+
+
+def test_the_filter_grows_with_its_keys(spark):
+    keys, others = 8_000_000, 500_000
+    possible, _ = sift(spark.range(keys - 1_000, keys + others), spark.range(keys))
+    assert 1_000 <= possible.count() < 1_000 + others / 1_000
+
+
+def test_no_keys_let_no_row_through(spark):
+    possible, rest = sift(frame(spark, SCHEMA, ROWS), frame(spark, SCHEMA, []))
+    assert (possible.count(), rest.count()) == (0, len(ROWS))

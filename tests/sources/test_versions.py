@@ -41,6 +41,24 @@ def test_changes_are_written_as_a_layer_until_they_pile_up(spark, tmp_path):
     assert written == [2, 3, 21, 1]
 
 
+def test_a_removed_row_stays_hidden_until_its_key_returns(spark, tmp_path):
+    session = session_with(spark, {Limit.LAYER_ROWS.setting: 4})
+    table, expected, written = StoredTable(session, str(tmp_path)), dict.fromkeys(range(20), 0), []
+    table.replace(frame(session, "id int, value int", expected.items()))
+    steps = [([], [1, 2]), ([3], []), ([1], [3]), ([4], [5]), ([2], [])]
+    for value, (keys, gone) in enumerate(steps, start=1):
+        changes = dict.fromkeys(keys, value)
+        changed = frame(session, "id int, value int", changes.items())
+        removed = frame(session, "id int", zip(gone)) if gone else None
+        others = table.read().where(~F.col("id").isin(*keys, *gone))
+        returned = table.amend(changed, "id", others, removed)
+        expected = {key: held for key, held in (expected | changes).items() if key not in gone}
+        assert_same_rows(returned, expected.items())
+        assert_same_rows(table.read(), expected.items())
+        written.append(session.read.parquet(table.versions.latest()[1]).count())
+    assert written == [2, 3, 3, 17, 1]
+
+
 def test_a_number_is_published_once(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
