@@ -7,8 +7,9 @@
 4. Each tile verifies the pairs that share a bucket on their full n-gram sets. For the classes it
    reports only counts and a spanning forest, so pairs are never shuffled.
 
-No bucket is capped. A large group of nearly equal texts is proved to be fully linked, in linear
-time. Only the looser members of a group are compared with all others, in tiles on all executors.
+No bucket is capped. In linear time, a large group of nearly equal texts is proved to be fully
+linked, and texts that merely share a template are proved not to be. Only the looser members of a
+group are compared with all others, in tiles on all executors.
 """
 
 from collections.abc import Callable
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.names import unused_name
 from tastegrid.llm.columns import or_empty
-from tastegrid.llm.jaccard_layout import TILE, find_cliques, following, seats
+from tastegrid.llm.jaccard_layout import TILE, find_cliques, following, seats, without_strangers
 from tastegrid.llm.jaccard_tiles import ALONE, Verifier
 from tastegrid.llm.minhash import Banding
 from tastegrid.operators.components import connected_components
@@ -143,19 +144,24 @@ class JaccardJoin:
         with_texts = wanted.dropDuplicates(["fingerprint"]).join(followers, "fingerprint")
         return materialize(with_texts.drop("fingerprint"), "followers")
 
+    @cached_property
+    def _ties(self) -> DataFrame:
+        """Each follower with the leaders among whose followers it may have a link."""
+        ties = following(self._followers, self._block_texts)
+        return without_strangers(self._followers, ties, self._verifier)
+
     def _verify(
         self, check: Callable[[pa.Table], pa.Table], schema: str, cliques: DataFrame
     ) -> DataFrame:
         """The stored results of ``check`` on every tile."""
-        seated = seats(self._followers, following(self._followers, self._block_texts), cliques)
+        seated = seats(self._followers, self._ties, cliques)
         # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
         tiles = seated.repartition(shuffle_partitions(seated.sparkSession), *TILE).groupBy(*TILE)
         return materialize(tiles.applyInArrow(lambda tile: check(tile), schema), "links")
 
     def _links(self) -> DataFrame:
         """Rows of a ``node``, another that it is connected to as ``root``, and some ``links``."""
-        ties = following(self._followers, self._block_texts)
-        cliques = find_cliques(self._followers, ties, self._verifier)
+        cliques = find_cliques(self._followers, self._ties, self._verifier)
         totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
         within = skew_join(cliques, totals.toDF("clique", "root", "total"), "clique")
         within = within.selectExpr("node", "root", "total - copies")

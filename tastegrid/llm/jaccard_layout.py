@@ -3,7 +3,8 @@
 *Followers* have ``node``, ``copies``, ``bytes``, ``text`` and their bucket's leader in every band,
 ``leaders``. A leader whose followers exceed one block has a *crowd*. A crowd is often one template
 filled in many ways. The texts that lie very close to its leader are then provably similar to each
-other, and form a *clique* whose pairs need not be compared at all.
+other, and form a *clique* whose pairs need not be compared at all. Those that add much of their
+own to the template are *strangers*: provably similar to none of the crowd, they leave it.
 """
 
 from collections.abc import Iterator
@@ -30,14 +31,41 @@ def following(followers: DataFrame, block_texts: int) -> DataFrame:
     return followers.select("node", F.explode(leaders).alias("leader"), room.alias("room"))
 
 
+def without_strangers(followers: DataFrame, ties: DataFrame, verifier: Verifier) -> DataFrame:
+    """The result of ``following``, less the ties between strangers and crowds.
+
+    A text's similarity to another is at most the share of its n-grams that are not its alone.
+    Those are counted among the texts of all crowds, so a stranger keeps its other leaders.
+    """
+    crowds = _crowds(ties)
+    if crowds.isEmpty():
+        return ties
+    ties = materialize(skew_join(ties, crowds, "leader", "left"), "ties")
+    crowded = F.isnotnull("crowd")
+    members = materialize(ties.where(crowded).select("node").distinct(), "crowded")
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
+            yield verifier.sole_holders(part["node"], part["text"])
+
+    texts = followers.join(members, "node", "semi").select("node", "text")
+    ngrams = texts.mapInArrow(holders, "ngram long, node long, size long").groupBy("ngram")
+    ngrams = ngrams.agg(F.count("*"), F.min("node"), F.min("size"))
+    sole = ngrams.toDF("ngram", "slices", "node", "size").where(F.col("slices") == 1).dropna()
+    ceiling = (F.col("size") - F.col("count")) / F.col("size")
+    strangers = sole.groupBy("node", "size").count().where(ceiling < verifier.threshold)
+    strangers = strangers.select(F.col("node").alias("stranger"))
+    leaves = crowded & (F.col("node") == F.col("stranger"))
+    return materialize(ties.join(strangers, leaves, "anti").drop("crowd"), "ties")
+
+
 def find_cliques(followers: DataFrame, ties: DataFrame, verifier: Verifier) -> DataFrame:
     """``node``, ``copies`` and ``clique`` of the texts close to the leader of their largest crowd.
 
     Args:
         ties: the result of ``following``.
     """
-    crowds = ties.groupBy("leader").agg(F.sum("room").alias("crowd"))
-    crowds = materialize(crowds.where(F.col("crowd") > _BLOCK_BYTES), "crowds")
+    crowds = _crowds(ties)
     if crowds.isEmpty():
         return followers.selectExpr("node", "copies", "node AS clique").limit(0)
     largest = F.max_by("leader", F.struct("crowd", "leader")).alias("clique")
@@ -88,5 +116,10 @@ def seats(followers: DataFrame, ties: DataFrame, cliques: DataFrame) -> DataFram
     )
 
 
+def _crowds(ties: DataFrame) -> DataFrame:
+    crowds = ties.groupBy("leader").agg(F.sum("room").alias("crowd"))
+    return materialize(crowds.where(F.col("crowd") > _BLOCK_BYTES), "crowds")
+
+
 def _blocks(room: Column) -> Column:
     return F.ceil(room / _BLOCK_BYTES)

@@ -49,14 +49,26 @@ class Verifier:
 
         At worst, two texts lack different n-grams of the centre and add different ones.
         """
-        owners, ngrams = _incidences(pa.concat_arrays([centre, texts]), self.width)
+        size, lacked, added = self._differences(texts, centre)
+        return (size - 2 * lacked) / (size + 2 * added) >= self.threshold
+
+    def sole_holders(self, nodes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        """Each ``ngram`` of some texts; if only one has it, that text's ``node`` and ``size``."""
+        owners, ngrams, hashes = _incidences(texts, self.width)
+        holders = np.bincount(ngrams)
+        last, shared = owners[np.cumsum(holders) - 1], holders > 1
+        facts = (pa.array(of[last], mask=shared) for of in (nodes.to_numpy(), np.bincount(owners)))
+        return pa.record_batch([hashes.view(pa.int64()), *facts], ["ngram", "node", "size"])
+
+    def _differences(self, texts: pa.Array, centre: pa.Array) -> tuple[int, np.ndarray, np.ndarray]:
+        """The number of the centre's n-grams, how many each text lacks, and how many it adds."""
+        owners, ngrams, _ = _incidences(pa.concat_arrays([centre, texts]), self.width)
         sizes = np.bincount(owners)
         common = np.bincount(owners[ngrams < sizes[0]], minlength=len(sizes))
-        lacked, added = (sizes[0] - common)[1:], (sizes - common)[1:]
-        return (sizes[0] - 2 * lacked) / (sizes[0] + 2 * added) >= self.threshold
+        return sizes[0], (sizes[0] - common)[1:], (sizes - common)[1:]
 
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owners, ngrams = _incidences(tile["text"].combine_chunks(), self.width)
+        owners, ngrams, _ = _incidences(tile["text"].combine_chunks(), self.width)
         sizes = np.bincount(owners, minlength=len(tile))
 
         # A text can reach the threshold only if that share of its n-grams occurs in other texts.
@@ -72,16 +84,18 @@ class Verifier:
         return rows[a[linked]], rows[b[linked]], similarity[linked]
 
 
-def _incidences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _incidences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Every distinct pair of a text's row and the number of an n-gram in it, by n-gram.
 
-    N-grams are numbered as they first appear, so those of similar texts lie together.
+    N-grams are numbered as they first appear, so those of similar texts lie together. The hash
+    that each number stands for is returned last.
     """
     hashes, bounds = ngram_hashes(texts, width)
-    numbers = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
+    encoded = pa.array(hashes).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
     pairs = np.sort(numbers * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
     ngrams, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-    return owners, ngrams
+    return owners, ngrams, encoded.dictionary
 
 
 def _intersections(owners: np.ndarray, ngrams: np.ndarray, texts: int) -> np.ndarray:

@@ -53,6 +53,14 @@ def texts():
     return [*chain[::-1], *family, *ODD_TEXTS, *one_passage, *copies, *others]
 
 
+@pytest.fixture
+def seated(monkeypatch):
+    """The rows that are sent to tiles, a frame for each verification."""
+    frames, seats = [], jaccard_join.seats
+    monkeypatch.setattr(jaccard_join, "seats", lambda *a: frames.append(seats(*a)) or frames[-1])
+    return frames
+
+
 def test_the_banding_reaches_its_recall():
     banding = Banding.for_recall(0.8, 0.9, max_hashes=64)
     assert banding.recall(0.8) >= 0.9 > Banding(banding.bands - 1, banding.rows).recall(0.8)
@@ -79,17 +87,24 @@ def test_links_classes_and_representatives(request, texts, session, block_texts)
     assert_same_rows(join.pairs(), [link for link in every_link(texts) if {*link[:2]} <= firsts])
 
 
-def test_a_large_family_of_nearly_equal_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+def test_a_large_family_of_nearly_equal_texts_is_not_compared_pair_by_pair(spark, seated):
     template = prose(400, 1)
     texts = [f"{template} page {n}" for n in range(500)] * 2
     texts += [edited(template, edits, seed) for seed, edits in enumerate([*range(1, 12)] * 2)]
-    seated, seats = [], jaccard_join.seats
-    monkeypatch.setattr(jaccard_join, "seats", lambda *a: seated.append(seats(*a)) or seated[-1])
     join = JaccardJoin(documents(spark, texts), block_texts=20)
     assert_same_rows(join.classes(), plain_classes(texts))
     assert seated[0].count() < 500 * (500 / 20) / 4
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark, seated):
+    texts = [f"{prose(150, 1)} {prose(50, seed)}" for seed in range(2, 402)]
+    texts += [edited(text, 1 + n % 6, n) for n, text in enumerate(texts[:12])]
+    expected = plain_classes(texts)
+    assert_same_rows(JaccardJoin(documents(spark, texts), block_texts=20).classes(), expected)
+    assert any(links for *_, links in expected)
+    assert seated[0].count() < len(texts)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     a, b, c = (prose(40, seed) for seed in range(3))
     rows = [(None, a), (7, a), (7, a), (7, b), (None, c)]
