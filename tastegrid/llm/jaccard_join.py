@@ -9,7 +9,8 @@
 
 No bucket is capped. In linear time, a large group of nearly equal texts is proved to be fully
 linked, and texts that merely share a template are proved not to be. Only the looser members of a
-group are compared with all others, in tiles on all executors.
+group are compared with all others, in tiles on all executors. Removing duplicates needs no count
+of links, so there it is only those that are not linked to the group's most central text.
 """
 
 from collections.abc import Callable
@@ -32,6 +33,8 @@ from tastegrid.sources.scratch import materialize
 
 BLOCK_TEXTS = 1_000
 
+_SUMMARY = "node long, root long, links long"
+
 
 def _fingerprint(text: str) -> Column:
     return F.unhex(F.left(F.sha2(or_empty(text), 256), F.lit(32)))
@@ -72,7 +75,7 @@ class JaccardJoin:
         counts the other documents that this one is itself similar to, its copies included.
         """
         rows = self._signed.select("id", "fingerprint")
-        return skew_join(rows, self._grouped, "fingerprint", "left").select(
+        return skew_join(rows, self._grouped(self._links), "fingerprint", "left").select(
             F.col("id").alias(self._key),
             F.coalesce("first.id", "id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -97,7 +100,8 @@ class JaccardJoin:
         Rows that a Bloom filter shows to be alone in their class pass without a shuffle.
         """
         mark = unused_name(self._docs, "fingerprint")
-        grouped = self._grouped.select(F.col("fingerprint").alias(mark), "first")
+        grouped = self._grouped(self._connections)
+        grouped = grouped.select(F.col("fingerprint").alias(mark), "first")
         marked = self._docs.withColumn(mark, _fingerprint(self._text))
         doubtful, alone = sift(marked, grouped.select(mark))
 
@@ -129,11 +133,12 @@ class JaccardJoin:
     def _followers(self) -> DataFrame:
         """The texts that share a bucket with another, and their ``leaders`` in every band."""
         entries = self._texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
-        leader = F.when(F.count("*") > 1, F.min("node")).alias("leader")
-        shared = materialize(entries.groupBy("bucket").agg(leader).dropna(), "buckets")
+        buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
+        shared = materialize(buckets.toDF("bucket", "leader", "size").where("size > 1"), "buckets")
 
-        by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader")))
-        led = skew_join(entries, shared, "bucket").groupBy("node").agg(by_band.alias("by_band"))
+        by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
+        led = skew_join(entries, shared, "bucket").groupBy("node")
+        led = led.agg(by_band, F.sum("size").alias("company"))
         bands = F.sequence(F.lit(0), F.lit(self.banding.bands - 1))
         leaders = F.transform(bands, lambda band: F.coalesce(F.col("by_band")[band], F.lit(ALONE)))
         followers = self._texts.join(led, "node").withColumn("leaders", leaders)
@@ -159,19 +164,25 @@ class JaccardJoin:
         tiles = seated.repartition(shuffle_partitions(seated.sparkSession), *TILE).groupBy(*TILE)
         return materialize(tiles.applyInArrow(lambda tile: check(tile), schema), "links")
 
+    @cached_property
     def _links(self) -> DataFrame:
         """Rows of a ``node``, another that it is connected to as ``root``, and some ``links``."""
-        cliques = find_cliques(self._followers, self._ties, self._verifier)
+        cliques = find_cliques(self._followers, self._ties, self._verifier.are_close)
         totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
         within = skew_join(cliques, totals.toDF("clique", "root", "total"), "clique")
         within = within.selectExpr("node", "root", "total - copies")
-        schema = "node long, root long, links long"
-        return self._verify(self._verifier.summary, schema, cliques).union(within)
+        return self._verify(self._verifier.summary, _SUMMARY, cliques).union(within)
 
     @cached_property
-    def _grouped(self) -> DataFrame:
+    def _connections(self) -> DataFrame:
+        """Enough of ``_links`` for the same classes: none between texts linked to one centre."""
+        stars = find_cliques(self._followers, self._ties, self._verifier.are_linked)
+        spokes = stars.where(F.col("node") != F.col("clique"))
+        ends = spokes.select(F.explode(F.array("node", "clique")), "clique", F.lit(1))
+        return self._verify(self._verifier.summary, _SUMMARY, stars).union(ends)
+
+    def _grouped(self, found: DataFrame) -> DataFrame:
         """The texts with a copy or a link, their ``n_links`` and the ``first`` of their class."""
-        found = self._links()
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = links.join(connected_components(found.select("node", "root")), "node")
 

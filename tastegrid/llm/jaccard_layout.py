@@ -1,14 +1,17 @@
 """Dealing the followers of bucket leaders to tiles of bounded size.
 
-*Followers* have ``node``, ``copies``, ``bytes``, ``text`` and their bucket's leader in every band,
-``leaders``. A leader whose followers exceed one block has a *crowd*. A crowd is often one template
-filled in many ways. The texts that lie very close to its leader are then provably similar to each
-other, and form a *clique* whose pairs need not be compared at all. Those that add much of their
-own to the template are *strangers*: provably similar to none of the crowd, they leave it.
+*Followers* have ``node``, ``copies``, ``bytes``, ``text``, their bucket's leader in every band,
+``leaders``, and the summed sizes of those buckets, ``company``.
+
+A leader whose followers exceed one block has a *crowd*. A crowd is often one template filled in
+many ways. The texts that lie very close to its centre are then provably similar to each other, and
+form a *clique* whose pairs need not be compared at all. Those that add much of their own to the
+template are *strangers*: provably similar to none of the crowd, they leave it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -59,28 +62,36 @@ def without_strangers(followers: DataFrame, ties: DataFrame, verifier: Verifier)
     return materialize(ties.join(strangers, leaves, "anti").drop("crowd"), "ties")
 
 
-def find_cliques(followers: DataFrame, ties: DataFrame, verifier: Verifier) -> DataFrame:
-    """``node``, ``copies`` and ``clique`` of the texts close to the leader of their largest crowd.
+def find_cliques(
+    followers: DataFrame, ties: DataFrame, are_close: Callable[[pa.Array, pa.Array], np.ndarray]
+) -> DataFrame:
+    """``node``, ``copies`` and ``clique`` of the texts close to the centre of their largest crowd.
+
+    The centre names the clique. It is the text whose buckets hold the most others, which in a
+    family of edited copies is the original, or the copy nearest to it.
 
     Args:
         ties: the result of ``following``.
+        are_close: tells which of some texts are close enough to their centre.
     """
     crowds = _crowds(ties)
     if crowds.isEmpty():
         return followers.selectExpr("node", "copies", "node AS clique").limit(0)
-    largest = F.max_by("leader", F.struct("crowd", "leader")).alias("clique")
+    largest = F.max_by("leader", F.struct("crowd", "leader")).alias("home")
     homes = materialize(skew_join(ties, crowds, "leader").groupBy("node").agg(largest), "homes")
-    centres = followers.join(crowds, F.col("node") == F.col("leader"), "semi")
-    centres = materialize(centres.select("node", "text").toDF("clique", "centre"), "centres")
+    residents = followers.join(homes, "node")
+    central = F.max_by("node", F.struct("company", "node")).alias("node")
+    centres = followers.join(materialize(residents.groupBy("home").agg(central), "central"), "node")
+    centres = materialize(centres.selectExpr("home", "node AS clique", "text AS centre"), "centres")
 
     def close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
             for clique in pc.unique(part["clique"]):
                 own = part.filter(pc.equal(part["clique"], clique))
-                close = verifier.are_close(own["text"], own["centre"][:1])
+                close = are_close(own["text"], own["centre"][:1])
                 yield own.select(["node", "copies", "clique"]).filter(close)
 
-    compared = skew_join(followers.join(homes, "node"), centres, "clique", sample_from=homes)
+    compared = skew_join(residents, centres, "home", sample_from=homes)
     compared = compared.select("node", "copies", "clique", "text", "centre")
     cliques = compared.mapInArrow(close_ones, "node long, copies long, clique long")
     return materialize(cliques, "cliques")

@@ -52,6 +52,11 @@ class Verifier:
         size, lacked, added = self._differences(texts, centre)
         return (size - 2 * lacked) / (size + 2 * added) >= self.threshold
 
+    def are_linked(self, texts: pa.Array, centre: pa.Array) -> np.ndarray:
+        """Which texts are linked to one ``centre``, and so are all in its class."""
+        size, lacked, added = self._differences(texts, centre)
+        return (size - lacked) / (size + added) >= self.threshold
+
     def sole_holders(self, nodes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         """Each ``ngram`` of some texts; if only one has it, that text's ``node`` and ``size``."""
         owners, ngrams, hashes = _incidences(texts, self.width)

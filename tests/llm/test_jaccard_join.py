@@ -105,6 +105,14 @@ def test_texts_that_only_share_a_template_are_not_compared(spark, seated):
     assert seated[0].count() < len(texts)
 
 
+def test_removing_a_loose_family_needs_only_the_links_to_its_centre(spark, seated):
+    texts = [edited(prose(300, 2), 5, seed) for seed in range(800)]
+    texts += [edited(prose(300, 2), edits, edits) for edits in (0, 8, 9, 10)]
+    kept = JaccardJoin(documents(spark, texts), block_texts=5).representatives()
+    assert_same_rows(kept, {(name, texts[name]) for _, name, _ in plain_classes(texts)})
+    assert seated[0].count() < len(texts) * 15
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     a, b, c = (prose(40, seed) for seed in range(3))
     rows = [(None, a), (7, a), (7, a), (7, b), (None, c)]
