@@ -108,12 +108,21 @@ def _seating(counts: Mapping[int, int], capacity: int, first_place: int) -> dict
     return runs
 
 
-def assemble_sequences(packed: DataFrame, ids: str = "ids") -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, ids: str = "ids", carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``sequence_id``: its packed ids, and the ``offsets`` at which pieces begin.
 
     A loader masks attention across those offsets. No group is larger than one sequence.
+
+    Args:
+        carried: columns of the pieces to keep, each as an array in step with ``offsets``.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", ids)))
+    parts = F.sort_array(F.collect_list(F.struct("offset", ids, *carried)))
     joined = F.aggregate(parts[ids], F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     seated = packed.where(F.col("sequence_id").isNotNull())
-    return seated.groupBy("sequence_id").agg(joined.alias(ids), parts["offset"].alias("offsets"))
+    return seated.groupBy("sequence_id").agg(
+        joined.alias(ids),
+        parts["offset"].alias("offsets"),
+        *(parts[name].alias(name) for name in carried),
+    )

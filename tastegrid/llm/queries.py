@@ -13,7 +13,7 @@ from tastegrid.llm import bpe
 from tastegrid.llm.capture_index import index_captures
 from tastegrid.llm.columns import or_empty
 from tastegrid.llm.jaccard_join import JaccardJoin
-from tastegrid.llm.packing import cut_pieces, pack
+from tastegrid.llm.packing import assemble_sequences, cut_pieces, pack
 from tastegrid.llm.pii import find_personal_data
 from tastegrid.llm.quality import assess_quality
 from tastegrid.llm.recognizers import BASE_RECOGNIZERS
@@ -118,14 +118,24 @@ def best_matches(spark: SparkSession, data_dir: str, k: int = 20, step: int = 20
     return top_inner_products(vectors.where(F.col("vec_id") % step == 0), vectors, k)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The seat of every piece of the documents, with a checksum in place of its ids."""
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     tokenized = tokenize(docs.select("doc_id", "text"), tokenizer).drop("text")
-    pieces = cut_pieces(tokenized, SEQUENCE_TOKENS, END_ID)
+    return cut_pieces(tokenized, SEQUENCE_TOKENS, END_ID)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The seat of every piece of the documents, with a checksum in place of its ids."""
+    pieces = _pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``pack_documents`` plans, with their ids and each piece's ``doc_id``."""
+    packed = pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return assemble_sequences(packed, carried=["doc_id"])
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
