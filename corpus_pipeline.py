@@ -2,6 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before
 kept and ``sf_dir`` is the data folder. All but the last return the columns of ``documents``.
+``run`` returns the seat of every piece. ``publish`` keeps the cleaned documents and writes the
+token sequences themselves:
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 from tastegrid.llm.jaccard_join import JaccardJoin
 from tastegrid.llm.pii import redact_personal_data
 from tastegrid.llm.quality import drop_low_quality
-from tastegrid.llm.queries import pack_documents, read_table, toxicity_model
+from tastegrid.llm.queries import pack_documents, read_table, token_sequences, toxicity_model
 from tastegrid.session import build_session
-from tastegrid.sources.scratch import materialize
+from tastegrid.sources.files import Location
+from tastegrid.sources.parquet import write_table
+from tastegrid.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +65,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack_sequences``, but a row for each sequence, with its token ids."""
+    return token_sequences(docs)
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Write what each filter keeps, and then the ``sequences``, to ``<output>/<name>``.
+
+    A table that an earlier run finished is not computed again, so after a stop the same call goes
+    on where it left off. Other data therefore needs another folder. A stage's scratch tables are
+    removed as soon as its result is written.
+
+    Returns:
+        The number of rows in each table.
+    """
+    docs, rows = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+        path = f"{output}/{name}"
+        if not Location(spark, f"{path}/_SUCCESS").exists():
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
+        rows[name] = docs.count()
+    return rows
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the results, or that of a stopped run")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    spark = build_session("corpus-pipeline")
+    for name, rows in publish(spark, arguments.data, arguments.output).items():
+        print(f"{name}: {rows:,} rows")
 
 
 if __name__ == "__main__":
