@@ -1,11 +1,16 @@
 """Each stage of the corpus pipeline does its part, and all jobs take empty tables."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tastegrid.llm import __main__ as command_line
 from tastegrid.llm import queries
+from tastegrid.llm.tokens import ID_TYPE, tokenizer_file
 from tastegrid.session import in_parallel
 from tastegrid.sources.scratch import materialize
 from tests.llm.corpus import TABLES, edited, prose
@@ -51,6 +56,36 @@ def test_most_of_the_sample_reaches_the_sequences(spark, sample):
     assert 0.6 < packed / queries.read_table(spark, sample, "documents").count() < 0.85
 
 
+def test_a_stopped_run_goes_on_and_its_sequences_hold_the_texts(spark, sample, tmp_path):
+    def stop(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    def publish(*broken):
+        stages = [(name, stop if name in broken else work) for name, work in corpus_pipeline.STAGES]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.publish(spark, sample, str(tmp_path))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        publish("pii")
+    rows = publish("toxicity", "quality", "near_duplicates")
+    assert rows["toxicity"] > rows["quality"] > rows["near_duplicates"] == rows["pii"] > 0
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE, None))
+    tokenizer.encode_special_tokens = True
+    expected, found, room = [], [], queries.SEQUENCE_TOKENS
+    for doc in pq.read_table(tmp_path / "pii").to_pylist():
+        ids = [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, queries.END_ID]
+        ends = range(len(ids), 0, -room)
+        expected += [(doc["doc_id"], ids[max(end - room, 0) : end]) for end in ends]
+    for sequence in pq.read_table(tmp_path / "sequences").to_pylist():
+        ids = np.frombuffer(sequence["ids"], ID_TYPE)
+        assert len(ids) <= room
+        pieces = np.split(ids, sequence["offsets"][1:])
+        found += zip(sequence["doc_id"], map(np.ndarray.tolist, pieces))
+    assert sorted(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("session", ["spark", "huge"])
 def test_empty_tables_give_empty_results(request, session, sample, tmp_path):
     spark = request.getfixturevalue(session)
