@@ -36,7 +36,7 @@ def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     word, bits = _word_and_bits(keys.columns, size)
     row, slot = (word / _ROW_WORDS).cast("long"), (word % _ROW_WORDS).cast("int")
 
-    place, held = unused_name(rows, "row"), unused_name(rows, "words")
+    place, held = unused_name(rows, "row"), unused_name(rows, "bits")
     marks = keys.select(row, slot, bits).toDF(place, "slot", "bits")
     by_slot = (F.bit_or(F.when(F.col("slot") == n, F.col("bits"))) for n in range(_ROW_WORDS))
     words = marks.groupBy(place).agg(F.array(*by_slot).alias(held))
