@@ -7,13 +7,14 @@
 4. Each tile verifies the pairs that share a bucket on their full n-gram sets. For the classes it
    reports only counts and a spanning forest, so pairs are never shuffled.
 
-No bucket is capped. In linear time, a large group of nearly equal texts is proved to be fully
-linked, and texts that merely share a template are proved not to be. Only the looser members of a
-group are compared with all others, in tiles on all executors. Removing duplicates needs no count
-of links, so there it is only those that are not linked to the group's most central text.
+No bucket is capped. In a large one, bounds that take linear time prove most pairs of nearly equal
+or templated texts to be linked or not, and only the pairs that they leave open are compared, in
+tiles on all executors. Removing duplicates needs no count of links, so there two texts are not
+compared either if they are already proved to be in one class.
 """
 
 from collections.abc import Callable
+from fractions import Fraction
 from functools import cached_property
 
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.names import unused_name
 from tastegrid.llm.columns import or_empty
-from tastegrid.llm.jaccard_layout import TILE, find_cliques, following, seats, without_strangers
+from tastegrid.llm.jaccard_bounds import find_standings, proved_links
+from tastegrid.llm.jaccard_layout import TILE, following, seats
 from tastegrid.llm.jaccard_tiles import ALONE, Verifier
 from tastegrid.llm.minhash import Banding
 from tastegrid.operators.components import connected_components
@@ -65,7 +67,7 @@ class JaccardJoin:
         block_texts: int = BLOCK_TEXTS,
     ) -> None:
         self.banding = Banding.for_recall(threshold, recall)
-        self._verifier = Verifier(width, threshold)
+        self._verifier = Verifier(width, Fraction(threshold).limit_denominator())
         self._docs, self._key, self._text, self._block_texts = docs, key, text, block_texts
 
     def classes(self) -> DataFrame:
@@ -87,8 +89,8 @@ class JaccardJoin:
         A text is represented by the smallest id among its copies, and the smaller id is the left.
         """
         ids = self._texts.select("node", "id")
-        no_cliques = ids.selectExpr("node", "node AS clique").limit(0)
-        links = self._verify(self._verifier.pairs, "a long, b long, similarity double", no_cliques)
+        unproved = self._standings.withColumn("ceiling", F.lit(1))
+        links = self._verify(self._verifier.pairs, "a long, b long, similarity double", unproved)
         for end in "ab":
             links = skew_join(links, ids.toDF(end, f"id_{end}"), end)
         ends = F.sort_array(F.array("id_a", "id_b"))
@@ -137,8 +139,7 @@ class JaccardJoin:
         shared = materialize(buckets.toDF("bucket", "leader", "size").where("size > 1"), "buckets")
 
         by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
-        led = skew_join(entries, shared, "bucket").groupBy("node")
-        led = led.agg(by_band, F.sum("size").alias("company"))
+        led = skew_join(entries, shared, "bucket").groupBy("node").agg(by_band)
         bands = F.sequence(F.lit(0), F.lit(self.banding.bands - 1))
         leaders = F.transform(bands, lambda band: F.coalesce(F.col("by_band")[band], F.lit(ALONE)))
         followers = self._texts.join(led, "node").withColumn("leaders", leaders)
@@ -151,15 +152,17 @@ class JaccardJoin:
 
     @cached_property
     def _ties(self) -> DataFrame:
-        """Each follower with the leaders among whose followers it may have a link."""
-        ties = following(self._followers, self._block_texts)
-        return without_strangers(self._followers, ties, self._verifier)
+        return following(self._followers, self._block_texts)
+
+    @cached_property
+    def _standings(self) -> DataFrame:
+        return find_standings(self._followers, self._ties, self._verifier)
 
     def _verify(
-        self, check: Callable[[pa.Table], pa.Table], schema: str, cliques: DataFrame
+        self, check: Callable[[pa.Table], pa.Table], schema: str, standings: DataFrame
     ) -> DataFrame:
         """The stored results of ``check`` on every tile."""
-        seated = seats(self._followers, self._ties, cliques)
+        seated = seats(self._followers, self._ties, standings)
         # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
         tiles = seated.repartition(shuffle_partitions(seated.sparkSession), *TILE).groupBy(*TILE)
         return materialize(tiles.applyInArrow(lambda tile: check(tile), schema), "links")
@@ -167,19 +170,22 @@ class JaccardJoin:
     @cached_property
     def _links(self) -> DataFrame:
         """Rows of a ``node``, another that it is connected to as ``root``, and some ``links``."""
-        cliques = find_cliques(self._followers, self._ties, self._verifier.are_close)
-        totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
-        within = skew_join(cliques, totals.toDF("clique", "root", "total"), "clique")
-        within = within.selectExpr("node", "root", "total - copies")
-        return self._verify(self._verifier.summary, _SUMMARY, cliques).union(within)
+        verified = self._verify(self._verifier.summary, _SUMMARY, self._standings)
+        if self._standings.isEmpty():
+            return verified
+        return verified.union(proved_links(self._standings))
 
     @cached_property
     def _connections(self) -> DataFrame:
-        """Enough of ``_links`` for the same classes: none between texts linked to one centre."""
-        stars = find_cliques(self._followers, self._ties, self._verifier.are_linked)
-        spokes = stars.where(F.col("node") != F.col("clique"))
-        ends = spokes.select(F.explode(F.array("node", "clique")), "clique", F.lit(1))
-        return self._verify(self._verifier.summary, _SUMMARY, stars).union(ends)
+        """Enough of ``_links`` for the same classes: none between texts with one proved root."""
+        if self._standings.isEmpty():
+            return self._links
+        proved = proved_links(self._standings)
+        rooted = self._standings.join(proved.select("node", "root"), "node", "left")
+        # Of these ceilings, only those of two texts with a root add up to 0.
+        settled = rooted.withColumn("ceiling", F.isnull("root").cast("long")).drop("root")
+        settled = materialize(settled, "standings")
+        return self._verify(self._verifier.summary, _SUMMARY, settled).union(proved)
 
     def _grouped(self, found: DataFrame) -> DataFrame:
         """The texts with a copy or a link, their ``n_links`` and the ``first`` of their class."""

@@ -1,136 +1,97 @@
 """Dealing the followers of bucket leaders to tiles of bounded size.
 
-*Followers* have ``node``, ``copies``, ``bytes``, ``text``, their bucket's leader in every band,
-``leaders``, and the summed sizes of those buckets, ``company``.
-
-A leader whose followers exceed one block has a *crowd*. A crowd is often one template filled in
-many ways. The texts that lie very close to its centre are then provably similar to each other, and
-form a *clique* whose pairs need not be compared at all. Those that add much of their own to the
-template are *strangers*: provably similar to none of the crowd, they leave it.
+*Followers* have ``node``, ``copies``, ``bytes``, ``text`` and their bucket's leader in every band,
+``leaders``. A leader whose followers exceed one block has a *crowd*, often one template filled in
+many ways. A crowd is sorted by the bounds of ``jaccard_bounds`` and cut into blocks, and two blocks
+meet in a tile only if those bounds leave some of their pairs open.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.llm.batches import slices_of
-from tastegrid.llm.jaccard_tiles import ALONE, Verifier
+from tastegrid.llm.columns import quotient
+from tastegrid.llm.jaccard_tiles import ALONE
+from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.sources.scratch import materialize
 
 TILE = ("leader", "low", "high")
 
 _BLOCK_BYTES = 2 << 20
+# The most ties that one task cuts into blocks at a stretch.
+_STRETCH_TIES = 1 << 16
 
 
 def following(followers: DataFrame, block_texts: int) -> DataFrame:
-    """Each ``node`` once per different ``leader``, with the ``room`` that it takes in a block."""
+    """The *ties*: each ``node`` once per different ``leader``, with its ``room`` in a block.
+
+    ``crowd`` is the room that all the leader's followers take, or null if one block holds them.
+    """
     leaders = F.array_remove(F.array_distinct("leaders"), ALONE)
     room = F.least(F.greatest("bytes", F.lit(_BLOCK_BYTES // block_texts)), F.lit(_BLOCK_BYTES))
-    return followers.select("node", F.explode(leaders).alias("leader"), room.alias("room"))
+    ties = followers.select("node", F.explode(leaders).alias("leader"), room.alias("room"))
+    crowds = ties.groupBy("leader").agg(F.sum("room").alias("crowd"))
+    crowds = materialize(crowds.where(F.col("crowd") > _BLOCK_BYTES), "crowds")
+    return materialize(skew_join(ties, crowds, "leader", "left"), "ties")
 
 
-def without_strangers(followers: DataFrame, ties: DataFrame, verifier: Verifier) -> DataFrame:
-    """The result of ``following``, less the ties between strangers and crowds.
+def seats(followers: DataFrame, ties: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each follower once per ``TILE`` that needs it, with its ``block``, ``home`` and ``ceiling``.
 
-    A text's similarity to another is at most the share of its n-grams that are not its alone.
-    Those are counted among the texts of all crowds, so a stranger keeps its other leaders.
-    """
-    crowds = _crowds(ties)
-    if crowds.isEmpty():
-        return ties
-    ties = materialize(skew_join(ties, crowds, "leader", "left"), "ties")
-    crowded = F.isnotnull("crowd")
-    members = materialize(ties.where(crowded).select("node").distinct(), "crowded")
-
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
-            yield verifier.sole_holders(part["node"], part["text"])
-
-    texts = followers.join(members, "node", "semi").select("node", "text")
-    ngrams = texts.mapInArrow(holders, "ngram long, node long, size long").groupBy("ngram")
-    ngrams = ngrams.agg(F.count("*"), F.min("node"), F.min("size"))
-    sole = ngrams.toDF("ngram", "slices", "node", "size").where(F.col("slices") == 1).dropna()
-    ceiling = (F.col("size") - F.col("count")) / F.col("size")
-    strangers = sole.groupBy("node", "size").count().where(ceiling < verifier.threshold)
-    strangers = strangers.select(F.col("node").alias("stranger"))
-    leaves = crowded & (F.col("node") == F.col("stranger"))
-    return materialize(ties.join(strangers, leaves, "anti").drop("crowd"), "ties")
-
-
-def find_cliques(
-    followers: DataFrame, ties: DataFrame, are_close: Callable[[pa.Array, pa.Array], np.ndarray]
-) -> DataFrame:
-    """``node``, ``copies`` and ``clique`` of the texts close to the centre of their largest crowd.
-
-    The centre names the clique. It is the text whose buckets hold the most others, which in a
-    family of edited copies is the original, or the copy nearest to it.
-
-    Args:
-        ties: the result of ``following``.
-        are_close: tells which of some texts are close enough to their centre.
-    """
-    crowds = _crowds(ties)
-    if crowds.isEmpty():
-        return followers.selectExpr("node", "copies", "node AS clique").limit(0)
-    largest = F.max_by("leader", F.struct("crowd", "leader")).alias("home")
-    homes = materialize(skew_join(ties, crowds, "leader").groupBy("node").agg(largest), "homes")
-    residents = followers.join(homes, "node")
-    central = F.max_by("node", F.struct("company", "node")).alias("node")
-    centres = followers.join(materialize(residents.groupBy("home").agg(central), "central"), "node")
-    centres = materialize(centres.selectExpr("home", "node AS clique", "text AS centre"), "centres")
-
-    def close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
-            for clique in pc.unique(part["clique"]):
-                own = part.filter(pc.equal(part["clique"], clique))
-                close = are_close(own["text"], own["centre"][:1])
-                yield own.select(["node", "copies", "clique"]).filter(close)
-
-    compared = skew_join(residents, centres, "home", sample_from=homes)
-    compared = compared.select("node", "copies", "clique", "text", "centre")
-    cliques = compared.mapInArrow(close_ones, "node long, copies long, clique long")
-    return materialize(cliques, "cliques")
-
-
-def seats(followers: DataFrame, ties: DataFrame, cliques: DataFrame) -> DataFrame:
-    """Each follower once per ``TILE`` that needs it, with its ``block`` and any ``clique``.
-
-    If a leader's largest clique needs several blocks, those meet the rest but not one another.
+    A text without a standing leaves its crowds, and keeps its other leaders.
     """
-    ties = ties.join(cliques.select("node", "clique"), "node", "left")
-    rooms = ties.groupBy("leader", "clique").agg(F.sum("room").alias("room"))
-    spans_blocks = F.isnotnull("clique") & (F.col("room") > _BLOCK_BYTES)
-    core = F.max(F.when(spans_blocks, F.struct("room", "clique")))
-    layouts = rooms.groupBy("leader").agg(
-        core["clique"].alias("core"),
-        _blocks(F.sum("room") - F.zeroifnull(core["room"])).alias("outer"),
-        _blocks(F.zeroifnull(core["room"])).alias("inner"),
+    placed = ties.where(F.isnull("crowd")).selectExpr(
+        "node", "leader", "0L AS block", "array(struct(0L AS first, 0L AS last)) AS meets"
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    layouts = materialize(layouts.where((outer > 1) | (inner > 0)), "layouts")
-    ties = skew_join(ties, layouts, "leader", "left").fillna({"outer": 1, "inner": 0})
-
-    in_core = F.col("clique") == F.col("core")
-    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    meets = F.when(in_core, outer).otherwise(outer + inner)
-    ties = ties.withColumns({"block": block, "meets": meets}).where(F.col("meets") > 0)
+    if not standings.isEmpty():
+        crowded = _cut(ties.where(F.isnotnull("crowd")).join(standings, "node"))
+        placed = placed.union(crowded.join(_meetings(crowded), "cut").select(*placed.columns))
     return (
-        followers.join(ties, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        followers.join(placed, "node")
+        .join(standings.select("node", "home", "ceiling"), "node", "left")
+        .withColumn("run", F.explode("meets"))
+        .withColumn("other", F.explode(F.sequence("run.first", "run.last")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*TILE, "block", "clique", "node", "copies", "leaders", "text")
+        .select(*TILE, "block", "home", "ceiling", "node", "copies", "leaders", "text")
     )
 
 
-def _crowds(ties: DataFrame) -> DataFrame:
-    crowds = ties.groupBy("leader").agg(F.sum("room").alias("crowd"))
-    return materialize(crowds.where(F.col("crowd") > _BLOCK_BYTES), "crowds")
+def _cut(ties: DataFrame) -> DataFrame:
+    """Add ``cut``, which is equal for the ties of one block.
+
+    Texts that are all linked, texts of which no two are, and the rest form camps that share no
+    block. Within a camp, texts whose bounds lie far apart are kept from widening those of others.
+    """
+    camp = F.when(F.col("ceiling") <= 0, "linked").when(F.col("floor") > 0, "apart")
+    vagueness = F.floor(F.log(4.0, F.col("doubt") + 1))
+    order = ["leader", "camp", "home_room", "home", vagueness, "floor", "node"]
+    ties = number_rows(ties.withColumn("camp", camp), order, "place")
+
+    place, room = F.col("place"), F.col("room")
+    stretch = Window.partitionBy("leader", "camp", quotient(place, _STRETCH_TIES)).orderBy(place)
+    cut = F.min(place).over(stretch) + quotient(F.sum(room).over(stretch) - room, _BLOCK_BYTES)
+    return materialize(ties.withColumn("cut", cut), "cuts")
 
 
-def _blocks(room: Column) -> Column:
-    return F.ceil(room / _BLOCK_BYTES)
+def _meetings(ties: DataFrame) -> DataFrame:
+    """Each ``cut`` with its number as a ``block``, and the runs of blocks that it ``meets``.
+
+    Blocks with equal bounds are numbered as one run and judged once, however many they are.
+    """
+    bounds = F.struct(
+        F.when(F.min("home") == F.max("home"), F.min("home")).alias("home"),
+        F.min("floor").alias("floor"),
+        F.max("ceiling").alias("ceiling"),
+    )
+    kind = ["leader", "bounds"]
+    blocks = ties.groupBy("leader", "cut").agg(bounds.alias("bounds"))
+    blocks = number_rows(blocks, [*kind, "cut"], "block")
+    run = F.struct(F.min("block").alias("first"), F.max("block").alias("last"))
+    runs = materialize(blocks.groupBy(*kind).agg(run.alias("run")), "runs")
+
+    ours, theirs = F.col("bounds"), F.col("others")
+    linked = (ours["home"] == theirs["home"]) & (ours["ceiling"] + theirs["ceiling"] <= 0)
+    is_open = F.when(linked, False).otherwise(ours["floor"] + theirs["floor"] <= 0)
+    met = skew_join(runs.drop("run"), runs.toDF("leader", "others", "run"), "leader").where(is_open)
+    meets = materialize(met.groupBy(*kind).agg(F.collect_list("run").alias("meets")), "meetings")
+    return skew_join(blocks, meets, kind).select("cut", "block", "meets")

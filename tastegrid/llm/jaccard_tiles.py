@@ -1,10 +1,15 @@
 """Verifying the candidate pairs of one tile on their full n-gram sets."""
 
 from dataclasses import dataclass
+from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
 
+from tastegrid.llm.batches import bounds_of
 from tastegrid.llm.words import ngram_hashes
 
 # Stands for a band in which a text shares its bucket with no other.
@@ -12,18 +17,25 @@ ALONE = -1
 
 _SLAB_NGRAMS = 1024
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Verifier:
     """Finds the links in a tile: the texts of one or two blocks of a leader's followers.
 
-    A tile's rows have ``node``, ``copies``, ``text``, the text's ``block``, any ``clique``, and
-    its bucket's leader in every band, ``leaders``. The tile itself is named by ``leader``, ``low``
-    and ``high``. Pairs within one clique are known already, and are left out.
+    A tile's rows have ``node``, ``copies``, ``text``, the text's ``block``, any ``home`` and
+    ``ceiling``, and its bucket's leader in every band, ``leaders``. The tile itself is named by
+    ``leader``, ``low`` and ``high``. Links that the ceilings prove are left out.
     """
 
     width: int
-    threshold: float
+    threshold: Fraction
+
+    def excess(self, differing: Counts, size: Counts) -> Counts:
+        """0 or less if two texts of this summed size are linked despite the differing n-grams."""
+        least, whole = self.threshold.as_integer_ratio()
+        return differing * (whole + least) - size * (whole - least)
 
     def pairs(self, tile: pa.Table) -> pa.Table:
         """Each link, as the nodes ``a`` and ``b`` and their ``similarity``."""
@@ -44,52 +56,50 @@ class Verifier:
         rows = np.flatnonzero(links)
         return pa.table({"node": nodes[rows], "root": nodes[roots[rows]], "links": links[rows]})
 
-    def are_close(self, texts: pa.Array, centre: pa.Array) -> np.ndarray:
-        """Which texts differ so little from one ``centre`` that any two of them must be linked.
-
-        At worst, two texts lack different n-grams of the centre and add different ones.
-        """
-        size, lacked, added = self._differences(texts, centre)
-        return (size - 2 * lacked) / (size + 2 * added) >= self.threshold
-
-    def are_linked(self, texts: pa.Array, centre: pa.Array) -> np.ndarray:
-        """Which texts are linked to one ``centre``, and so are all in its class."""
-        size, lacked, added = self._differences(texts, centre)
-        return (size - lacked) / (size + added) >= self.threshold
+    def majority(self, texts: pa.Array) -> pa.Array:
+        """One list: the hashes of the n-grams that most of the texts have, and at least two."""
+        _, ngrams, hashes = _incidences(texts, self.width)
+        chosen = hashes[np.bincount(ngrams) > max(len(texts) // 2, 1)]
+        return pa.ListArray.from_arrays([0, len(chosen)], chosen)
 
-    def sole_holders(self, nodes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        """Each ``ngram`` of some texts; if only one has it, that text's ``node`` and ``size``."""
+    def differences(self, texts: pa.Array, centre: pa.Array) -> list[pa.Array]:
+        """Each text's size, the number of n-grams that it lacks or adds, and those that it adds."""
         owners, ngrams, hashes = _incidences(texts, self.width)
-        holders = np.bincount(ngrams)
-        last, shared = owners[np.cumsum(holders) - 1], holders > 1
-        facts = (pa.array(of[last], mask=shared) for of in (nodes.to_numpy(), np.bincount(owners)))
-        return pa.record_batch([hashes.view(pa.int64()), *facts], ["ngram", "node", "size"])
-
-    def _differences(self, texts: pa.Array, centre: pa.Array) -> tuple[int, np.ndarray, np.ndarray]:
-        """The number of the centre's n-grams, how many each text lacks, and how many it adds."""
-        owners, ngrams, _ = _incidences(pa.concat_arrays([centre, texts]), self.width)
-        sizes = np.bincount(owners)
-        common = np.bincount(owners[ngrams < sizes[0]], minlength=len(sizes))
-        return sizes[0], (sizes[0] - common)[1:], (sizes - common)[1:]
+        new = ~pc.is_in(hashes, centre).to_numpy(zero_copy_only=False)[ngrams]
+        sizes, added = np.bincount(owners), np.bincount(owners[new], minlength=len(texts))
+        lacked = len(centre) - (sizes - added)
+        by_text = hashes[ngrams[new]][np.argsort(owners[new], kind="stable")]
+        lists = pa.ListArray.from_arrays(bounds_of(added), by_text)
+        return [pa.array(sizes), pa.array(lacked + added), lists]
 
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owners, ngrams, _ = _incidences(tile["text"].combine_chunks(), self.width)
-        sizes = np.bincount(owners, minlength=len(tile))
+        a, b = _own_pairs(tile)
+        if not len(a):
+            return a, b, np.zeros(0)
+        rows, (a, b) = _renumbered(len(tile), a, b)
+        owners, ngrams, _ = _incidences(tile["text"].take(rows).combine_chunks(), self.width)
+        sizes = np.bincount(owners)
 
         # A text can reach the threshold only if that share of its n-grams occurs in other texts.
         shared = np.bincount(ngrams)[ngrams] > 1
-        hopeful = np.bincount(owners[shared], minlength=len(tile)) / sizes >= self.threshold
-        rows, used = np.flatnonzero(hopeful), shared & hopeful[owners]
-        common = _intersections(np.searchsorted(rows, owners[used]), ngrams[used], len(rows))
+        own = np.bincount(owners[~shared], minlength=len(rows))
+        used = shared & (self.excess(own, 2 * sizes - own) <= 0)[owners]
+        both = _intersections(owners[used], ngrams[used], len(rows))[a, b]
+        total = sizes[a] + sizes[b]
+        linked = self.excess(total - 2 * both, total) <= 0
+        return rows[a[linked]], rows[b[linked]], (both / (total - both))[linked]
+
 
-        a, b = np.nonzero(_is_own_pair(tile, rows))
-        both = common[a, b]
-        similarity = both / (sizes[rows[a]] + sizes[rows[b]] - both)
-        linked = similarity >= self.threshold
-        return rows[a[linked]], rows[b[linked]], similarity[linked]
+def _renumbered(count: int, *ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Those of ``count`` rows that are some pair's end, and the ends as places among them."""
+    present = np.zeros(count, bool)
+    for end in ends:
+        present[end] = True
+    places = np.cumsum(present) - 1
+    return np.flatnonzero(present), [places[end] for end in ends]
 
 
-def _incidences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _incidences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every distinct pair of a text's row and the number of an n-gram in it, by n-gram.
 
     N-grams are numbered as they first appear, so those of similar texts lie together. The hash
@@ -100,7 +110,7 @@ def _incidences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa
     numbers = encoded.indices.to_numpy().astype(np.int64)
     pairs = np.sort(numbers * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
     ngrams, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-    return owners, ngrams, encoded.dictionary
+    return owners, ngrams, encoded.dictionary.to_numpy().view(np.int64)
 
 
 def _intersections(owners: np.ndarray, ngrams: np.ndarray, texts: int) -> np.ndarray:
@@ -109,26 +119,37 @@ def _intersections(owners: np.ndarray, ngrams: np.ndarray, texts: int) -> np.nda
     columns = np.cumsum(np.diff(ngrams, prepend=ngrams[:1]) > 0)
     cuts = np.flatnonzero(np.diff(columns // _SLAB_NGRAMS)) + 1
     for slab_owners, slab_columns in zip(np.split(owners, cuts), np.split(columns, cuts)):
-        present = np.flatnonzero(np.bincount(slab_owners))
+        present, (slab_rows,) = _renumbered(texts, slab_owners)
         slab = np.zeros((len(present), _SLAB_NGRAMS), np.float32)
-        slab[np.searchsorted(present, slab_owners), slab_columns % _SLAB_NGRAMS] = 1
-        common[np.ix_(present, present)] += (slab @ slab.T).astype(np.int32)
+        slab[slab_rows, slab_columns % _SLAB_NGRAMS] = 1
+        slab = slab[:, : np.max(slab_columns % _SLAB_NGRAMS, initial=0) + 1]
+        cells = np.ix_(present, present) if len(present) < texts else ...
+        common[cells] += (slab @ slab.T).astype(np.int32)
     return common
 
 
-def _is_own_pair(tile: pa.Table, rows: np.ndarray) -> np.ndarray:
-    """Of all the tiles in which two texts meet, that of their first common bucket counts them."""
+def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows to verify here: those whose first common bucket has this tile's leader."""
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    blocks = tile["block"].to_numpy()[rows]
-    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)[rows]
-    undecided = rows[:, None] < rows if low == high else blocks[:, None] < blocks
-    cliques = tile["clique"].fill_null(ALONE).to_numpy()[rows]
-    undecided &= (cliques[:, None] != cliques) | (cliques == ALONE)
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+
+    def agree(names: np.ndarray) -> np.ndarray:
+        # Short codes compare several times faster than the names themselves.
+        codes = np.unique(names, return_inverse=True)[1].astype(np.min_scalar_type(len(tile)))
+        return np.where(names == ALONE, len(tile), codes)[left, None] == codes[right]
+
+    homes, ceilings = (tile[name].fill_null(ALONE).to_numpy() for name in ("home", "ceiling"))
+    undecided = ~(agree(homes) & (ceilings[left, None] <= -ceilings[right]))
+    if low == high:
+        undecided = np.triu(undecided, 1)
+    bands = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
+    led = bands[:, left] == leader
     own = np.zeros_like(undecided)
-    for band in leaders.T:
-        if not undecided.any():
+    for number, band in enumerate(bands):
+        if not (led[number:].any() and undecided.any()):
             break
-        meet = undecided & (band[:, None] == band) & (band != ALONE)
-        own |= meet & (band == leader)
-        undecided &= ~meet
-    return own
+        meet = undecided & agree(band)
+        own[led[number]] |= meet[led[number]]
+        undecided ^= meet
+    a, b = np.nonzero(own)
+    return left[a], right[b]

@@ -20,18 +20,18 @@ def shingles(text):
     return {hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))}
 
 
-def every_link(texts):
+def every_link(texts, threshold=0.8):
     links = []
     for (a, left), (b, right) in combinations(enumerate(map(shingles, texts)), 2):
         both = len(left & right)
-        if (similarity := both / (len(left) + len(right) - both)) >= 0.8:
+        if (similarity := both / (len(left) + len(right) - both)) >= threshold:
             links.append((a, b, similarity))
     return links
 
 
-def plain_classes(texts):
+def plain_classes(texts, threshold=0.8):
     classes, degrees = list(range(len(texts))), [0] * len(texts)
-    for a, b, _ in every_link(texts):
+    for a, b, _ in every_link(texts, threshold):
         low, high = sorted((classes[a], classes[b]))
         classes = [low if name == high else name for name in classes]
         degrees[a] += 1
@@ -105,6 +105,25 @@ def test_texts_that_only_share_a_template_are_not_compared(spark, seated):
     assert seated[0].count() < len(texts)
 
 
+@pytest.mark.parametrize(("own_words", "classes"), [(15, 1), (30, 400)])
+def test_a_template_filled_in_a_little_needs_no_comparison(spark, seated, own_words, classes):
+    texts = [f"{prose(170, 1)} {prose(own_words, seed)}" for seed in range(2, 402)]
+    expected = plain_classes(texts)
+    assert_same_rows(JaccardJoin(documents(spark, texts), block_texts=5).classes(), expected)
+    assert len({name for _, name, _ in expected}) == classes
+    assert seated[0].count() < len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 2 / 3])
+def test_fillings_on_both_sides_of_the_threshold(spark, threshold):
+    texts = [f"{prose(100, 1)} {prose(seed % 45, seed)}" for seed in range(2, 302)]
+    texts += [edited(text, n % 3, n) for n, text in enumerate(texts[:45])]
+    join = JaccardJoin(documents(spark, texts), threshold, block_texts=10)
+    expected = plain_classes(texts, threshold)
+    assert_same_rows(join.classes(), expected)
+    assert_same_rows(join.representatives(), {(name, texts[name]) for _, name, _ in expected})
+
+
 def test_removing_a_loose_family_needs_only_the_links_to_its_centre(spark, seated):
     texts = [edited(prose(300, 2), 5, seed) for seed in range(800)]
     texts += [edited(prose(300, 2), edits, edits) for edits in (0, 8, 9, 10)]
