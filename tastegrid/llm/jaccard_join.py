@@ -137,6 +137,7 @@ class JaccardJoin:
         entries = self._texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node"), F.count("*"))
         shared = materialize(buckets.toDF("bucket", "leader", "size").where("size > 1"), "buckets")
+        entries, _ = sift(entries, shared.select("bucket"))
 
         by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
         led = skew_join(entries, shared, "bucket").groupBy("node").agg(by_band)
