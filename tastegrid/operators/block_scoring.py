@@ -17,6 +17,7 @@ CONTROL_COLUMNS = ("features", "pool", "place", "floor", "excluded", "shell", "l
 
 _FIRST_BLOCK = 256
 _SCORES_AT_ONCE = 1 << 18
+_VECTORS_AT_ONCE = 1 << 12
 # Relative errors that no sum in double, and no term of a sum in single, precision exceeds.
 _DOUBLE_ROUNDING, _SINGLE_ROUNDING = 1e-10, 4e-7
 _NO_FLOOR = -np.finfo(float).max
@@ -45,12 +46,31 @@ class Scoring:
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as rows of doubles."""
-    return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
+    return _as_stored(column).astype(np.float64)
 
 
-def _second_moment(vectors: np.ndarray) -> np.ndarray:
+def _as_stored(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The same rows in their own precision; a view, if the column is in one piece."""
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
+def _strips(rows: int) -> Iterator[slice]:
+    """At least one slice, each short enough that working copies of its vectors stay small."""
+    return (slice(at, at + _VECTORS_AT_ONCE) for at in range(0, rows or 1, _VECTORS_AT_ONCE))
+
+
+def _sorted_by(table: pa.Table, name: str) -> pa.Table:
+    """The table in order and in one piece, without a copy if it already is."""
+    ascending = pc.less_equal(table[name][:-1], table[name][1:])
+    if pc.all(ascending, skip_nulls=False).as_py():
+        return table.combine_chunks()
+    return table.sort_by(name)
+
+
+def _second_moment(vectors: np.ndarray, centre: np.ndarray | float = 0.0) -> np.ndarray:
     """Scaled to a trace of about one, and rounder the fewer vectors there are to go by."""
-    moment = vectors.T @ vectors
+    centred = (vectors[strip] - centre for strip in _strips(len(vectors)))
+    moment = sum(part.T @ part for part in centred)
     return moment / (moment.trace() or 1) + np.eye(len(moment)) * max(0.1 / len(vectors), 1e-5)
 
 
@@ -62,8 +82,8 @@ class ScoreBound:
     """
 
     def __init__(self, candidates: np.ndarray, queries: np.ndarray) -> None:
-        self._centre = candidates.mean(axis=0)
-        spread = np.linalg.cholesky(_second_moment(candidates - self._centre))
+        self._centre = candidates.mean(axis=0, dtype=np.float64)
+        spread = np.linalg.cholesky(_second_moment(candidates, self._centre))
         weights, axes = np.linalg.eigh(_second_moment(queries @ spread))
         self._basis = spread @ axes / weights**0.25
 
@@ -77,20 +97,26 @@ class ScoreBound:
 
     def radius(self, candidates: np.ndarray) -> np.ndarray:
         """Each candidate's distance from the centre."""
-        return np.linalg.norm((candidates - self._centre) @ np.linalg.inv(self._basis).T, axis=1)
+        inverse = np.linalg.inv(self._basis).T
+        centred = (candidates[strip] - self._centre for strip in _strips(len(candidates)))
+        return np.concatenate([np.linalg.norm(part @ inverse, axis=1) for part in centred])
 
 
 class Candidates:
-    """A task's candidates of one pool, in order of id, prepared for queries like ``typical``."""
+    """A task's candidates of one pool, in order of id, prepared for queries like ``typical``.
+
+    Every task holds its own, so the vectors stay in the table and are widened strip by strip.
+    """
 
     def __init__(self, table: pa.Table, id_column: str, scoring: Scoring, typical: pa.Table):
-        self._table = table.sort_by(id_column)
+        self._table = _sorted_by(table, id_column)
         self.scoring = scoring
-        self.ids = self._table[id_column].combine_chunks()
-        self.vectors = matrix(self._table["features"])
+        self.ids = self._table[id_column]
+        self.vectors = _as_stored(self._table["features"])
         self.places = None if scoring.max_angle is None else matrix(self._table["place"])
-        self.scale = abs(self.vectors).max() or 1.0
-        self.coarse = (self.vectors / self.scale).astype(np.float32)
+        self.scale = max(float(self.vectors.max()), -float(self.vectors.min())) or 1.0
+        self.coarse = np.empty(self.vectors.shape, np.float32)
+        np.divide(self.vectors, self.scale, out=self.coarse, dtype=np.float64)
         self.bound = ScoreBound(self.vectors, matrix(typical["features"]))
         self.radius = self.bound.radius(self.vectors)
         self.farthest_first = np.argsort(-self.radius, kind="stable")
@@ -122,8 +148,11 @@ class Candidates:
     def _count_earlier_copies(self) -> np.ndarray:
         """Along ``farthest_first``, how many equal candidates with smaller ids come just before."""
         order = self.farthest_first
-        identity = self.vectors if self.places is None else np.hstack([self.vectors, self.places])
-        is_copy = ~np.diff(identity[order], axis=0).any(axis=1) & (np.diff(order) > 0)
+        earlier, later = order[:-1], order[1:]
+        is_copy = earlier < later
+        for values in [self.vectors] if self.places is None else [self.vectors, self.places]:
+            for strip in _strips(len(is_copy)):
+                is_copy[strip] &= (values[earlier[strip]] == values[later[strip]]).all(axis=1)
         steps = np.arange(len(order))
         return steps - np.maximum.accumulate(np.where(np.append(False, is_copy), 0, steps))
 
@@ -198,7 +227,10 @@ class _TopLists:
         pairs = np.sort(np.concatenate(self._nominees))
         pairs = pairs[~np.isin(pairs, self._barred)]
         query, candidate = np.divmod(pairs, len(candidates.ids))
-        score = (self._vectors[query] * candidates.vectors[candidate]).sum(axis=1)
+        score = np.empty(len(pairs))
+        for strip in _strips(len(pairs)):
+            terms = self._vectors[query[strip]] * candidates.vectors[candidate[strip]]
+            score[strip] = terms.sum(axis=1)
         merit = score if decimals is None else score.round(decimals)
         best_first = np.lexsort((-merit, query))
         rank = (np.arange(len(pairs)) - np.searchsorted(query, query) + 1).astype(np.int32)

@@ -135,7 +135,8 @@ class _BroadcastPlan:
 
     def __init__(self, candidates: DataFrame, id_column: str, scoring: Scoring) -> None:
         self._candidates, self._id, self._scoring = candidates, id_column, scoring
-        by_pool = candidates.toArrow().sort_by("pool")
+        # In order of id, a pool is searched where it lies, and no task needs a sorted copy.
+        by_pool = candidates.toArrow().sort_by([("pool", "ascending"), (id_column, "ascending")])
         self._table = candidates.sparkSession.sparkContext.broadcast(by_pool)
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -64,3 +66,24 @@ def test_skipping_blocks_loses_no_hit(search):
     offered = pa.table({"id": ids, "features": list(candidates)})
     hits = pa.Table.from_batches(Candidates(offered, "id", Scoring(), asked).answer(asked))
     assert sorted(rows_of(hits.select(["query", "rank", "id", "score"]))) == expected
+
+
+def test_a_deep_search_of_many_candidates_makes_no_wide_copies_of_them():
+    vectors = np.random.default_rng(7).normal(size=(200_000, 32)).astype(np.float32)
+    features = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * 32, vectors.ravel())
+    offered = pa.table({"id": np.arange(len(vectors)), "features": features})
+    no_floor = pa.nulls(1, pa.float64())
+    asked = pa.table({"features": features[:1], "depth": [50_000], "floor": no_floor})
+
+    arrow_bytes = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        candidates = Candidates(offered, "id", Scoring(), asked)
+        hits = pa.Table.from_batches(candidates.answer(asked))
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow_bytes
+    finally:
+        tracemalloc.stop()
+
+    scores = (vectors[0].astype(float) * vectors).sum(axis=1)
+    assert hits["id"].to_pylist() == np.argsort(-scores)[:50_000].tolist()
+    assert peak < 2 * vectors.nbytes
