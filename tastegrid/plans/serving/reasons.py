@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import dot, is_zero, unit
 from tastegrid.model.factors import FactorModel
-from tastegrid.operators.skew_join import FactTable
+from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.plans.serving.catalogue import scorable
 from tastegrid.plans.serving.lists import best_for_users
 from tastegrid.plans.serving.related import COSINE_DECIMALS
@@ -32,10 +32,13 @@ def explained_lists(
     direction = F.when(~is_zero(features), unit(features))
     candidates = scorable(model, businesses).withColumn("direction", direction)
     candidates = materialize(candidates, "candidates")
-    lists = materialize(best_for_users(model.user_vectors, candidates, count, reviews), "lists")
+    # Every task of the search holds all columns of its candidates, so directions are joined after.
+    lists = best_for_users(model.user_vectors, candidates.drop("direction"), count, reviews)
+    lists = materialize(lists, "lists")
 
-    liked = candidates.select("business_id", "direction").toDF("because_id", "liked").dropna()
-    offered = lists.select("user_id", "rec_rank", "direction").dropna()
+    directions = candidates.select("business_id", "direction").dropna()
+    liked = directions.toDF("because_id", "liked")
+    offered = skew_join(lists, directions, "business_id").select("user_id", "rec_rank", "direction")
     likes = materialize(likes_in(reviews).toDF("user_id", "because_id"), "likes")
     pairs = FactTable(likes).join(liked, "because_id").join(offered, "user_id").rows
     closeness = F.struct(-F.round("similarity", COSINE_DECIMALS), "because_id", "similarity")
