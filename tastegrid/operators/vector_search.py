@@ -28,6 +28,7 @@ from tastegrid.operators.block_scoring import (
     matrix,
 )
 from tastegrid.operators.numbering import number_within
+from tastegrid.operators.sieve import sift
 from tastegrid.operators.skew_join import skew_join
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.scratch import materialize
@@ -37,6 +38,8 @@ _BOUND_SAMPLE_ROWS = 10_000
 _WAVE_GROWTH = 8
 # Every lane gets a copy of its shell, which fewer queries than this do not repay.
 _MIN_LANE_ROWS = 500
+# Nor are more candidates than this copied per query, merely to occupy more tasks.
+_MAX_COPIES_PER_VISIT = 8
 _SHELL = ["pool", "shell"]
 _TILE = ["pool", "shell", "lane"]
 
@@ -191,23 +194,29 @@ class _ShellPlan:
 
     def hits(self, queries: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
         queries = materialize(queries, "queries")
-        excluded = None if exclude is None else self._excluded_per_shell(exclude)
         outermost = queries.withColumn("shell", F.lit(0).cast("long"))
-        best = materialize(self._score(outermost, key, excluded), "hits")
+        best = materialize(self._score(outermost, key, exclude), "hits")
         # Visiting the shells in growing waves raises the floors before most are considered.
         finished, first = [], 1
         while not (queries := self._unfinished(queries, key, best, first)).isEmpty():
             finished.append(best.join(queries, key, "anti"))
-            visits = self._visits(queries, excluded, first, first * _WAVE_GROWTH - 1)
-            found = best.join(queries, key, "semi").unionByName(self._score(visits, key, excluded))
+            visits = self._visits(queries, exclude, first, first * _WAVE_GROWTH - 1)
+            found = best.join(queries, key, "semi").unionByName(self._score(visits, key, exclude))
             deep = not queries.where(F.col("depth") > self._tile_rows).isEmpty()
             best, first = self._merge(found, key, deep), first * _WAVE_GROWTH
         return reduce(DataFrame.unionByName, finished, best)
 
-    def _excluded_per_shell(self, exclude: DataFrame) -> DataFrame:
-        """Each query's excluded ids, in lists that are no longer than a shell."""
-        homes = self._candidates.select(self._id, *_SHELL)
-        return materialize(_id_lists(skew_join(exclude, homes, self._id), self._id), "excluded")
+    def _excluded_on(self, visits: DataFrame, visited: DataFrame, exclude: DataFrame) -> DataFrame:
+        """The visits' excluded ids, in lists that are no longer than a shell.
+
+        Most pairs concern a query that is finished or a candidate that is not ``visited``. They
+        are sifted out as they are read, and never shuffled.
+        """
+        owners, homes = exclude.drop(self._id).columns, visited.select(self._id, *_SHELL)
+        pairs, _ = sift(exclude, visits.select(owners))
+        pairs, _ = sift(pairs, homes.select(self._id))
+        pairs = skew_join(pairs, homes, self._id, sample_from=exclude)
+        return _id_lists(pairs, self._id)
 
     def _within_reach(self, queries: DataFrame, first: int, last: int) -> DataFrame:
         """One row per query and shell in which it could still reach its floor."""
@@ -229,14 +238,14 @@ class _ShellPlan:
         return materialize(reaching.select(queries.columns), "queries")
 
     def _visits(
-        self, queries: DataFrame, excluded: DataFrame | None, first: int, last: int
+        self, queries: DataFrame, exclude: DataFrame | None, first: int, last: int
     ) -> DataFrame:
         """The shells within reach, but for copies of a vector that the query has enough of."""
         visits = self._within_reach(queries, first, last)
         spare = F.lit(int("excluded" in queries.columns))
-        if excluded is not None:
-            owners = excluded.drop("shell", "excluded").columns
-            totals = excluded.groupBy(owners).agg(F.sum(F.size("excluded")).alias("n_excluded"))
+        if exclude is not None and not self._shells.where(F.col("earlier_copies") > 0).isEmpty():
+            owners = exclude.drop(self._id).columns
+            totals = exclude.groupBy(owners).agg(F.count("*").alias("n_excluded"))
             visits, spare = visits.join(totals, owners, "left"), F.zeroifnull("n_excluded")
         useful = F.col("earlier_copies") - spare < F.col("depth")
         return materialize(visits.where(useful).select(*queries.columns, "shell"), "visits")
@@ -250,19 +259,20 @@ class _ShellPlan:
         )
         hits = F.least("wanted", visitors * F.col("shell_rows"))
         fair_share = max(visits.count() / shuffle_partitions(spark), _MIN_LANE_ROWS)
-        load = F.greatest(
-            visitors / min(fair_share, self._tile_rows), hits / Limit.SEARCH_TILE_HITS.of(spark)
-        )
+        worthwhile = F.greatest(F.lit(fair_share), F.col("shell_rows") / _MAX_COPIES_PER_VISIT)
+        lane_rows = F.least(worthwhile, F.lit(self._tile_rows))
+        load = F.greatest(visitors / lane_rows, hits / Limit.SEARCH_TILE_HITS.of(spark))
         return traffic.join(self._shells, _SHELL).select(*_SHELL, F.ceil(load).alias("lanes"))
 
-    def _score(self, visits: DataFrame, key: list[str], excluded: DataFrame | None) -> DataFrame:
+    def _score(self, visits: DataFrame, key: list[str], exclude: DataFrame | None) -> DataFrame:
         """Each visit's best candidates in its shell."""
         id_column, scoring, lanes = self._id, self._scoring, F.col("lanes")
         traffic = materialize(self._lanes(visits), "lanes")
         asked = skew_join(visits, traffic, _SHELL)
         asked = asked.withColumn("lane", F.pmod(F.xxhash64(*key), lanes)).drop("lanes")
-        if excluded is not None:
-            asked = _with_excluded(asked, excluded)
+        if exclude is not None:
+            visited = skew_join(self._candidates, traffic, _SHELL, "semi")
+            asked = _with_excluded(asked, self._excluded_on(visits, visited, exclude))
         offered = skew_join(self._candidates, traffic, _SHELL)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         offered = offered.withColumn("lane", every_lane).drop("lanes")

@@ -74,3 +74,40 @@ def test_columns_on_both_sides_are_refused(spark):
     vectors = frame(spark, "id int, features array<float>", [(1, [1.0])])
     with pytest.raises(ValueError, match="two columns named id"):
         VectorSearch(vectors, "id").top(vectors, "id", 3)
+
+
+@pytest.fixture
+def listed_pairs(monkeypatch):
+    """The numbers of excluded pairs that are gathered into lists, step by step."""
+    counts, id_lists = [], vector_search._id_lists
+
+    def counting(pairs, id_column):
+        counts.append(pairs.count())
+        return id_lists(pairs, id_column)
+
+    monkeypatch.setattr(vector_search, "_id_lists", counting)
+    return counts
+
+
+def test_excluded_pairs_of_shells_that_no_query_visits_are_not_moved(spark, listed_pairs):
+    bounds = {Limit.SEARCH_BROADCAST_BYTES.setting: 1, Limit.SEARCH_TILE_ROWS.setting: 40}
+    session, ids = session_with(spark, bounds), range(-200, 200)
+    offered = frame(session, "id int, features array<float>", [(n, [float(n)]) for n in ids])
+    asked = frame(session, "q int, features array<float>", [(q, [1.0]) for q in range(10)])
+    barred = [(q, n) for q in range(10) for n in ids if n % 2]
+
+    hits = VectorSearch(offered, "id").top(asked, "q", 2, frame(session, "q int, id int", barred))
+    assert_same_rows(hits.select("q", "id"), [(q, n) for q in range(10) for n in (198, 196)])
+    assert sum(listed_pairs) < len(barred) / 5
+
+
+def test_a_large_shell_is_not_copied_for_a_few_queries(spark, monkeypatch):
+    session = session_with(spark, {Limit.SEARCH_BROADCAST_BYTES.setting: 1})
+    vectors = np.random.default_rng(8).random((16_000, 3))
+    offered = frame(session, "id int, features array<float>", enumerate(vectors))
+    asked = frame(session, "q int, features array<float>", enumerate(vectors[:4_000]))
+    sides, tiles = [], vector_search._tiles
+    monkeypatch.setattr(vector_search, "_tiles", lambda side: sides.append(side) or tiles(side))
+
+    assert VectorSearch(offered, "id").top(asked, "q", 1).count() == 4_000
+    assert sides[1].count() <= 2 * len(vectors)
