@@ -30,6 +30,8 @@ class Limit(Enum):
     BASKET_ITEMS = "basketItems", 2_000
     # Basket entries that are sorted together for one item when overlaps are counted.
     OVERLAP_ENTRIES = "overlapEntries", 250_000
+    # Basket entries, of all its items together, that one task receives on average.
+    OVERLAP_TASK_ENTRIES = "overlapTaskEntries", 5_000_000
     # Most 64-bit words of the Bloom filter that picks out the stored rows a delivery may concern.
     SIEVE_WORDS = "sieveWords", 1 << 23
     # Changed rows that a stored table keeps as a layer before it is written whole again.

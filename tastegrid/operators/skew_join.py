@@ -115,6 +115,12 @@ class FactTable:
             table = keyed_like(table, self._rows, keys).withColumn(salt.name, salts)
         return facts._with(facts._rows.join(table, facts._join_columns(keys), how))
 
+    def spread_by(self, on: str | Sequence[str]) -> "FactTable":
+        """Shuffle for a join on a key, into all ``tasks``, however few bytes the rows take."""
+        keys = _as_keys(on)
+        facts = self._salted(keys)
+        return facts._with(facts._rows.repartition(self._tasks, *facts._join_columns(keys)))
+
     def cache_by(self, on: str | Sequence[str]) -> "FactTable":
         """Cache the rows, shuffled and sorted, so that repeated joins on a key never move them."""
         keys = _as_keys(on)
