@@ -216,6 +216,7 @@ class _ShellPlan:
         pairs, _ = sift(exclude, visits.select(owners))
         pairs, _ = sift(pairs, homes.select(self._id))
         pairs = skew_join(pairs, homes, self._id, sample_from=exclude)
+        pairs, _ = sift(pairs, visits.select(*owners, *_SHELL))
         return _id_lists(pairs, self._id)
 
     def _within_reach(self, queries: DataFrame, first: int, last: int) -> DataFrame:

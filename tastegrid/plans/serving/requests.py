@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.model.factors import FactorModel
 from tastegrid.operators.list_heads import list_heads
 from tastegrid.operators.numbering import number_rows
+from tastegrid.operators.sieve import sift
 from tastegrid.operators.skew_join import FactTable, skew_join
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.plans.profiling.businesses import listing_order
@@ -80,7 +81,7 @@ class Recommender:
         asked = _askable(requests)
         caller = ["user_id", "wanted"] if self._filter_first else ["user_id"]
         longest = asked.groupBy(caller).agg(F.max("count").alias("count"))
-        seen = skew_join(reviews, asked.select("user_id").distinct(), "user_id", "semi")
+        seen, _ = sift(reviews, asked.select("user_id"))
         lists = self._search_for(longest, caller, seen).withColumnRenamed("rank", "place")
         return self._present(list_heads(asked, materialize(lists.drop("count"), "lists"), caller))
 

@@ -111,3 +111,16 @@ def test_a_large_shell_is_not_copied_for_a_few_queries(spark, monkeypatch):
 
     assert VectorSearch(offered, "id").top(asked, "q", 1).count() == 4_000
     assert sides[1].count() <= 2 * len(vectors)
+
+
+def test_excluded_ids_are_listed_only_for_the_pool_that_a_query_asks_in(spark, listed_pairs):
+    session = session_with(spark, {Limit.SEARCH_BROADCAST_BYTES.setting: 1})
+    columns = "pool int, features array<float>"
+    everywhere = [(n, pool, [float(n)]) for n in range(20) for pool in range(6)]
+    offered = frame(session, f"id int, {columns}", everywhere)
+    asked = frame(session, f"q int, {columns}", [(q, q % 6, [1.0]) for q in range(30)])
+    barred = [(q, n) for q in range(30) for n in range(10, 20)]
+
+    hits = VectorSearch(offered, "id").top(asked, "q", 1, frame(session, "q int, id int", barred))
+    assert_same_rows(hits.select("q", "id"), [(q, 9) for q in range(30)])
+    assert sum(listed_pairs) < 1.2 * len(barred)
