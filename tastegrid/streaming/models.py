@@ -28,6 +28,7 @@ _SCORED = (
     "review_id string, user_id string, business_id string, stars double, "
     "model_version int, prediction double"
 )
+_NUMBERED = f"{_SCORED}, user_id_numeric int, business_id_numeric int, numbering string"
 
 
 def track_user_vectors(
@@ -52,6 +53,23 @@ def track_user_vectors(
     return vectors
 
 
+def _fingerprint(dictionaries: list[DataFrame]) -> str:
+    """A name for the dictionaries that changes when an id comes, goes or takes another number."""
+    digests = (ids.agg(F.bit_xor(F.xxhash64(*ids.columns))).first()[0] for ids in dictionaries)
+    return ":".join(map(str, digests))
+
+
+def _renumbered(history: DataFrame, dictionaries: list[DataFrame], numbering: str) -> DataFrame:
+    """The listed ratings with their present numeric ids; only outdated ones are joined again."""
+    columns = ["user_id", "business_id", "stars"]
+    is_current = F.col("numbering").eqNullSafe(numbering)
+    current = history.where(is_current).select(*columns, "user_id_numeric", "business_id_numeric")
+    outdated = history.where(~is_current).select(columns)
+    if outdated.isEmpty():
+        return current
+    return current.unionByName(materialize(join_listed(outdated, *dictionaries), "ratings"))
+
+
 def retrain_continuously(
     reviews: Feed,
     users: DataFrame,
@@ -68,6 +86,9 @@ def retrain_continuously(
     table of predictions is an honest running test. A prediction is null where the live model
     lacked the user or the business.
 
+    A rating is stored with its numeric ids, so that training need not shuffle the history to find
+    them again for as long as the same users and businesses are listed.
+
     Args:
         every: retrain once this many batches have passed, and the last has brought a rating.
             Each training reads the whole history, so frequent batches may want more than 1.
@@ -76,21 +97,21 @@ def retrain_continuously(
     models = Versions(spark, model_path)
     if not models.exist():
         first_model.save(model_path)
-    scored = AppendTable(spark, f"{folder}/scored", _SCORED)
-    listed = {"users": users.select("user_id"), "businesses": businesses.select("business_id")}
+    history = AppendTable(spark, f"{folder}/scored", _NUMBERED)
     dictionaries = side_dictionaries(users, businesses)
+    listed, numbering = dict(zip(("users", "businesses"), dictionaries)), _fingerprint(dictionaries)
 
     def score_and_retrain(arrived: DataFrame, batch: int) -> None:
         live = FactorModel.load(spark, model_path, before=batch + 1)
         predictions = live.predict(arrived, keep_unknown=True, **listed)
-        added = scored.write(predictions.withColumn("model_version", F.lit(live.version)), batch)
+        stamps = {"model_version": F.lit(live.version), "numbering": F.lit(numbering)}
+        added = history.write(predictions.withColumns(stamps), batch)
 
         is_due = batch + 1 - live.version >= every and not added.isEmpty()
         if is_due and not models.folder_of(batch + 1):
-            history = scored.read().select(*RATING_COLUMNS)
-            ratings = materialize(join_listed(history, *dictionaries), "ratings")
+            ratings = _renumbered(history.read(), dictionaries, numbering)
             fresh = train(ratings, settings).save(model_path, version=batch + 1)
             log.info("published model %d, from %d ratings", batch + 1, fresh.notes["train_rows"])
 
     reviews.run(with_stars(reviews.rows).select(*RATING_COLUMNS), score_and_retrain, folder)
-    return scored
+    return AppendTable(spark, f"{folder}/scored", _SCORED)

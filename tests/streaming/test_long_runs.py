@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from tastegrid.model.factors import FactorModel
 from tastegrid.sources.versions import Versions
-from tastegrid.streaming import queries
+from tastegrid.streaming import models, queries
 from tests.odd_site import odd_tables
-from tests.support import physical_plan, watching_writes, write_rows, write_site
+from tests.support import physical_plan, rows_of, watching_writes, write_rows, write_site
 
 
 def review(number, business):
@@ -39,3 +40,29 @@ def test_a_business_is_salted_in_the_batch_in_which_it_is_hot(huge, tmp_path, jo
         write_rows(tmp_path / "reviews.parquet" / "rush.parquet", "reviews", rush)
         job(huge, folder, f"{folder}/output")
     assert salted == [False, True]
+
+
+def test_the_history_is_joined_again_only_after_the_listings_change(spark, tmp_path, monkeypatch):
+    users = [{"user_id": f"u{n}"} for n in range(3)]
+    folder = write_site(tmp_path, {"reviewers": users[1:], "businesses": [{"business_id": "b"}]})
+    joined, join_listed = [], models.join_listed
+
+    def counting(rows, *listings):
+        joined.append(rows.count())
+        return join_listed(rows, *listings)
+
+    def users_trained_after(*numbers):
+        rows = [review(number, "b") for number in numbers]
+        write_rows(tmp_path / "reviews.parquet" / f"late{numbers[0]}.parquet", "reviews", rows)
+        queries.stream_model_retrain(spark, folder, f"{folder}/output")
+        return sorted(rows_of(FactorModel.load(spark, model_path).users.drop("features")))
+
+    model_path = f"{folder}/output/model"
+    monkeypatch.setattr(models, "join_listed", counting)
+    assert users_trained_after(1, 2) == [("u1", 1, 1), ("u2", 2, 1)]
+    assert users_trained_after(31) == [("u1", 1, 2), ("u2", 2, 1)]
+    assert joined == []
+
+    write_rows(tmp_path / "reviewers.parquet" / "0.parquet", "reviewers", users[:2])
+    assert users_trained_after(60, 61) == [("u0", 1, 1), ("u1", 2, 3)]
+    assert joined == [3]
