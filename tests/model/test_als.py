@@ -1,3 +1,5 @@
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
@@ -9,6 +11,7 @@ from tastegrid.model.als import MLLIB, SOLVERS, Factorizer, Settings, refine
 from tastegrid.model.errors import accuracy
 from tastegrid.model.factors import FactorModel
 from tastegrid.model.tuning import best_settings, cross_validate, settings_grid
+from tastegrid.operators.skew_join import FactTable
 from tests.brute_force import misses, rmse
 from tests.support import assert_same_rows, frame, rows_of, session_with, vectors_of
 
@@ -81,6 +84,27 @@ def test_the_cross_validated_error_is_the_mean_over_the_folds(spark):
     assert cross_validate(numbered, [settings], 3) == {settings: pytest.approx(np.mean(errors))}
 
 
+def held_by(spark):
+    """The ids of the shuffles whose files Spark is keeping, and those of its cached RDDs."""
+    context = spark.sparkContext._jsc.sc()
+    registers = context.env().mapOutputTracker().shuffleStatuses(), context.getPersistentRDDs()
+    return [set(register.keys().mkString(" ").split()) for register in registers]
+
+
+def test_a_trial_leaves_no_shuffle_files_or_cached_vectors_behind(huge):
+    training, test = planted(huge)
+    factorizer, settings = Factorizer(training), Settings(rank=2, iterations=3)
+    kept, test = factorizer.fit(settings), FactTable(test)
+    expected = astuple(accuracy(kept, test))
+    shuffles, cached = held_by(huge)
+
+    result = factorizer.trial(settings, test)
+    shuffles_now, cached_now = held_by(huge)
+    assert (shuffles_now - shuffles, cached_now - cached) == (set(), set())
+    assert astuple(result) == pytest.approx(expected)
+    assert astuple(accuracy(kept, test)) == pytest.approx(expected)
+
+
 def test_a_setting_that_could_not_be_scored_is_never_the_best():
     grid = settings_grid(ranks=[2, 3], iterations=[1], penalties=[0.1, 1.0])
     assert best_settings(dict(zip(grid, [None, 0.9, 0.7, 0.7], strict=True))) == grid[2]
