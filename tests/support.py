@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -100,6 +99,9 @@ def write_site(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
+    # Imported here, so that a process which only needs a session can do without DuckDB.
+    import duckdb
+
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(folder) / f"{table}.parquet"
