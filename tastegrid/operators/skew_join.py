@@ -19,6 +19,8 @@ from tastegrid.limits import Limit
 from tastegrid.session import shuffle_partitions
 from tastegrid.sources.sizes import fits_broadcast
 
+SAMPLED = "_sampled"
+
 # A key that a sample holds less often may be there by chance, and is too small to matter.
 _MIN_SAMPLED = 4
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
@@ -26,14 +28,25 @@ _JOIN_TYPES = ("inner", "left", "semi", "anti")
 Keys = tuple[str, ...]
 
 
+def mark_sample(rows: DataFrame) -> DataFrame:
+    """Add ``SAMPLED``, to draw the sample for ``hot_keys`` in a pass that is made anyway."""
+    fraction = 1 / Limit.ROWS_PER_SAMPLE.of(rows.sparkSession)
+    return rows.withColumn(SAMPLED, F.rand(seed=0) < fraction)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
     """The hashes of all keys, null included, that alone would half fill one of the ``tasks``.
 
-    There cannot be more than twice as many of them as tasks.
+    There cannot be more than twice as many of them as tasks. Of rows that went through
+    ``mark_sample``, only the marked ones are needed.
     """
-    fraction = 1 / Limit.ROWS_PER_SAMPLE.of(rows.sparkSession)
-    # The seed is ignored unless the fraction is passed by name too.
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
+    hashed = F.xxhash64(*keys).alias("key")
+    if SAMPLED in rows.columns:
+        sample = rows.where(SAMPLED).select(hashed)
+    else:
+        fraction = 1 / Limit.ROWS_PER_SAMPLE.of(rows.sparkSession)
+        # The seed is ignored unless the fraction is passed by name too.
+        sample = rows.select(hashed).sample(fraction=fraction, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     busiest = dict(counts.limit(2 * tasks + 1).collect())
     half_a_task = busiest.pop(None, 0) / tasks / 2
@@ -51,11 +64,11 @@ def _as_keys(on: str | Sequence[str]) -> Keys:
     return (on,) if isinstance(on, str) else tuple(on)
 
 
-class _HotKeys:
+class HotKeys:
     """The hot keys of one frame. Each list is sampled once, whichever threads ask for it."""
 
-    def __init__(self, rows: DataFrame, tasks: int) -> None:
-        self._rows, self._tasks = rows, tasks
+    def __init__(self, rows: DataFrame, tasks: int | None = None) -> None:
+        self._rows, self._tasks = rows, tasks or shuffle_partitions(rows.sparkSession)
         self._found: dict[Keys, list[int]] = {}
         self._lock = threading.Lock()
 
@@ -83,14 +96,19 @@ class FactTable:
     Args:
         sample_from: a frame with the same skew to sample instead of rows that are costly.
         tasks: how many tasks share the rows; by default the session's shuffle partitions.
+        hot: hot keys that are shared with other tables, in place of a sample of this one.
     """
 
     def __init__(
-        self, rows: DataFrame, sample_from: DataFrame | None = None, tasks: int | None = None
+        self,
+        rows: DataFrame,
+        sample_from: DataFrame | None = None,
+        tasks: int | None = None,
+        hot: HotKeys | None = None,
     ) -> None:
         self._rows = rows
         self._tasks = tasks or shuffle_partitions(rows.sparkSession)
-        self._hot_keys = _HotKeys(rows if sample_from is None else sample_from, self._tasks)
+        self._hot_keys = hot or HotKeys(rows if sample_from is None else sample_from, self._tasks)
         self._salts: dict[Keys, _Salt] = {}
         self._cached_by: Keys | None = None
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.numbering import add_numeric_id
-from tastegrid.operators.skew_join import FactTable
+from tastegrid.operators.skew_join import FactTable, HotKeys
 from tastegrid.plans.dataset.ids import id_dictionary
 from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.parquet import DEFAULT_FILES, in_files, write_table
@@ -32,9 +32,11 @@ DATASET_COLUMNS = (
 PREVIEW_ROWS = 5
 
 
-def join_listed(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def join_listed(
+    rows: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose user and business are listed, with the listings' other columns."""
-    facts = FactTable(rows)
+    facts = FactTable(rows, hot=hot)
     for listing, key in (users, "user_id"), (businesses, "business_id"):
         facts = facts.join(listing, key, "semi" if listing.columns == [key] else "inner")
     return facts.rows

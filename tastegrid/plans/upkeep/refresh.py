@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.numbering import add_numeric_id
 from tastegrid.operators.sieve import flag_possible, sift
-from tastegrid.operators.skew_join import FactTable
+from tastegrid.operators.skew_join import SAMPLED, FactTable, HotKeys, mark_sample
 from tastegrid.plans.dataset.ids import id_dictionaries
 from tastegrid.plans.dataset.ratings import RATING_COLUMNS, join_listed
 from tastegrid.plans.upkeep.merging import delivered_reviews, latest_reviews
@@ -35,17 +35,23 @@ def _new_ids(ids: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFra
     return ids.join(listed.toDF("entity", "id"), ["entity", "id"], "anti")
 
 
-def _affected_reviews(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
-    """The standing version of each review that was delivered, or whose user or business is new.
+def _screen(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
+    """The reviews that are ``touched`` by a delivery or ``SAMPLED`` for hot keys, in one pass.
 
-    A few others are among them, which does no harm.
+    A review is touched if it was delivered, or if its user or business is new. A few others count
+    as touched too, which does no harm.
     """
     flagged, flags = reviews.select(*RATING_COLUMNS, "date"), []
     new_keys = (numbers_of(ids, entity).select(entity.key) for entity in (USER, BUSINESS))
     for keys in delivered.select("review_id"), *new_keys:
         flags.append(f"delivered_{keys.columns[0]}")
         flagged = flag_possible(flagged, keys, flags[-1])
-    touched = flagged.where(F.greatest(*flags)).drop(*flags)
+    marked = mark_sample(flagged.withColumn("touched", F.greatest(*flags)).drop(*flags))
+    return marked.where(F.col("touched") | F.col(SAMPLED))
+
+
+def _affected_reviews(touched: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The standing version of each review that was touched or delivered."""
     versions = delivered.unionByName(touched, allowMissingColumns=True)
     return latest_reviews(versions).select(*RATING_COLUMNS)
 
@@ -91,6 +97,13 @@ def refresh_ratings(
         removed, their old ones.
     """
     users, businesses = users.select("user_id"), businesses.select("business_id")
+    delivered, new_ids = side_by_side(
+        export.sparkSession,
+        lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
+        lambda: materialize(_new_ids(ids, users, businesses), "ids"),
+    )
+    screened = materialize(_screen(reviews, delivered, new_ids), "screened")
+    hot = HotKeys(screened)
 
     def current() -> DataFrame:
         if table.exists():
@@ -99,17 +112,13 @@ def refresh_ratings(
             numbers_of(ids, entity).join(listed, entity.key, "semi")
             for listed, entity in ((users, USER), (businesses, BUSINESS))
         )
-        dataset = join_listed(reviews.select(*RATING_COLUMNS), *listings)
+        dataset = join_listed(reviews.select(*RATING_COLUMNS), *listings, hot=hot)
         return table.replace(dataset.select("review_id", *_VALUES).distinct())
 
-    stored, delivered, new_ids = side_by_side(
-        export.sparkSession,
-        current,
-        lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
-        lambda: materialize(_new_ids(ids, users, businesses), "ids"),
+    affected = FactTable(_affected_reviews(screened.where("touched"), delivered), hot=hot)
+    stored, assessed = side_by_side(
+        export.sparkSession, current, lambda: materialize(_assess(affected, ids), "assessed")
     )
-    affected = FactTable(_affected_reviews(reviews, delivered, new_ids), sample_from=reviews)
-    assessed = materialize(_assess(affected, ids), "assessed")
     touched, untouched = sift(stored, assessed.select("review_id"))
     changes = materialize(_differences(assessed, touched), "changes")
     leaves = F.col("outcome") == "removed"
