@@ -29,10 +29,17 @@ def _word_and_bits(key: Sequence[str], words: int) -> tuple[Column, Column]:
     return F.pmod(hashed, words), reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
-def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, false only for rows that equal no row of ``keys`` in all of its columns."""
+def flag_possible(
+    rows: DataFrame, keys: DataFrame, flag: str, count: int | None = None
+) -> DataFrame:
+    """Add ``flag``, false only for rows that equal no row of ``keys`` in all of its columns.
+
+    Args:
+        count: the number of ``keys``, if it is known. Otherwise they are read once more for it.
+    """
     keys = keyed_like(keys, rows, keys.columns)
-    size = min(max(keys.count(), 1), Limit.SIEVE_WORDS.of(rows.sparkSession))
+    count = keys.count() if count is None else count
+    size = min(max(count, 1), Limit.SIEVE_WORDS.of(rows.sparkSession))
     word, bits = _word_and_bits(keys.columns, size)
     row, slot = (word / _ROW_WORDS).cast("long"), (word % _ROW_WORDS).cast("int")
 
@@ -47,8 +54,8 @@ def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that may match one of ``keys``, and the rest, which certainly do not."""
     flag = unused_name(rows, "possible")
-    flagged = flag_possible(rows, keys, flag)
+    flagged = flag_possible(rows, keys, flag, count)
     return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)

@@ -1,5 +1,6 @@
 """Updating the stored ratings and id dictionaries, without rebuilding them."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tastegrid.plans.upkeep.merging import delivered_reviews, latest_reviews
 from tastegrid.session import in_parallel, side_by_side
 from tastegrid.sources.lines import read_keys
 from tastegrid.sources.schemas import BUSINESS, USER, Entity
-from tastegrid.sources.scratch import materialize
+from tastegrid.sources.scratch import materialize, materialize_counted
 from tastegrid.sources.site import numbers_of
 from tastegrid.sources.versions import StoredTable
 
@@ -35,17 +36,23 @@ def _new_ids(ids: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFra
     return ids.join(listed.toDF("entity", "id"), ["entity", "id"], "anti")
 
 
-def _screen(reviews: DataFrame, delivered: DataFrame, ids: DataFrame) -> DataFrame:
+def _screen(
+    reviews: DataFrame, delivered: DataFrame, ids: DataFrame, counts: Mapping[str, int]
+) -> DataFrame:
     """The reviews that are ``touched`` by a delivery or ``SAMPLED`` for hot keys, in one pass.
 
     A review is touched if it was delivered, or if its user or business is new. A few others count
     as touched too, which does no harm.
+
+    Args:
+        counts: how many reviews were delivered and users and businesses are new, by key column.
     """
     flagged, flags = reviews.select(*RATING_COLUMNS, "date"), []
     new_keys = (numbers_of(ids, entity).select(entity.key) for entity in (USER, BUSINESS))
     for keys in delivered.select("review_id"), *new_keys:
-        flags.append(f"delivered_{keys.columns[0]}")
-        flagged = flag_possible(flagged, keys, flags[-1])
+        (key,) = keys.columns
+        flags.append(f"delivered_{key}")
+        flagged = flag_possible(flagged, keys, flags[-1], counts[key])
     marked = mark_sample(flagged.withColumn("touched", F.greatest(*flags)).drop(*flags))
     return marked.where(F.col("touched") | F.col(SAMPLED))
 
@@ -97,12 +104,16 @@ def refresh_ratings(
         removed, their old ones.
     """
     users, businesses = users.select("user_id"), businesses.select("business_id")
-    delivered, new_ids = side_by_side(
+    sides = {entity.key: F.col("entity") == entity.name for entity in (USER, BUSINESS)}
+    (delivered, n_delivered), (new_ids, n_new) = side_by_side(
         export.sparkSession,
-        lambda: materialize(delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"),
-        lambda: materialize(_new_ids(ids, users, businesses), "ids"),
+        lambda: materialize_counted(
+            delivered_reviews(export, [*RATING_COLUMNS, "date"]), "reviews"
+        ),
+        lambda: materialize_counted(_new_ids(ids, users, businesses), "ids", **sides),
     )
-    screened = materialize(_screen(reviews, delivered, new_ids), "screened")
+    counts = n_new | {"review_id": n_delivered["rows"]}
+    screened = materialize(_screen(reviews, delivered, new_ids, counts), "screened")
     hot = HotKeys(screened)
 
     def current() -> DataFrame:
@@ -116,15 +127,19 @@ def refresh_ratings(
         return table.replace(dataset.select("review_id", *_VALUES).distinct())
 
     affected = FactTable(_affected_reviews(screened.where("touched"), delivered), hot=hot)
-    stored, assessed = side_by_side(
-        export.sparkSession, current, lambda: materialize(_assess(affected, ids), "assessed")
+    stored, (assessed, n_assessed) = side_by_side(
+        export.sparkSession,
+        current,
+        lambda: materialize_counted(_assess(affected, ids), "assessed"),
     )
-    touched, untouched = sift(stored, assessed.select("review_id"))
-    changes = materialize(_differences(assessed, touched), "changes")
+    touched, untouched = sift(stored, assessed.select("review_id"), n_assessed["rows"])
+    # If the table is written whole, these rows are needed again.
+    touched = materialize(touched, "touched")
+    changes, n_changes = materialize_counted(_differences(assessed, touched), "changes")
     leaves = F.col("outcome") == "removed"
     standing, removed = changes.where(~leaves).drop("outcome"), changes.where(leaves)
     unchanged = touched.join(changes, "review_id", "anti").unionByName(untouched)
-    table.amend(standing, "review_id", unchanged, removed)
+    table.amend(standing, "review_id", unchanged, removed, n_changes["rows"])
     return changes
 
 

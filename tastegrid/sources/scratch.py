@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.sources.files import TemporaryFolder
 
@@ -75,3 +76,17 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_counted(
+    frame: DataFrame, label: str, **tallies: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``materialize``, with row counts that are taken during the write and so cost no scan.
+
+    Args:
+        tallies: conditions to count the rows of, by name. ``rows`` is always counted.
+    """
+    counted = Observation()
+    counts = (F.count_if(condition).alias(name) for name, condition in tallies.items())
+    stored = materialize(frame.observe(counted, F.count("*").alias("rows"), *counts), label)
+    return stored, counted.get

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.limits import Limit
 from tastegrid.sources.files import Location
-from tastegrid.sources.scratch import materialize
+from tastegrid.sources.scratch import materialize_counted
 
 _AMENDS = "_amends.json"
 # True in the rows of a layer that only hide the row of their key.
@@ -119,7 +119,12 @@ class StoredTable:
         return self.versions.spark.read.schema(rows.schema).parquet(folder)
 
     def amend(
-        self, changed: DataFrame, key: str, others: DataFrame, removed: DataFrame | None = None
+        self,
+        changed: DataFrame,
+        key: str,
+        others: DataFrame,
+        removed: DataFrame | None = None,
+        count: int | None = None,
     ) -> DataFrame:
         """Like replacing the table by ``changed`` and ``others``, but mostly without writing those.
 
@@ -131,16 +136,22 @@ class StoredTable:
             changed: rows that replace the current ones with their ``key``, or are new.
             others: all current rows that are neither changed nor removed.
             removed: the keys of the rows that leave the table.
+            count: the number of changed and removed rows, from a caller who has stored them.
+                Without it, they are stored and counted first.
         """
         spark, (_, latest) = self.versions.spark, self.versions.latest()
         if removed is not None:
             hiding = removed.select(key, F.lit(True).alias(_REMOVED))
             changed = changed.unionByName(hiding, allowMissingColumns=True)
-        layer = changed = materialize(changed, "changed")
+        if count is None:
+            changed, counts = materialize_counted(changed, "changed")
+            count = counts["rows"]
+        layer = changed
         if amends := self._amends(latest):
             earlier = self._records(latest).join(changed, key, "anti")
             layer = changed.unionByName(earlier, allowMissingColumns=True)
-        if layer.count() > Limit.LAYER_ROWS.of(spark):
+            count += earlier.count()
+        if count > Limit.LAYER_ROWS.of(spark):
             return self.replace(_standing(changed).unionByName(others, allowMissingColumns=True))
 
         amends = amends or {"base": latest.rpartition("/")[2], "key": key}

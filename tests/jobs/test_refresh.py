@@ -13,6 +13,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
     counting_reads,
+    frame,
     physical_plan,
     session_with,
     watching_writes,
@@ -20,6 +21,10 @@ from tests.support import (
 )
 
 COLUMNS = ["review_id", "user_id", "business_id", "stars"]
+STORED = (
+    "review_id string, user_id string, business_id string, stars double, "
+    "user_id_numeric int, business_id_numeric int"
+)
 
 
 def refresh(site, table, reviews):
@@ -37,6 +42,20 @@ def test_reviews_are_read_once_per_delivery_and_once_for_the_first_build(huge, o
     assert read.value == 3 * site.reviews.count()
 
 
+@pytest.mark.parametrize(("layer_rows", "passes"), [(1000, 1), (1, 2)])
+def test_stored_ratings_are_read_again_only_to_be_rewritten(
+    spark, odd, tmp_path, monkeypatch, layer_rows, passes
+):
+    session = session_with(spark, {Limit.LAYER_ROWS.setting: layer_rows})
+    site, table = Site(session, odd), StoredTable(session, str(tmp_path))
+    ratings = [(f"r{n}", "u0", "b0", 1.0, 1, 1) for n in range(600)]
+    stored, read = counting_reads(table.replace(frame(session, STORED, ratings)))
+    monkeypatch.setattr(table, "read", lambda: stored)
+    monkeypatch.setattr(type(stored), "count", lambda _: pytest.fail("a scan only to count rows"))
+    refresh(site, table, site.reviews)
+    assert read.value == passes * len(ratings)
+
+
 def test_a_busy_business_is_salted_though_the_delivery_does_not_touch_it(spark, tmp_path):
     session = session_with(spark, AS_IF_HUGE | {Limit.ROWS_PER_SAMPLE.setting: 50})
     reviews = [{"review_id": f"r{n}", "user_id": f"u{n}", "business_id": "b"} for n in range(1000)]
