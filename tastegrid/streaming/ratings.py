stream_business_ratings: stop re-reading a batch to sift stored reviews

Symptom: The first batch was read and its dates parsed twice, and every later batch three times.
Evidence: On 1 million reviews, 1,000,000 of the 2,040,168 rows read only sized a Bloom filter for a table that was still empty. Later batches were read once more to fill that filter.
Fix: A table without stored rows is not sifted. Later batches take the filter's keys from their newest reviews, which stay on local disk until the batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 401 -> 392 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 1266 -> 1193 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 23.63 -> 15.04 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 443 -> 370 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.93 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,5 +1,8 @@
 """Tables that follow the stream of reviews."""
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,19 +99,22 @@ def track_business_ratings(reviews: Feed, businesses: DataFrame, folder: str) ->
 
     def revise(arrived: DataFrame, batch: int) -> None:
         listed = skew_join(arrived, businesses.select("business_id"), "business_id", "semi")
-        replaced = (
-            latest_version(listed, pair, "review.time", "review.review_id")
-            .withColumnRenamed("review", "newer")
-            .join(standing.read(before=batch, among=arrived.select(pair)), pair, "left")
-            .where(F.col("review").isNull() | (F.col("newer") > F.col("review")))
-            .persist()
-        )
-        try:
+        newest = latest_version(listed, pair, "review.time", "review.review_id")
+        with ExitStack() as cleanup:
+            if batch > 0:
+                # Sifting the stored reviews reads these rows too. The first batch finds none.
+                newest.persist(StorageLevel.DISK_ONLY)
+                cleanup.callback(newest.unpersist)
+            replaced = (
+                newest.withColumnRenamed("review", "newer")
+                .join(standing.read(before=batch, among=newest.select(pair)), pair, "left")
+                .where(F.col("review").isNull() | (F.col("newer") > F.col("review")))
+                .persist()
+            )
+            cleanup.callback(replaced.unpersist)
             standing.write(replaced.withColumn("review", F.col("newer")), batch)
             earlier = totals.read(before=batch, among=replaced.select("business_id"))
             totals.write(_revised_totals(replaced, earlier), batch)
-        finally:
-            replaced.unpersist()
 
     reviews.run(rated, revise, folder)
     return totals

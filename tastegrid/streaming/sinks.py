@@ -108,7 +108,7 @@ class UpsertTable(_BatchTable):
         layers = self._layers(before)
         scans = [self._scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, scans) if scans else self._scan()
-        if among is not None:
+        if layers and among is not None:
             rows, _ = sift(rows, among)
         if len(layers) > 1:
             rows = latest_version(rows, self._key, "_layer")
