@@ -46,8 +46,11 @@ def ingest_continuously(export: Feed, folder: str) -> dict[str, AppendTable]:
         def write(name: str) -> None:
             tables[name].write(routed.where(F.col(name).isNotNull()).select(f"{name}.*"), batch)
 
+        first, *others = tables
         try:
-            in_parallel(spark, write, tables)
+            # One write fills the cache. Begun together, each would parse what is not cached yet.
+            write(first)
+            in_parallel(spark, write, others)
         finally:
             routed.unpersist()
 

@@ -6,7 +6,7 @@ import pytest
 
 from tastegrid.streaming import queries
 from tastegrid.streaming.feed import Feed
-from tests.support import assert_same_rows, counting_reads, write_rows, write_site
+from tests.support import assert_same_rows, counting_reads, watching_writes, write_rows, write_site
 
 
 @pytest.fixture
@@ -60,3 +60,35 @@ def test_business_ratings_with_nulls_copies_and_empty_batches(either_session, tm
     ratings = ratings_after(either_session, tmp_path, [[], first, unusable, later + first])
     expected = [("a", 1, 1.0, datetime(2021, 1, 1)), ("b", 1, 3.0, datetime(2020, 1, 1))]
     assert_same_rows(ratings, expected)
+
+
+def test_only_one_write_of_the_export_has_to_parse_the_lines(either_session, odd):
+    parsed = []
+
+    def note_cache(rows, path):
+        cache = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().cacheBuilder()
+        parsed.append(cache.isCachedColumnBuffersLoaded())
+
+    with watching_writes(note_cache):
+        queries.stream_ingest_export(either_session, odd)
+    assert parsed == [False] + [True] * 6
+
+
+def test_an_export_without_businesses_keeps_its_odd_and_repeated_lines(spark, tmp_path, reads):
+    # The blank and broken lines are made up for the test.
+    lines = [
+        *[(1, "tip", '{"user_id": "u"}')] * 2,
+        *[(2, "user", '{"user_id": null}'), (3, "user", '{"user_id": "cut'), (4, None, "{}")],
+        *[(5, "photo", ""), (6, "photo", None), (None, "review", "{}")],
+    ]
+    export = [dict(zip(("line_id", "entity", "line"), line)) for line in lines]
+    assert_same_rows(
+        queries.stream_ingest_export(spark, write_site(tmp_path, {"export_lines": export})),
+        [
+            *[(1, "tip", False, "u")] * 2,
+            *[(2, "user", False, None), (3, "user", True, None), (4, None, True, None)],
+            # A record without a line id is both stored and quarantined.
+            *[(None, "review", False, None), (None, "review", True, None)],
+        ],
+    )
+    assert reads == [len(lines)]
